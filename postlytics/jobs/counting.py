@@ -15,7 +15,7 @@ from postlytics.operators.entities import (
     with_entity_lists,
 )
 from postlytics.operators.profiling import drop_sparse_columns, missing_percentages
-from postlytics.operators.skew import salted_join
+from postlytics.operators.skew import keep_keys
 from postlytics.sources.counts import (
     HASHTAGS_HEADING,
     URLS_HEADING,
@@ -26,7 +26,8 @@ from postlytics.sources.counts import (
 )
 from postlytics.sources.dumps import post_fields, scan_json_inferred, scan_json_tolerant
 from postlytics.sources.lines import scan_text
-from postlytics.sources.storage import materialize, require_absent
+from postlytics.sources.scratch import materialize
+from postlytics.sources.storage import require_absent
 from postlytics.sources.tables import read_parquet
 
 
@@ -151,11 +152,7 @@ def merge_valid_count_files(
     rejected = verdicts.where(~F.col("accepted")).orderBy("file_name")
     if fail_on_bad_line and (first := rejected.first()):
         raise InputError(f"malformed count line: {first.file_name}, line {first.first_bad_line}")
-    subtotals = (
-        parse_count_lines(scan_text(spark, input_path))
-        .groupBy("file_name", "token")
-        .agg(F.try_sum("n").alias("n"))
-    )
-    accepted = verdicts.where("accepted").select("file_name")
-    write_counts_tsv(merge_counts(salted_join(subtotals, accepted, "file_name")), output_path)
+    lines = parse_count_lines(scan_text(spark, input_path)).select("file_name", "token", "n")
+    accepted = keep_keys(lines, verdicts.where("accepted"), "file_name")
+    write_counts_tsv(merge_counts(accepted), output_path)
     return JobResult(verdicts)

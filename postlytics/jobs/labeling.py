@@ -14,8 +14,8 @@ from postlytics.operators.labels import split_label_errors, with_known_class
 from postlytics.operators.posts import limit_rows, usable_posts, usable_rows
 from postlytics.operators.vocabulary import Vocabulary, build_vocab
 from postlytics.sources.dumps import post_fields, scan_json_projected
-from postlytics.sources.storage import materialize, save_table, scratch_path
-from postlytics.sources.tables import read_parquet, require_rows, write_labeled_parquet
+from postlytics.sources.scratch import materialize, scratch_path
+from postlytics.sources.tables import read_parquet, require_rows, save_table, write_labeled_parquet
 
 
 def clean_and_label(
@@ -97,8 +97,10 @@ def label_stored_posts(
 
 
 def separate_failed_labels(spark: SparkSession, labels_path: str, output_path: str) -> JobResult:
-    """Write labelled rows to ``outcome=succeeded`` or ``outcome=failed``; return the failed ones."""
+    """Write labelled rows to ``outcome=succeeded`` or ``outcome=failed``; return the latter."""
     labels = read_parquet(spark, labels_path, ["sentiment_label"]).dropna(subset="sentiment_label")
     outcome = F.when(is_error("sentiment_label"), "failed").otherwise("succeeded")
-    stored = save_table(labels.withColumn("outcome", outcome), output_path, partition_by=["outcome"])
+    stored = save_table(
+        labels.withColumn("outcome", outcome), output_path, partition_by=["outcome"]
+    )
     return JobResult(stored.where(F.col("outcome") == "failed").drop("outcome"))

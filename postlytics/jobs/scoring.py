@@ -14,8 +14,8 @@ from postlytics.operators.dataset import is_trainable
 from postlytics.operators.frames import spread
 from postlytics.operators.posts import usable_posts
 from postlytics.sources.reports import write_metrics, write_predictions_csv
-from postlytics.sources.storage import materialize, save_table
-from postlytics.sources.tables import read_parquet, scan_labeled_parquet
+from postlytics.sources.scratch import materialize
+from postlytics.sources.tables import read_parquet, save_table, scan_labeled_parquet
 
 log = logging.getLogger(__name__)
 
@@ -27,13 +27,21 @@ def score_posts(
     model = SequenceModel.load(spark, vocabulary_path, weights_path)
     scored = evaluation.predict_labels(model.score(usable_posts(read_parquet(spark, posts_path))))
     predictions = scored.select(
-        "id_str", "predicted_label", confidence("logits").alias("confidence"), "n_tokens", "n_unknown"
+        "id_str",
+        "predicted_label",
+        confidence("logits").alias("confidence"),
+        "n_tokens",
+        "n_unknown",
     )
-    return JobResult(save_table(predictions, output_path, "overwrite"))
+    return JobResult(save_table(predictions, output_path, replace=True))
 
 
 def evaluate_checkpoint(
-    spark: SparkSession, labeled_path: str, vocabulary_path: str, weights_path: str, output_path: str
+    spark: SparkSession,
+    labeled_path: str,
+    vocabulary_path: str,
+    weights_path: str,
+    output_path: str,
 ) -> JobResult:
     """Score held-out labelled posts with a stored model, and write predictions and reports."""
     model = SequenceModel.load(spark, vocabulary_path, weights_path)
@@ -53,13 +61,14 @@ def read_trainable(spark: SparkSession, labeled_path: str) -> DataFrame:
 
 
 def write_evaluation(scored: DataFrame, output_path: str) -> JobResult:
-    """Write ``predictions``, ``class_report``, ``confusion_matrix`` and ``metrics`` for scored rows.
+    """Write ``predictions``, ``class_report``, ``confusion_matrix`` and ``metrics``.
 
     The reports are made from the predictions as written, so the model runs once.
     """
     predicted = evaluation.predict_labels(scored.withColumnRenamed("sentiment_label", "true_label"))
     predictions = write_predictions_csv(
-        predicted.select("cleaned_text", *evaluation.PREDICTION_COLUMNS), f"{output_path}/predictions"
+        predicted.select("cleaned_text", *evaluation.PREDICTION_COLUMNS),
+        f"{output_path}/predictions",
     )
     tallies = materialize(evaluation.tally(predictions), "tallies")
     write_metrics(evaluation.classification_report(tallies), f"{output_path}/class_report")

@@ -12,8 +12,7 @@ from postlytics.operators.profiling import MAX_MISSING_PCT, drop_sparse_columns
 from postlytics.sources.dumps import parse_lines, post_fields, rejection_reason, scan_json_tolerant
 from postlytics.sources.lines import scan_text
 from postlytics.sources.merge_table import MergeTable
-from postlytics.sources.storage import save_table
-from postlytics.sources.tables import read_parquet, require_rows
+from postlytics.sources.tables import read_parquet, require_rows, save_table
 
 _FIRST_LOAD = 0
 
@@ -28,11 +27,13 @@ def ingest_posts(
     parsed = scan_json_tolerant(spark, input_path)
     record = F.col("record")
     posts = require_rows(parsed.where(is_post(record)), f"no posts in {input_path}")
-    stored = save_table(posts.select(*typed_post(record)), posts_path, "overwrite")
+    stored = save_table(posts.select(*typed_post(record)), posts_path, replace=True)
 
     reason = F.coalesce(rejection_reason(), F.lit("no_id")).alias("reason")
     others = scan_json_tolerant(spark, input_path, post_fields("id_str")).where(~is_post(record))
-    set_aside = save_table(others.select("file_name", reason, "line"), quarantine_path, "overwrite")
+    set_aside = save_table(
+        others.select("file_name", reason, "line"), quarantine_path, replace=True
+    )
     return JobResult(stored, {"posts_stored": stored.count(), "lines_set_aside": set_aside.count()})
 
 

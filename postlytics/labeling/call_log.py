@@ -4,7 +4,7 @@
 repeated, per ``batch_id`` and ``attempt``.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, VariantType
 
@@ -91,7 +91,9 @@ def service_health(requests: DataFrame, replies: DataFrame) -> DataFrame:
 def _with_verdict(calls: DataFrame) -> DataFrame:
     """Add the reply's ``items``, and ``batch_label`` where one label covers the whole batch."""
     body, reply, failure = F.col("body"), F.col("reply"), F.col("failure")
-    calls = with_column_once(calls, "body", F.regexp_replace(trim_white_space("response"), _FENCES, ""))
+    calls = with_column_once(
+        calls, "body", F.regexp_replace(trim_white_space("response"), _FENCES, "")
+    )
     calls = with_column_once(calls, "reply", json_object(body, _REPLY_SCHEMA, padded=False))
     ratings = reply[protocol.REPLY_KEY]
     batch_label = (

@@ -37,7 +37,9 @@ def label_texts(texts: DataFrame, service: LabelService) -> DataFrame:
     return texts.repartition(_n_tasks(texts, service)).mapInArrow(label_partition, schema)
 
 
-def label_in_waves(stored: DataFrame, service: LabelService, min_waves: int = 1) -> Iterator[DataFrame]:
+def label_in_waves(
+    stored: DataFrame, service: LabelService, min_waves: int = 1
+) -> Iterator[DataFrame]:
     """``label_texts`` over a stored table, one wave of ``service.calls_per_task`` at a time.
 
     Save each wave before taking the next: a stop or a lost executor then wastes at most one wave
@@ -68,9 +70,11 @@ def _n_tasks(texts: DataFrame, service: LabelService) -> int:
 def _attempt(client: Client, prompt: str, n_texts: int) -> tuple[list[str], str | None]:
     try:
         return protocol.read_reply(client(prompt), n_texts), None
+    except protocol.ServiceError as error:
+        failure = error.failure
     except Exception as error:
-        failure = error.failure if isinstance(error, protocol.ServiceError) else type(error).__name__
-        return [protocol.failure_label(failure)] * n_texts, failure
+        failure = type(error).__name__
+    return [protocol.failure_label(failure)] * n_texts, failure
 
 
 def _connect(service: LabelService) -> Callable[[Sequence[str]], list[str]]:

@@ -1,7 +1,5 @@
 """Token vectors learned from the company that tokens keep."""
 
-import math
-
 from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -9,11 +7,12 @@ from pyspark.sql import functions as F
 
 from postlytics.errors import InputError
 from postlytics.models.sequence_training import EMBEDDING_WIDTH
+from postlytics.operators.frames import task_count
 from postlytics.operators.posts import SEED
 from postlytics.operators.vocabulary import PAD, Vocabulary, encode_tokens
-from postlytics.sources.storage import materialize
+from postlytics.sources.scratch import materialize
 
-_TOKENS_PER_TASK = 5_000_000
+_TOKENS_PER_TASK = (200_000, 50_000_000)
 
 
 def learn_embeddings(
@@ -29,7 +28,9 @@ def learn_embeddings(
     never occurs gets a small seeded vector, so later training can tell such tokens apart.
     """
     ids_as_words = F.col("token_ids").cast("array<string>").alias("words")
-    sentences = materialize(encode_tokens(texts, vocabulary).select(ids_as_words, "length"), "sentences")
+    sentences = materialize(
+        encode_tokens(texts, vocabulary).select(ids_as_words, "length"), "sentences"
+    )
     n_tokens, longest = sentences.agg(F.sum("length"), F.max("length")).first()
     if not n_tokens:
         raise InputError("there are no tokens to learn embeddings from")
@@ -39,14 +40,15 @@ def learn_embeddings(
         minCount=1,
         maxIter=passes,
         maxSentenceLength=longest,
-        numPartitions=math.ceil(n_tokens / _TOKENS_PER_TASK),
+        numPartitions=task_count(texts.sparkSession, n_tokens, *_TOKENS_PER_TASK),
         seed=seed,
     )
     learned = (
         skip_gram.fit(sentences)
         .getVectors()
         .select(
-            F.col("word").cast("bigint").alias("token_id"), vector_to_array("vector").alias("learned")
+            F.col("word").cast("bigint").alias("token_id"),
+            vector_to_array("vector").alias("learned"),
         )
     )
     scale = F.when(F.col("token") == PAD, 0.0).otherwise(2.0**-64 / width)

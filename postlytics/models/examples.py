@@ -2,22 +2,22 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlytics.errors import InputError
 from postlytics.functions.labels import encode_labels
 from postlytics.operators.dataset import TRAIN, VALIDATION
-from postlytics.operators.vocabulary import Vocabulary
-from postlytics.sources.storage import materialize
+from postlytics.operators.vocabulary import Vocabulary, model_tokens
+from postlytics.sources.scratch import materialize
 
 
-def store_examples(split: DataFrame, vocabulary: Vocabulary, tokens: Column) -> DataFrame:
-    """``(is_train, label, positions)`` of the train and validation rows, encoded once and stored."""
+def store_examples(split: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``(is_train, label, positions)`` of the train and validation rows, as a stored table."""
     examples = split.where(F.col("split").isin(TRAIN, VALIDATION)).select(
         (F.col("split") == TRAIN).alias("is_train"),
         encode_labels("sentiment_label").alias("label"),
-        vocabulary.positions(tokens).alias("positions"),
+        vocabulary.positions(model_tokens()).alias("positions"),
     )
     return materialize(examples, "examples")
 

@@ -1 +1 @@
-"""``DataFrame -> DataFrame`` building blocks. They are lazy unless their docstring says otherwise."""
+"""``DataFrame -> DataFrame`` building blocks, lazy unless their docstring says otherwise."""

@@ -8,12 +8,13 @@ from postlytics.functions.times import MICROS_PER_MINUTE, MICROS_PER_SECOND
 from postlytics.operators.frames import with_column_once
 from postlytics.operators.ordering import consecutive_gaps, grouped_median, top_k
 from postlytics.operators.posts import latest_hashtags, latest_versions
-from postlytics.sources.storage import materialize
+from postlytics.sources.scratch import materialize
 
 
 def link_host_counts(posts: DataFrame) -> DataFrame:
     """Per web host: its link occurrences and its distinct links, posts and accounts."""
-    links = latest_versions(posts, "user_id", urls=listed_urls()).withColumn("url", F.explode("urls"))
+    latest = latest_versions(posts, "user_id", urls=listed_urls())
+    links = latest.withColumn("url", F.explode("urls"))
     return (
         with_column_once(links, "host", link_host("url"))
         .where(F.col("host").isNotNull())

@@ -12,12 +12,14 @@ from postlytics.operators.ordering import cut_points
 from postlytics.operators.posts import SEED
 from postlytics.operators.skew import number_copies
 from postlytics.operators.vocabulary import Vocabulary, encode_tokens
-from postlytics.sources.storage import list_names, materialize, scratch_path
+from postlytics.sources.scratch import materialize, scratch_path
+from postlytics.sources.storage import list_names
 from postlytics.sources.tables import LABELED_COLUMNS, require_columns
 
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
 TRAIN_PERCENT = 80
 TRAINING_BATCH_SIZE = 64
+SCORING_BATCH_SIZE = 128
 
 _BATCHES_PER_BUCKET = 256
 
@@ -38,8 +40,10 @@ def encode_labeled(trainable: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return encoded.withColumn("label_id", encode_labels("sentiment_label")).drop(*LABELED_COLUMNS)
 
 
-def split_dataset(rows: DataFrame, seed: int = SEED, train_percent: int = TRAIN_PERCENT) -> DataFrame:
-    """Add ``split``: exactly ``train_percent`` train, then half of the rest each validation and test.
+def split_dataset(
+    rows: DataFrame, seed: int = SEED, train_percent: int = TRAIN_PERCENT
+) -> DataFrame:
+    """Add ``split``: exactly ``train_percent`` train, the rest halved into validation and test.
 
     Every row draws a seeded hash of its content, so the result does not depend on row order or
     partitioning. The two draws at which the sets part are found by counting. This runs jobs.
@@ -106,7 +110,8 @@ def portions(stored: DataFrame, rows_per_portion: int, at_least: int = 1) -> Ite
         return
     spark = stored.sparkSession
     folder = scratch_path(spark, "portions")
-    dealt = stored.repartition(n_portions).withColumn("portion", F.spark_partition_id())
+    turn = F.monotonically_increasing_id() + F.spark_partition_id()
+    dealt = stored.withColumn("portion", turn % n_portions).hint("rebalance", "portion")
     dealt.write.partitionBy("portion").parquet(folder)
     for name in list_names(spark, folder):
         yield spark.read.schema(stored.schema).parquet(f"{folder}/{name}")

@@ -56,7 +56,8 @@ def explode_text_entities(posts: DataFrame, *kept: str) -> DataFrame:
 
 def entity_counts(posts: DataFrame, lowercase: bool = True) -> DataFrame:
     """``(token, n)``: occurrences of hashtags and links, in one key space."""
-    return explode_entities(posts, lowercase=lowercase).groupBy("token").agg(F.count("*").alias("n"))
+    occurrences = explode_entities(posts, lowercase=lowercase)
+    return occurrences.groupBy("token").agg(F.count("*").alias("n"))
 
 
 def entity_counts_by_kind(posts: DataFrame) -> DataFrame:
@@ -66,7 +67,9 @@ def entity_counts_by_kind(posts: DataFrame) -> DataFrame:
 
 def compare_count_routes(posts: DataFrame) -> DataFrame:
     """Per token, its count over all posts beside its spellings in posts that have both kinds."""
-    flagged = posts.withColumn("both", (F.size(extract_hashtags()) > 0) & (F.size(extract_urls()) > 0))
+    flagged = posts.withColumn(
+        "both", (F.size(extract_hashtags()) > 0) & (F.size(extract_urls()) > 0)
+    )
     spellings = (
         explode_entities(flagged, "both")
         .groupBy("token", F.when(F.col("both"), F.col("entity")).alias("spelling"))
@@ -109,7 +112,9 @@ def entities_per_post_histogram(lists: DataFrame, bins: int = HISTOGRAM_BINS) ->
             (start + F.col("bin") * width / bins).alias("bin_low"),
             (start + (F.col("bin") + 1) * width / bins).alias("bin_high"),
         )
-        .agg(F.sum(F.col("count") * (F.col("bin") == F.col("own_bin")).cast("int")).alias("n_posts"))
+        .agg(
+            F.sum(F.col("count") * (F.col("bin") == F.col("own_bin")).cast("int")).alias("n_posts")
+        )
     )
 
 

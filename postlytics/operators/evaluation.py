@@ -35,11 +35,16 @@ def predict_labels(scored: DataFrame, classes: Sequence[str] = CLASSES) -> DataF
     )
 
 
+def is_usable() -> Column:
+    """Whether a row has both a prediction and a true class, and so counts in the metrics."""
+    return F.col("predicted_label_id").isNotNull() & (F.col("true_label_id") >= 0)
+
+
 def tally(
     predictions: DataFrame, by: Sequence[str] = (), classes: Sequence[str] = CLASSES
 ) -> DataFrame:
     """``(*by, n, cells)`` for each group with a usable row; ``cells[true][predicted]`` counts."""
-    return predictions.where(_is_usable()).groupBy(*by).agg(*_tallies(classes)).where("n > 0")
+    return predictions.where(is_usable()).groupBy(*by).agg(*_tallies(classes)).where("n > 0")
 
 
 def confusion_matrix(tallies: DataFrame, classes: Sequence[str] = CLASSES) -> DataFrame:
@@ -80,7 +85,7 @@ def cross_entropy(
 ) -> DataFrame:
     """``(*by, true_label, n, loss)``: the mean loss per true class, and over ``all`` of them."""
     return (
-        predictions.where(_is_usable())
+        predictions.where(is_usable())
         .withColumn("loss", log_loss("logits", "true_label_id", len(classes)))
         .withColumn("true_label", F.explode(F.array("true_label", F.lit("all"))))
         .groupBy(*by, "true_label")
@@ -92,7 +97,7 @@ def epoch_metrics(
     predictions: DataFrame, by: Sequence[str] = ("epoch",), classes: Sequence[str] = CLASSES
 ) -> DataFrame:
     """Loss, accuracy and weighted F1 per group. Without usable rows they are infinity, 0 and 0."""
-    loss = F.avg(F.when(_is_usable(), log_loss("logits", "true_label_id", len(classes))))
+    loss = F.avg(F.when(is_usable(), log_loss("logits", "true_label_id", len(classes))))
     tallies = predictions.groupBy(*by).agg(*_tallies(classes), loss.alias("loss"))
     return _with_metrics(tallies, classes).select(
         *by,
@@ -109,7 +114,7 @@ def most_confident_errors(predictions: DataFrame, k: int, by: Sequence[str] = ()
         (-margin("logits", "true_label_id")).alias("shortfall"), "true_label_id", "true_label"
     )
     errors = (
-        predictions.where(_is_usable() & F.col("id_str").isNotNull())
+        predictions.where(is_usable() & F.col("id_str").isNotNull())
         .where(margin("logits", "true_label_id") > 0)
         .groupBy(*by, "id_str")
         .agg(F.min(by_margin).alias("worst"))
@@ -118,10 +123,6 @@ def most_confident_errors(predictions: DataFrame, k: int, by: Sequence[str] = ()
     return top_k(errors, k, [F.desc("margin"), "id_str"], by)
 
 
-def _is_usable() -> Column:
-    return F.col("predicted_label_id").isNotNull() & (F.col("true_label_id") >= 0)
-
-
 def _tallies(classes: Sequence[str]) -> list[Column]:
     ids = range(len(classes))
     true, predicted = F.col("true_label_id"), F.col("predicted_label_id")
@@ -129,7 +130,7 @@ def _tallies(classes: Sequence[str]) -> list[Column]:
         F.array(*(F.count_if((true == row) & (predicted == column)) for column in ids))
         for row in ids
     ]
-    return [F.count_if(_is_usable()).alias("n"), F.array(*rows).alias("cells")]
+    return [F.count_if(is_usable()).alias("n"), F.array(*rows).alias("cells")]
 
 
 def _group_columns(tallies: DataFrame) -> list[str]:

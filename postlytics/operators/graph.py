@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlytics.operators.skew import ROWS_PER_TASK, salted_join
-from postlytics.sources.storage import materialize
+from postlytics.sources.scratch import materialize
 
 DAMPING = 0.85
 RANK_ITERATIONS = 20

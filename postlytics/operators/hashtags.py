@@ -10,7 +10,7 @@ from postlytics.operators.graph import connected_components, joint_use, page_ran
 from postlytics.operators.ordering import top_k
 from postlytics.operators.posts import latest_hashtags, latest_versions
 from postlytics.operators.skew import salted_join
-from postlytics.sources.storage import materialize
+from postlytics.sources.scratch import materialize
 
 MIN_SHARED_POSTS = 2
 
@@ -26,7 +26,12 @@ def daily_top_hashtags(posts: DataFrame, k: int = 20) -> DataFrame:
     day_before = Window.partitionBy("hashtag").orderBy(F.unix_date("day")).rangeBetween(-1, -1)
     use = use.withColumn("before", F.coalesce(F.sum("n_posts").over(day_before), F.lit(0)))
     return top_k(use, k, [F.desc("n_posts"), "hashtag"], per=["day"]).select(
-        "day", "rank", "hashtag", "n_posts", "n_accounts", F.col("before").alias("n_posts_day_before")
+        "day",
+        "rank",
+        "hashtag",
+        "n_posts",
+        "n_accounts",
+        F.col("before").alias("n_posts_day_before"),
     )
 
 
@@ -45,13 +50,16 @@ def hashtag_pairs(posts: DataFrame, min_posts: int = MIN_SHARED_POSTS) -> DataFr
 def hashtag_clusters(posts: DataFrame, min_posts: int = MIN_SHARED_POSTS) -> DataFrame:
     """Every hashtag with the name and size of its cluster of joint use. This runs jobs."""
     tagged = _stored_hashtag_sets(posts)
-    members = connected_components(joint_use(tagged, "hashtags").where(F.col("weight") >= min_posts))
+    members = connected_components(
+        joint_use(tagged, "hashtags").where(F.col("weight") >= min_posts)
+    )
     hashtags = tagged.select(F.explode("hashtags").alias("node")).distinct()
     assigned = hashtags.join(members, "node", "left").select(
         F.col("node").alias("hashtag"), F.coalesce("root", "node").alias("cluster_tag")
     )
     sizes = assigned.groupBy("cluster_tag").agg(F.count("*").alias("cluster_size"))
-    return salted_join(assigned, sizes, "cluster_tag").select("hashtag", "cluster_tag", "cluster_size")
+    sized = salted_join(assigned, sizes, "cluster_tag")
+    return sized.select("hashtag", "cluster_tag", "cluster_size")
 
 
 def hashtag_rank(posts: DataFrame) -> DataFrame:

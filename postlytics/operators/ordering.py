@@ -52,7 +52,7 @@ def cut_points(df: DataFrame, column: str, ranks: Sequence[int]) -> list[int]:
 
 
 def grouped_median(df: DataFrame, key: str, value: str, weight: str | None = None) -> DataFrame:
-    """``(key, median)``: the exact median of an integer ``value``, each row counted ``weight`` times.
+    """``(key, median)``: the exact median of an integer ``value``, with an optional ``weight``.
 
     Values are first counted in narrow logarithmic bands, fewer than 90,000 over all longs. Only
     the distinct values in the one or two bands that hold a group's middle are then put in order.
@@ -101,10 +101,10 @@ def consecutive_gaps(df: DataFrame, key: str, value: str, slot_width: int) -> Da
         .withColumn("slot_ties", F.sum(F.col("n_rows") - 1).over(slot))
     )
     within_slots = neighbours.select(key, "gap", F.lit(1).cast("bigint").alias("n"))
-    from_previous_slot = F.col(value) - F.lag("slot_end").over(Window.partitionBy(key).orderBy(value))
+    previous_end = F.lag("slot_end").over(Window.partitionBy(key).orderBy(value))
     per_slot = (
         neighbours.where(F.col("gap").isNull())
-        .withColumn("gap", from_previous_slot)
+        .withColumn("gap", F.col(value) - previous_end)
         .selectExpr(key, "stack(2, gap, 1L, 0L, slot_ties) AS (gap, n)")
     )
     return within_slots.unionByName(per_slot).where(F.col("gap").isNotNull() & (F.col("n") > 0))

@@ -37,7 +37,9 @@ def sentiment_by_day(posts: DataFrame, labels: DataFrame) -> DataFrame:
 
 def label_backlog(posts: DataFrame, labels: DataFrame, batch_size: int) -> DataFrame:
     """Per UTC day: usable posts by labelling state, and what it takes to label the rest."""
-    lengths = latest_versions(posts, day=utc_day("created_at"), length=F.length(clean_text("full_text")))
+    lengths = latest_versions(
+        posts, day=utc_day("created_at"), length=F.length(clean_text("full_text"))
+    )
     has_class = F.coalesce(is_class("sentiment_label"), F.lit(False))
     tried = labels.groupBy("id_str").agg(F.max(has_class).alias("labeled"))
     to_send = ~F.coalesce("labeled", F.lit(False))
@@ -73,7 +75,9 @@ def vocab_coverage(posts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     once_per_post = F.coalesce("pos", F.lit(0)) == 0
     n_tokens = F.sum(F.when(once_per_post, F.col("n_tokens")))
     return (
-        per_post.select("lang", "n_tokens", unreadable, F.posexplode_outer("unknown").alias("pos", "token"))
+        per_post.select(
+            "lang", "n_tokens", unreadable, F.posexplode_outer("unknown").alias("pos", "token")
+        )
         .groupBy("lang")
         .agg(
             F.count_if(once_per_post).alias("n_posts"),

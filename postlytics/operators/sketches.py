@@ -50,19 +50,23 @@ def distinct_between(sketches: DataFrame, first_day: str, last_day: str) -> Data
 
 
 def heavy_hitters(occurrences: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
-    """``(token, n_estimate, n_total)``: all tokens with ``share`` of the rows, none under half that.
+    """``(token, n_estimate, n_total)``: all tokens with ``share`` of the rows, none under half.
 
     Frequent-items sketches are sized to err by under a quarter of ``share``, and are merged in
     two levels so that no task receives one from every input split.
     """
     n_reported, n_tracked = math.ceil(2 / share), math.ceil(20 / share)
-    top = f"approx_top_k_estimate(sketch, {n_reported})"
+    accumulate = F.call_function("approx_top_k_accumulate", F.col("token"), F.lit(n_tracked))
+    combine = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(n_tracked))
+    top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(n_reported))
+    # The last merge has a constant key because an ungrouped one fails on an empty partition.
     return (
         occurrences.withColumn("group", F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)))
         .groupBy("group")
-        .agg(F.expr(f"approx_top_k_accumulate(token, {n_tracked}) AS sketch"), F.count("*").alias("n"))
-        .agg(F.expr(f"approx_top_k_combine(sketch, {n_tracked}) AS sketch"), F.sum("n").alias("n"))
-        .select(F.inline(F.expr(top)).alias("token", "n_estimate"), F.col("n").alias("n_total"))
+        .agg(accumulate.alias("sketch"), F.count("*").alias("n"))
+        .groupBy(F.lit("all"))
+        .agg(combine.alias("sketch"), F.sum("n").alias("n_total"))
+        .select(F.inline(top).alias("token", "n_estimate"), "n_total")
         .where(F.col("n_estimate") >= 0.75 * share * F.col("n_total"))
     )
 

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_TASK = 500_000
+BROADCAST_LIMIT_BYTES = 128 * 2**20
+ROW_OVERHEAD_BYTES = 32
 
 # Bounds the broadcast in salted_join to two longs for each of this many keys. A key beyond it is
 # joined unsalted, and holds less than one in MAX_HOT_KEYS of the rows.
@@ -43,6 +45,20 @@ def salted_join(
     return left.join(right, [key, "_salt"], how).drop("_salt")
 
 
+def keep_keys(
+    facts: DataFrame, keys: DataFrame, key: str, broadcast_limit: int = BROADCAST_LIMIT_BYTES
+) -> DataFrame:
+    """The ``facts`` whose text ``key`` is in a stored table of ``keys``. This runs a job.
+
+    The keys are measured first. Within the limit they are broadcast and the facts stay where they
+    are; beyond it the join is salted.
+    """
+    n_bytes = keys.agg(F.sum(F.octet_length(key) + ROW_OVERHEAD_BYTES)).first()[0] or 0
+    if n_bytes <= broadcast_limit:
+        return facts.join(F.broadcast(keys.select(key)), key, "left_semi")
+    return salted_join(facts, keys.select(key).distinct(), key)
+
+
 def number_copies(df: DataFrame, name: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Add column ``name``, which numbers equal rows from 0 and so makes every row distinct.
 

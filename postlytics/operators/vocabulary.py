@@ -11,17 +11,14 @@ from pyspark.sql import functions as F
 from postlytics.errors import InputError
 from postlytics.functions.text import tokenize
 from postlytics.operators.counting import MIN_TERM_FREQUENCY, frequent_terms, top_terms
-from postlytics.operators.skew import salted_join
-from postlytics.sources.storage import save_table
-from postlytics.sources.tables import read_parquet, require_columns
+from postlytics.operators.skew import BROADCAST_LIMIT_BYTES, ROW_OVERHEAD_BYTES, salted_join
+from postlytics.sources.tables import read_parquet, require_columns, save_table
 
 # The special tokens, with ids 0 and 1, and the number of words that follow them.
 PAD = "<PAD>"
 UNK = "<UNK>"
 VOCABULARY_SIZE = 10_000
 
-BROADCAST_LIMIT_BYTES = 128 * 2**20
-
 
 def model_tokens(text: str = "cleaned_text") -> Column:
     """A text's tokens as the models see them."""
@@ -58,7 +55,7 @@ class Vocabulary:
     def of(cls, table: DataFrame, broadcast_limit: int = BROADCAST_LIMIT_BYTES) -> "Vocabulary":
         """Check and measure ``table``, which must hold both special tokens. This runs a job."""
         require_columns(table, ["token", "token_id"])
-        row_bytes = F.octet_length("token") + 32
+        row_bytes = F.octet_length("token") + ROW_OVERHEAD_BYTES
         if "embedding" in table.columns:
             row_bytes += 4 * F.size("embedding")
         size, n_bytes, *specials = table.agg(
@@ -80,7 +77,7 @@ class Vocabulary:
     @classmethod
     def save(cls, table: DataFrame, path: str) -> "Vocabulary":
         """Write ``table`` in place of an earlier vocabulary, and return it as reloaded."""
-        return cls.of(save_table(table, path, "overwrite"))
+        return cls.of(save_table(table, path, replace=True))
 
     @cached_property
     def entries(self) -> pa.Table:

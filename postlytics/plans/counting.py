@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postlytics.jobs import counting
 from postlytics.plans.inputs import exported, restored
-from postlytics.sources.storage import scratch_path
+from postlytics.sources.scratch import scratch_path
 from postlytics.sources.tables import table_path
 
 

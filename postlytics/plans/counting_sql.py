@@ -1,6 +1,7 @@
 """The results of ``plans.counting``, stated in DuckDB SQL."""
 
-from postlytics.plans.shared_sql import COUNT_LINES, FETCHES, RECORDS, occurrences, tokens
+from postlytics.plans.entities_sql import ENTITY_COUNTS_BY_KIND
+from postlytics.plans.shared_sql import COUNT_LINES, RECORDS, occurrences, tokens
 
 ENTITY_COUNT_JOB = f"""
 WITH {RECORDS}
@@ -22,10 +23,7 @@ FROM (
 GROUP BY word
 """
 
-ENTITY_FILES_BY_KIND_JOB = f"""
-WITH {FETCHES}
-SELECT kind, token, count(*) AS n FROM {occurrences("fetches")} GROUP BY kind, token
-"""
+ENTITY_FILES_BY_KIND_JOB = ENTITY_COUNTS_BY_KIND
 
 COUNT_MERGE_JOB = f"""
 WITH {COUNT_LINES}

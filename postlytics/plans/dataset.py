@@ -1,10 +1,13 @@
 """The labelled posts as training data."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postlytics.operators import dataset, labels, sentiment, vocabulary
+from postlytics.operators.posts import usable_posts
 from postlytics.operators.skew import number_copies
 from postlytics.plans.inputs import stored_vocabulary
+from postlytics.sources.scratch import materialize, scratch_path
 from postlytics.sources.tables import read_table, scan_labeled_parquet, table_path
 
 TOP_TERMS = 20
@@ -21,9 +24,36 @@ def split_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return dataset.split_dataset(trainable_posts(spark, data_dir))
 
 
+def training_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A fresh vocabulary of the trainable rows, saved and reloaded."""
+    text = F.array_join(vocabulary.model_tokens(), " ").alias("cleaned_text")
+    table = vocabulary.build_vocab(trainable_posts(spark, data_dir).select(text))
+    return vocabulary.Vocabulary.save(table, scratch_path(spark, "vocabulary")).table
+
+
+def encode_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable stored post as token ids, by the stored vocabulary."""
+    usable = usable_posts(read_table(spark, data_dir, "posts"))
+    return vocabulary.encode_tokens(usable, stored_vocabulary(spark, data_dir)).drop("cleaned_text")
+
+
+def scoring_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The encoded stored posts in batches of 128 of like length, for a model served elsewhere."""
+    encoded = materialize(encode_posts(spark, data_dir), "encoded-posts")
+    return dataset.batch_rows(encoded, dataset.SCORING_BATCH_SIZE, ["length", "id_str"])
+
+
+def padded_scoring_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Those batches with every sequence padded to the longest beside it."""
+    pad_id = stored_vocabulary(spark, data_dir).pad_id
+    return dataset.pad_sequences(scoring_batches(spark, data_dir), pad_id)
+
+
 def encode_labeled_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trainable rows as token ids and class ids, by the stored vocabulary."""
-    return dataset.encode_labeled(trainable_posts(spark, data_dir), stored_vocabulary(spark, data_dir))
+    return dataset.encode_labeled(
+        trainable_posts(spark, data_dir), stored_vocabulary(spark, data_dir)
+    )
 
 
 def pad_training_batches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from postlytics.plans.shared_sql import (
 
 
 def looked_up(table: str) -> str:
-    """A subquery with one row per token of a table's ``cleaned_text``, with its vocabulary entry."""
+    """A subquery with one row per token of a table's ``cleaned_text``, and its entry."""
     return f"""(
     SELECT words.*, token_id, embedding
     FROM (
@@ -22,6 +22,20 @@ def looked_up(table: str) -> str:
 
 TRAINABLE_POSTS = f"WITH {TRAINABLE} SELECT * FROM trainable"
 
+TRAINING_VOCABULARY = f"""
+WITH {TRAINABLE}
+SELECT token, 1 + row_number() OVER (ORDER BY count(*) DESC, token) AS token_id, count(*) AS n
+FROM (SELECT unnest({tokens(lower("cleaned_text"))}) AS token FROM trainable)
+GROUP BY token HAVING n >= 2 QUALIFY token_id <= 10001
+UNION ALL VALUES ('<PAD>', 0, NULL), ('<UNK>', 1, NULL)
+"""
+
+ENCODE_POSTS = f"""
+WITH {USABLE_POSTS}
+SELECT id_str, list(token_id ORDER BY pos) AS token_ids, count(*)::INT AS length
+FROM {looked_up("(SELECT id_str, cleaned_text FROM usable)")} GROUP BY id_str
+"""
+
 ENCODE_LABELED_POSTS = f"""
 WITH {TRAINABLE},
 texts AS (SELECT DISTINCT cleaned_text FROM trainable),

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlytics.functions.entities import fill_empty_entities
+from postlytics.functions.entities import extract_hashtags, extract_urls, fill_empty_entities
 from postlytics.functions.times import utc_day
 from postlytics.operators import entities, sketches
-from postlytics.operators.counting import top_terms
+from postlytics.operators.counting import merge_counts, top_terms
 from postlytics.plans.inputs import post_texts
-from postlytics.sources.storage import materialize
+from postlytics.sources.counts import good_counts, parse_count_lines
+from postlytics.sources.scratch import materialize
 from postlytics.sources.tables import read_table
 
 TOP_ENTITIES = 20
@@ -19,11 +20,44 @@ def entity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return entities.entity_counts(read_table(spark, data_dir, "posts"))
 
 
+def entity_counts_by_kind(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each lower-cased hashtag and link occurs, with the two kinds kept apart."""
+    return entities.entity_counts_by_kind(read_table(spark, data_dir, "posts"))
+
+
+def all_time_entity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store's entity counts merged with the count files of older dumps."""
+    older = good_counts(parse_count_lines(read_table(spark, data_dir, "count_lines")))
+    return merge_counts(entity_counts(spark, data_dir), older.withColumn("token", F.lower("token")))
+
+
 def top_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 most frequent hashtags and links."""
     return top_terms(entity_counts(spark, data_dir), TOP_ENTITIES)
 
 
+def post_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fetch's hashtags as a plain list."""
+    posts = read_table(spark, data_dir, "posts")
+    return posts.select("id_str", extract_hashtags().alias("hashtags"))
+
+
+def post_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fetch's link targets as a plain list."""
+    return read_table(spark, data_dir, "posts").select("id_str", extract_urls().alias("urls"))
+
+
+def filled_entity_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fetch's hashtags and links, with a placeholder in every empty list."""
+    filled = {name: fill_empty_entities(name) for name in ("hashtags", "urls")}
+    return _entity_lists(spark, data_dir).withColumns(filled)
+
+
+def posts_with_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts with a hashtag or a link, as two plain lists."""
+    return entities.filter_any_entity(_entity_lists(spark, data_dir))
+
+
 def explode_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per listed hashtag or link: the base table for entity queries."""
     return entities.explode_entities(read_table(spark, data_dir, "posts"), "id_str")
@@ -36,7 +70,7 @@ def extract_entities_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def posts_with_any_entity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts with a hashtag or a link, as two lists with a placeholder in the empty one."""
-    return entities.filter_any_entity(_entity_lists(spark, data_dir)).select(
+    return posts_with_entities(spark, data_dir).select(
         "id_str",
         fill_empty_entities("hashtags").alias("hashtags"),
         fill_empty_entities("urls").alias("urls"),

@@ -1,18 +1,44 @@
 """The results of ``plans.entities``, stated in DuckDB SQL."""
 
 from postlytics.functions.text import WHITE_SPACE, WORD
-from postlytics.plans.shared_sql import FETCHES, lower, occurrences
+from postlytics.plans.shared_sql import COUNT_LINES, FETCHES, lower, occurrences
 
 ENTITY_COUNTS = f"""
 WITH {FETCHES}
 SELECT token, count(*) AS n FROM {occurrences("fetches")} GROUP BY token
 """
 
+ENTITY_COUNTS_BY_KIND = f"""
+WITH {FETCHES}
+SELECT kind, token, count(*) AS n FROM {occurrences("fetches")} GROUP BY kind, token
+"""
+
+ALL_TIME_ENTITY_COUNTS = f"""
+WITH {COUNT_LINES}
+SELECT {lower("token")} AS token, sum(n)::BIGINT AS n
+FROM (SELECT token, n FROM counted WHERE n IS NOT NULL UNION ALL ({ENTITY_COUNTS})) GROUP BY 1
+"""
+
 TOP_ENTITIES = f"""
 SELECT row_number() OVER (ORDER BY n DESC, token)::INT AS rank, token, n
 FROM ({ENTITY_COUNTS}) QUALIFY rank <= 20
 """
 
+POST_HASHTAGS = f"WITH {FETCHES} SELECT id_str, hashtags FROM fetches"
+
+POST_URLS = f"WITH {FETCHES} SELECT id_str, urls FROM fetches"
+
+FILLED_ENTITY_LISTS = f"""
+WITH {FETCHES}
+SELECT id_str, if(hashtags = [], ['0'], hashtags) AS hashtags, if(urls = [], ['0'], urls) AS urls
+FROM fetches
+"""
+
+POSTS_WITH_ENTITIES = f"""
+WITH {FETCHES}
+SELECT id_str, hashtags, urls FROM fetches WHERE len(hashtags) > 0 OR len(urls) > 0
+"""
+
 EXPLODE_ENTITIES = f"""
 SELECT id_str, kind, (place - 1)::INT AS pos, entity, {lower("entity")} AS token
 FROM (

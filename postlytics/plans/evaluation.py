@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlytics.operators import evaluation, history
+from postlytics.operators.skew import keep_keys
 from postlytics.sources.reports import write_metrics, write_predictions_csv
-from postlytics.sources.storage import materialize, scratch_path
+from postlytics.sources.scratch import materialize, scratch_path
 from postlytics.sources.tables import read_table
 
 WORST_ERRORS = 100
@@ -21,6 +22,19 @@ def predict_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions
 
 
+def saved_validation_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usable validation predictions of every epoch, exported as CSV and read back."""
+    usable = _predictions(spark, data_dir, "validation").where(evaluation.is_usable())
+    columns = ["run_name", "epoch", *evaluation.PREDICTION_COLUMNS]
+    return write_predictions_csv(usable.select(*columns), scratch_path(spark, "predictions"))
+
+
+def saved_validation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline validation metrics of every epoch, saved as JSON and read back."""
+    tallies = evaluation.tally(_predictions(spark, data_dir, "validation"), [*_PER_RUN, "epoch"])
+    return write_metrics(evaluation.summary_metrics(tallies), scratch_path(spark, "metrics"))
+
+
 def cross_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's test loss, overall and per true class."""
     return evaluation.cross_entropy(_predictions(spark, data_dir, "test"), _PER_RUN)
@@ -54,12 +68,8 @@ def most_confident_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     predictions = _predictions(spark, data_dir, "test")
     errors = evaluation.most_confident_errors(predictions, WORST_ERRORS, _PER_RUN)
     errors = materialize(errors, "confident-errors")
-    texts = (
-        read_table(spark, data_dir, "labeled_posts")
-        .join(errors, "id_str", "left_semi")
-        .groupBy("id_str")
-        .agg(F.min("cleaned_text").alias("cleaned_text"))
-    )
+    labeled = keep_keys(read_table(spark, data_dir, "labeled_posts"), errors, "id_str")
+    texts = labeled.groupBy("id_str").agg(F.min("cleaned_text").alias("cleaned_text"))
     columns = ["run_name", "rank", "id_str", "true_label", "margin", "cleaned_text"]
     return errors.join(texts, "id_str", "left").select(*columns)
 

@@ -77,13 +77,25 @@ SELECT run_name, 'weighted avg', weighted_avg("precision", support), weighted_av
 FROM per_class GROUP BY run_name
 """
 
-SUMMARY_METRICS = f"""
-WITH {_per_class("test", "run_name")}
-SELECT run_name, sum(hits) / sum(support) AS accuracy, weighted_avg(f1, support) AS f1_weighted,
+_SUMMARY = """sum(hits) / sum(support) AS accuracy, weighted_avg(f1, support) AS f1_weighted,
     weighted_avg("precision", support) AS precision_weighted,
     weighted_avg(recall, support) AS recall_weighted, avg(f1) AS f1_macro,
-    avg("precision") AS precision_macro, avg(recall) AS recall_macro
-FROM per_class GROUP BY run_name
+    avg("precision") AS precision_macro, avg(recall) AS recall_macro"""
+
+SUMMARY_METRICS = f"""
+WITH {_per_class("test", "run_name")}
+SELECT run_name, {_SUMMARY} FROM per_class GROUP BY ALL
+"""
+
+SAVED_VALIDATION_METRICS = f"""
+WITH {_per_class("validation", "run_name, epoch")}
+SELECT run_name, epoch, {_SUMMARY} FROM per_class GROUP BY ALL
+"""
+
+SAVED_VALIDATION_PREDICTIONS = f"""
+WITH {_SCORED}
+SELECT run_name, epoch, true_label_id, predicted_label_id, true_label, predicted_label
+FROM usable WHERE phase = 'validation'
 """
 
 MOST_CONFIDENT_ERRORS = f"""
@@ -91,7 +103,8 @@ WITH {_SCORED},
 errors AS (
     SELECT * FROM usable WHERE phase = 'test' AND id_str IS NOT NULL AND margin > 0
     QUALIFY row_number() OVER (PARTITION BY run_name, id_str ORDER BY margin DESC, true_label) = 1)
-SELECT run_name, row_number() OVER (PARTITION BY run_name ORDER BY margin DESC, id_str)::INT AS rank,
+SELECT run_name,
+    row_number() OVER (PARTITION BY run_name ORDER BY margin DESC, id_str)::INT AS rank,
     id_str, true_label, margin,
     (SELECT min(cleaned_text) FROM labeled_posts WHERE id_str = errors.id_str) AS cleaned_text
 FROM errors QUALIFY rank <= 100

@@ -7,12 +7,12 @@ from postlytics.operators.frames import spread
 from postlytics.operators.posts import usable_rows
 from postlytics.operators.vocabulary import Vocabulary
 from postlytics.sources.lines import export_lines, restore_files
-from postlytics.sources.storage import scratch_path
+from postlytics.sources.scratch import scratch_path
 from postlytics.sources.tables import read_table, table_path
 
 
 def exported(spark: SparkSession, data_dir: str, archive: str) -> str:
-    """A folder with the lines of an archive table, for jobs to which files and order are all one."""
+    """A folder with the lines of an archive table, for jobs that ignore files and order."""
     lines = spread(read_table(spark, data_dir, archive).select("line"))
     return export_lines(lines, scratch_path(spark, archive))
 

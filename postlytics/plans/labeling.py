@@ -1,16 +1,19 @@
 """Planning, running and auditing calls to the labelling service."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from postlytics.functions.labels import decode_labels, encode_labels, normalize_labels
 from postlytics.jobs import labeling, store
 from postlytics.labeling import call_log, prompts
+from postlytics.labeling.calls import label_texts
 from postlytics.labeling.protocol import BATCH_SIZE
 from postlytics.labeling.services import configured_service, keyword_service
 from postlytics.operators import labels, sentiment
 from postlytics.operators.dataset import batch_rows
 from postlytics.operators.posts import latest_versions, usable_posts, with_cleaned_text
 from postlytics.plans.inputs import exported
-from postlytics.sources.storage import materialize, scratch_path
+from postlytics.sources.scratch import materialize, scratch_path
 from postlytics.sources.tables import read_table, table_path
 
 
@@ -43,6 +46,17 @@ def label_with_hosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return labeled.rows.drop("label_source")
 
 
+def dry_run_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable post labelled by the stand-in service, with nothing saved."""
+    return label_texts(usable_posts(read_table(spark, data_dir, "posts")), keyword_service())
+
+
+def planned_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids and the prompt of every call that labelling all usable posts would take."""
+    usable = materialize(usable_posts(read_table(spark, data_dir, "posts")), "usable-posts")
+    return prompts.build_label_requests(usable)
+
+
 def batch_posts_for_labeling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable post with its place in a batch of at most 20."""
     usable = materialize(usable_posts(read_table(spark, data_dir, "posts")), "usable-posts")
@@ -61,6 +75,12 @@ def parse_label_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     return call_log.parse_label_responses(*_call_log(spark, data_dir))
 
 
+def labels_by_attempt(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many posts got each label on each attempt, which shows what retrying gains."""
+    parsed = parse_label_replies(spark, data_dir)
+    return parsed.groupBy("attempt", "sentiment_label").agg(F.count("*").alias("n"))
+
+
 def label_retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final label of every requested post under the three-attempt policy."""
     return call_log.retry_outcomes(*_call_log(spark, data_dir))
@@ -79,17 +99,39 @@ def label_service_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return call_log.service_health(*_call_log(spark, data_dir))
 
 
+def failed_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the training input that hold an error instead of a label, to send again."""
+    _, failed = labels.split_label_errors(read_table(spark, data_dir, "labeled_posts"))
+    return failed
+
+
+def normalized_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored label other than an error, beside the class that it is taken to mean."""
+    succeeded, _ = labels.split_label_errors(read_table(spark, data_dir, "post_labels"))
+    return succeeded.withColumn("normalized_label", normalize_labels("sentiment_label"))
+
+
+def label_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored label with its class id, -1 if it is no class, and that id's name."""
+    stored = read_table(spark, data_dir, "post_labels")
+    encoded = stored.withColumn("label_id", encode_labels("sentiment_label"))
+    return encoded.withColumn("class_name", decode_labels("label_id"))
+
+
 def error_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Part failed from successful labels, and count the failures per message."""
     labels_path, output = table_path(data_dir, "post_labels"), scratch_path(spark, "outcomes")
-    return labels.error_distribution(labeling.separate_failed_labels(spark, labels_path, output).rows)
+    return labels.error_distribution(
+        labeling.separate_failed_labels(spark, labels_path, output).rows
+    )
 
 
 def label_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the usable posts that still lack a class and the calls that they need."""
-    posts, earlier = read_table(spark, data_dir, "posts"), read_table(spark, data_dir, "post_labels")
-    return sentiment.label_backlog(posts, earlier, BATCH_SIZE)
+    earlier = read_table(spark, data_dir, "post_labels")
+    return sentiment.label_backlog(read_table(spark, data_dir, "posts"), earlier, BATCH_SIZE)
 
 
 def _call_log(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "label_requests"), read_table(spark, data_dir, "label_replies")
+    requests = read_table(spark, data_dir, "label_requests")
+    return requests, read_table(spark, data_dir, "label_replies")

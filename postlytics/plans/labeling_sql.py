@@ -28,6 +28,11 @@ SELECT id_str, coalesce(known.sentiment_label, {keyword_label("cleaned_text")})
 FROM usable LEFT JOIN known USING (id_str)
 """
 
+DRY_RUN_LABELS = f"""
+WITH {USABLE_POSTS}
+SELECT id_str, cleaned_text, {keyword_label("cleaned_text")} AS sentiment_label FROM usable
+"""
+
 BUILD_LABEL_PROMPTS = f"""
 WITH {LATEST},
 items AS (
@@ -60,13 +65,18 @@ answers AS (
         CASE lower({trim("doc ->> ('$.sentiments[' || pos || ']')")})
             WHEN 'negative' THEN 'Negative' WHEN 'positive' THEN 'Positive' ELSE 'Neutral' END
         ) AS sentiment_label
-    FROM (SELECT *, (generate_subscripts(ids, 1) - 1)::INT AS pos, unnest(ids) AS id_str FROM calls))"""
+    FROM (SELECT *, (generate_subscripts(ids, 1) - 1)::INT AS pos, unnest(ids) AS id_str
+        FROM calls))"""
 
 PARSE_LABEL_REPLIES = f"""
 WITH {_CALLS}
 SELECT batch_id, attempt, pos, id_str, sentiment_label FROM answers WHERE failure IS NULL
 """
 
+LABELS_BY_ATTEMPT = f"""
+SELECT attempt, sentiment_label, count(*) AS n FROM ({PARSE_LABEL_REPLIES}) GROUP BY ALL
+"""
+
 LABEL_RETRY_OUTCOMES = f"""
 WITH {_CALLS},
 deciding AS (
@@ -106,6 +116,20 @@ SELECT {utc_day("sent_at")} AS day, count(*) AS n_batches,
 FROM batches GROUP BY day
 """
 
+FAILED_LABELS = "SELECT * FROM labeled_posts WHERE starts_with(sentiment_label, 'Error:')"
+
+NORMALIZED_LABELS = f"""
+SELECT *, CASE lower({trim("sentiment_label")}) WHEN 'negative' THEN 'Negative'
+    WHEN 'positive' THEN 'Positive' ELSE 'Neutral' END AS normalized_label
+FROM post_labels WHERE NOT starts_with(sentiment_label, 'Error:')
+"""
+
+LABEL_IDS = f"""
+SELECT *, (coalesce(list_position({CLASS_LIST}, sentiment_label), 0) - 1)::INT AS label_id,
+    if(label_id >= 0, sentiment_label, NULL) AS class_name
+FROM post_labels
+"""
+
 ERROR_DISTRIBUTION = """
 SELECT sentiment_label, count(*) AS n, count(DISTINCT id_str) AS n_posts
 FROM post_labels WHERE starts_with(sentiment_label, 'Error:') GROUP BY sentiment_label

@@ -10,9 +10,11 @@ from postlytics.models.attention import pool_embeddings
 from postlytics.models.runs import EPOCHS
 from postlytics.operators.evaluation import predict_labels
 from postlytics.plans.inputs import exported, model_paths, stored_model
-from postlytics.sources.storage import scratch_path
+from postlytics.sources.scratch import scratch_path
 from postlytics.sources.tables import read_table, table_path
 
+_EPOCH_METRICS = ("train_loss", "evaluation_loss", "evaluation_accuracy", "evaluation_f1")
+
 
 def score_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored LSTM's class probabilities for each distinct labelled text."""
@@ -27,7 +29,9 @@ def score_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attention_pool(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct labelled text's token vectors, pooled by the stored attention weights."""
-    return pool_embeddings(read_table(spark, data_dir, "labeled_posts"), stored_model(spark, data_dir))
+    return pool_embeddings(
+        read_table(spark, data_dir, "labeled_posts"), stored_model(spark, data_dir)
+    )
 
 
 def score_posts_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +46,12 @@ def evaluate_checkpoint_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.evaluate_checkpoint(spark, labeled, *model_paths(data_dir), output).rows
 
 
+def classifier_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history of training the bag-of-words classifier for 50 epochs in one sitting."""
+    history = training.train_linear(spark, *_training_paths(spark, data_dir)).rows
+    return history.select("epoch", *_EPOCH_METRICS, "kept")
+
+
 def train_and_evaluate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a classifier for 50 epochs and predict the test rows with its best checkpoint."""
     return training.train_and_evaluate(spark, *_training_paths(spark, data_dir)).rows
@@ -52,8 +62,7 @@ def train_job_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = _training_paths(spark, data_dir)
     training.train_linear(spark, *paths, stop_after=EPOCHS // 2 - 1)
     history = training.train_linear(spark, *paths).rows
-    metrics = ["train_loss", "evaluation_loss", "evaluation_accuracy", "evaluation_f1"]
-    return history.select("epoch", *metrics, "resumed", "kept")
+    return history.select("epoch", *_EPOCH_METRICS, "resumed", "kept")
 
 
 def dump_to_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,8 +85,7 @@ def softmax_training_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_sequence_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of training the full-size attention LSTM across workers for 50 epochs."""
     history = training.train_sequence(spark, *_training_paths(spark, data_dir)).rows
-    metrics = ["train_loss", "evaluation_loss", "evaluation_accuracy", "evaluation_f1"]
-    return history.select("epoch", *metrics, "kept")
+    return history.select("epoch", *_EPOCH_METRICS, "kept")
 
 
 def learn_token_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,9 @@ def trim(text: str) -> str:
 def clean(text: str) -> str:
     """The cleaned form of a post's text, one rule at a time."""
     cleaned = lower(text)
-    for unwanted in (f"(http|www)[^{WHITE_SPACE}]+", f"@[{WORD}]*", f"[^{WORD}{WHITE_SPACE}''!?.,]"):
+    for unwanted in (
+        f"(http|www)[^{WHITE_SPACE}]+", f"@[{WORD}]*", f"[^{WORD}{WHITE_SPACE}''!?.,]"
+    ):
         cleaned = f"regexp_replace({cleaned}, '{unwanted}', '', 'g')"
     cleaned = trim(f"regexp_replace({cleaned}, '[{WHITE_SPACE}]+', ' ', 'g')")
     return f"nullif(left(regexp_replace({cleaned}, '^rt ', ''), 1000), '')"
@@ -88,7 +90,8 @@ USABLE_FETCHES = f"""usable AS (
 KNOWN_CLASSES = f"""known AS (
     SELECT id_str, sentiment_label FROM post_labels
     WHERE sentiment_label IN {CLASS_LIST}
-    QUALIFY row_number() OVER (PARTITION BY id_str ORDER BY labeled_at DESC, sentiment_label) = 1)"""
+    QUALIFY row_number() OVER (
+        PARTITION BY id_str ORDER BY labeled_at DESC, sentiment_label) = 1)"""
 
 CLASS_COUNTS = """count(*) FILTER (sentiment_label = 'Negative') AS n_negative,
     count(*) FILTER (sentiment_label = 'Neutral') AS n_neutral,

@@ -11,7 +11,7 @@ from postlytics.operators.frames import spread, union_all, with_column_once
 from postlytics.plans.inputs import restored
 from postlytics.sources.dumps import parse_lines, post_fields
 from postlytics.sources.lines import export_lines
-from postlytics.sources.storage import scratch_path
+from postlytics.sources.scratch import scratch_path
 from postlytics.sources.tables import read_table, table_path
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from postlytics.labeling.services import keyword_service
 from postlytics.plans.inputs import stored_model
 from postlytics.sources.counts import good_counts, parse_count_lines
-from postlytics.sources.storage import scratch_path
+from postlytics.sources.scratch import scratch_path
 from postlytics.sources.tables import read_table
 from postlytics.streaming.entities import EntityCounts, EntityTotals, HashtagWindows
 from postlytics.streaming.feeds import replay, replay_files
@@ -74,7 +74,7 @@ def stream_best_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _backfill(live: LiveTable, *feeds: Iterator[DataFrame]) -> DataFrame:
     for streams in zip(*feeds, strict=True):
-        live.catch_up(*streams)
+        live.run(*streams)
     return live.read()
 
 

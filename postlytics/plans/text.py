@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlytics.functions.text import cleaned_words, is_long_enough
+from postlytics.functions.text import WHITE_SPACE, cleaned_words, is_long_enough, tokenize
 from postlytics.operators import counting, posts, sketches, vocabulary
+from postlytics.operators.frames import spread
 from postlytics.plans.inputs import post_texts, usable_texts
-from postlytics.sources.storage import materialize, scratch_path
+from postlytics.sources.dumps import good_records, parse_lines, post_fields
+from postlytics.sources.scratch import materialize, scratch_path
 from postlytics.sources.tables import read_table
 
 
@@ -16,11 +18,32 @@ def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.withColumn("long_enough", is_long_enough("cleaned_text"))
 
 
+def long_enough_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The id and cleaned text of every fetch that is long enough to use."""
+    return usable_texts(spark, data_dir, "id_str")
+
+
+def raw_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fetch's whole text, split at white space and otherwise as written."""
+    texts = post_texts(spark, data_dir, "id_str")
+    return texts.select("id_str", tokenize("full_text").alias("tokens"))
+
+
+def raw_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Case-sensitive counts of the words of all post text as written."""
+    return counting.word_count(post_texts(spark, data_dir).toDF("line"), WHITE_SPACE)
+
+
 def frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that occur at least twice in the usable texts."""
     return counting.frequent_terms(usable_texts(spark, data_dir))
 
 
+def top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10,000 most frequent of those words, ranked."""
+    return counting.top_terms(frequent_terms(spark, data_dir), vocabulary.VOCABULARY_SIZE)
+
+
 def build_vocab(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10,000 most frequent words and the special tokens with their ids, saved and reloaded."""
     table = vocabulary.build_vocab(usable_texts(spark, data_dir))
@@ -32,6 +55,13 @@ def limit_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return posts.limit_rows(usable_texts(spark, data_dir, "id_str"))
 
 
+def limit_dump_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usable records of the newer dump that fit the same budget."""
+    lines = spread(read_table(spark, data_dir, "post_lines").select("line"))
+    records = good_records(parse_lines(lines, post_fields("id_str", "full_text")))
+    return posts.limit_rows(posts.usable_rows(records))
+
+
 def sample_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable random sample of 1,500 usable posts."""
     usable = posts.usable_posts(read_table(spark, data_dir, "posts"), "lang", "created_at")
@@ -40,10 +70,13 @@ def sample_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each stored vocabulary word occurs now, from a saved sketch of all words."""
-    words = usable_texts(spark, data_dir).select(F.explode(cleaned_words("cleaned_text")).alias("token"))
+    texts = usable_texts(spark, data_dir)
+    words = texts.select(F.explode(cleaned_words("cleaned_text")).alias("token"))
     sketch = materialize(sketches.count_min_sketch(words), "term-sketch")
     is_word = ~F.col("token").isin(vocabulary.PAD, vocabulary.UNK)
-    return sketches.estimate_counts(sketch, read_table(spark, data_dir, "model_vocab").where(is_word))
+    return sketches.estimate_counts(
+        sketch, read_table(spark, data_dir, "model_vocab").where(is_word)
+    )
 
 
 def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -131,6 +131,7 @@ sets AS (
 SELECT coalesce(lang, 'und') AS lang, count(*) AS n_posts,
     count(*) FILTER (list_sort(tags) = list_sort(found)) AS n_equal,
     sum(len(list_intersect(tags, found)))::BIGINT AS n_both,
-    sum(len(found))::BIGINT - n_both AS n_text_only, sum(len(tags))::BIGINT - n_both AS n_listed_only
+    sum(len(found))::BIGINT - n_both AS n_text_only,
+    sum(len(tags))::BIGINT - n_both AS n_listed_only
 FROM sets GROUP BY 1
 """

@@ -4,6 +4,8 @@ Dumps are read as text and parsed strictly. Spark's JSON reader would drop blank
 lists and accept the first of two glued records, so no job could account for every line.
 """
 
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructType
@@ -67,7 +69,7 @@ def rejection_reason() -> Column:
 def scan_json_tolerant(
     spark: SparkSession, path: str, schema: StructType = POST_SCHEMA
 ) -> DataFrame:
-    """``(file_name, line, record)`` for every line; ``good_records`` and ``bad_lines`` part them."""
+    """``(file_name, line, record)`` for every line, for ``good_records`` or ``bad_lines``."""
     return parse_lines(scan_text(spark, path), schema)
 
 
@@ -80,10 +82,18 @@ def scan_json_projected(spark: SparkSession, path: str, schema: StructType) -> D
 def scan_json_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Every field of a dump's objects. Inferring the schema costs an extra pass.
 
-    ``entities`` keeps its declared type, which inference misses when all its lists are empty.
+    ``entities`` keeps its declared type, which inference misses when all its lists are empty. Of
+    keys that differ only in case, all but the first get a numbered column name.
     """
-    reader = spark.read.options(mode="DROPMALFORMED", allowSingleQuotes=False)
+    case_sensitive = spark.newSession()
+    case_sensitive.conf.set("spark.sql.caseSensitive", True)
+    reader = case_sensitive.read.options(mode="DROPMALFORMED", allowSingleQuotes=False)
     inferred = reader.json(require_path(spark, path)).schema
     others = [field for field in inferred if field.name != "entities"]
-    schema = StructType([*others, POST_SCHEMA["entities"]])
-    return good_records(scan_json_tolerant(spark, path, schema))
+    schema = StructType([POST_SCHEMA["entities"], *others])
+
+    seen, names = Counter(), []
+    for name in schema.names:
+        seen[name.lower()] += 1
+        names.append(name if seen[name.lower()] == 1 else f"{name}#{seen[name.lower()]}")
+    return good_records(scan_json_tolerant(spark, path, schema)).toDF(*names)

@@ -3,14 +3,21 @@
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from postlytics.errors import InputError
 from postlytics.sources.storage import list_names, publish_bytes
 
-_CHANGES = "changes"
-_SNAPSHOT = "snapshot"
+
+class _Commit(NamedTuple):
+    """A folder with the changes of versions ``first`` to ``last``, merged ``level`` times."""
+
+    last: int
+    level: int
+    first: int
+    name: str
 
 
 @dataclass(frozen=True)
@@ -21,19 +28,19 @@ class MergeTable:
     applied in stages, as sums, minima and maxima do.
 
     Each write goes to a new folder and counts once its marker exists, so a stop at any point
-    leaves the previous version readable. There is one writer at a time.
+    leaves the previous version readable. Every ``fan_in`` folders of like age are merged into one,
+    which keeps reads short while a row is rewritten only a few times. Use one writer at a time.
     """
 
     spark: SparkSession
     path: str
     merge: Callable[[DataFrame], DataFrame]
-    compact_after: int = 64
+    fan_in: int = 16
 
     @property
     def version(self) -> int:
         """The number of the last upsert, or -1 before the first."""
-        commits = self._commits()
-        return int(commits[-1].partition("-")[0]) if commits else -1
+        return max((commit.last for commit in self._commits()), default=-1)
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
@@ -45,12 +52,16 @@ class MergeTable:
         Returns false and does nothing if that version is already in, which makes retries safe.
         """
         current = self.version
-        if version is not None and version <= current:
+        version = current + 1 if version is None else version
+        if version <= current:
             return False
-        self._commit(changes, current + 1 if version is None else version, _CHANGES)
-        if len(self._live_commits()) > self.compact_after:
-            self.compact()
-        return True
+        self._commit(changes, version, 0, version)
+        while True:
+            live = self._live_commits()
+            peers = [commit for commit in live if commit.level == live[0].level]
+            if len(peers) < self.fan_in:
+                return True
+            self._fold(peers)
 
     def read(self) -> DataFrame:
         """The current rows, one per key."""
@@ -58,32 +69,42 @@ class MergeTable:
 
     def read_unmerged(self) -> DataFrame:
         """The stored rows before merging: enough to tell which keys exist, without a shuffle."""
-        folders = [self._folder(commit) for commit in self._live_commits()]
-        if not folders:
-            raise InputError(f"no table has been written at {self.path}")
-        return self.spark.read.parquet(*folders)
+        return self._read(self._live_commits())
 
     def compact(self) -> None:
-        """Write the merged rows as a snapshot, so that reads can skip all earlier folders."""
-        self._commit(self.read(), self.version, _SNAPSHOT)
-
-    def superseded_folders(self) -> list[str]:
-        """Folders that new reads no longer use, for a retention job to expire."""
-        live = set(self._live_commits())
-        return [self._folder(commit) for commit in self._commits() if commit not in live]
-
-    def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
-        commit = f"{version:012d}-{kind}-{uuid.uuid4().hex}"
-        rows.write.parquet(self._folder(commit))
-        publish_bytes(self.spark, f"{self.path}/commits/{commit}", b"")
-
-    def _folder(self, commit: str) -> str:
-        return f"{self.path}/data/{commit}"
-
-    def _commits(self) -> list[str]:
-        return list_names(self.spark, f"{self.path}/commits")
-
-    def _live_commits(self) -> list[str]:
-        commits = self._commits()
-        snapshots = [index for index, commit in enumerate(commits) if _SNAPSHOT in commit]
-        return commits[max(snapshots, default=0) :]
+        """Merge the whole table into one folder."""
+        self._fold(self._live_commits())
+
+    def superseded_paths(self) -> list[str]:
+        """The folders and markers that new reads no longer use, for a retention job to expire."""
+        superseded = sorted(set(self._commits()) - set(self._live_commits()))
+        return [
+            f"{self.path}/{area}/{old.name}" for old in superseded for area in ("data", "commits")
+        ]
+
+    def _fold(self, commits: list[_Commit]) -> None:
+        merged = self.merge(self._read(commits))
+        newest, oldest = commits[0], commits[-1]
+        self._commit(merged, newest.last, oldest.level + 1, oldest.first)
+
+    def _commit(self, rows: DataFrame, last: int, level: int, first: int) -> None:
+        name = f"{last}-{level}-{first}-{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.path}/data/{name}")
+        publish_bytes(self.spark, f"{self.path}/commits/{name}", b"")
+
+    def _read(self, commits: list[_Commit]) -> DataFrame:
+        if not commits:
+            raise InputError(f"no table has been written at {self.path}")
+        return self.spark.read.parquet(*(f"{self.path}/data/{commit.name}" for commit in commits))
+
+    def _commits(self) -> list[_Commit]:
+        names = list_names(self.spark, f"{self.path}/commits")
+        return [_Commit(*map(int, name.split("-")[:3]), name) for name in names]
+
+    def _live_commits(self) -> list[_Commit]:
+        """The commits that no later one covers, newest first."""
+        live = []
+        for commit in sorted(self._commits(), reverse=True):
+            if not live or commit.last < live[-1].first:
+                live.append(commit)
+        return live

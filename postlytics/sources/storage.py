@@ -1,19 +1,15 @@
-"""Small files on the cluster's file system, and scratch space that outlives any executor."""
+"""Paths and small files on the cluster's file system."""
 
-import tempfile
 import uuid
-from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from postlytics.errors import InputError
 
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
-
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop ``FileSystem`` that holds ``path``, and the ``Path`` itself."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -71,32 +67,15 @@ def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         raise OSError(f"could not publish {path}")
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A new, unused path in the shared folder that ``spark.checkpoint.dir`` names."""
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise InputError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        root = _local_scratch_root()
-    return f"{root.rstrip('/')}/postlytics/{purpose}-{uuid.uuid4().hex}"
-
-
-def save_table(
-    df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None
-) -> DataFrame:
-    """Write ``df`` as Parquet and return it as read back."""
-    df.write.parquet(path, mode, partition_by)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
+def replacing_writer(df: DataFrame, path: str) -> DataFrameWriter:
+    """A writer for an output that each run replaces.
 
-def materialize(df: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``df`` once into a scratch table, cutting its lineage.
-
-    Unlike a cache, the table survives the loss of executors and gives the optimizer its true size.
+    The first run claims the path with a hidden file beside it. A path that exists without that
+    claim is refused, so a mistyped argument cannot overwrite someone else's data.
     """
-    return save_table(df, scratch_path(df.sparkSession, purpose))
-
-
-@cache
-def _local_scratch_root() -> str:
-    return tempfile.mkdtemp(prefix="postlytics-")
+    file_system, location = hadoop_path(df.sparkSession, path)
+    claim = f"{file_system.makeQualified(location).getParent()}/.{location.getName()}.postlytics"
+    if not exists(df.sparkSession, claim):
+        require_absent(df.sparkSession, path)
+        publish_bytes(df.sparkSession, claim, b"")
+    return df.write.mode("overwrite")

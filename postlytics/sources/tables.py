@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from postlytics.errors import InputError
-from postlytics.sources.storage import require_path
+from postlytics.sources.storage import replacing_writer, require_path
 
 LABELED_COLUMNS = ("cleaned_text", "sentiment_label")
 
@@ -15,6 +15,15 @@ def read_parquet(spark: SparkSession, path: str, required: Iterable[str] = ()) -
     return require_columns(spark.read.parquet(require_path(spark, path)), required)
 
 
+def save_table(
+    df: DataFrame, path: str, replace: bool = False, partition_by: list[str] | None = None
+) -> DataFrame:
+    """Write ``df`` as Parquet and return it as read back. Only ``replace`` allows a second run."""
+    writer = replacing_writer(df, path) if replace else df.write
+    writer.parquet(path, partitionBy=partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where the table ``name`` lies in a data folder."""
     return f"{data_dir}/{name}.parquet"
@@ -34,7 +43,7 @@ def write_labeled_parquet(labeled: DataFrame, path: str) -> bool:
     """Replace the labelled table, unless there are no rows. Returns whether it was written."""
     if labeled.isEmpty():
         return False
-    labeled.write.mode("overwrite").parquet(path)
+    replacing_writer(labeled, path).parquet(path)
     return True
 
 

@@ -38,7 +38,7 @@ def read_tensors(spark: SparkSession, path: str) -> Tensors:
 def write_tensors(spark: SparkSession, tensors: Tensors, path: str) -> None:
     """Publish tensors as one new Parquet file, without starting a job."""
     content = pa.BufferOutputStream()
-    pq.write_table(tensor_table(tensors), content, use_dictionary=False)
+    pq.write_table(tensor_table(tensors), content, compression="none", use_dictionary=False)
     publish_bytes(spark, path, content.getvalue().to_pybytes())
 
 

@@ -7,10 +7,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from postlytics.functions.entities import hashtag_set
 from postlytics.functions.times import MICROS_PER_HOUR, utc_hour
 from postlytics.operators.entities import entity_counts, entity_counts_by_kind
-from postlytics.operators.frames import persisted
+from postlytics.operators.frames import persisted, thin_out_copies
 from postlytics.sources.dumps import bad_lines, good_records, parse_lines, post_fields
 from postlytics.streaming.live_table import LiveTable
 
+# An hour takes rows while it lasts, and for the hour that a row may be delayed.
+_OPEN_FOR = "2 hours"
+
 
 class EntityCounts(LiveTable):
     """``(kind, token, n)`` over a stream of dump lines; unreadable lines go to ``bad_lines``.
@@ -18,6 +21,8 @@ class EntityCounts(LiveTable):
     Each batch adds its own counts to the table, so the ever-growing set of links is never state.
     """
 
+    stored_schema = "kind string, token string, n bigint"
+
     def transform(self, lines: DataFrame) -> DataFrame:
         parsed = parse_lines(lines, post_fields("entities"))
         return parsed.withColumn("line", F.when(F.isnull("record"), F.col("line")))
@@ -37,6 +42,8 @@ class EntityTotals(LiveTable):
     The stream's checkpoint is the record of which files are already counted.
     """
 
+    stored_schema = "token string, n_before bigint, n_added bigint"
+
     def start_from(self, counts: DataFrame) -> None:
         """Store ``(token, n)`` as the starting totals, lower-cased, unless the table exists."""
         zero = F.lit(0).cast("bigint").alias("n_added")
@@ -66,26 +73,29 @@ class HashtagWindows(LiveTable):
     posts are remembered until no on-time row can follow, and its counts are stored as they grow.
     """
 
+    stored_schema = "hour_start timestamp, hashtag string, n_posts bigint"
+
     def transform(self, posts: DataFrame) -> DataFrame:
         uses = posts.where(~_is_late()).select(
             utc_hour("created_at").alias("hour_start"),
             F.explode(hashtag_set()).alias("hashtag"),
             "id_str",
         )
-        # The watermark follows the slower input. These rows tie it to the time of arrival, so that
-        # a post dated in the future cannot close hours that are still open.
-        clock = posts.select(utc_hour("collected_at").alias("hour_start"))
-        uses, clock = (rows.withWatermark("hour_start", "2 hours") for rows in (uses, clock))
-        silent_clock = clock.where(F.isnull("hour_start"))
-        return uses.unionByName(silent_clock, allowMissingColumns=True).dropDuplicates()
+        uses = thin_out_copies(uses).withWatermark("hour_start", _OPEN_FOR)
+        # The watermark follows the slower input. This one passes on no rows but ties it to the time
+        # of arrival, so that a post dated in the future cannot close hours that are still open.
+        clock = (
+            posts.select(utc_hour("collected_at").alias("hour_start"))
+            .withWatermark("hour_start", _OPEN_FOR)
+            .where(F.isnull("hour_start"))
+        )
+        first_uses = uses.unionByName(clock, allowMissingColumns=True).dropDuplicates()
+        return first_uses.withColumn("n_posts", F.lit(1))
 
     def writers(self, posts: DataFrame) -> dict[str, DataStreamWriter]:
         late = posts.where(_is_late()).writeStream.format("parquet")
         return super().writers(posts) | {"late": late.option("path", f"{self.path}/late")}
 
-    def commit(self, batch: DataFrame, version: int) -> None:
-        self.table.upsert(self.merge(batch.withColumn("n_posts", F.lit(1))), version)
-
     def merge(self, changes: DataFrame) -> DataFrame:
         return changes.groupBy("hour_start", "hashtag").agg(F.sum("n_posts").alias("n_posts"))
 

@@ -20,11 +20,13 @@ _MAX_FILE_AGE = "36500d"
 def watch_lines(spark: SparkSession, folder: str) -> DataFrame:
     """A stream of ``(file_name, line)`` from the text files that appear under ``folder``."""
     text = _file_reader(spark).text(folder)
-    return text.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
+    return text.select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line")
+    )
 
 
 def watch_parquet(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:
-    """A stream of the Parquet files that appear under ``folder``, by default typed like its first."""
+    """A stream of the Parquet files that appear under ``folder``, typed like those there now."""
     return _file_reader(spark).schema(schema or spark.read.parquet(folder).schema).parquet(folder)
 
 

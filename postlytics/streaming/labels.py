@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from postlytics.labeling.calls import label_in_waves
 from postlytics.labeling.services import LabelService
+from postlytics.operators.frames import thin_out_copies
 from postlytics.operators.labels import split_label_errors
 from postlytics.operators.posts import is_post, usable_rows
+from postlytics.operators.skew import keep_keys
 from postlytics.sources.dumps import parse_lines, post_fields
-from postlytics.sources.storage import materialize
+from postlytics.sources.scratch import materialize, temporary_scratch
 from postlytics.streaming.live_table import LiveTable
 
 REPLY_DEADLINE = "10 minutes"
@@ -24,6 +26,8 @@ class LabeledVersions(LiveTable):
     only the rest. Rows that got an error go to ``errors`` and are sent again if they recur.
     """
 
+    stored_schema = "id_str string, cleaned_text string, sentiment_label string"
+
     def __init__(self, spark: SparkSession, path: str, service: LabelService):
         super().__init__(spark, path)
         self.service = service
@@ -33,22 +37,22 @@ class LabeledVersions(LiveTable):
         return usable_rows(parsed.where(is_post(F.col("record"))).select("record.*"))
 
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
-        unseen = batch.distinct()
-        if self.table.exists():
-            unseen = unseen.join(self.table.read_unmerged(), batch.columns, "left_anti")
-        for wave in label_in_waves(materialize(unseen, "unseen"), self.service):
-            succeeded, failed = split_label_errors(materialize(wave, "answers"))
-            if not failed.isEmpty():
-                self.side_output("errors").upsert(failed)
-            self.table.upsert(succeeded)
+        with temporary_scratch(self.spark):
+            for wave in label_in_waves(self._unseen(batch), self.service):
+                succeeded, failed = split_label_errors(materialize(wave, "answers"))
+                if not failed.isEmpty():
+                    self.side_output("errors").upsert(failed)
+                self.table.upsert(succeeded)
 
     def merge(self, changes: DataFrame) -> DataFrame:
         return changes
 
-    def read(self) -> DataFrame:
-        if self.table.exists():
-            return super().read()
-        return self.spark.createDataFrame([], "id_str string, cleaned_text string, sentiment_label string")
+    def _unseen(self, batch: DataFrame) -> DataFrame:
+        versions = materialize(batch.distinct(), "versions")
+        if not self.table.exists():
+            return versions
+        saved = keep_keys(self.table.read_unmerged(), versions, "id_str")
+        return materialize(versions.join(saved, versions.columns, "left_anti"), "unseen")
 
 
 class ReplyMatches(LiveTable):
@@ -59,13 +63,12 @@ class ReplyMatches(LiveTable):
     show up without waiting for later traffic to move the watermark.
     """
 
+    stored_schema = "batch_id bigint, sent_at timestamp, n_replies bigint, first_reply_at timestamp"
+
     def transform(self, requests: DataFrame, replies: DataFrame) -> DataFrame:
         sent = requests.select("batch_id", "sent_at").withWatermark("sent_at", _DISORDER)
-        received = (
-            replies.select(F.col("batch_id").alias("answers"), "attempt", "received_at")
-            .withWatermark("received_at", _DISORDER)
-            .dropDuplicates()
-        )
+        calls = replies.select(F.col("batch_id").alias("answers"), "attempt", "received_at")
+        received = thin_out_copies(calls).withWatermark("received_at", _DISORDER).dropDuplicates()
         in_time = F.col("received_at").between(F.col("sent_at"), _deadline())
         matches = sent.join(received, (F.col("batch_id") == F.col("answers")) & in_time)
         rows = matches.select("batch_id", F.struct("sent_at", "received_at").alias("times"))

@@ -14,7 +14,7 @@ class LiveTable(ABC):
     The table and the stream's checkpoint share the folder ``path`` and belong together.
     """
 
-    output_mode = "append"
+    stored_schema: str
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
@@ -30,7 +30,7 @@ class LiveTable(ABC):
 
     def commit(self, batch: DataFrame, version: int) -> None:
         """Store one batch. Side outputs go first, since the main table marks the batch as done."""
-        self.table.upsert(batch, version)
+        self.table.upsert(self.merge(batch), version)
 
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Commit a batch unless it is already in. Version 0 is left free for starting rows."""
@@ -41,8 +41,10 @@ class LiveTable(ABC):
             batch.write.format("noop").mode("append").save()
 
     def read(self) -> DataFrame:
-        """The table as it stands."""
-        return self.table.read()
+        """The table as it stands, which is empty before the first batch."""
+        if self.table.exists():
+            return self.table.read()
+        return self.spark.createDataFrame([], self.stored_schema)
 
     def side_output(self, name: str) -> MergeTable:
         """An append-only table beside the main one, for rows that are set aside."""
@@ -50,8 +52,7 @@ class LiveTable(ABC):
 
     def writers(self, *feeds: DataFrame) -> dict[str, DataStreamWriter]:
         """The queries to run, each by the name of its checkpoint."""
-        writer = self.transform(*feeds).writeStream.outputMode(self.output_mode)
-        return {"table": writer.foreachBatch(self.handle_batch)}
+        return {"table": self.transform(*feeds).writeStream.foreachBatch(self.handle_batch)}
 
     def start(self, *feeds: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
         """Follow the feeds every ``interval``, or without one, only until they are caught up."""
@@ -61,12 +62,12 @@ class LiveTable(ABC):
             for name, writer in self.writers(*feeds).items()
         ]
 
-    def catch_up(self, *feeds: DataFrame) -> None:
-        """Work off what has arrived since the last run, then stop."""
-        queries = self.start(*feeds)
+    def run(self, *feeds: DataFrame, interval: str | None = None) -> None:
+        """``start`` and wait until the queries end. If one fails, all stop and it is raised."""
+        queries = self.start(*feeds, interval=interval)
         try:
-            for query in queries:
-                query.awaitTermination()
+            while not all([query.awaitTermination(1) for query in queries]):
+                continue
         finally:
             for query in queries:
                 query.stop()

@@ -17,11 +17,15 @@ _VERSIONED = ("collected_at", "full_text", "repost_count", "favorite_count")
 class NewestPosts(LiveTable):
     """The newest fetch of every post, and when it was first fetched."""
 
-    def transform(self, posts: DataFrame) -> DataFrame:
-        return posts.select("id_str", F.col("collected_at").alias("first_collected_at"), *_VERSIONED)
+    stored_schema = (
+        "id_str string, first_collected_at timestamp, collected_at timestamp, "
+        "full_text string, repost_count bigint, favorite_count bigint"
+    )
 
-    def commit(self, batch: DataFrame, version: int) -> None:
-        self.table.upsert(self.merge(batch), version)
+    def transform(self, posts: DataFrame) -> DataFrame:
+        return posts.select(
+            "id_str", F.col("collected_at").alias("first_collected_at"), *_VERSIONED
+        )
 
     def merge(self, changes: DataFrame) -> DataFrame:
         return changes.groupBy("id_str").agg(
@@ -36,6 +40,8 @@ class HourlySentiment(LiveTable):
     Batches add sums to the table, so a row counts in its hour however late it comes.
     """
 
+    stored_schema = "hour_start timestamp, predicted_label string, n bigint, confidence double"
+
     def __init__(self, spark: SparkSession, path: str, model: SequenceModel):
         super().__init__(spark, path)
         self.model = model

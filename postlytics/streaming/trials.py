@@ -10,11 +10,14 @@ from postlytics.streaming.live_table import LiveTable
 class BestCheckpoints(LiveTable):
     """Each trial's report count, last step and best checkpoint, from reports in any order.
 
-    The steps seen are kept as bit sets of 64, so repeats are recognised however late they come,
-    with one small state row for a usual trial and no hot row for a huge one.
+    The steps seen are stored as bit sets of 64, so a repeat is recognised however late it comes,
+    with one small row for a usual trial and no hot row for a huge one.
     """
 
-    output_mode = "update"
+    stored_schema = (
+        "trial_id string, block int, steps_seen bigint, last_step int, "
+        "best struct<best_loss double, best_step int, best_checkpoint string>"
+    )
 
     def transform(self, log: DataFrame) -> DataFrame:
         candidate = F.struct(
@@ -22,14 +25,12 @@ class BestCheckpoints(LiveTable):
             F.col("step").alias("best_step"),
             F.col("checkpoint_dir_name").alias("best_checkpoint"),
         )
-        return self.merge(
-            log.select(
-                "trial_id",
-                F.shiftright("step", 6).alias("block"),
-                F.expr("shiftleft(1L, step & 63)").alias("steps_seen"),
-                F.col("step").alias("last_step"),
-                F.when(is_checkpoint_candidate(), candidate).alias("best"),
-            )
+        return log.select(
+            "trial_id",
+            F.shiftright("step", 6).alias("block"),
+            F.expr("shiftleft(1L, step & 63)").alias("steps_seen"),
+            F.col("step").alias("last_step"),
+            F.when(is_checkpoint_candidate(), candidate).alias("best"),
         )
 
     def merge(self, changes: DataFrame) -> DataFrame:
