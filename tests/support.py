@@ -1,12 +1,16 @@
 """Helpers that several test modules share."""
 
 import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def open_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -21,7 +25,8 @@ def open_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Compare names, types and rows in any order, with floats equal to nine digits."""
     assert actual.column_names == expected.column_names
-    assert list(map(_type_name, actual.schema.types)) == list(map(_type_name, expected.schema.types))
+    for mine, theirs in zip(actual.schema, expected.schema, strict=True):
+        assert _type_name(mine.type) == _type_name(theirs.type), mine.name
     assert actual.num_rows == expected.num_rows
     for mine, theirs in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
         assert _close(mine, theirs), f"{mine} != {theirs}"
@@ -32,6 +37,32 @@ def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, (df.select(*columns) if columns else df).collect()), key=_sort_key)
 
 
+def evaluate(
+    spark: SparkSession, function: Callable, values: list, data_type: str = "string"
+) -> list:
+    """A column function's result for each of ``values``, in order."""
+    rows = spark.createDataFrame([(value,) for value in values], f"value {data_type}").coalesce(1)
+    return rows.select(function(F.col("value"))).toArrow().column(0).to_pylist()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Apply session settings for the length of a ``with`` block."""
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def stored_rows(data_dir: str, table: str) -> list[dict]:
+    """A table's rows, read without Spark."""
+    return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
+
+
 def lines_in(folder: Path) -> list[str]:
     """The lines of a folder's part files, in name order."""
     text = "".join(part.read_bytes().decode() for part in sorted(folder.glob("part-*")))
