@@ -44,7 +44,7 @@ def scoring_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def padded_scoring_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those batches with every sequence padded to the longest beside it."""
+    """The scoring batches, with every sequence padded to the longest beside it."""
     pad_id = stored_vocabulary(spark, data_dir).pad_id
     return dataset.pad_sequences(scoring_batches(spark, data_dir), pad_id)
 

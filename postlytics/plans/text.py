@@ -40,7 +40,7 @@ def frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 10,000 most frequent of those words, ranked."""
+    """The 10,000 most frequent words of the usable texts, ranked."""
     return counting.top_terms(frequent_terms(spark, data_dir), vocabulary.VOCABULARY_SIZE)
 
 
