@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from postlytics.errors import InputError
-from postlytics.jobs import counting, labeling, live, reporting, scoring, store, training
+from postlytics.jobs import counting, labeling, live, reporting, scoring, store, summaries, training
 from postlytics.jobs.result import JobResult
 from postlytics.labeling.services import LabelService, configured_service, keyword_service
 from postlytics.session import get_spark
@@ -32,6 +32,9 @@ JOBS: tuple[Callable[..., JobResult], ...] = (
     store.upsert_posts,
     store.create_label_store,
     store.upsert_labels,
+    summaries.build_vocabulary,
+    summaries.sketch_terms,
+    summaries.sketch_entities,
     labeling.clean_and_label,
     labeling.label_stored_posts,
     labeling.separate_failed_labels,

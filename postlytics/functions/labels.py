@@ -41,7 +41,8 @@ def normalize_labels(
 ) -> Column:
     """The class that a loosely written label names, ignoring case and padding, or ``default``."""
     label_id = encode_labels(F.lower(trim_white_space(label)), [name.lower() for name in classes])
-    return F.coalesce(decode_labels(label_id, classes), F.lit(default))
+    as_written = F.when(is_class(label, classes), as_column(label))
+    return F.coalesce(as_written, decode_labels(label_id, classes), F.lit(default))
 
 
 def class_counts(label: ColumnOrName) -> list[Column]:

@@ -1,6 +1,6 @@
 """Jobs that count hashtags, links and words, and merge such counts."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlytics.errors import InputError
@@ -36,31 +36,18 @@ def count_entities(
 ) -> JobResult:
     """Count the hashtags and links of a JSON Lines dump into sorted ``token<TAB>count`` files.
 
-    Lines that are not JSON objects are skipped and reported. The output folder must be new.
+    Lines that are not JSON objects are reported and set aside. The output folder must be new.
     """
     require_absent(spark, output_path)
     parsed = scan_json_tolerant(spark, input_path, post_fields("entities"))
     entities = F.concat(extract_hashtags("record.entities"), extract_urls("record.entities"))
-    # Each line is tallied under its first token, or under null, so one pass also feeds the report.
-    tallies = (
-        parsed.select(F.isnull("record").alias("skipped"), F.posexplode_outer(entities))
-        .groupBy((F.lower("col") if lowercase else F.col("col")).alias("token"))
-        .agg(
-            F.count("col").alias("n"),
-            F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("lines"),
-            F.count_if("skipped").alias("skipped"),
-        )
+    items = parsed.select(_skipped_if(F.isnull("record")), F.posexplode_outer(entities)).select(
+        "skipped",
+        (F.lower("col") if lowercase else F.col("col")).alias("token"),
+        F.isnotnull("col").cast("bigint").alias("n"),
+        (F.coalesce("pos", F.lit(0)) == 0).alias("starts_line"),
     )
-    tallies = materialize(tallies, "entity-counts")
-    counts = tallies.where(F.col("token").isNotNull()).select("token", "n")
-    write_counts_tsv(counts, output_path)
-    report = tallies.agg(
-        F.sum("lines").alias("lines_read"),
-        F.sum("skipped").alias("lines_skipped"),
-        F.sum("n").alias("entities_found"),
-        F.count("token").alias("tokens_written"),
-    )
-    return JobResult(counts, report.fillna(0).first().asDict())
+    return _publish_totals(items, output_path, F.sum("n").alias("entities_found"))
 
 
 def count_words(spark: SparkSession, input_path: str, output_path: str) -> JobResult:
@@ -113,30 +100,18 @@ def split_entities_by_kind(spark: SparkSession, posts_path: str, output_path: st
 
 
 def merge_count_files(spark: SparkSession, input_path: str, output_path: str) -> JobResult:
-    """Merge ``token<TAB>count`` files into totals, largest first, skipping malformed lines.
+    """Merge ``token<TAB>count`` files into one total per token, largest first.
 
-    The output folder must be new.
+    Malformed lines are reported and set aside. The output folder must be new.
     """
     require_absent(spark, output_path)
-    is_good = F.col("n").isNotNull()
-    tallies = (
-        parse_count_lines(scan_text(spark, input_path))
-        .groupBy(F.when(is_good, F.col("token")).alias("token"))
-        .agg(
-            F.sum("n").alias("n"),
-            F.count("*").alias("lines"),
-            F.count_if(~is_good & ~F.col("blank")).alias("malformed"),
-        )
+    items = parse_count_lines(scan_text(spark, input_path)).select(
+        _skipped_if(F.isnull("n") & ~F.col("blank")),
+        F.when(F.isnotnull("n"), F.col("token")).alias("token"),
+        "n",
+        F.lit(True).alias("starts_line"),
     )
-    tallies = materialize(tallies, "merged-counts")
-    totals = tallies.where(is_good).select("token", "n")
-    write_counts_tsv(totals, output_path, largest_first=True)
-    report = tallies.agg(
-        F.sum("lines").alias("lines_read"),
-        F.sum("malformed").alias("lines_malformed"),
-        F.count("token").alias("tokens_written"),
-    )
-    return JobResult(totals, report.fillna(0).first().asDict())
+    return _publish_totals(items, output_path, largest_first=True)
 
 
 def merge_valid_count_files(
@@ -156,3 +131,33 @@ def merge_valid_count_files(
     accepted = keep_keys(lines, verdicts.where("accepted"), "file_name")
     write_counts_tsv(merge_counts(accepted), output_path)
     return JobResult(verdicts)
+
+
+def _skipped_if(is_bad: Column) -> Column:
+    return F.when(is_bad, F.struct("file_name", "line")).alias("skipped")
+
+
+def _publish_totals(
+    items: DataFrame, output_path: str, *figures: Column, largest_first: bool = False
+) -> JobResult:
+    """Write the totals of ``n`` per ``token`` and the ``skipped`` lines, and report on both.
+
+    All three come from one aggregate, so the input is read and parsed once.
+    """
+    tallies = items.groupBy("token", "skipped.file_name", "skipped.line").agg(
+        F.sum("n").alias("n"), F.count_if("starts_line").alias("n_lines")
+    )
+    tallies = materialize(tallies, "tallies")
+    totals = tallies.where(F.isnotnull("token")).select("token", "n")
+    write_counts_tsv(totals, output_path, largest_first)
+    report = tallies.agg(
+        F.sum("n_lines").alias("lines_read"),
+        F.sum(F.when(F.isnotnull("line"), F.col("n_lines"))).alias("lines_skipped"),
+        *figures,
+        F.count("token").alias("tokens_written"),
+    )
+    report = report.fillna(0).first().asDict()
+    if report["lines_skipped"]:
+        skipped = tallies.where(F.isnotnull("line")).select("file_name", "line", "n_lines")
+        skipped.write.json(f"{output_path}/_skipped")
+    return JobResult(totals, report)

@@ -12,6 +12,7 @@ from postlytics.operators.profiling import MAX_MISSING_PCT, drop_sparse_columns
 from postlytics.sources.dumps import parse_lines, post_fields, rejection_reason, scan_json_tolerant
 from postlytics.sources.lines import scan_text
 from postlytics.sources.merge_table import MergeTable
+from postlytics.sources.scratch import materialize
 from postlytics.sources.tables import read_parquet, require_rows, save_table
 
 _FIRST_LOAD = 0
@@ -22,18 +23,18 @@ def ingest_posts(
 ) -> JobResult:
     """Load a dump into a typed table of posts, and quarantine every other line.
 
-    Both outputs are replaced, so running again leaves the same tables.
+    The dump is parsed once. Both outputs are replaced, so running again leaves the same tables.
     """
-    parsed = scan_json_tolerant(spark, input_path)
     record = F.col("record")
-    posts = require_rows(parsed.where(is_post(record)), f"no posts in {input_path}")
-    stored = save_table(posts.select(*typed_post(record)), posts_path, replace=True)
-
     reason = F.coalesce(rejection_reason(), F.lit("no_id")).alias("reason")
-    others = scan_json_tolerant(spark, input_path, post_fields("id_str")).where(~is_post(record))
-    set_aside = save_table(
-        others.select("file_name", reason, "line"), quarantine_path, replace=True
+    judged = scan_json_tolerant(spark, input_path).select(
+        F.when(is_post(record), F.struct(*typed_post(record))).alias("post"),
+        F.when(~is_post(record), F.struct("file_name", reason, "line")).alias("other"),
     )
+    judged = materialize(judged, "judged-lines")
+    posts, others = (judged.where(F.isnotnull(part)).select(f"{part}.*") for part in judged.columns)
+    stored = save_table(require_rows(posts, f"no posts in {input_path}"), posts_path, replace=True)
+    set_aside = save_table(others, quarantine_path, replace=True)
     return JobResult(stored, {"posts_stored": stored.count(), "lines_set_aside": set_aside.count()})
 
 

@@ -1,4 +1,4 @@
-"""Prompts as a table, for review or for a service that takes its work in bulk."""
+"""Prompts as a table, to inspect or to hand to a service that takes its work in bulk."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

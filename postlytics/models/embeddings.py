@@ -12,7 +12,7 @@ from postlytics.operators.posts import SEED
 from postlytics.operators.vocabulary import PAD, Vocabulary, encode_tokens
 from postlytics.sources.scratch import materialize
 
-_TOKENS_PER_TASK = (200_000, 50_000_000)
+_TOKENS_PER_TASK = (50_000, 50_000_000)
 
 
 def learn_embeddings(

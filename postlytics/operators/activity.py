@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from postlytics.functions.entities import extract_hashtags, extract_urls, link_host, listed_urls
 from postlytics.functions.times import MICROS_PER_MINUTE, MICROS_PER_SECOND
 from postlytics.operators.frames import with_column_once
-from postlytics.operators.ordering import consecutive_gaps, grouped_median, top_k
+from postlytics.operators.ordering import consecutive_gaps, top_k
 from postlytics.operators.posts import latest_hashtags, latest_versions
 from postlytics.sources.scratch import materialize
 
@@ -49,9 +49,10 @@ def account_activity(posts: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_hashtags"), most_used.alias("top_hashtag"))
     )
     gaps = consecutive_gaps(latest, "user_id", "written", MICROS_PER_MINUTE)
-    pace = grouped_median(gaps, "user_id", "gap", weight="n").select(
-        "user_id", (F.col("median") / MICROS_PER_SECOND).alias("median_gap_s")
-    )
+    # The percentile keeps one count per distinct gap. Gaps add up to the time span, so however many
+    # posts there are, a month holds at most 2.3 million distinct ones in microseconds.
+    median_gap = F.percentile("gap", 0.5, F.col("n")) / MICROS_PER_SECOND
+    pace = gaps.groupBy("user_id").agg(median_gap.alias("median_gap_s"))
     with_hashtags = volume.join(hashtags, "user_id", "left").fillna(0, "n_hashtags")
     return with_hashtags.join(pace, "user_id", "left")
 

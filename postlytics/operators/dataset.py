@@ -21,7 +21,7 @@ TRAIN_PERCENT = 80
 TRAINING_BATCH_SIZE = 64
 SCORING_BATCH_SIZE = 128
 
-_BATCHES_PER_BUCKET = 256
+_BATCHES_PER_BUCKET = 100
 
 
 def is_trainable(classes: Sequence[str] = CLASSES) -> Column:
@@ -69,31 +69,37 @@ def split_dataset(
 def batch_rows(
     rows: DataFrame, size: int, key: Sequence[str], expected_rows: int | None = None
 ) -> DataFrame:
-    """Add ``batch_id``, ``pos`` and ``batch_size`` for batches of at most ``size`` rows.
+    """Add ``bucket``, ``batch_id``, ``pos`` and ``batch_size`` for batches of up to ``size`` rows.
 
-    Rows are hashed on their unique ``key`` into buckets of a few hundred batches, and each bucket
+    Rows are hashed on their unique ``key`` into buckets of about a hundred batches, and each bucket
     is cut in key order, which leaves it one short batch. Start the key with a length to batch
     rows of like length together. Without ``expected_rows``, this runs a job to count them.
     """
     n_rows = rows.count() if expected_rows is None else expected_rows
     n_buckets = max(1, math.ceil(n_rows / (size * _BATCHES_PER_BUCKET)))
-    bucket = Window.partitionBy("_bucket").orderBy(*key)
+    bucket = Window.partitionBy("bucket").orderBy(*key)
     whole_bucket = bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    numbered = rows.withColumn("_bucket", F.pmod(F.xxhash64(*key), F.lit(n_buckets))).withColumns(
+    numbered = rows.withColumn("bucket", F.pmod(F.xxhash64(*key), F.lit(n_buckets))).withColumns(
         {"_index": F.row_number().over(bucket) - 1, "_rows": F.count("*").over(whole_bucket)}
     )
     batch = floor_div("_index", size)
     return numbered.select(
         *rows.columns,
-        (batch * n_buckets + F.col("_bucket")).alias("batch_id"),
+        "bucket",
+        (batch * n_buckets + F.col("bucket")).alias("batch_id"),
         (F.col("_index") - batch * size).cast("int").alias("pos"),
         F.least(F.col("_rows") - batch * size, F.lit(size)).cast("int").alias("batch_size"),
     )
 
 
-def pad_sequences(batched: DataFrame, pad_id: int = 0, by: str = "batch_id") -> DataFrame:
-    """Replace ``token_ids`` by ``padded_ids``, filled on the right to the longest of the batch."""
-    missing = F.max(F.size("token_ids")).over(Window.partitionBy(by)) - F.size("token_ids")
+def pad_sequences(
+    batched: DataFrame, pad_id: int = 0, by: Sequence[str] = ("bucket", "batch_id")
+) -> DataFrame:
+    """Replace ``token_ids`` by ``padded_ids``, filled on the right to the longest of the batch.
+
+    Straight after ``batch_rows`` a bucket is still together, so this adds no shuffle.
+    """
+    missing = F.max(F.size("token_ids")).over(Window.partitionBy(*by)) - F.size("token_ids")
     padding = F.array_repeat(F.lit(pad_id).cast("bigint"), missing)
     return batched.withColumn("padded_ids", F.concat("token_ids", padding)).drop("token_ids")
 

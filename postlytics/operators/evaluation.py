@@ -4,15 +4,13 @@ Predictions are reduced in one pass to tallies: a row per group with its confusi
 report is then arithmetic within that row, with no further shuffle.
 """
 
-import operator
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlytics.functions.columns import ratio_or_zero
+from postlytics.functions.columns import ColumnOrName, ratio_or_zero
 from postlytics.functions.labels import CLASSES, decode_labels, encode_labels
 from postlytics.functions.scores import are_usable, argmax, log_loss, margin
 from postlytics.operators.ordering import top_k
@@ -62,22 +60,25 @@ def confusion_matrix(tallies: DataFrame, classes: Sequence[str] = CLASSES) -> Da
 
 def summary_metrics(tallies: DataFrame, classes: Sequence[str] = CLASSES) -> DataFrame:
     """Accuracy, and the weighted and macro means of F1, precision and recall, per group."""
-    means = [
-        f"{measure}_{mean}"
-        for mean, measure in product(("weighted", "macro"), ("f1", "precision", "recall"))
-    ]
-    return _with_metrics(tallies, classes).select(*_group_columns(tallies), "accuracy", *means)
+    measures = ("f1", "precision", "recall")
+    return _with_class_rows(tallies, classes).select(
+        *_group_columns(tallies),
+        _accuracy().alias("accuracy"),
+        *(_weighted(measure).alias(f"{measure}_weighted") for measure in measures),
+        *(_macro(measure).alias(f"{measure}_macro") for measure in measures),
+    )
 
 
 def classification_report(tallies: DataFrame, classes: Sequence[str] = CLASSES) -> DataFrame:
     """``(label, precision, recall, f1, support)`` per class, then accuracy and both averages."""
     no_value = F.lit(None).cast("double")
-    totals = [_report_row("accuracy", [no_value, no_value, F.col("accuracy")], F.col("n"))]
-    for mean in ("macro", "weighted"):
-        values = [F.col(f"{measure}_{mean}") for measure in _MEASURES]
-        totals.append(_report_row(f"{mean} avg", values, F.col("n")))
-    rows = F.concat("per_class", F.array(*totals))
-    return _with_metrics(tallies, classes).select(*_group_columns(tallies), F.inline(rows))
+    totals = F.array(
+        _report_row("accuracy", [no_value, no_value, _accuracy()], F.col("n")),
+        _report_row("macro avg", [_macro(measure) for measure in _MEASURES], F.col("n")),
+        _report_row("weighted avg", [_weighted(measure) for measure in _MEASURES], F.col("n")),
+    )
+    rows = F.inline(F.concat("per_class", totals))
+    return _with_class_rows(tallies, classes).select(*_group_columns(tallies), rows)
 
 
 def cross_entropy(
@@ -99,12 +100,12 @@ def epoch_metrics(
     """Loss, accuracy and weighted F1 per group. Without usable rows they are infinity, 0 and 0."""
     loss = F.avg(F.when(is_usable(), log_loss("logits", "true_label_id", len(classes))))
     tallies = predictions.groupBy(*by).agg(*_tallies(classes), loss.alias("loss"))
-    return _with_metrics(tallies, classes).select(
+    return _with_class_rows(tallies, classes).select(
         *by,
         "n",
         F.coalesce("loss", F.lit(float("inf"))).alias("evaluation_loss"),
-        F.col("accuracy").alias("evaluation_accuracy"),
-        F.col("f1_weighted").alias("evaluation_f1"),
+        _accuracy().alias("evaluation_accuracy"),
+        _weighted("f1").alias("evaluation_f1"),
     )
 
 
@@ -137,33 +138,41 @@ def _group_columns(tallies: DataFrame) -> list[str]:
     return [name for name in tallies.columns if name not in ("n", "cells")]
 
 
-def _total(terms: Iterable[Column]) -> Column:
-    return reduce(operator.add, terms)
+def _total(items: ColumnOrName, term: Callable[[Column], Column], data_type: str) -> Column:
+    return F.aggregate(items, F.lit(0).cast(data_type), lambda total, item: total + term(item))
 
 
-def _report_row(label: str, values: Sequence[Column], support: Column) -> Column:
+def _report_row(label: Column | str, values: Sequence[Column], support: Column) -> Column:
     named = [value.alias(measure) for measure, value in zip(_MEASURES, values, strict=True)]
     return F.struct(F.lit(label).alias("label"), *named, support.alias("support"))
 
 
-def _with_metrics(tallies: DataFrame, classes: Sequence[str]) -> DataFrame:
-    ids, cells, n = range(len(classes)), F.col("cells"), F.col("n")
-    class_rows = []
-    for own, label in enumerate(classes):
-        hits = cells[own][own]
-        support = _total(cells[own][other] for other in ids)
-        predicted = _total(cells[other][own] for other in ids)
-        values = [
-            ratio_or_zero(hits, predicted),
-            ratio_or_zero(hits, support),
-            ratio_or_zero(2 * hits, predicted + support),
-        ]
-        class_rows.append(_report_row(label, values, support))
-
-    rows = [F.col("per_class")[own] for own in ids]
-    metrics = {"accuracy": ratio_or_zero(_total(cells[own][own] for own in ids), n)}
-    for measure in _MEASURES:
-        weighted_sum = _total(row[measure] * row["support"] for row in rows)
-        metrics[f"{measure}_weighted"] = ratio_or_zero(weighted_sum, n)
-        metrics[f"{measure}_macro"] = _total(row[measure] for row in rows) / len(classes)
-    return tallies.withColumn("per_class", F.array(*class_rows)).withColumns(metrics)
+def _class_row(label: Column, own: Column) -> Column:
+    cells = F.col("cells")
+    hits = cells[own][own]
+    support = _total(cells[own], lambda n: n, "bigint")
+    predicted = _total(cells, lambda row: row[own], "bigint")
+    values = [
+        ratio_or_zero(hits, predicted),
+        ratio_or_zero(hits, support),
+        ratio_or_zero(2 * hits, predicted + support),
+    ]
+    return _report_row(label, values, support)
+
+
+def _with_class_rows(tallies: DataFrame, classes: Sequence[str]) -> DataFrame:
+    return tallies.withColumn("per_class", F.transform(F.lit(list(classes)), _class_row))
+
+
+def _accuracy() -> Column:
+    diagonal = F.transform("cells", lambda row, own: row[own])
+    return ratio_or_zero(_total(diagonal, lambda hits: hits, "bigint"), F.col("n"))
+
+
+def _macro(measure: str) -> Column:
+    return _total("per_class", lambda row: row[measure], "double") / F.size("per_class")
+
+
+def _weighted(measure: str) -> Column:
+    weighted_sum = _total("per_class", lambda row: row[measure] * row["support"], "double")
+    return ratio_or_zero(weighted_sum, F.col("n"))

@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_SMALL_BYTES_PER_CORE = 4 * 2**20
+
 
 def with_column_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     """``withColumn`` for a costly expression that is filtered on afterwards.
@@ -20,9 +22,14 @@ def with_column_once(df: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits; larger scans are left alone."""
+    """Give every core a share of a small input before costly per-row work.
+
+    Spark sizes tasks by bytes, and would leave a few megabytes to one core. Larger inputs already
+    have enough tasks, and are left alone.
+    """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df if 2 * df.rdd.getNumPartitions() > cores else df.repartition(cores)
+    estimated_bytes = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return df.repartition(cores) if estimated_bytes < cores * _SMALL_BYTES_PER_CORE else df
 
 
 def task_count(spark: SparkSession, work: int, least: int, most: int) -> int:

@@ -76,37 +76,42 @@ def page_rank(
 ) -> DataFrame:
     """``(node, n_neighbors, score)`` by weighted PageRank over undirected links. This runs jobs.
 
-    The edges of a hub are stored in several slices, and its score is sent to each of them.
+    The edges of a hub are stored in several slices, and its score is sent to each of them. Without
+    hubs, scores stay where they were summed and an iteration takes one shuffle.
     """
     links = materialize(links, "links")
     directed = links.selectExpr("stack(2, a, b, b, a) AS (node, target)", "weight")
     nodes = directed.groupBy("node").agg(
         F.count("*").alias("n_neighbors"), F.sum("weight").alias("strength")
     )
+    n_nodes, most_neighbors = nodes.agg(F.count("*"), F.max("n_neighbors")).first()
+    has_hubs = (most_neighbors or 0) > rows_per_task
+
+    # An edge carries all that is known of its target, so no iteration looks a node up again.
+    targets = nodes.select(F.col("node").alias("target"), F.struct("*").alias("to"))
+    edges = salted_join(directed, targets, "target", rows_per_task=rows_per_task).drop("target")
     n_slices = F.ceil(F.col("n_neighbors") / rows_per_task)
-    targets = nodes.select(F.col("node").alias("target"), F.col("n_neighbors").alias("degree"))
-    edges = salted_join(directed, nodes, "node", rows_per_task=rows_per_task).select(
-        "node",
-        F.pmod(F.xxhash64("target"), n_slices).alias("slice"),
-        "target",
-        (F.col("weight") / F.col("strength")).alias("share"),
-    )
-    edges = salted_join(edges, targets, "target", rows_per_task=rows_per_task)
+    if has_hubs:
+        edges = salted_join(edges, nodes, "node", rows_per_task=rows_per_task).select(
+            *edges.columns, F.pmod(F.xxhash64("to.node"), n_slices).alias("slice")
+        )
     edges = materialize(edges, "edges")
 
-    n_nodes = max(nodes.count(), 1)
-    scores = nodes.select("node", "n_neighbors", F.lit(1 / n_nodes).alias("score"))
-    every_slice = F.explode(F.sequence(F.lit(0).cast("bigint"), n_slices - 1))
-    received = F.sum(F.col("score") * F.col("share"))
+    even_share = 1 / max(n_nodes, 1)
+    scores = nodes.withColumn("score", F.lit(even_share))
+    received = F.sum(F.col("per_weight") * F.col("weight"))
     for iteration in range(iterations):
         if iteration and iteration % _ITERATIONS_PER_LINEAGE == 0:
             scores = materialize(scores, "scores")
+        sent = scores.withColumn("per_weight", F.col("score") / F.col("strength"))
+        if has_hubs:
+            sent = sent.withColumn("slice", F.explode(F.sequence(F.lit(0), n_slices - 1)))
         scores = (
-            edges.join(scores.withColumn("slice", every_slice), ["node", "slice"])
-            .groupBy(F.col("target").alias("node"), F.col("degree").alias("n_neighbors"))
-            .agg(((1 - damping) / n_nodes + damping * received).alias("score"))
+            edges.join(sent, ["node", "slice"] if has_hubs else "node")
+            .groupBy("to.node", "to.n_neighbors", "to.strength")
+            .agg(((1 - damping) * even_share + damping * received).alias("score"))
         )
-    return scores
+    return scores.drop("strength")
 
 
 def _least_neighbors(edges: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Exact ranks, medians and gaps that never sort a whole group in one task."""
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -8,10 +9,20 @@ from pyspark.sql import functions as F
 
 from postlytics.functions.columns import ColumnOrName, floor_div
 
+_ROWS_IN_LAST_MERGE = 20_000_000
 _RADIX_BITS = 16
 _BANDS_PER_LOG_UNIT = 1024
 
 
+def first_rows(df: DataFrame, k: int, order: Sequence[ColumnOrName]) -> DataFrame:
+    """The first ``k`` rows in ``order``, exactly.
+
+    Each task sends on its own first ``k``. Over very many partitions, tasks take several each, so
+    that the last merge does not grow with the input.
+    """
+    return df.coalesce(math.ceil(_ROWS_IN_LAST_MERGE / max(k, 1))).orderBy(*order).limit(k)
+
+
 def top_k(
     df: DataFrame, k: int, order: Sequence[ColumnOrName], per: Sequence[str] = ()
 ) -> DataFrame:
@@ -19,7 +30,7 @@ def top_k(
 
     In both forms each task keeps its own first ``k`` before anything is shuffled.
     """
-    candidates = df if per else df.orderBy(*order).limit(k)
+    candidates = df if per else first_rows(df, k, order)
     rank = F.row_number().over(Window.partitionBy(*per).orderBy(*order))
     return candidates.withColumn("rank", rank).where(F.col("rank") <= k)
 
@@ -51,8 +62,8 @@ def cut_points(df: DataFrame, column: str, ranks: Sequence[int]) -> list[int]:
     return cuts
 
 
-def grouped_median(df: DataFrame, key: str, value: str, weight: str | None = None) -> DataFrame:
-    """``(key, median)``: the exact median of an integer ``value``, with an optional ``weight``.
+def grouped_median(df: DataFrame, key: str, value: str) -> DataFrame:
+    """``(key, median)``: the exact median of an integer ``value``, nulls left out.
 
     Values are first counted in narrow logarithmic bands, fewer than 90,000 over all longs. Only
     the distinct values in the one or two bands that hold a group's middle are then put in order.
@@ -61,7 +72,7 @@ def grouped_median(df: DataFrame, key: str, value: str, weight: str | None = Non
     tallies = (
         df.where(F.col(value).isNotNull())
         .groupBy(key, value)
-        .agg((F.sum(weight) if weight else F.count("*")).alias("n"))
+        .agg(F.count("*").alias("n"))
         .withColumn("band", band.cast("int"))
     )
     lower_middle, upper_middle = floor_div(F.col("total") + 1, 2), floor_div("total", 2) + 1
@@ -92,10 +103,11 @@ def consecutive_gaps(df: DataFrame, key: str, value: str, slot_width: int) -> Da
     A row stands for ``n`` equal gaps. The distinct values are sorted within slots of
     ``slot_width``, and only the two ends of each slot meet those of the group's other slots.
     """
-    slot = Window.partitionBy(key, floor_div(value, slot_width))
+    slot = Window.partitionBy(key, "slot")
     neighbours = (
         df.groupBy(key, value)
         .agg(F.count("*").alias("n_rows"))
+        .withColumn("slot", floor_div(value, slot_width))
         .withColumn("gap", F.col(value) - F.lag(value).over(slot.orderBy(value)))
         .withColumn("slot_end", F.max(value).over(slot))
         .withColumn("slot_ties", F.sum(F.col("n_rows") - 1).over(slot))

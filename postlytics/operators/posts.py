@@ -7,6 +7,7 @@ from postlytics.functions.entities import extract_hashtags, extract_urls, hashta
 from postlytics.functions.text import MIN_USEFUL_LENGTH, clean_text, is_long_enough
 from postlytics.functions.times import parse_post_time
 from postlytics.operators.frames import with_column_once
+from postlytics.operators.ordering import first_rows
 
 LABELING_BUDGET = 1500
 SEED = 42
@@ -70,7 +71,7 @@ def typed_post(record: Column) -> list[Column]:
 
 def limit_rows(cleaned: DataFrame, n: int = LABELING_BUDGET) -> DataFrame:
     """The first ``n`` rows by id and text, so that every run picks the same ones."""
-    return cleaned.orderBy("id_str", "cleaned_text").limit(n)
+    return first_rows(cleaned, n, ["id_str", "cleaned_text"])
 
 
 def sample_rows(posts: DataFrame, n: int = LABELING_BUDGET, seed: int = SEED) -> DataFrame:
@@ -78,4 +79,4 @@ def sample_rows(posts: DataFrame, n: int = LABELING_BUDGET, seed: int = SEED) ->
 
     It takes one pass, needs no count, and does not depend on row order or partitioning.
     """
-    return posts.orderBy(F.xxhash64(F.lit(seed), "id_str"), "id_str").limit(n)
+    return first_rows(posts, n, [F.xxhash64(F.lit(seed), "id_str"), "id_str"])

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_TASK = 500_000
+ROWS_PER_TASK = 100_000
 BROADCAST_LIMIT_BYTES = 128 * 2**20
 ROW_OVERHEAD_BYTES = 32
 

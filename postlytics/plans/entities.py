@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlytics.functions.entities import extract_hashtags, extract_urls, fill_empty_entities
-from postlytics.functions.times import utc_day
+from postlytics.jobs import summaries
 from postlytics.operators import entities, sketches
 from postlytics.operators.counting import merge_counts, top_terms
 from postlytics.plans.inputs import post_texts
 from postlytics.sources.counts import good_counts, parse_count_lines
-from postlytics.sources.scratch import materialize
-from postlytics.sources.tables import read_table
+from postlytics.sources.scratch import scratch_path
+from postlytics.sources.tables import read_table, table_path
 
 TOP_ENTITIES = 20
 
@@ -97,9 +97,8 @@ def count_route_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct hashtags and links per day and to date, estimated from saved daily sketches."""
-    posts = read_table(spark, data_dir, "posts").withColumn("day", utc_day("created_at"))
-    daily = sketches.daily_distinct_sketches(entities.explode_entities(posts, "day"))
-    return sketches.distinct_by_day(materialize(daily, "daily-sketches"))
+    posts, output = table_path(data_dir, "posts"), scratch_path(spark, "daily-sketches")
+    return sketches.distinct_by_day(summaries.sketch_entities(spark, posts, output).rows)
 
 
 def approx_heavy_entities(spark: SparkSession, data_dir: str) -> DataFrame:

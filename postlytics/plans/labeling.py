@@ -60,7 +60,7 @@ def planned_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_posts_for_labeling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable post with its place in a batch of at most 20."""
     usable = materialize(usable_posts(read_table(spark, data_dir, "posts")), "usable-posts")
-    return batch_rows(usable, BATCH_SIZE, ["id_str"])
+    return batch_rows(usable, BATCH_SIZE, ["id_str"]).drop("bucket")
 
 
 def build_label_prompts(spark: SparkSession, data_dir: str) -> DataFrame:

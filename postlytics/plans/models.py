@@ -9,6 +9,7 @@ from postlytics.labeling.services import keyword_service
 from postlytics.models.attention import pool_embeddings
 from postlytics.models.runs import EPOCHS
 from postlytics.operators.evaluation import predict_labels
+from postlytics.operators.frames import spread
 from postlytics.plans.inputs import exported, model_paths, stored_model
 from postlytics.sources.scratch import scratch_path
 from postlytics.sources.tables import read_table, table_path
@@ -19,7 +20,7 @@ _EPOCH_METRICS = ("train_loss", "evaluation_loss", "evaluation_accuracy", "evalu
 def score_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored LSTM's class probabilities for each distinct labelled text."""
     texts = read_table(spark, data_dir, "labeled_posts").select("cleaned_text").dropna().distinct()
-    scored = predict_labels(stored_model(spark, data_dir).score(texts))
+    scored = predict_labels(stored_model(spark, data_dir).score(spread(texts)))
     probabilities = [
         probability.alias(f"p_{name.lower()}")
         for name, probability in zip(CLASSES, softmax("logits"), strict=True)
@@ -47,7 +48,7 @@ def evaluate_checkpoint_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classifier_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history of training the bag-of-words classifier for 50 epochs in one sitting."""
+    """The history of training the bag-of-words classifier for 50 epochs without a stop."""
     history = training.train_linear(spark, *_training_paths(spark, data_dir)).rows
     return history.select("epoch", *_EPOCH_METRICS, "kept")
 
@@ -82,17 +83,17 @@ def softmax_training_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train_softmax_baseline(spark, *_training_paths(spark, data_dir)).rows
 
 
+def learn_token_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 128-wide vector for every vocabulary token, learned from the labelled posts."""
+    return training.train_embeddings(spark, *_training_paths(spark, data_dir)).rows
+
+
 def train_sequence_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of training the full-size attention LSTM across workers for 50 epochs."""
     history = training.train_sequence(spark, *_training_paths(spark, data_dir)).rows
     return history.select("epoch", *_EPOCH_METRICS, "kept")
 
 
-def learn_token_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A 128-wide vector for every vocabulary token, learned from the labelled posts."""
-    return training.train_embeddings(spark, *_training_paths(spark, data_dir)).rows
-
-
 def _training_paths(spark: SparkSession, data_dir: str) -> tuple[str, str, str]:
     inputs = table_path(data_dir, "labeled_posts"), table_path(data_dir, "model_vocab")
     return *inputs, scratch_path(spark, "training")

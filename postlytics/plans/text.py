@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlytics.functions.text import WHITE_SPACE, cleaned_words, is_long_enough, tokenize
+from postlytics.functions.text import WHITE_SPACE, is_long_enough, tokenize
+from postlytics.jobs import summaries
 from postlytics.operators import counting, posts, sketches, vocabulary
 from postlytics.operators.frames import spread
 from postlytics.plans.inputs import post_texts, usable_texts
 from postlytics.sources.dumps import good_records, parse_lines, post_fields
-from postlytics.sources.scratch import materialize, scratch_path
-from postlytics.sources.tables import read_table
+from postlytics.sources.scratch import scratch_path
+from postlytics.sources.tables import read_table, table_path
 
 
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,8 +47,8 @@ def top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_vocab(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10,000 most frequent words and the special tokens with their ids, saved and reloaded."""
-    table = vocabulary.build_vocab(usable_texts(spark, data_dir))
-    return vocabulary.Vocabulary.save(table, scratch_path(spark, "vocabulary")).table
+    source, output = table_path(data_dir, "posts"), scratch_path(spark, "vocabulary")
+    return summaries.build_vocabulary(spark, source, output).rows
 
 
 def limit_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,13 +71,10 @@ def sample_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each stored vocabulary word occurs now, from a saved sketch of all words."""
-    texts = usable_texts(spark, data_dir)
-    words = texts.select(F.explode(cleaned_words("cleaned_text")).alias("token"))
-    sketch = materialize(sketches.count_min_sketch(words), "term-sketch")
+    source, output = table_path(data_dir, "posts"), scratch_path(spark, "term-sketch")
     is_word = ~F.col("token").isin(vocabulary.PAD, vocabulary.UNK)
-    return sketches.estimate_counts(
-        sketch, read_table(spark, data_dir, "model_vocab").where(is_word)
-    )
+    words = read_table(spark, data_dir, "model_vocab").where(is_word)
+    return sketches.estimate_counts(summaries.sketch_terms(spark, source, output).rows, words)
 
 
 def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,7 @@ def test_vocabulary_ranks_by_count_then_token_and_encodes(spark):
     assert rows_of(table, "token_id", "token") == list(enumerate(["<PAD>", "<UNK>", "b", "a", "d"]))
     assert build_vocab(texts, size=1).count() == 3
     encoded = encode_tokens(texts, Vocabulary.of(table)).withColumn("batch_id", F.lit(0))
-    padded = dataset.pad_sequences(encoded)
+    padded = dataset.pad_sequences(encoded, by=["batch_id"])
     assert rows_of(padded, "length", "padded_ids") == [(4, [2, 3, 2, 1, 0]), (5, [3, 2, 4, 4, 1])]
 
 

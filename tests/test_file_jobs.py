@@ -28,6 +28,9 @@ def test_count_entities_writes_sorted_counts_and_reports(spark, dump, tmp_path):
     assert lines_in(tmp_path / "out") == ["alone\t1", "https://x.example/abc d\t1", "spark\t2"]
     expected = {"lines_read": 5, "lines_skipped": 2, "entities_found": 4, "tokens_written": 3}
     assert result.report == expected
+    skipped = [json.loads(line) for line in lines_in(tmp_path / "out" / "_skipped")]
+    assert sorted(entry["line"] for entry in skipped) == ["", "{bad"]
+    assert spark.read.text(f"{tmp_path}/out").count() == 3
     with pytest.raises(FileExistsError):
         counting.count_entities(spark, dump, f"{tmp_path}/out")
 
@@ -69,7 +72,7 @@ def test_merged_counts_come_largest_first(spark, tmp_path):
     folder = write_lines(tmp_path / "in" / "two", "a\t2", "c\t3")
     result = counting.merge_count_files(spark, folder, f"{tmp_path}/out")
     assert lines_in(tmp_path / "out") == ["b\t5", "a\t3", "c\t3"]
-    assert result.report == {"lines_read": 6, "lines_malformed": 1, "tokens_written": 3}
+    assert result.report == {"lines_read": 6, "lines_skipped": 1, "tokens_written": 3}
 
 
 def test_strict_merge_finds_a_bad_line_in_a_file_of_many_splits(spark, tmp_path):

@@ -33,7 +33,8 @@ def test_components_of_a_long_shuffled_chain_a_hub_and_a_ring(spark):
     assert rows_of(members) == [(node, node // 100 * 100) for node in nodes]
 
 
-def test_rank_equals_matrix_iteration_with_a_sliced_hub(spark):
+@pytest.mark.parametrize("rows_per_task", [4, 1000], ids=["sliced hub", "no hub"])
+def test_rank_equals_matrix_iteration(spark, rows_per_task):
     pairs = [*((0, spoke) for spoke in range(1, 20)), *pairwise(range(15, 25)), (25, 26)]
     weights = np.zeros((27, 27))
     for a, b in pairs:
@@ -43,6 +44,7 @@ def test_rank_equals_matrix_iteration_with_a_sliced_hub(spark):
         scores = 0.15 / 27 + 0.85 * (scores / weights.sum(axis=1)) @ weights
 
     links = link_table(spark, pairs, lambda a, b: 1 + (a + b) % 3)
-    nodes, neighbors, ranked = zip(*rows_of(page_rank(links, rows_per_task=4)), strict=True)
+    rows = rows_of(page_rank(links, rows_per_task=rows_per_task))
+    nodes, neighbors, ranked = zip(*rows, strict=True)
     assert (nodes, neighbors) == (tuple(range(27)), tuple((weights > 0).sum(axis=1)))
     assert ranked == pytest.approx(scores, rel=1e-12)

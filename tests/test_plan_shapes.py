@@ -50,6 +50,10 @@ def test_vocabulary_lookups_add_no_shuffle(physical_plan):
     assert shuffles(physical_plan(models.attention_pool)) == 1
 
 
+def test_padding_reuses_the_shuffle_of_batching(physical_plan):
+    assert shuffles(physical_plan(dataset.padded_scoring_batches)) == 1
+
+
 def test_scoring_crosses_into_python_once(physical_plan):
     plan = physical_plan(models.score_sequences)
     assert (plan.count("ArrowEvalPython"), plan.count("score("), shuffles(plan)) == (1, 1, 1)

@@ -75,15 +75,11 @@ def test_grouped_median_equals_the_sorted_middle(spark):
     draws = [
         lambda: rng.randint(-3, 3), lambda: 10**12 + rng.randint(0, 99), lambda: rng.getrandbits(45)
     ]
-    rows = [
-        (key, draws[key % 3](), rng.randint(1, 3)) for key in range(60) for _ in range(key // 3 + 1)
-    ]
-    df = spark.createDataFrame([*rows, (0, None, 9)], "key long, value long, weight long")
-    expected = [
-        (key, statistics.median(v for k, v, weight in rows if k == key for _ in range(weight)))
-        for key in range(60)
-    ]
-    assert rows_of(grouped_median(df, "key", "value", "weight")) == expected
+    groups = {key: [draws[key % 3]() for _ in range(key // 3 + 1)] for key in range(90)}
+    rows = [(key, value) for key, values in groups.items() for value in values]
+    df = spark.createDataFrame([*rows, (0, None)], "key long, value long")
+    expected = [(key, statistics.median(values)) for key, values in groups.items()]
+    assert rows_of(grouped_median(df, "key", "value")) == expected
 
 
 def test_gaps_within_and_across_slots(spark):
