@@ -13,11 +13,13 @@ from postlytics.plans.shared_sql import (
 def looked_up(table: str) -> str:
     """A subquery with one row per token of a table's ``cleaned_text``, and its entry."""
     return f"""(
-    SELECT words.*, token_id, embedding
+    SELECT words.*, entry.token_id, entry.embedding
     FROM (
-        SELECT *, (generate_subscripts(pieces, 1) - 1)::INT AS pos, unnest(pieces) AS word
+        SELECT * EXCLUDE pieces, (generate_subscripts(pieces, 1) - 1)::INT AS pos,
+            unnest(pieces) AS word
         FROM (SELECT *, {tokens(lower("cleaned_text"))} AS pieces FROM {table})) words
-    JOIN model_vocab ON token = if(word IN (SELECT token FROM model_vocab), word, '<UNK>'))"""
+    LEFT JOIN model_vocab known ON known.token = word
+    JOIN model_vocab entry ON entry.token = coalesce(known.token, '<UNK>'))"""
 
 
 TRAINABLE_POSTS = f"WITH {TRAINABLE} SELECT * FROM trainable"

@@ -18,11 +18,15 @@ MAX_MODEL_VALUES = 2**27
 _COLUMNS = ["tensor_name", "shape", "weights"]
 
 
-def collect_tensors(table: DataFrame) -> Tensors:
-    """The tensors of a weights table, after checking that they fit in a task."""
-    n_values = require_columns(table, _COLUMNS).agg(F.sum(F.size("weights"))).first()[0] or 0
+def require_holdable(n_values: int) -> None:
+    """Refuse a model that is too large to collect and broadcast."""
     if n_values > MAX_MODEL_VALUES:
         raise InputError(f"a model of {n_values} values is too large to hold in a task")
+
+
+def collect_tensors(table: DataFrame) -> Tensors:
+    """The tensors of a weights table, after checking that they fit in a task."""
+    require_holdable(require_columns(table, _COLUMNS).agg(F.sum(F.size("weights"))).first()[0] or 0)
     names, shapes, weights = table.select(*_COLUMNS).toArrow().columns
     return {
         name.as_py(): values.values.to_numpy().reshape(shape.as_py())

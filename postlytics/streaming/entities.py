@@ -11,8 +11,9 @@ from postlytics.operators.frames import persisted, thin_out_copies
 from postlytics.sources.dumps import bad_lines, good_records, parse_lines, post_fields
 from postlytics.streaming.live_table import LiveTable
 
-# An hour takes rows while it lasts, and for the hour that a row may be delayed.
-_OPEN_FOR = "2 hours"
+# An hour takes rows while it lasts, for the hour that a row may be delayed, and for one more in
+# case the feed's files land slightly out of order.
+_OPEN_FOR = "3 hours"
 
 
 class EntityCounts(LiveTable):

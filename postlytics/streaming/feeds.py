@@ -42,10 +42,13 @@ def deliveries(table: DataFrame, order: ColumnOrName, n: int) -> list[DataFrame]
 
 
 def replay(table: DataFrame, order: ColumnOrName, folder: str, n: int) -> Iterator[DataFrame]:
-    """Add one of ``n`` deliveries to ``folder`` at each step, and yield the stream over it."""
+    """Add one of ``n`` deliveries to ``folder`` at each step, and yield the stream over it.
+
+    The files within a delivery are in no order, so the stream takes each delivery as one batch.
+    """
     for delivery in deliveries(table, order, n):
         delivery.write.mode("append").parquet(folder)
-        yield watch_parquet(table.sparkSession, folder, table.schema)
+        yield _file_reader(table.sparkSession, max_bytes=None).schema(table.schema).parquet(folder)
 
 
 def replay_files(archive: DataFrame, folder: str, n: int) -> Iterator[DataFrame]:
@@ -55,7 +58,8 @@ def replay_files(archive: DataFrame, folder: str, n: int) -> Iterator[DataFrame]
         yield watch_lines(archive.sparkSession, folder)
 
 
-def _file_reader(spark: SparkSession) -> DataStreamReader:
-    return spark.readStream.options(
-        recursiveFileLookup=True, maxFileAge=_MAX_FILE_AGE, maxBytesPerTrigger=MAX_BYTES_PER_BATCH
-    )
+def _file_reader(
+    spark: SparkSession, max_bytes: int | None = MAX_BYTES_PER_BATCH
+) -> DataStreamReader:
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=_MAX_FILE_AGE)
+    return reader.option("maxBytesPerTrigger", max_bytes) if max_bytes else reader

@@ -15,8 +15,8 @@ from postlytics.streaming.live_table import LiveTable
 
 REPLY_DEADLINE = "10 minutes"
 
-# Rows with equal times may fall on both sides of a batch boundary.
-_DISORDER = "1 minute"
+# How far out of time order a feed's files may land.
+_DISORDER = "1 hour"
 
 
 class LabeledVersions(LiveTable):
@@ -63,29 +63,23 @@ class ReplyMatches(LiveTable):
     show up without waiting for later traffic to move the watermark.
     """
 
-    stored_schema = "batch_id bigint, sent_at timestamp, n_replies bigint, first_reply_at timestamp"
+    stored_schema = (
+        "batch_id bigint, call struct<sent_at timestamp, attempt int, received_at timestamp>"
+    )
 
     def transform(self, requests: DataFrame, replies: DataFrame) -> DataFrame:
         sent = requests.select("batch_id", "sent_at").withWatermark("sent_at", _DISORDER)
         calls = replies.select(F.col("batch_id").alias("answers"), "attempt", "received_at")
-        received = thin_out_copies(calls).withWatermark("received_at", _DISORDER).dropDuplicates()
+        received = thin_out_copies(calls).withWatermark("received_at", _DISORDER)
         in_time = F.col("received_at").between(F.col("sent_at"), _deadline())
-        matches = sent.join(received, (F.col("batch_id") == F.col("answers")) & in_time)
-        rows = matches.select("batch_id", F.struct("sent_at", "received_at").alias("times"))
-        no_reply = F.lit(None).cast("timestamp").alias("received_at")
-        return rows.union(sent.select("batch_id", F.struct("sent_at", no_reply)))
-
-    def commit(self, batch: DataFrame, version: int) -> None:
-        outcomes = batch.groupBy("batch_id", "times.sent_at").agg(
-            F.count("times.received_at").alias("n_replies"),
-            F.min("times.received_at").alias("first_reply_at"),
+        matches = sent.join(received, (F.col("batch_id") == F.col("answers")) & in_time).select(
+            "batch_id", F.struct("sent_at", "attempt", "received_at").alias("call")
         )
-        self.table.upsert(outcomes, version)
+        requested = sent.select("batch_id", F.struct("sent_at").alias("call"))
+        return matches.unionByName(requested, allowMissingColumns=True)
 
     def merge(self, changes: DataFrame) -> DataFrame:
-        return changes.groupBy("batch_id", "sent_at").agg(
-            F.sum("n_replies").alias("n_replies"), F.min("first_reply_at").alias("first_reply_at")
-        )
+        return changes.distinct()
 
     def read(self, complete_until: Column | None = None) -> DataFrame:
         """``(batch_id, n_replies, first_reply_at, timed_out)``, taking the feeds as complete.
@@ -93,10 +87,14 @@ class ReplyMatches(LiveTable):
         While they are live, pass the time up to which replies have arrived: ``timed_out`` is then
         null for an unanswered request whose ten minutes reach beyond it.
         """
+        calls = super().read().select("batch_id", "call.*")
+        outcomes = calls.groupBy("batch_id", "sent_at").agg(
+            F.count("attempt").alias("n_replies"), F.min("received_at").alias("first_reply_at")
+        )
         timed_out = F.col("n_replies") == 0
         if complete_until is not None:
             timed_out = F.when(~timed_out | (_deadline() <= complete_until), timed_out)
-        return super().read().withColumn("timed_out", timed_out).drop("sent_at")
+        return outcomes.withColumn("timed_out", timed_out).drop("sent_at")
 
 
 def _deadline() -> Column:

@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from postlytics.session import session_settings
 from postlytics.sources.merge_table import MergeTable
 
 
@@ -54,17 +55,27 @@ class LiveTable(ABC):
         """The queries to run, each by the name of its checkpoint."""
         return {"table": self.transform(*feeds).writeStream.foreachBatch(self.handle_batch)}
 
-    def start(self, *feeds: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
-        """Follow the feeds every ``interval``, or without one, only until they are caught up."""
-        trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return [
-            writer.trigger(**trigger).start(checkpointLocation=f"{self.path}/checkpoints/{name}")
-            for name, writer in self.writers(*feeds).items()
-        ]
+    def start(
+        self, *feeds: DataFrame, interval: str | None = None, state_partitions: int | None = None
+    ) -> list[StreamingQuery]:
+        """Follow the feeds every ``interval``, or without one, only until they are caught up.
 
-    def run(self, *feeds: DataFrame, interval: str | None = None) -> None:
+        Spark fixes ``state_partitions`` at the first start, by default at the session's number of
+        shuffle partitions, and cannot adapt it to the data.
+        """
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        sizing = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+        with session_settings(self.spark, sizing):
+            return [
+                writer.trigger(**trigger)
+                .option("checkpointLocation", f"{self.path}/checkpoints/{name}")
+                .start()
+                for name, writer in self.writers(*feeds).items()
+            ]
+
+    def run(self, *feeds: DataFrame, **options) -> None:
         """``start`` and wait until the queries end. If one fails, all stop and it is raised."""
-        queries = self.start(*feeds, interval=interval)
+        queries = self.start(*feeds, **options)
         try:
             while not all([query.awaitTermination(1) for query in queries]):
                 continue

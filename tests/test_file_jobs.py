@@ -7,8 +7,9 @@ import pytest
 from postlytics import cli
 from postlytics.errors import InputError
 from postlytics.jobs import counting, labeling, store
+from postlytics.session import session_settings
 from tests.awkward_tables import dump_line
-from tests.support import lines_in, rows_of, settings, write_lines
+from tests.support import lines_in, rows_of, write_lines
 
 
 @pytest.fixture
@@ -78,7 +79,7 @@ def test_merged_counts_come_largest_first(spark, tmp_path):
 def test_strict_merge_finds_a_bad_line_in_a_file_of_many_splits(spark, tmp_path):
     write_lines(tmp_path / "in" / "good.tsv", "a\t1", "a\t2")
     folder = write_lines(tmp_path / "in" / "bad.tsv", *["b\t1"] * 700, "", *["b\t1"] * 300, "oops")
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
         with pytest.raises(InputError, match="bad.tsv, line 701"):
             counting.merge_valid_count_files(
                 spark, folder, f"{tmp_path}/out", fail_on_bad_line=True

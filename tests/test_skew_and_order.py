@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from postlytics.operators.ordering import consecutive_gaps, cut_points, grouped_median, top_k
 from postlytics.operators.skew import keep_keys, number_copies, salted_join
-from tests.support import rows_of, settings
+from postlytics.session import session_settings
+from tests.support import rows_of
 
 
 def largest_task_share(df) -> float:
@@ -25,7 +26,7 @@ def shuffling(spark):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    with settings(spark, unoptimized):
+    with session_settings(spark, unoptimized):
         yield
 
 

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from postlytics.jobs import live
-from postlytics.plans import streams_sql
+from postlytics.plans import streams, streams_sql
 from postlytics.sources.tables import read_table
 from postlytics.streaming.entities import EntityCounts, HashtagWindows
 from postlytics.streaming.feeds import replay, watch_lines, watch_parquet
@@ -21,6 +21,9 @@ from tests.awkward_tables import LONG, at, dump_line, fetch
 from tests.fake_services import calls_in, recording_service
 from tests.support import assert_same_table, open_tables, rows_of, write_lines
 
+MODEL_INPUTS = ["posts", "model_vocab", "model_weights"]
+CALL_LOG = ["label_requests", "label_replies"]
+
 
 def crash_after_storing(table, *feeds):
     """Run until the first batch is stored, and stop before the stream has noted that it was."""
@@ -126,6 +129,33 @@ def test_either_feed_may_run_far_ahead(spark, awkward_dir, tmp_path, ahead):
     assert rows_of(undecided, "batch_id") == [(98,)]
 
 
+def test_a_live_table_is_empty_until_its_first_file_arrives(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    before = live.follow_entity_counts(spark, f"{tmp_path}/in", f"{tmp_path}/out").rows
+    write_lines(tmp_path / "in" / "a.json", dump_line(hashtags=["a"]))
+    after = live.follow_entity_counts(spark, f"{tmp_path}/in", f"{tmp_path}/out").rows
+    assert (before.count(), after.count(), before.dtypes) == (0, 1, after.dtypes)
+
+
+@pytest.mark.parametrize(
+    ("job", "sources", "plan"),
+    [
+        (live.follow_hashtag_hours, ["posts"], streams.stream_hashtag_windows),
+        (live.follow_newest_posts, ["posts"], streams.stream_post_upsert),
+        (live.follow_sentiment, MODEL_INPUTS, streams.stream_sentiment_by_hour),
+        (live.follow_replies, CALL_LOG, streams.stream_match_label_replies),
+        (live.follow_trials, ["training_log"], streams.stream_best_checkpoint),
+    ],
+)
+def test_one_batch_gives_the_same_table_as_several(
+    spark, awkward_dir, tmp_path, job, sources, plan
+):
+    for name in sources:
+        read_table(spark, awkward_dir, name).write.parquet(f"{tmp_path}/{name}")
+    result = job(spark, *(f"{tmp_path}/{name}" for name in sources), f"{tmp_path}/out")
+    assert_same_table(result.rows.toArrow(), plan(spark, awkward_dir).toArrow())
+
+
 def test_each_version_of_a_text_is_paid_for_once(spark, tmp_path):
     service = dataclasses.replace(recording_service(tmp_path / "calls"), batch_size=1)
     original, edited, failing = LONG, f"{LONG} good", f"{LONG} poison"

@@ -16,7 +16,11 @@ from postlytics.models.aggregation import sum_partitions
 from postlytics.models.embeddings import learn_embeddings
 from postlytics.models.linear import LinearModel, train_classifier
 from postlytics.models.runs import TrainingRun
-from postlytics.models.sequence_training import SequenceSettings, train_sequence_model
+from postlytics.models.sequence_training import (
+    SequenceSettings,
+    SequenceTrainer,
+    train_sequence_model,
+)
 from postlytics.operators.evaluation import predict_labels
 from postlytics.operators.history import select_checkpoints
 from postlytics.operators.vocabulary import Vocabulary, build_vocab
@@ -119,7 +123,7 @@ def test_a_crash_mid_epoch_repeats_no_finished_epoch(spark, tmp_path):
                 raise ConnectionError("cluster lost")
             self.ran.append(epoch)
             losses = [float("nan"), 1.0, 3.0, 1.0, 2.0]
-            return {"n": state["n"] + 1}, {"evaluation_loss": losses[epoch]}
+            return {"n": state["n"] + 1}, lambda: {"evaluation_loss": losses[epoch]}
 
     trainer = Counting()
     with pytest.raises(ConnectionError):
@@ -231,3 +235,13 @@ def test_embeddings_bring_words_of_one_topic_together(spark):
         for word in topic:
             distances = {t: np.linalg.norm(vectors[word] - vectors[t]) for t in topic + other}
             assert max(distances[t] for t in topic) < min(distances[t] for t in other)
+
+
+def test_learned_embeddings_cover_the_vocabulary_and_start_the_sequence_model(spark, awkward_dir):
+    learned = Vocabulary.of(models.learn_token_embeddings(spark, awkward_dir))
+    stored = stored_vocabulary(spark, awkward_dir)
+    assert rows_of(learned.table, "token", "token_id") == rows_of(stored.table, "token", "token_id")
+    split = dataset.split_dataset(spark, awkward_dir)
+    start = SequenceTrainer(split, learned, SequenceSettings()).initial_state()
+    assert start["embedding.weight"].tolist() == learned.entries["embedding"].to_pylist()
+    assert start["lstm.weight_ih_l1_reverse"].shape == (1024, 512)
