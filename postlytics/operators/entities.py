@@ -104,6 +104,7 @@ def entities_per_post_histogram(lists: DataFrame, bins: int = HISTOGRAM_BINS) ->
     # A single size sits in the middle of a range of width one.
     start = F.when(low < high, low).otherwise(low - 0.5)
     width = F.greatest(high - low, F.lit(1))
+    in_this_bin = F.when(F.col("bin") == F.col("own_bin"), F.col("count")).otherwise(0)
     return (
         per_size.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
         .groupBy(
@@ -112,9 +113,7 @@ def entities_per_post_histogram(lists: DataFrame, bins: int = HISTOGRAM_BINS) ->
             (start + F.col("bin") * width / bins).alias("bin_low"),
             (start + (F.col("bin") + 1) * width / bins).alias("bin_high"),
         )
-        .agg(
-            F.sum(F.col("count") * (F.col("bin") == F.col("own_bin")).cast("int")).alias("n_posts")
-        )
+        .agg(F.sum(in_this_bin).alias("n_posts"))
     )
 
 

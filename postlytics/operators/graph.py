@@ -54,6 +54,28 @@ def joint_use(sets: DataFrame, column: str, tile: int = _TILE) -> DataFrame:
     )
 
 
+def frequent_joint_use(
+    stored: DataFrame, column: str, min_weight: int, tile: int = _TILE
+) -> DataFrame:
+    """The links of ``joint_use`` with at least ``min_weight``. This runs a job.
+
+    An item that is itself rarer cannot be in such a link. Wide sets lose those items before they
+    are paired, so a spam post with thousands of one-off hashtags costs next to nothing.
+    """
+    sets, is_wide = stored.select(column), F.size(column) > tile
+    if not sets.where(is_wide).isEmpty():
+        counts = sets.select(F.explode(column).alias("item")).groupBy("item").count()
+        members = (
+            sets.where(is_wide)
+            .withColumn("row", F.monotonically_increasing_id())
+            .select("row", F.explode(column).alias("item"))
+        )
+        kept = salted_join(members, counts.where(F.col("count") >= min_weight), "item")
+        thinned = kept.groupBy("row").agg(F.collect_list("item").alias(column)).drop("row")
+        sets = sets.where(~is_wide).unionByName(thinned)
+    return joint_use(sets, column, tile).where(F.col("weight") >= min_weight)
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, root)`` for every linked node but the least of its component, which is ``root``.
 
@@ -88,12 +110,12 @@ def page_rank(
     has_hubs = (most_neighbors or 0) > rows_per_task
 
     # An edge carries all that is known of its target, so no iteration looks a node up again.
-    targets = nodes.select(F.col("node").alias("target"), F.struct("*").alias("to"))
-    edges = salted_join(directed, targets, "target", rows_per_task=rows_per_task).drop("target")
+    targets = nodes.select("node", F.struct("n_neighbors", "strength")).toDF("target", "to")
+    edges = salted_join(directed, targets, "target", rows_per_task=rows_per_task)
     n_slices = F.ceil(F.col("n_neighbors") / rows_per_task)
     if has_hubs:
         edges = salted_join(edges, nodes, "node", rows_per_task=rows_per_task).select(
-            *edges.columns, F.pmod(F.xxhash64("to.node"), n_slices).alias("slice")
+            *edges.columns, F.pmod(F.xxhash64("target"), n_slices).alias("slice")
         )
     edges = materialize(edges, "edges")
 
@@ -108,8 +130,12 @@ def page_rank(
             sent = sent.withColumn("slice", F.explode(F.sequence(F.lit(0), n_slices - 1)))
         scores = (
             edges.join(sent, ["node", "slice"] if has_hubs else "node")
-            .groupBy("to.node", "to.n_neighbors", "to.strength")
-            .agg(((1 - damping) * even_share + damping * received).alias("score"))
+            .groupBy(F.col("target").alias("node"))
+            .agg(
+                F.max("to.n_neighbors").alias("n_neighbors"),
+                F.max("to.strength").alias("strength"),
+                ((1 - damping) * even_share + damping * received).alias("score"),
+            )
         )
     return scores.drop("strength")
 

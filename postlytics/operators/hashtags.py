@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from postlytics.functions.entities import hashtag_set, hashtags_in_text, lowercase_set
 from postlytics.functions.text import language
 from postlytics.functions.times import utc_day
-from postlytics.operators.graph import connected_components, joint_use, page_rank
+from postlytics.operators.frames import with_column_once
+from postlytics.operators.graph import (
+    connected_components,
+    frequent_joint_use,
+    joint_use,
+    page_rank,
+)
 from postlytics.operators.ordering import top_k
 from postlytics.operators.posts import latest_hashtags, latest_versions
 from postlytics.operators.skew import salted_join
@@ -38,7 +44,7 @@ def daily_top_hashtags(posts: DataFrame, k: int = 20) -> DataFrame:
 def hashtag_pairs(posts: DataFrame, min_posts: int = MIN_SHARED_POSTS) -> DataFrame:
     """Hashtags that share ``min_posts`` posts, and their lift over chance. This runs jobs."""
     tagged = _stored_hashtag_sets(posts)
-    pairs = joint_use(tagged, "hashtags").where(F.col("weight") >= min_posts)
+    pairs = frequent_joint_use(tagged, "hashtags", min_posts)
     pairs = materialize(pairs.toDF("hashtag_a", "hashtag_b", "n_posts"), "hashtag-pairs")
     use = tagged.select(F.explode("hashtags")).groupBy("col").count()
     for side in ("a", "b"):
@@ -50,9 +56,7 @@ def hashtag_pairs(posts: DataFrame, min_posts: int = MIN_SHARED_POSTS) -> DataFr
 def hashtag_clusters(posts: DataFrame, min_posts: int = MIN_SHARED_POSTS) -> DataFrame:
     """Every hashtag with the name and size of its cluster of joint use. This runs jobs."""
     tagged = _stored_hashtag_sets(posts)
-    members = connected_components(
-        joint_use(tagged, "hashtags").where(F.col("weight") >= min_posts)
-    )
+    members = connected_components(frequent_joint_use(tagged, "hashtags", min_posts))
     hashtags = tagged.select(F.explode("hashtags").alias("node")).distinct()
     assigned = hashtags.join(members, "node", "left").select(
         F.col("node").alias("hashtag"), F.coalesce("root", "node").alias("cluster_tag")
@@ -71,16 +75,15 @@ def hashtag_rank(posts: DataFrame) -> DataFrame:
 def extraction_agreement(posts: DataFrame) -> DataFrame:
     """Per language, how the hashtags found in the text compare with those listed for the post."""
     found, listed = F.col("found"), F.col("listed")
-    sets = posts.withColumns(
-        {"found": lowercase_set(hashtags_in_text("full_text")), "listed": hashtag_set()}
-    )
+    latest = latest_versions(posts, "full_text", lang=language(), listed=hashtag_set())
     overlaps = {
         "n_both": F.size(F.array_intersect(found, listed)),
         "n_text_only": F.size(F.array_except(found, listed)),
         "n_listed_only": F.size(F.array_except(listed, found)),
     }
     return (
-        latest_versions(sets, lang=language(), **overlaps)
+        with_column_once(latest, "found", lowercase_set(hashtags_in_text("full_text")))
+        .withColumns(overlaps)
         .groupBy("lang")
         .agg(
             F.count("*").alias("n_posts"),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlytics.functions.labels import class_counts, is_class
-from postlytics.functions.text import MIN_USEFUL_LENGTH, clean_text, cleaned_words, language
+from postlytics.functions.text import cleaned_words, language
 from postlytics.functions.times import utc_day
 from postlytics.operators.labels import with_known_class
 from postlytics.operators.posts import latest_hashtags, latest_versions, usable_posts
@@ -37,14 +37,12 @@ def sentiment_by_day(posts: DataFrame, labels: DataFrame) -> DataFrame:
 
 def label_backlog(posts: DataFrame, labels: DataFrame, batch_size: int) -> DataFrame:
     """Per UTC day: usable posts by labelling state, and what it takes to label the rest."""
-    lengths = latest_versions(
-        posts, day=utc_day("created_at"), length=F.length(clean_text("full_text"))
-    )
+    usable = usable_posts(posts, day=utc_day("created_at"))
     has_class = F.coalesce(is_class("sentiment_label"), F.lit(False))
     tried = labels.groupBy("id_str").agg(F.max(has_class).alias("labeled"))
     to_send = ~F.coalesce("labeled", F.lit(False))
     return (
-        lengths.where(F.col("length") > MIN_USEFUL_LENGTH)
+        usable.select("id_str", "day", F.length("cleaned_text").alias("length"))
         .join(tried, "id_str", "left")
         .groupBy("day")
         .agg(

@@ -26,8 +26,8 @@ COUNT_FILE_PAIRS = f"WITH {COUNT_LINES} SELECT token, n FROM counted WHERE n IS
 
 CHECKED_LABELED_POSTS = "SELECT * FROM labeled_posts"
 
-SAVED_ENTITY_LIST = rf"""
-SELECT entity.replace(chr(9), '\t').replace(chr(10), '\n').replace(chr(13), '\r') AS line
+SAVED_ENTITY_LIST = f"""
+SELECT entity.replace(chr(10), ' ').replace(chr(13), ' ') AS line
 FROM (SELECT unnest(hashtags || urls) AS entity FROM ({POSTS_WITH_BOTH_ENTITIES}))
 UNION ALL VALUES ('Hashtags:'), (''), ('URLs:')
 """

@@ -46,7 +46,7 @@ def stream_hashtag_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     windows = HashtagWindows(spark, scratch_path(spark, "hashtag-windows"))
     return _backfill(
         windows,
-        _feed(spark, data_dir, "posts", "collected_at"),
+        _feed(spark, data_dir, "posts", "collected_at", "id_str", "created_at", "entities"),
         state_partitions=_state_partitions(spark, data_dir, "posts"),
     )
 
@@ -54,14 +54,16 @@ def stream_hashtag_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_post_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest version of every post, from a feed with repeats and refetches."""
     newest = NewestPosts(spark, scratch_path(spark, "newest-posts"))
-    return _backfill(newest, _feed(spark, data_dir, "posts", "collected_at"))
+    columns = "id_str", "full_text", "repost_count", "favorite_count"
+    return _backfill(newest, _feed(spark, data_dir, "posts", "collected_at", *columns))
 
 
 def stream_sentiment_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly counts per class as the stored model scores the feed."""
     model = stored_model(spark, data_dir)
     hourly = HourlySentiment(spark, scratch_path(spark, "hourly-sentiment"), model)
-    return _backfill(hourly, _feed(spark, data_dir, "posts", "collected_at"))
+    feed = _feed(spark, data_dir, "posts", "collected_at", "created_at", "full_text")
+    return _backfill(hourly, feed)
 
 
 def stream_match_label_replies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,8 +93,12 @@ def _state_partitions(spark: SparkSession, data_dir: str, *tables: str) -> int:
     return task_count(spark, n_rows // DELIVERIES, *_ROWS_PER_STATE_PARTITION)
 
 
-def _feed(spark: SparkSession, data_dir: str, table: str, order: str) -> Iterator[DataFrame]:
-    return replay(read_table(spark, data_dir, table), order, scratch_path(spark, table), DELIVERIES)
+def _feed(
+    spark: SparkSession, data_dir: str, table: str, order: str, *columns: str
+) -> Iterator[DataFrame]:
+    rows = read_table(spark, data_dir, table)
+    rows = rows.select(order, *columns) if columns else rows
+    return replay(rows, order, scratch_path(spark, table), DELIVERIES)
 
 
 def _dump_feed(spark: SparkSession, data_dir: str) -> Iterator[DataFrame]:

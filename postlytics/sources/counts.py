@@ -64,6 +64,7 @@ def write_counts_tsv(
 def write_entity_list(posts: DataFrame, path: str) -> None:
     """Write the ``hashtags`` and then the ``urls`` of posts, one per line, in headed sections.
 
+    A line break inside an entity is written as a space, which leaves the list's words unchanged.
     A union numbers its inputs' partitions in turn, which orders the part files without a sort.
     """
 
@@ -77,4 +78,4 @@ def write_entity_list(posts: DataFrame, path: str) -> None:
         literal_lines("", URLS_HEADING),
         posts.select(F.explode("urls").alias("line")),
     )
-    sections.select(one_line("line")).write.text(path)
+    sections.select(F.translate("line", "\n\r", "  ")).write.text(path)

@@ -57,7 +57,7 @@ LINKS = ["HTTP://User:pw@WWW.Site.example:80/A", "http://site.example/a", "https
 POSTS = [
     fetch("1", f"RT @someone: {LONG} bad #A https://x.example/#no", ["A", "a", "B"], LINKS),
     fetch("1", f"RT @someone: {LONG} bad #A https://x.example/#no", ["A", "a", "B"], LINKS),
-    fetch("2", f"{LONG} good #ΟΔΟΣ #İz", ["ΟΔΟΣ", "İz", "a", "b"], ["a"], delay=60),
+    fetch("2", f"{LONG} good 𝐚 #ΟΔΟΣ #İz", ["ΟΔΟΣ", "İz", "a", "b"], ["a"], delay=60),
     fetch("3", LONG, ["old"], written=30),
     fetch("3", None, ["b", "c"], written=30, delay=60.001, lang=None, repost_count=None),
     fetch(
@@ -73,7 +73,7 @@ POSTS = [
 
 DUMP = [
     dump_line("1", f"{LONG} bad,", ["Spark", "SPARK"], ["https://x.example/AbC d"]),
-    dump_line("20", f"{LONG} good", ["URLs:", " pad "], ["u"], user={"id": 2**60}, lang="fr"),
+    dump_line("20", f"{LONG} good", ["URLs:", " pad\nu"], ["u"], user={"id": 2**60}, lang="fr"),
     "\u00a0" + dump_line("21", created_at="Wed Mar 06 12:00:00 +0530 2024") + "\u001f",
     dump_line("22", None, created_at="Fri Feb 30 12:00:00 +0000 2024", entities=None),
     dump_line("23", "short", [None, ""], created_at="yesterday", deep={"a": [[1, {"b": None}]]}),

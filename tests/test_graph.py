@@ -7,7 +7,12 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
-from postlytics.operators.graph import connected_components, joint_use, page_rank
+from postlytics.operators.graph import (
+    connected_components,
+    frequent_joint_use,
+    joint_use,
+    page_rank,
+)
 from tests.support import rows_of
 
 
@@ -24,6 +29,17 @@ def test_tiled_sets_give_every_pair_once(spark):
     assert {(a, b): weight for a, b, weight in links.collect()} == expected
 
 
+def test_rare_items_of_wide_sets_are_dropped_without_losing_a_link(spark):
+    rng = random.Random(8)
+    sets = [rng.sample(range(40), size) for size in (2, 3, 3, 9, 12, 20)]
+    sets.append(sets[3])
+    pairs = Counter(pair for items in sets for pair in combinations(sorted(items), 2))
+    sets[0] = [*sets[0], *range(1000, 101_000)]
+    table = spark.createDataFrame([(items,) for items in sets], "s array<long>")
+    links = frequent_joint_use(table, "s", min_weight=2, tile=4)
+    assert rows_of(links) == sorted((*pair, n) for pair, n in pairs.items() if n >= 2)
+
+
 def test_components_of_a_long_shuffled_chain_a_hub_and_a_ring(spark):
     chain = random.Random(5).sample(range(100), 100)
     hub = [(299, spoke) for spoke in range(200, 299)]

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from postlytics.plans import dataset, entities, evaluation, files, models, text, trends
+from postlytics.session import session_settings
 
 
 @pytest.fixture
@@ -61,3 +62,14 @@ def test_scoring_crosses_into_python_once(physical_plan):
 
 def test_labels_join_posts_on_the_partitioning_that_both_already_have(physical_plan):
     assert shuffles(physical_plan(trends.sentiment_by_hashtag)) == 3
+
+
+def test_ranking_does_not_move_scores_between_summing_and_sending_them(spark, physical_plan):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = physical_plan(trends.hashtag_rank)
+    # Per iteration: the sum, and the edges, whose one shuffle is reused. Then the first scores.
+    assert shuffles(plan) == 2 * plan.count("SortMergeJoin") + 1
+
+
+def test_gaps_between_posts_share_one_shuffle_per_slot(physical_plan):
+    assert physical_plan(trends.account_activity).count("Exchange hashpartitioning") <= 9
