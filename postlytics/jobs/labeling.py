@@ -15,7 +15,13 @@ from postlytics.operators.posts import limit_rows, usable_posts, usable_rows
 from postlytics.operators.vocabulary import Vocabulary, build_vocab
 from postlytics.sources.dumps import post_fields, scan_json_projected
 from postlytics.sources.scratch import materialize, scratch_path
-from postlytics.sources.tables import read_parquet, require_rows, save_table, write_labeled_parquet
+from postlytics.sources.tables import (
+    read_parquet,
+    read_posts,
+    require_rows,
+    save_table,
+    write_labeled_parquet,
+)
 
 
 def clean_and_label(
@@ -66,7 +72,7 @@ def label_stored_posts(
     A post with a class in the store or among the earlier labels is not sent, so the job can be
     stopped, or limited to ``max_waves``, and started again. Errors are tried again on a new start.
     """
-    posts = usable_posts(read_parquet(spark, posts_path))
+    posts = usable_posts(read_posts(spark, posts_path))
     if earlier_labels_path:
         posts = with_known_class(posts, read_parquet(spark, earlier_labels_path))
     else:

@@ -15,7 +15,7 @@ from postlytics.operators.frames import spread
 from postlytics.operators.posts import usable_posts
 from postlytics.sources.reports import write_metrics, write_predictions_csv
 from postlytics.sources.scratch import materialize
-from postlytics.sources.tables import read_parquet, save_table, scan_labeled_parquet
+from postlytics.sources.tables import read_posts, save_table, scan_labeled_parquet
 
 log = logging.getLogger(__name__)
 
@@ -25,7 +25,7 @@ def score_posts(
 ) -> JobResult:
     """Predict the sentiment of every usable stored post, replacing an earlier run's table."""
     model = SequenceModel.load(spark, vocabulary_path, weights_path)
-    scored = evaluation.predict_labels(model.score(usable_posts(read_parquet(spark, posts_path))))
+    scored = evaluation.predict_labels(model.score(usable_posts(read_posts(spark, posts_path))))
     predictions = scored.select(
         "id_str",
         "predicted_label",

@@ -9,11 +9,11 @@ from postlytics.labeling.call_log import retry_outcomes
 from postlytics.operators.labels import standing_labels
 from postlytics.operators.posts import is_post, latest_versions, typed_post
 from postlytics.operators.profiling import MAX_MISSING_PCT, drop_sparse_columns
-from postlytics.sources.dumps import parse_lines, post_fields, rejection_reason, scan_json_tolerant
-from postlytics.sources.lines import scan_text
+from postlytics.sources.dumps import parse_lines, post_fields, rejection_reason
+from postlytics.sources.lines import READING_ORDER, scan_text
 from postlytics.sources.merge_table import MergeTable
 from postlytics.sources.scratch import materialize
-from postlytics.sources.tables import read_parquet, require_rows, save_table
+from postlytics.sources.tables import read_parquet, read_posts, require_rows, save_table
 
 _FIRST_LOAD = 0
 
@@ -23,12 +23,19 @@ def ingest_posts(
 ) -> JobResult:
     """Load a dump into a typed table of posts, and quarantine every other line.
 
+    The other jobs and the plans take this table as ``posts``, fetched when their file was written.
     The dump is parsed once. Both outputs are replaced, so running again leaves the same tables.
     """
     record = F.col("record")
     reason = F.coalesce(rejection_reason(), F.lit("no_id")).alias("reason")
-    judged = scan_json_tolerant(spark, input_path).select(
-        F.when(is_post(record), F.struct(*typed_post(record))).alias("post"),
+    fetch = F.struct(
+        *typed_post(record),
+        record["entities"].alias("entities"),
+        record["reposted_status"]["id_str"].alias("repost_of"),
+        F.col("modified").alias("collected_at"),
+    )
+    judged = parse_lines(scan_text(spark, input_path, with_place=True)).select(
+        F.when(is_post(record), fetch).alias("post"),
         F.when(~is_post(record), F.struct("file_name", reason, "line")).alias("other"),
     )
     judged = materialize(judged, "judged-lines")
@@ -73,7 +80,7 @@ def post_store(spark: SparkSession, path: str) -> MergeTable:
 def create_post_store(spark: SparkSession, posts_path: str, store_path: str) -> JobResult:
     """Start a post store from the latest fetch of each post. An existing store is left alone."""
     latest = latest_versions(
-        read_parquet(spark, posts_path),
+        read_posts(spark, posts_path),
         *("created_at", "user_id", "full_text", "lang", "repost_count", "favorite_count"),
         hashtags=extract_hashtags(),
         urls=extract_urls(),
@@ -93,7 +100,7 @@ def upsert_posts(spark: SparkSession, input_path: str, store_path: str) -> JobRe
         parse_lines(scan_text(spark, input_path, with_place=True))
         .where(is_post(record))
         .groupBy("record.id_str")
-        .agg(F.max_by(F.struct(*typed_post(record)), "place").alias("post"))
+        .agg(F.max_by(F.struct(*typed_post(record)), F.struct(*READING_ORDER)).alias("post"))
         .select("post.*")
     )
     store = post_store(spark, store_path)

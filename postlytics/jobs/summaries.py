@@ -37,9 +37,9 @@ def sketch_terms(spark: SparkSession, posts_path: str, output_path: str) -> JobR
 
 def sketch_entities(spark: SparkSession, posts_path: str, output_path: str) -> JobResult:
     """Save daily sketches that estimate the distinct hashtags and links of any range of days."""
-    posts = read_parquet(spark, posts_path).withColumn("day", utc_day("created_at"))
-    sketches = daily_distinct_sketches(explode_entities(posts, "day"))
-    return JobResult(save_table(sketches, output_path))
+    posts = read_parquet(spark, posts_path, ["created_at", "entities"])
+    occurrences = explode_entities(posts.withColumn("day", utc_day("created_at")), "day")
+    return JobResult(save_table(daily_distinct_sketches(occurrences), output_path))
 
 
 def _usable_texts(spark: SparkSession, posts_path: str) -> DataFrame:

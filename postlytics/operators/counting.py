@@ -36,13 +36,13 @@ def top_terms(counts: DataFrame, k: int) -> DataFrame:
 
 
 def check_count_files(parsed: DataFrame) -> DataFrame:
-    """One verdict per file, from parsed count lines that carry their ``place``.
+    """One verdict per file, from parsed count lines that were read with their place.
 
     Each input split is summarised where it is read. A line number is then the line's position in
     its split plus the lengths of the splits before it, so no file is sorted or read by one task.
     """
-    bad, serial = F.col("n").isNull(), F.col("place.serial")
-    splits = parsed.groupBy("file_name", "place.part", "place.offset").agg(
+    bad, serial = F.col("n").isNull(), F.col("serial")
+    splits = parsed.groupBy("file_name", "part", "offset").agg(
         F.count("*").alias("n_lines"),
         F.count_if(bad).alias("n_bad"),
         (F.min(F.when(bad, serial)) - F.min(serial) + 1).alias("first_bad"),

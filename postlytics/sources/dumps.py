@@ -4,6 +4,7 @@ Dumps are read as text and parsed strictly. Spark's JSON reader would drop blank
 lists and accept the first of two glued records, so no job could account for every line.
 """
 
+import re
 from collections import Counter
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +15,6 @@ from postlytics.functions.strict_json import json_object, json_value
 from postlytics.functions.text import trim_white_space
 from postlytics.operators.frames import with_column_once
 from postlytics.sources.lines import scan_text
-from postlytics.sources.storage import require_path
 from postlytics.sources.tables import require_rows
 
 ENTITIES_SCHEMA = (
@@ -30,6 +30,7 @@ POST_SCHEMA = (
     .add("full_text", StringType())
     .add("lang", StringType())
     .add("entities", ENTITIES_SCHEMA)
+    .add("reposted_status", StructType().add("id_str", StringType()))
     .add("repost_count", LongType())
     .add("favorite_count", LongType())
 )
@@ -85,11 +86,7 @@ def scan_json_inferred(spark: SparkSession, path: str) -> DataFrame:
     ``entities`` keeps its declared type, which inference misses when all its lists are empty. Of
     keys that differ only in case, all but the first get a numbered column name.
     """
-    case_sensitive = spark.newSession()
-    case_sensitive.conf.set("spark.sql.caseSensitive", True)
-    reader = case_sensitive.read.options(mode="DROPMALFORMED", allowSingleQuotes=False)
-    inferred = reader.json(require_path(spark, path)).schema
-    others = [field for field in inferred if field.name != "entities"]
+    others = [field for field in _inferred_schema(spark, path) if field.name != "entities"]
     schema = StructType([POST_SCHEMA["entities"], *others])
 
     seen, names = Counter(), []
@@ -97,3 +94,17 @@ def scan_json_inferred(spark: SparkSession, path: str) -> DataFrame:
         seen[name.lower()] += 1
         names.append(name if seen[name.lower()] == 1 else f"{name}#{seen[name.lower()]}")
     return good_records(scan_json_tolerant(spark, path, schema)).toDF(*names)
+
+
+def _inferred_schema(spark: SparkSession, path: str) -> StructType:
+    lines = with_column_once(scan_text(spark, path), "trimmed", trim_white_space("line"))
+    objects = lines.where(F.col("trimmed").startswith("{"))
+    (inferred,) = objects.agg(F.schema_of_variant_agg(json_value("trimmed"))).first()
+    if not inferred.startswith("OBJECT"):
+        return StructType()
+    # Backticks hold field names. Fields that are always null or of mixed types are read as text.
+    column_types = {"OBJECT": "STRUCT", "VOID": "STRING", "VARIANT": "STRING"}
+    words = r"`[^`]*`|\w+:?"
+    return StructType.fromDDL(
+        re.sub(words, lambda word: column_types.get(word[0], word[0]), inferred)
+    )

@@ -5,17 +5,22 @@ A line archive is a table ``(line_id, file_name, line)`` that holds raw files on
 huge file never passes through one task. The readers here take such a folder for one file.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlytics.sources.storage import require_path
 
+READING_ORDER = ("part", "offset", "serial")
+
+_BYTE_ORDER_MARK = "\ufeff"
+
 
 def scan_text(spark: SparkSession, path: str, with_place: bool = False) -> DataFrame:
     """``(file_name, line)`` for every line of the files at ``path``, blank lines included.
 
-    ``with_place`` adds ``place``, a struct that sorts in reading order: the ``part`` file's path,
-    the byte ``offset`` of the split, and a ``serial`` that counts up by one within the split.
+    ``with_place`` adds the ``READING_ORDER`` columns: the ``part`` file's path, the byte ``offset``
+    of the split, and a ``serial`` that counts up by one within the split. It also adds the time
+    when the file was ``modified``.
     """
     text = spark.read.text(require_path(spark, path))
     if "file_name" in text.columns:
@@ -25,23 +30,30 @@ def scan_text(spark: SparkSession, path: str, with_place: bool = False) -> DataF
         file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     columns = [file_name.alias("file_name"), F.col("value").alias("line")]
     if with_place:
-        place = F.struct(
+        columns += [
             F.col("_metadata.file_path").alias("part"),
             F.col("_metadata.file_block_start").alias("offset"),
             F.monotonically_increasing_id().alias("serial"),
-        )
-        columns.append(place.alias("place"))
+            F.col("_metadata.file_modification_time").alias("modified"),
+        ]
     return text.select(*columns)
 
 
 def restore_files(archive: DataFrame, folder: str, mode: str = "errorifexists") -> str:
     """Write an archive's files under ``folder``, with their names and line order."""
-    ordered = archive.orderBy("file_name", "line_id").select("file_name", "line")
+    ordered = archive.orderBy("file_name", "line_id").select("file_name", _line_to_write())
     ordered.write.mode(mode).partitionBy("file_name").text(folder)
     return folder
 
 
 def export_lines(archive: DataFrame, folder: str, mode: str = "errorifexists") -> str:
     """Write an archive's lines under ``folder`` as they lie, without a shuffle or file names."""
-    archive.select("line").write.mode(mode).text(folder)
+    archive.select(_line_to_write()).write.mode(mode).text(folder)
     return folder
+
+
+def _line_to_write() -> Column:
+    # Readers drop a byte order mark at the start of a part, so one in the data is doubled there.
+    line, starts_part = F.col("line"), F.monotonically_increasing_id() % 2**33 == 0
+    at_risk = starts_part & line.startswith(_BYTE_ORDER_MARK)
+    return F.when(at_risk, F.concat(F.lit(_BYTE_ORDER_MARK), line)).otherwise(line).alias("line")

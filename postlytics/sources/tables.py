@@ -34,6 +34,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, name))
 
 
+def read_posts(spark: SparkSession, path: str) -> DataFrame:
+    """Fetched posts, checked for the columns that give each post's latest text."""
+    return read_parquet(spark, path, ("id_str", "collected_at", "full_text"))
+
+
 def scan_labeled_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Labelled posts, checked for the columns that training needs."""
     return read_parquet(spark, path, LABELED_COLUMNS)

@@ -6,10 +6,10 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
 
 from postlytics.functions.columns import ColumnOrName, as_column
 from postlytics.sources.lines import restore_files
+from postlytics.sources.storage import require_path
 
 MAX_BYTES_PER_BATCH = 256 * 2**30
 
@@ -19,15 +19,16 @@ _MAX_FILE_AGE = "36500d"
 
 def watch_lines(spark: SparkSession, folder: str) -> DataFrame:
     """A stream of ``(file_name, line)`` from the text files that appear under ``folder``."""
-    text = _file_reader(spark).text(folder)
+    text = _file_reader(spark).text(require_path(spark, folder))
     return text.select(
         F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line")
     )
 
 
-def watch_parquet(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:
+def watch_parquet(spark: SparkSession, folder: str) -> DataFrame:
     """A stream of the Parquet files that appear under ``folder``, typed like those there now."""
-    return _file_reader(spark).schema(schema or spark.read.parquet(folder).schema).parquet(folder)
+    present = spark.read.parquet(require_path(spark, folder), recursiveFileLookup=True)
+    return _file_reader(spark).schema(present.schema).parquet(folder)
 
 
 def deliveries(table: DataFrame, order: ColumnOrName, n: int) -> list[DataFrame]:

@@ -1,12 +1,14 @@
 """The counting and store jobs, by the files that they leave. All dump lines are made up."""
 
 import json
+import os
 
 import pytest
 
 from postlytics import cli
 from postlytics.errors import InputError
 from postlytics.jobs import counting, labeling, store
+from postlytics.plans import trends
 from postlytics.session import session_settings
 from tests.awkward_tables import dump_line
 from tests.support import lines_in, rows_of, write_lines
@@ -105,6 +107,16 @@ def test_ingest_accounts_for_every_line_and_can_run_again(spark, dump, tmp_path)
     assert rows_of(spark.read.parquet(paths[0])) == first
 
 
+def test_ingested_posts_feed_the_reports_with_the_newest_file_winning(spark, tmp_path):
+    repost = dump_line("2", hashtags=["a"], reposted_status={"id_str": "1"}, user={"id": 7})
+    write_lines(tmp_path / "dump" / "a.json", dump_line("1", "edited"), repost)
+    dump = write_lines(tmp_path / "dump" / "b.json", dump_line("1", "first draft"))
+    os.utime(tmp_path / "dump" / "b.json", (10**9, 10**9))
+    store.ingest_posts(spark, dump, f"{tmp_path}/posts.parquet", f"{tmp_path}/quarantine")
+    reposted = trends.most_reposted_posts(spark, str(tmp_path))
+    assert rows_of(reposted) == [(1, "1", 1, 1, 1, True, "edited")]
+
+
 def test_triage_puts_each_line_in_one_output(spark, dump, tmp_path):
     assert store.triage_dump(spark, dump, f"{tmp_path}/o").report == {"blank": 1, "invalid_json": 1}
     assert spark.read.parquet(f"{tmp_path}/o/verdict=good").count() == 3

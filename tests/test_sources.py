@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from postlytics.errors import InputError
 from postlytics.operators.counting import merge_counts
+from postlytics.operators.profiling import missing_percentages
 from postlytics.sources import counts, dumps, lines, reports, scratch, storage, tables, weights
 from postlytics.sources.merge_table import MergeTable
 from tests.support import lines_in, rows_of, write_lines
@@ -70,6 +71,21 @@ def test_restored_files_keep_their_line_order(spark, tmp_path):
     assert lines_in(tmp_path / "out" / "file_name=huge") == [str(n) for n in range(3000) if n % 10]
 
 
+@pytest.mark.parametrize("write", [lines.export_lines, lines.restore_files])
+def test_lines_that_start_with_a_byte_order_mark_keep_it(spark, tmp_path, write):
+    rows = [(number, "a.txt", f"\ufeff{number}") for number in range(30)]
+    archive = spark.createDataFrame(rows, "line_id long, file_name string, line string")
+    written = lines.scan_text(spark, write(archive, f"{tmp_path}/out"))
+    assert rows_of(written, "line") == rows_of(archive, "line")
+
+
+def test_inference_ignores_bad_lines_and_reads_unsettled_fields_as_text(spark, tmp_path):
+    good = ['{"VOID": null, "OBJECT<`": 1, "e": {}}', '{"OBJECT<`": {"x": 2}, "e": null}']
+    folder = write_lines(tmp_path / "dump", *good, '{"glued": 1}{}', '[{"listed": 1}]')
+    missing = missing_percentages(dumps.scan_json_inferred(spark, folder))
+    assert missing == {"entities": 100, "VOID": 100, "OBJECT<`": 0, "e": 50}
+
+
 def test_inference_copes_with_odd_keys_and_empty_entity_lists(spark, tmp_path):
     line = '{"lang": "en", "Lang": "fr", "a.b c": {"x": 1, "X": 2}, "entities": {"urls": []}}'
     records = dumps.scan_json_inferred(spark, write_lines(tmp_path / "dump", line, "{bad"))
