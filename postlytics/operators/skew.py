@@ -11,6 +11,9 @@ ROW_OVERHEAD_BYTES = 32
 # joined unsalted, and holds less than one in MAX_HOT_KEYS of the rows.
 MAX_HOT_KEYS = 100_000
 
+# More salts than this would replicate a lookup row further without evening out the tasks.
+SALTS_PER_TASK = 4
+
 
 def salted_join(
     facts: DataFrame,
@@ -25,9 +28,11 @@ def salted_join(
     execution cannot split, such as those with an aggregate on one side. ``facts`` is read twice,
     the first time for its key alone.
     """
+    n_tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted = F.ceil(F.count("*") / rows_per_task)
     hot_keys = F.broadcast(
         facts.groupBy(F.xxhash64(key).alias("_hash"))
-        .agg(F.ceil(F.count("*") / rows_per_task).alias("_salts"))
+        .agg(F.least(wanted, F.lit(SALTS_PER_TASK * n_tasks)).alias("_salts"))
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"), "_hash")
         .limit(MAX_HOT_KEYS)
