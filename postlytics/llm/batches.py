@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from postlytics.functions.columns import ColumnOrName, as_column
 
-SLICE_BYTES = 2 * 2**20
+SLICE_BYTES = 4 * 2**20
 
 Converter = Callable[[pa.Array], pa.Array]
 
@@ -52,6 +52,11 @@ def bounded_slices(sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[slic
         start = stop
 
 
+def as_list(values: pa.Array) -> list:
+    """Strings or binary values as Python objects, several times faster than ``to_pylist``."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of strings end to end, and the offsets at which they start and the last ends."""
     values = values.cast(pa.large_binary())

@@ -10,13 +10,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from postlytics.errors import InputError
 from postlytics.functions.columns import ColumnOrName, as_column
 from postlytics.llm.backtracking import BacktrackingEncoder, MergeTables, build_tables
 from postlytics.llm.batches import (
     Converter,
+    as_list,
     bounded_slices,
     cut_bytes,
     map_texts,
@@ -24,15 +24,10 @@ from postlytics.llm.batches import (
     struct_of,
 )
 from postlytics.llm.tokenizer_files import read_tokenizer_file
-from postlytics.llm.words import split_chunks
-
-ID_BYTES = 4
-MAX_REMEMBERED_CHUNKS = 600_000
-MAX_REMEMBERED_LENGTH = 48
+from postlytics.llm.tokenizing import ID_BYTES, chunk_encoder, chunkable_tokenizer
 
 # Added to the last character of a word, where the vocabulary tells word ends apart.
 _WORD_END_SHIFT = 0x1000
-_PROBE = "Odd  cuts:\n\n it's 12 o'clock.\nYes \t no"
 
 
 class BpeTokenizer:
@@ -45,18 +40,16 @@ class BpeTokenizer:
 
     def __init__(self, spark: SparkSession, path: str):
         content = read_tokenizer_file(spark, path)
-        config, library = json.loads(content), Tokenizer.from_buffer(content)
-        _require_supported(config, library)
+        config, library = json.loads(content), chunkable_tokenizer(content)
+        _require_supported(config)
         words = (
             library.normalizer,
             library.pre_tokenizer,
             {token["content"]: token["id"] for token in config["added_tokens"]},
             bool(config["model"].get("end_of_word_suffix")),
         )
-        # Each Python worker unpacks a broadcast once, so the dictionary lasts from task to task.
-        remembered: dict[str, bytes] = {}
         tables = tuple(_merge_tables(config["model"]))
-        self._encoding = spark.sparkContext.broadcast((tables, remembered, *words))
+        self._encoding = spark.sparkContext.broadcast((tables, words, {}))
         self._decoding = spark.sparkContext.broadcast(_offset_table(config))
 
     def encode(self, text: ColumnOrName) -> Column:
@@ -90,7 +83,23 @@ class BpeTokenizer:
 
     def encoder(self) -> Converter:
         """For use inside a task: a function from an array of texts to an array of id lists."""
-        return _SliceEncoder(*self._encoding.value)
+        tables, (normalizer, pre_tokenizer, specials, marks_ends), remembered = self._encoding.value
+        encode_word = BacktrackingEncoder(MergeTables(*tables)).encode
+        normalize = str if normalizer is None else normalizer.normalize_str
+        longest_first = sorted(specials, key=len, reverse=True)
+        special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+
+        def encode_chunk(chunk: str) -> bytes:
+            ids = []
+            for part in special.split(chunk):
+                if part in specials:
+                    ids.append(specials[part])
+                    continue
+                for word, _ in pre_tokenizer.pre_tokenize_str(normalize(part)):
+                    ids += encode_word(_mark_end(word) if marks_ends else word)
+            return array("i", ids).tobytes()
+
+        return chunk_encoder(lambda chunks: map(encode_chunk, chunks), remembered)
 
     def _decode(self, lists: pa.ListArray) -> pa.Array:
         data, offsets, separator = self._decoding.value
@@ -99,46 +108,11 @@ class BpeTokenizer:
         spelled = cut_bytes(data, offsets).take(np.where((ids < 0) | (ids > blank), blank, ids))
         joined, starts = raw_bytes(spelled)
         bounds = lists.offsets.to_numpy()
-        texts = cut_bytes(joined, starts[bounds - bounds[0]]).to_pylist()
+        texts = as_list(cut_bytes(joined, starts[bounds - bounds[0]]))
         decoded = [text.removesuffix(separator).decode(errors="replace") for text in texts]
         return pa.array(decoded, pa.string())
 
 
-class _SliceEncoder:
-    def __init__(self, tables, remembered, normalizer, pre_tokenizer, specials, marks_word_ends):
-        self._encode_word = BacktrackingEncoder(MergeTables(*tables)).encode
-        self._remembered = remembered
-        self._normalize = normalizer.normalize_str if normalizer is not None else str
-        self._split = pre_tokenizer.pre_tokenize_str
-        self._specials = specials
-        longest_first = sorted(specials, key=len, reverse=True)
-        self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self._marks_word_ends = marks_word_ends
-
-    def __call__(self, texts: pa.Array) -> pa.ListArray:
-        chunks = split_chunks(texts)
-        recall = self._remembered.get
-        encoded = [recall(chunk) or self._encode(chunk) for chunk in chunks.distinct.to_pylist()]
-        data, offsets = raw_bytes(pa.array(encoded, pa.large_binary()).take(chunks.codes))
-        bounds = pa.array(offsets[chunks.bounds] // ID_BYTES, pa.int32())
-        return pa.ListArray.from_arrays(bounds, data.view(np.int32))
-
-    def _encode(self, chunk: str) -> bytes:
-        ids = []
-        for part in self._special.split(chunk):
-            if part in self._specials:
-                ids.append(self._specials[part])
-                continue
-            for word, _ in self._split(self._normalize(part)):
-                ids += self._encode_word(_mark_end(word) if self._marks_word_ends else word)
-        encoded = array("i", ids).tobytes()
-        if len(chunk) <= MAX_REMEMBERED_LENGTH:
-            if len(self._remembered) >= MAX_REMEMBERED_CHUNKS:
-                self._remembered.clear()
-            self._remembered[chunk] = encoded
-        return encoded
-
-
 def _mark_end(word: str) -> str:
     return word[:-1] + chr(ord(word[-1]) + _WORD_END_SHIFT)
 
@@ -181,24 +155,20 @@ def _offset_table(config: dict) -> tuple[np.ndarray, np.ndarray, bytes]:
     return *raw_bytes(pa.array(in_order, pa.large_binary())), separator
 
 
-def _require_supported(config: dict, library: Tokenizer) -> None:
-    def ids_of(text: str) -> list[int]:
-        return library.encode(text, add_special_tokens=False).ids
-
-    library.no_padding()
-    library.no_truncation()
-    model, probe = config["model"], split_chunks(pa.array([_PROBE]))
-    chunks = probe.distinct.take(probe.codes).to_pylist()
-    model_options = ("dropout", "continuing_subword_prefix", "ignore_merges")
-    token_options = ("single_word", "lstrip", "rstrip") + ("normalized",) * bool(config["normalizer"])
+def _require_supported(config: dict) -> None:
+    model, decoder = config["model"], config["decoder"]
+    model_options = ["dropout", "continuing_subword_prefix", "ignore_merges"]
+    token_options = ["single_word", "lstrip", "rstrip"]
+    if config["normalizer"]:
+        token_options.append("normalized")
     needs = {
         "a plain BPE model": model["type"] == "BPE" and not any(map(model.get, model_options)),
         "a byte-level pre-tokenizer": '"ByteLevel"' in json.dumps(config["pre_tokenizer"]),
-        "a byte-level decoder or none": (config["decoder"] or {}).get("type") in (None, "ByteLevel"),
-        "added tokens that match literally": not any(
-            token[option] for token in config["added_tokens"] for option in token_options
+        "a byte-level decoder or none": not decoder or decoder["type"] == "ByteLevel",
+        "added tokens that match literally and hold no white space": not any(
+            any(map(token.get, token_options)) or any(map(str.isspace, token["content"]))
+            for token in config["added_tokens"]
         ),
-        "words that end before white space": sum(map(ids_of, chunks), []) == ids_of(_PROBE),
     }
     if missing := [need for need, is_met in needs.items() if not is_met]:
         raise InputError(f"the tokenizer must have {' and '.join(missing)}")

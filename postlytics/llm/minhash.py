@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from postlytics.errors import InputError
 from postlytics.functions.columns import ColumnOrName
-from postlytics.llm.batches import cut_bytes, map_texts, raw_bytes, struct_of
+from postlytics.llm.batches import as_list, cut_bytes, map_texts, raw_bytes, struct_of
 from postlytics.llm.words import split_words
 
 _SHINGLES_PER_PASS = 2**15
@@ -97,7 +97,7 @@ class Resemblance:
 def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
     """For each text, the sorted distinct 64-bit hashes of its shingles."""
     words = split_words(pc.ascii_lower(texts))
-    spellings = words.distinct.cast(pa.large_binary()).to_pylist()
+    spellings = as_list(words.distinct.cast(pa.large_binary()))
     word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)[words.codes]
 
     # Zeros after each text let one that is too short fill a window like any other.

@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from postlytics.errors import InputError
 from postlytics.functions.columns import floor_div
 from postlytics.llm.batches import bounded_slices, readable_text
-from postlytics.llm.bpe import ID_BYTES, BpeTokenizer
+from postlytics.llm.tokenizing import ID_BYTES, TextTokenizer
 from postlytics.operators.frames import union_all
 from postlytics.sources.scratch import materialize
 
@@ -82,7 +82,7 @@ class OpenWindows:
 
 def pack_documents(
     docs: DataFrame,
-    tokenizer: BpeTokenizer,
+    tokenizer: TextTokenizer,
     end_id: int,
     length: int = SEQUENCE_LENGTH,
     open_windows: int = OPEN_WINDOWS,
@@ -130,7 +130,7 @@ def sequence_pieces(sequences: DataFrame) -> DataFrame:
 
 
 def _cut_documents(
-    batches: Iterable[pa.RecordBatch], tokenizer: BpeTokenizer, end_id: int, length: int
+    batches: Iterable[pa.RecordBatch], tokenizer: TextTokenizer, end_id: int, length: int
 ) -> Iterator[Piece]:
     encode, end = tokenizer.encoder(), end_id.to_bytes(ID_BYTES, "little")
     for doc_ids, texts in (batch.columns for batch in batches):

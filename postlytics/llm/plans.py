@@ -16,6 +16,7 @@ from postlytics.llm.pii_examples import made_up_examples
 from postlytics.llm.secret_rules import BASE_RULES
 from postlytics.llm.secret_scan import BlobLedger, scan_history
 from postlytics.llm.tokenizer_files import tokenizer_path
+from postlytics.llm.tokenizing import LibraryTokenizer
 from postlytics.sources.scratch import scratch_path
 from postlytics.sources.tables import read_table
 
@@ -62,7 +63,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed sequences, with a checksum of its ids."""
-    tokenizer = BpeTokenizer(spark, tokenizer_path(BYTE_VOCABULARY))
+    tokenizer = LibraryTokenizer(spark, tokenizer_path(BYTE_VOCABULARY))
     sequences = packing.pack_documents(_documents(spark, data_dir), tokenizer, END_OF_DOCUMENT_ID)
     checksum = F.crc32("tokens").alias("ids_crc32")
     return packing.sequence_pieces(sequences).select(

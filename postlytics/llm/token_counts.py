@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from postlytics.llm.batches import Converter, map_texts, struct_of
+from postlytics.llm.batches import Converter, as_list, map_texts, struct_of
 from postlytics.llm.tokenizer_files import read_tokenizer_file
 from postlytics.llm.words import split_chunks
 
-MAX_TRIE_NODES = 600_000
+MAX_TRIE_NODES = 1_300_000
 
 _SPACE_MARK = "▁"
 _UNKNOWN_PENALTY = 10.0
@@ -80,9 +80,9 @@ def count_tokens(
         trie = PrefixTrie(endings, unknown_score, byte_fallback, max_nodes)
 
         def count(texts: pa.Array) -> pa.Array:
-            normalized = [normalize(text).replace(_SPACE_MARK, " ") for text in texts.to_pylist()]
+            normalized = [normalize(text).replace(_SPACE_MARK, " ") for text in as_list(texts)]
             pretokens = split_chunks(pa.array(normalized, pa.large_string()))
-            counts = np.fromiter(map(trie.insert, pretokens.distinct.to_pylist()), np.int64)
+            counts = np.fromiter(map(trie.insert, as_list(pretokens.distinct)), np.int64)
             return struct_of(n_pretokens=pretokens.counts(), n_tokens=pretokens.total(counts))
 
         return count
