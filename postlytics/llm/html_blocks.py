@@ -19,6 +19,7 @@ BLOCK_TAGS = HEADINGS | _names(
     summary table tbody td tfoot th thead tr ul
     """
 )
+CONTAINER_TAGS = _names("article center div form main section td")
 VOID_TAGS = _names("area base br col embed hr img input link meta param source track wbr")
 INVISIBLE_TAGS = _names(
     """
@@ -55,25 +56,40 @@ _DESCRIBES_STATE = re.compile(r"(?:has|no|with|without|tag|category)[-_]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
+@dataclass(slots=True, eq=False)
+class Element:
+    """An element, and the blocks from ``first_block`` up to ``end_block`` that lie in it."""
+
+    tag: str
+    classes: str | None
+    role: str | None
+    depth: int
+    container: "Element | None"
+    first_block: int
+    end_block: int = 0
+
+    def is_like(self, other: "Element | None") -> bool:
+        """Whether ``other`` is this element, or a section of the same class at the same depth."""
+        if other is None or not (self.classes or self.tag == "section"):
+            return other is self
+        return (other.tag, other.classes, other.depth) == (self.tag, self.classes, self.depth)
+
+
 @dataclass(slots=True)
 class Block:
-    """Text between two block-level tags, with references decoded and white space collapsed."""
+    """Text between two block-level tags, with references decoded and white space collapsed.
+
+    Its ``container`` is the nearest element around it that is one of ``CONTAINER_TAGS``.
+    """
 
     text: str
     link_chars: int
     heading: str | None
+    container: Element | None
     in_article: bool = False
     is_furniture: bool = False
 
 
-@dataclass(slots=True)
-class _Element:
-    tag: str
-    role: str | None
-    first_block: int
-    end_block: int = 0
-
-
 def page_blocks(html: str) -> list[Block]:
     """The visible blocks of a page in order. Unclosed, stray and cut-off tags are tolerated."""
     reader = _BlockReader()
@@ -88,8 +104,8 @@ class _BlockReader(HTMLParser):
     def __init__(self):
         super().__init__()
         self.blocks: list[Block] = []
-        self.regions: list[_Element] = []
-        self._stack: list[_Element] = []
+        self.regions: list[Element] = []
+        self._stack: list[Element] = []
         self._open: Counter[str] = Counter()
         self._hidden_depth = 0
         self._heading: str | None = None
@@ -109,12 +125,7 @@ class _BlockReader(HTMLParser):
                 self._parts.append(" ")
                 self._after_break = True
         if tag not in VOID_TAGS:
-            role = _role(tag, dict(attrs))
-            self._stack.append(_Element(tag, role, len(self.blocks)))
-            self._open[tag] += 1
-            self._hidden_depth += role == "hidden"
-            if tag in HEADINGS:
-                self._heading = tag
+            self._open_element(tag, dict(attrs))
 
     def handle_endtag(self, tag):
         if self._open[tag]:
@@ -138,23 +149,37 @@ class _BlockReader(HTMLParser):
             self._close_innermost()
         self._end_block()
 
+    def _container(self) -> Element | None:
+        if not self._stack:
+            return None
+        innermost = self._stack[-1]
+        return innermost if innermost.tag in CONTAINER_TAGS else innermost.container
+
+    def _open_element(self, tag: str, attrs: dict[str, str | None]) -> None:
+        role, place = _role(tag, attrs), (len(self._stack), self._container(), len(self.blocks))
+        self._stack.append(Element(tag, attrs.get("class"), role, *place))
+        self._open[tag] += 1
+        self._hidden_depth += role == "hidden"
+        if tag in HEADINGS:
+            self._heading = tag
+
     def _close_innermost(self) -> str:
         element = self._stack.pop()
         if element.tag in BLOCK_TAGS and not self._hidden_depth:
             self._end_block()
+        element.end_block = len(self.blocks)
         self._open[element.tag] -= 1
         if element.tag in HEADINGS:
             self._heading = None
         if element.role == "hidden":
             self._hidden_depth -= 1
         elif element.role:
-            element.end_block = len(self.blocks)
             self.regions.append(element)
         return element.tag
 
     def _end_block(self) -> None:
         if self._parts and (text := " ".join("".join(self._parts).split())):
-            self.blocks.append(Block(text, self._link_chars, self._heading))
+            self.blocks.append(Block(text, self._link_chars, self._heading, self._container()))
         self._parts, self._link_chars, self._after_break = [], 0, False
 
 
@@ -179,21 +204,21 @@ def _role(tag: str, attrs: dict[str, str | None]) -> str | None:
     return tag if tag in ("article", "main") else None
 
 
-def _mark_regions(blocks: list[Block], regions: list[_Element]) -> None:
+def _mark_regions(blocks: list[Block], regions: list[Element]) -> None:
     chars = [0, *accumulate(len(block.text) - block.link_chars for block in blocks)]
     titles = [0, *accumulate(block.heading == "h1" for block in blocks)]
 
-    def amount(running: list[int], region: _Element) -> int:
+    def amount(running: list[int], region: Element) -> int:
         return running[region.end_block] - running[region.first_block]
 
-    def covered(chosen: list[_Element]) -> list[int]:
+    def covered(chosen: list[Element]) -> list[int]:
         steps = [0] * (len(blocks) + 1)
         for region in chosen:
             steps[region.first_block] += 1
             steps[region.end_block] -= 1
         return list(accumulate(steps[:-1]))
 
-    def wraps_the_page(region: _Element) -> bool:
+    def wraps_the_page(region: Element) -> bool:
         return amount(titles, region) > 0 and 2 * amount(chars, region) > chars[-1]
 
     furniture = covered([r for r in regions if r.role == "furniture" and not wraps_the_page(r)])

@@ -5,6 +5,8 @@ pass classifies each block by its length, link density and stop-word density, an
 markup says about it. In the second, undecided blocks inherit from their nearest decided neighbours.
 """
 
+import re
+from collections import Counter
 from dataclasses import dataclass
 from enum import Enum
 from itertools import accumulate
@@ -14,10 +16,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlytics.functions.columns import ColumnOrName
-from postlytics.llm.batches import map_texts
+from postlytics.llm.batches import as_list, map_texts
 from postlytics.llm.html_blocks import Block, page_blocks
 from postlytics.llm.words import STOP_WORDS
 
+_COMMENTS = re.compile(
+    r"[\d ]*(?:(?:readers?'? |leave an? )?(?:comments?|responses|replies|reply)"
+    r"|(?:leser)?kommentare?|commentaires?|comentarios?)[\d ():]*",
+    re.IGNORECASE,
+)
+
 
 class Label(Enum):
     """What a block is taken for. ``LIKELY`` and ``SHORT`` blocks are left to the second pass."""
@@ -45,7 +53,7 @@ def main_text(html: ColumnOrName, rules: BlockRules = BlockRules()) -> Column:
     """The good blocks of a whole page, one to a line; empty for null or a page without any."""
 
     def extract(pages: pa.Array) -> pa.Array:
-        return pa.array([_article(page, rules) for page in pages.to_pylist()], pa.string())
+        return pa.array([article_text(page, rules) for page in as_list(pages)], pa.string())
 
     return map_texts(html, lambda: extract, "string")
 
@@ -59,6 +67,18 @@ def extract_pages(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFra
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def article_text(html: str, rules: BlockRules) -> str:
+    """``main_text`` of one page."""
+    blocks = page_blocks(html)
+    is_marked = any(block.in_article for block in blocks)
+    labels = [classify_block(block, rules, is_marked) for block in blocks]
+    if Label.GOOD not in labels:
+        labels = [Label.GOOD if label is Label.LIKELY else label for label in labels]
+    labels = _before_comments(blocks, labels)
+    stays = inherit_labels(labels if is_marked else _within_main_container(blocks, labels))
+    return "\n".join(block.text for block, is_good in zip(blocks, stays, strict=True) if is_good)
+
+
 def classify_block(block: Block, rules: BlockRules, page_marks_article: bool) -> Label:
     """The first pass, which looks at one block alone.
 
@@ -104,11 +124,36 @@ def _nearest_decided(labels: list[Label]) -> list[bool]:
     return list(accumulate(labels, carry, initial=False))[:-1]
 
 
-def _article(html: str, rules: BlockRules) -> str:
-    blocks = page_blocks(html)
-    is_marked = any(block.in_article for block in blocks)
-    labels = [classify_block(block, rules, is_marked) for block in blocks]
-    if Label.GOOD not in labels:
-        labels = [Label.GOOD if label is Label.LIKELY else label for label in labels]
-    stays = inherit_labels(labels)
-    return "\n".join(block.text for block, is_good in zip(blocks, stays, strict=True) if is_good)
+def _before_comments(blocks: list[Block], labels: list[Label]) -> list[Label]:
+    """Once the article has begun, a heading that announces comments ends it."""
+    has_begun = False
+    for at, (block, label) in enumerate(zip(blocks, labels, strict=True)):
+        if has_begun and block.heading and not block.is_furniture and _COMMENTS.fullmatch(block.text):
+            return labels[:at] + [Label.BAD] * (len(labels) - at)
+        has_begun |= label is Label.GOOD and not block.heading
+    return labels
+
+
+def _within_main_container(blocks: list[Block], labels: list[Label]) -> list[Label]:
+    """For a page that does not mark its article: find the element that holds most of the prose.
+
+    If there is one, its own paragraphs are good however short, and what lies outside it is bad,
+    but for a title just before it. Prose that is spread over several elements is left as it is.
+    """
+    prose, n_paragraphs = Counter(), Counter()
+    for block, label in zip(blocks, labels, strict=True):
+        prose[block.container] += len(block.text) * (label in (Label.GOOD, Label.LIKELY))
+        n_paragraphs[block.container] += label is not Label.BAD
+    main = max(prose, key=prose.get, default=None)
+    if main is None or n_paragraphs[main] < 2 or 2 * prose[main] <= prose.total():
+        return labels
+    # Elements of the same kind side by side are the sections of one article.
+    sections = [other for other in prose if prose[other] and main.is_like(other)]
+    first, end = min(s.first_block for s in sections), max(s.end_block for s in sections)
+
+    def relabel(at: int, block: Block, label: Label) -> Label:
+        if not first <= at < end:
+            return label if at < first and block.heading == "h1" else Label.BAD
+        return Label.GOOD if label is not Label.BAD and main.is_like(block.container) else label
+
+    return list(map(relabel, range(len(blocks)), blocks, labels))
