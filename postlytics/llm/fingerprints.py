@@ -44,7 +44,7 @@ def flag_suspects(
     spark, n_rows = rows.sparkSession, max(1, rows.count())
     n_owners = task_count(spark, n_rows, *FINGERPRINTS_PER_OWNER)
     span = math.ceil(n_rows / false_alarm_rate / n_owners)
-    fingerprint = F.pmod(F.xxhash64(value), F.lit(span * n_owners))
+    fingerprint = F.pmod(F.xxhash64(value), F.lit(span * n_owners)).alias("fingerprint")
 
     folder = scratch_path(spark, "fingerprints")
     sent = _messages(rows.select(fingerprint), span).withColumn("sender", F.spark_partition_id())

@@ -27,7 +27,8 @@ EVIDENT_FORMATS = {
     "phone": "+1 (###) N##-####|(N##) N##-####|N##-N##-####|N##.N##.####|+N# ## #### ####"
     "|0N# #### ####|0N ## ## ## ##|0N#/#######|+N##########|1-N##-N##-####|N## N## ####",
     "national_id": "1##-##-####|N##-##-####|0N#-##-####",
-    "iban": "DE## #### #### #### #### ##|ES######################|FR## #### #### #### #### #### ###",
+    "iban": "AT## #### #### #### ####|GB## TEST #### #### #### ##|ES######################"
+    "|FR## #### #### #### #### #### ###",
 }
 # These are personal only after a word that says so.
 ANNOUNCED_FORMATS = {
