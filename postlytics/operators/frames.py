@@ -5,7 +5,6 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,21 +37,6 @@ def task_count(spark: SparkSession, work: int, least: int, most: int) -> int:
     return max(1, min(cores, math.ceil(work / least)), math.ceil(work / most))
 
 
-def thin_out_copies(df: DataFrame) -> DataFrame:
-    """Drop repeats within each Arrow batch, without a shuffle.
-
-    A streaming ``dropDuplicates`` has no such partial step, and would send every copy of a
-    much-repeated row to one task.
-    """
-
-    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in map(pa.table, batches):
-            groups = rows.group_by(rows.column_names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    return df.mapInArrow(distinct_rows, df.schema)
-
-
 def union_all(*frames: DataFrame) -> DataFrame:
     """All rows of all frames, matched by column name."""
     return reduce(DataFrame.unionByName, frames)

@@ -11,6 +11,14 @@ from postlytics.operators.ordering import first_rows
 
 LABELING_BUDGET = 1500
 SEED = 42
+LINE_PLACE = "line_place"
+
+
+def fetch_order(posts: DataFrame) -> Column:
+    """Sorts the fetches of a post: by time, and then by their line if they came from a dump."""
+    if LINE_PLACE in posts.columns:
+        return F.struct("collected_at", LINE_PLACE)
+    return F.col("collected_at")
 
 
 def latest_versions(posts: DataFrame, *kept: str, **derived: Column) -> DataFrame:
@@ -19,7 +27,7 @@ def latest_versions(posts: DataFrame, *kept: str, **derived: Column) -> DataFram
     Columns are derived before the shuffle, and fetches of one post are reduced in each task
     first, so neither wide rows nor a much-fetched post weigh on it.
     """
-    narrow = posts.withColumn("_fetched", F.col("collected_at")).withColumns(derived)
+    narrow = posts.withColumn("_fetched", fetch_order(posts)).withColumns(derived)
     latest = [F.max_by(name, "_fetched").alias(name) for name in (*kept, *derived)]
     return narrow.groupBy("id_str").agg(*latest)
 

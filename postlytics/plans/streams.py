@@ -5,7 +5,6 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 
 from postlytics.labeling.services import keyword_service
-from postlytics.operators.frames import task_count
 from postlytics.plans.inputs import stored_model
 from postlytics.sources.counts import good_counts, parse_count_lines
 from postlytics.sources.scratch import scratch_path
@@ -19,8 +18,6 @@ from postlytics.streaming.trials import BestCheckpoints
 
 DELIVERIES = 3
 
-_ROWS_PER_STATE_PARTITION = (5_000, 2_000_000)
-
 
 def entity_counts_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals of earlier runs, with each dump file added once as it arrives."""
@@ -44,11 +41,8 @@ def stream_clean_and_label(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hashtag_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts per hashtag and hour, ignoring repeated deliveries and setting late ones aside."""
     windows = HashtagWindows(spark, scratch_path(spark, "hashtag-windows"))
-    return _backfill(
-        windows,
-        _feed(spark, data_dir, "posts", "collected_at", "id_str", "created_at", "entities"),
-        state_partitions=_state_partitions(spark, data_dir, "posts"),
-    )
+    feed = _feed(spark, data_dir, "posts", "collected_at", "id_str", "created_at", "entities")
+    return _backfill(windows, feed)
 
 
 def stream_post_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +66,6 @@ def stream_match_label_replies(spark: SparkSession, data_dir: str) -> DataFrame:
         ReplyMatches(spark, scratch_path(spark, "reply-matches")),
         _feed(spark, data_dir, "label_requests", "sent_at"),
         _feed(spark, data_dir, "label_replies", "received_at"),
-        state_partitions=_state_partitions(spark, data_dir, "label_requests", "label_replies"),
     )
 
 
@@ -82,17 +75,12 @@ def stream_best_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     return _backfill(best, _feed(spark, data_dir, "training_log", "logged_at"))
 
 
-def _backfill(live: LiveTable, *feeds: Iterator[DataFrame], **options) -> DataFrame:
+def _backfill(live: LiveTable, *feeds: Iterator[DataFrame]) -> DataFrame:
     for streams in zip(*feeds, strict=True):
-        live.run(*streams, **options)
+        live.run(*streams)
     return live.read()
 
 
-def _state_partitions(spark: SparkSession, data_dir: str, *tables: str) -> int:
-    n_rows = sum(read_table(spark, data_dir, table).count() for table in tables)
-    return task_count(spark, n_rows // DELIVERIES, *_ROWS_PER_STATE_PARTITION)
-
-
 def _feed(
     spark: SparkSession, data_dir: str, table: str, order: str, *columns: str
 ) -> Iterator[DataFrame]:

@@ -1,6 +1,8 @@
 """Upserts into plain Parquet, at a cost that follows the change and not the table."""
 
+import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -8,15 +10,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from postlytics.errors import InputError
-from postlytics.sources.storage import list_names, publish_bytes
+from postlytics.sources.storage import exists, list_names, publish_bytes, read_bytes
 
 
 class _Commit(NamedTuple):
-    """A folder with the changes of versions ``first`` to ``last``, merged ``level`` times."""
+    """A folder with changes up to version ``last``, merged ``level`` times."""
 
     last: int
     level: int
-    first: int
     name: str
 
 
@@ -27,9 +28,10 @@ class MergeTable:
     ``merge`` reduces rows to one per key and keeps the schema. It must give the same answer when
     applied in stages, as sums, minima and maxima do.
 
-    Each write goes to a new folder and counts once its marker exists, so a stop at any point
+    Each write goes to a new folder and counts once a new manifest names it, so a stop at any point
     leaves the previous version readable. Every ``fan_in`` folders of like age are merged into one,
-    which keeps reads short while a row is rewritten only a few times. Use one writer at a time.
+    which keeps reads and manifests short while a row is rewritten only a few times. Use one writer
+    at a time.
     """
 
     spark: SparkSession
@@ -40,7 +42,7 @@ class MergeTable:
     @property
     def version(self) -> int:
         """The number of the last upsert, or -1 before the first."""
-        return max((commit.last for commit in self._commits()), default=-1)
+        return max((commit.last for commit in self._live_commits()), default=-1)
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
@@ -55,7 +57,7 @@ class MergeTable:
         version = current + 1 if version is None else version
         if version <= current:
             return False
-        self._commit(changes, version, 0, version)
+        self._commit(changes, version, level=0, replaced=[])
         while True:
             live = self._live_commits()
             peers = [commit for commit in live if commit.level == live[0].level]
@@ -76,35 +78,46 @@ class MergeTable:
         self._fold(self._live_commits())
 
     def superseded_paths(self) -> list[str]:
-        """The folders and markers that new reads no longer use, for a retention job to expire."""
-        superseded = sorted(set(self._commits()) - set(self._live_commits()))
-        return [
-            f"{self.path}/{area}/{old.name}" for old in superseded for area in ("data", "commits")
-        ]
+        """The folders that new reads no longer use, for a retention job to expire."""
+        live = self._live_commits()
+        names = set(list_names(self.spark, f"{self.path}/data")) - {commit.name for commit in live}
+        # A folder beyond the newest commit may be one that is still being written.
+        newest = live[0][:2] if live else ()
+        settled = (name for name in names if tuple(map(int, name.split("-")[:2])) <= newest)
+        return [f"{self.path}/data/{name}" for name in sorted(settled)]
 
     def _fold(self, commits: list[_Commit]) -> None:
         merged = self.merge(self._read(commits))
-        newest, oldest = commits[0], commits[-1]
-        self._commit(merged, newest.last, oldest.level + 1, oldest.first)
+        self._commit(merged, commits[0].last, commits[-1].level + 1, replaced=commits)
 
-    def _commit(self, rows: DataFrame, last: int, level: int, first: int) -> None:
-        name = f"{last}-{level}-{first}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/data/{name}")
-        publish_bytes(self.spark, f"{self.path}/commits/{name}", b"")
+    def _commit(self, rows: DataFrame, last: int, level: int, replaced: list[_Commit]) -> None:
+        commit = _Commit(last, level, f"{last}-{level}-{uuid.uuid4().hex}")
+        rows.write.parquet(f"{self.path}/data/{commit.name}")
+        live = [commit, *(old for old in self._live_commits() if old not in replaced)]
+        publish_bytes(self.spark, self._manifest(self._n_manifests()), json.dumps(live).encode())
 
     def _read(self, commits: list[_Commit]) -> DataFrame:
         if not commits:
             raise InputError(f"no table has been written at {self.path}")
         return self.spark.read.parquet(*(f"{self.path}/data/{commit.name}" for commit in commits))
 
-    def _commits(self) -> list[_Commit]:
-        names = list_names(self.spark, f"{self.path}/commits")
-        return [_Commit(*map(int, name.split("-")[:3]), name) for name in names]
-
     def _live_commits(self) -> list[_Commit]:
         """The commits that no later one covers, newest first."""
-        live = []
-        for commit in sorted(self._commits(), reverse=True):
-            if not live or commit.last < live[-1].first:
-                live.append(commit)
-        return live
+        if not (n_manifests := self._n_manifests()):
+            return []
+        entries = json.loads(read_bytes(self.spark, self._manifest(n_manifests - 1)))
+        return [_Commit(*entry) for entry in entries]
+
+    def _n_manifests(self) -> int:
+        """Manifests are numbered without gaps, so a few probes find the last without a listing."""
+
+        def is_missing(number: int) -> bool:
+            return not exists(self.spark, self._manifest(number))
+
+        bound = 1
+        while not is_missing(bound - 1):
+            bound *= 2
+        return bisect_left(range(bound - 1), True, lo=bound // 2, key=is_missing)
+
+    def _manifest(self, number: int) -> str:
+        return f"{self.path}/manifests/{number}.json"

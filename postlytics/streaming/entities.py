@@ -2,19 +2,14 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from postlytics.functions.entities import hashtag_set
 from postlytics.functions.times import MICROS_PER_HOUR, utc_hour
 from postlytics.operators.entities import entity_counts, entity_counts_by_kind
-from postlytics.operators.frames import persisted, thin_out_copies
+from postlytics.operators.frames import persisted
 from postlytics.sources.dumps import bad_lines, good_records, parse_lines, post_fields
 from postlytics.streaming.live_table import LiveTable
 
-# An hour takes rows while it lasts, for the hour that a row may be delayed, and for one more in
-# case the feed's files land slightly out of order.
-_OPEN_FOR = "3 hours"
-
 
 class EntityCounts(LiveTable):
     """``(kind, token, n)`` over a stream of dump lines; unreadable lines go to ``bad_lines``.
@@ -68,34 +63,31 @@ class EntityTotals(LiveTable):
 
 
 class HashtagWindows(LiveTable):
-    """``(hour_start, hashtag, n_posts)`` over posts that arrive in ``collected_at`` order.
+    """``(hour_start, hashtag, n_posts)`` over fetched posts, in whatever order they arrive.
 
-    A row fetched more than an hour after it was written goes to the folder ``late``. An hour's
-    posts are remembered until no on-time row can follow, and its counts are stored as they grow.
+    A row fetched more than an hour after it was written goes to ``late``. Counted posts are noted
+    in ``uses``, sorted by hour, and a batch is compared only with the hours that it spans.
     """
 
     stored_schema = "hour_start timestamp, hashtag string, n_posts bigint"
 
     def transform(self, posts: DataFrame) -> DataFrame:
-        uses = posts.where(~_is_late()).select(
-            utc_hour("created_at").alias("hour_start"),
-            F.explode(hashtag_set()).alias("hashtag"),
-            "id_str",
-        )
-        uses = thin_out_copies(uses).withWatermark("hour_start", _OPEN_FOR)
-        # The watermark follows the slower input. This one passes on no rows but ties it to the time
-        # of arrival, so that a post dated in the future cannot close hours that are still open.
-        clock = (
-            posts.select(utc_hour("collected_at").alias("hour_start"))
-            .withWatermark("hour_start", _OPEN_FOR)
-            .where(F.isnull("hour_start"))
-        )
-        first_uses = uses.unionByName(clock, allowMissingColumns=True).dropDuplicates()
-        return first_uses.withColumn("n_posts", F.lit(1))
-
-    def writers(self, posts: DataFrame) -> dict[str, DataStreamWriter]:
-        late = posts.where(_is_late()).writeStream.format("parquet")
-        return super().writers(posts) | {"late": late.option("path", f"{self.path}/late")}
+        return posts
+
+    def commit(self, batch: DataFrame, version: int) -> None:
+        hour = F.unix_seconds(utc_hour("created_at"))
+        on_time, noted = batch.where(~_is_late()), self.side_output("uses", sorted_by="hour")
+        with persisted(batch):
+            self.side_output("late").upsert(batch.where(_is_late()), version)
+            uses = on_time.select(hour, F.explode(hashtag_set()), "id_str").distinct()
+            uses = uses.toDF("hour", "hashtag", "id_str")
+            if noted.exists():
+                in_span = F.col("hour").between(*on_time.agg(F.min(hour), F.max(hour)).first())
+                uses = uses.join(noted.read_unmerged().where(in_span), uses.columns, "left_anti")
+            noted.upsert(uses.withColumn("version", F.lit(version).cast("bigint")), version)
+        first_uses = noted.read_unmerged().where(F.col("version") == version)
+        counts = {"hour_start": F.timestamp_seconds("hour"), "n_posts": F.lit(1)}
+        self.table.upsert(self.merge(first_uses.withColumns(counts)), version)
 
     def merge(self, changes: DataFrame) -> DataFrame:
         return changes.groupBy("hour_start", "hashtag").agg(F.sum("n_posts").alias("n_posts"))

@@ -11,7 +11,9 @@ from postlytics.functions.columns import ColumnOrName, as_column
 from postlytics.sources.lines import restore_files
 from postlytics.sources.storage import require_path
 
-MAX_BYTES_PER_BATCH = 256 * 2**30
+# A larger backlog is worked off in several batches. No live table depends on where they are cut.
+BATCH_BYTES_SETTING = "spark.postlytics.streaming.maxBytesPerBatch"
+DEFAULT_BATCH_BYTES = 256 * 2**30
 
 # By default Spark ignores a file dated a week before the newest; a copied-in old dump must count.
 _MAX_FILE_AGE = "36500d"
@@ -43,13 +45,10 @@ def deliveries(table: DataFrame, order: ColumnOrName, n: int) -> list[DataFrame]
 
 
 def replay(table: DataFrame, order: ColumnOrName, folder: str, n: int) -> Iterator[DataFrame]:
-    """Add one of ``n`` deliveries to ``folder`` at each step, and yield the stream over it.
-
-    The files within a delivery are in no order, so the stream takes each delivery as one batch.
-    """
+    """Add one of ``n`` deliveries to ``folder`` at each step, and yield the stream over it."""
     for delivery in deliveries(table, order, n):
         delivery.write.mode("append").parquet(folder)
-        yield _file_reader(table.sparkSession, max_bytes=None).schema(table.schema).parquet(folder)
+        yield _file_reader(table.sparkSession).schema(table.schema).parquet(folder)
 
 
 def replay_files(archive: DataFrame, folder: str, n: int) -> Iterator[DataFrame]:
@@ -59,8 +58,9 @@ def replay_files(archive: DataFrame, folder: str, n: int) -> Iterator[DataFrame]
         yield watch_lines(archive.sparkSession, folder)
 
 
-def _file_reader(
-    spark: SparkSession, max_bytes: int | None = MAX_BYTES_PER_BATCH
-) -> DataStreamReader:
-    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=_MAX_FILE_AGE)
-    return reader.option("maxBytesPerTrigger", max_bytes) if max_bytes else reader
+def _file_reader(spark: SparkSession) -> DataStreamReader:
+    return spark.readStream.options(
+        recursiveFileLookup=True,
+        maxFileAge=_MAX_FILE_AGE,
+        maxBytesPerTrigger=spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES)),
+    )

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlytics.functions.times import MICROS_PER_SECOND
 from postlytics.labeling.calls import label_in_waves
 from postlytics.labeling.services import LabelService
-from postlytics.operators.frames import thin_out_copies
+from postlytics.operators.frames import persisted
 from postlytics.operators.labels import split_label_errors
 from postlytics.operators.posts import is_post, usable_rows
 from postlytics.operators.skew import keep_keys
@@ -13,10 +14,7 @@ from postlytics.sources.dumps import parse_lines, post_fields
 from postlytics.sources.scratch import materialize, temporary_scratch
 from postlytics.streaming.live_table import LiveTable
 
-REPLY_DEADLINE = "10 minutes"
-
-# How far out of time order a feed's files may land.
-_DISORDER = "1 hour"
+REPLY_DEADLINE_MICROS = 600 * MICROS_PER_SECOND
 
 
 class LabeledVersions(LiveTable):
@@ -24,6 +22,9 @@ class LabeledVersions(LiveTable):
 
     The table itself says what is labelled, so a batch is saved wave by wave and a restart sends
     only the rest. Rows that got an error go to ``errors`` and are sent again if they recur.
+
+    Rows are stored in id order with a digest of their text. A batch looks at those two columns
+    only, and only in the files whose ids overlap its own.
     """
 
     stored_schema = "id_str string, cleaned_text string, sentiment_label string"
@@ -42,44 +43,64 @@ class LabeledVersions(LiveTable):
                 succeeded, failed = split_label_errors(materialize(wave, "answers"))
                 if not failed.isEmpty():
                     self.side_output("errors").upsert(failed)
-                self.table.upsert(succeeded)
+                self.table.upsert(self.merge(succeeded.withColumn("digest", _digest())))
 
     def merge(self, changes: DataFrame) -> DataFrame:
-        return changes
+        return changes.orderBy("id_str")
+
+    def read(self) -> DataFrame:
+        return self.table.read_unmerged().drop("digest") if self.table.exists() else super().read()
+
+    def saved_keys(self, versions: DataFrame) -> DataFrame:
+        """``(id_str, digest)`` of the labelled rows of the posts in a stored table of versions."""
+        in_span = F.col("id_str").between(*versions.agg(F.min("id_str"), F.max("id_str")).first())
+        keys = self.table.read_unmerged().where(in_span).select("id_str", "digest")
+        return keep_keys(keys, versions, "id_str")
 
     def _unseen(self, batch: DataFrame) -> DataFrame:
         versions = materialize(batch.distinct(), "versions")
         if not self.table.exists():
             return versions
-        saved = keep_keys(self.table.read_unmerged(), versions, "id_str")
-        return materialize(versions.join(saved, versions.columns, "left_anti"), "unseen")
+        keyed = versions.withColumn("digest", _digest())
+        unseen = keyed.join(self.saved_keys(versions), ["id_str", "digest"], "left_anti")
+        return materialize(unseen.drop("digest"), "unseen")
 
 
 class ReplyMatches(LiveTable):
     """Per labelling request, the replies that came within ten minutes of sending.
 
-    Both feeds arrive in time order, and either may run ahead. A watermarked join holds a row only
-    while a match is still possible. Each request is also stored as it arrives, so unanswered ones
-    show up without waiting for later traffic to move the watermark.
+    The feeds may arrive in any order. Both are noted in ``events``, sorted by time. A batch works
+    out anew the outcomes that it touches, from the events near its own span of time. An outcome
+    only ever gains replies, so the fullest one stored is the true one.
     """
 
-    stored_schema = (
-        "batch_id bigint, call struct<sent_at timestamp, attempt int, received_at timestamp>"
-    )
+    stored_schema = "batch_id bigint, sent bigint, n_replies bigint, first_reply bigint"
 
     def transform(self, requests: DataFrame, replies: DataFrame) -> DataFrame:
-        sent = requests.select("batch_id", "sent_at").withWatermark("sent_at", _DISORDER)
-        calls = replies.select(F.col("batch_id").alias("answers"), "attempt", "received_at")
-        received = thin_out_copies(calls).withWatermark("received_at", _DISORDER)
-        in_time = F.col("received_at").between(F.col("sent_at"), _deadline())
-        matches = sent.join(received, (F.col("batch_id") == F.col("answers")) & in_time).select(
-            "batch_id", F.struct("sent_at", "attempt", "received_at").alias("call")
-        )
-        requested = sent.select("batch_id", F.struct("sent_at").alias("call"))
-        return matches.unionByName(requested, allowMissingColumns=True)
+        sent = requests.select("batch_id", F.unix_micros("sent_at").alias("time"))
+        received = replies.select("batch_id", F.unix_micros("received_at").alias("time"), "attempt")
+        return sent.unionByName(received, allowMissingColumns=True)
+
+    def commit(self, batch: DataFrame, version: int) -> None:
+        events, time = self.side_output("events", sorted_by="time"), F.col("time")
+        with persisted(batch.distinct()) as arrived:
+            events.upsert(arrived, version)
+            reach = F.min(time) - REPLY_DEADLINE_MICROS, F.max(time) + REPLY_DEADLINE_MICROS
+            nearby = events.read_unmerged().where(time.between(*arrived.agg(*reach).first()))
+            touched = nearby.join(arrived.select("batch_id").distinct(), "batch_id", "left_semi")
+            requests = touched.where(F.isnull("attempt")).select("batch_id", time.alias("sent"))
+            calls = requests.join(touched.where(F.isnotnull("attempt")), "batch_id", "left")
+            in_time = (time - F.col("sent")).between(0, REPLY_DEADLINE_MICROS)
+            outcomes = calls.groupBy("batch_id", "sent").agg(
+                F.count_distinct(F.when(in_time, F.col("attempt"))).alias("n_replies"),
+                F.min(F.when(in_time, time)).alias("first_reply"),
+            )
+            self.table.upsert(outcomes, version)
 
     def merge(self, changes: DataFrame) -> DataFrame:
-        return changes.distinct()
+        return changes.groupBy("batch_id", "sent").agg(
+            F.max("n_replies").alias("n_replies"), F.min("first_reply").alias("first_reply")
+        )
 
     def read(self, complete_until: Column | None = None) -> DataFrame:
         """``(batch_id, n_replies, first_reply_at, timed_out)``, taking the feeds as complete.
@@ -87,15 +108,13 @@ class ReplyMatches(LiveTable):
         While they are live, pass the time up to which replies have arrived: ``timed_out`` is then
         null for an unanswered request whose ten minutes reach beyond it.
         """
-        calls = super().read().select("batch_id", "call.*")
-        outcomes = calls.groupBy("batch_id", "sent_at").agg(
-            F.count("attempt").alias("n_replies"), F.min("received_at").alias("first_reply_at")
-        )
         timed_out = F.col("n_replies") == 0
         if complete_until is not None:
-            timed_out = F.when(~timed_out | (_deadline() <= complete_until), timed_out)
-        return outcomes.withColumn("timed_out", timed_out).drop("sent_at")
+            is_over = F.col("sent") + REPLY_DEADLINE_MICROS <= F.unix_micros(complete_until)
+            timed_out = F.when(~timed_out | is_over, timed_out)
+        first_at = F.timestamp_micros("first_reply").alias("first_reply_at")
+        return super().read().select("batch_id", "n_replies", first_at, timed_out.alias("timed_out"))
 
 
-def _deadline() -> Column:
-    return F.col("sent_at") + F.expr(f"INTERVAL {REPLY_DEADLINE}")
+def _digest() -> Column:
+    return F.unhex(F.sha2("cleaned_text", 256))

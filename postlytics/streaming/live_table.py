@@ -3,16 +3,16 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from postlytics.session import session_settings
 from postlytics.sources.merge_table import MergeTable
 
 
 class LiveTable(ABC):
     """Commits each micro-batch under its batch number, so a batch that comes again changes nothing.
 
-    The table and the stream's checkpoint share the folder ``path`` and belong together.
+    The table and the stream's checkpoint share the folder ``path`` and belong together. All that
+    must be remembered is in stored tables, not in stream state, so no watermark can drop a row.
     """
 
     stored_schema: str
@@ -37,9 +37,6 @@ class LiveTable(ABC):
         """Commit a batch unless it is already in. Version 0 is left free for starting rows."""
         if batch_id + 1 > self.table.version:
             self.commit(batch, batch_id + 1)
-        else:
-            # Stateful operators save their state only when the batch is evaluated.
-            batch.write.format("noop").mode("append").save()
 
     def read(self) -> DataFrame:
         """The table as it stands, which is empty before the first batch."""
@@ -47,38 +44,32 @@ class LiveTable(ABC):
             return self.table.read()
         return self.spark.createDataFrame([], self.stored_schema)
 
-    def side_output(self, name: str) -> MergeTable:
-        """An append-only table beside the main one, for rows that are set aside."""
-        return MergeTable(self.spark, f"{self.path}/{name}", merge=lambda rows: rows)
+    def side_output(self, name: str, sorted_by: str | None = None) -> MergeTable:
+        """An append-only table beside the main one.
 
-    def writers(self, *feeds: DataFrame) -> dict[str, DataStreamWriter]:
-        """The queries to run, each by the name of its checkpoint."""
-        return {"table": self.transform(*feeds).writeStream.foreachBatch(self.handle_batch)}
+        Merged folders are ``sorted_by`` a column, so that a filter on it skips most of their files.
+        """
 
-    def start(
-        self, *feeds: DataFrame, interval: str | None = None, state_partitions: int | None = None
-    ) -> list[StreamingQuery]:
-        """Follow the feeds every ``interval``, or without one, only until they are caught up.
+        def arrange(rows: DataFrame) -> DataFrame:
+            return rows.orderBy(sorted_by) if sorted_by else rows
 
-        Spark fixes ``state_partitions`` at the first start, by default at the session's number of
-        shuffle partitions, and cannot adapt it to the data.
-        """
+        return MergeTable(self.spark, f"{self.path}/{name}", arrange)
+
+    def start(self, *feeds: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Follow the feeds every ``interval``, or without one, only until they are caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        sizing = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
-        with session_settings(self.spark, sizing):
-            return [
-                writer.trigger(**trigger)
-                .option("checkpointLocation", f"{self.path}/checkpoints/{name}")
-                .start()
-                for name, writer in self.writers(*feeds).items()
-            ]
-
-    def run(self, *feeds: DataFrame, **options) -> None:
-        """``start`` and wait until the queries end. If one fails, all stop and it is raised."""
-        queries = self.start(*feeds, **options)
+        return (
+            self.transform(*feeds)
+            .writeStream.foreachBatch(self.handle_batch)
+            .trigger(**trigger)
+            .option("checkpointLocation", f"{self.path}/checkpoint")
+            .start()
+        )
+
+    def run(self, *feeds: DataFrame, interval: str | None = None) -> None:
+        """``start`` and wait until the query ends. A failure is raised."""
+        query = self.start(*feeds, interval=interval)
         try:
-            while not all([query.awaitTermination(1) for query in queries]):
-                continue
+            query.awaitTermination()
         finally:
-            for query in queries:
-                query.stop()
+            query.stop()

@@ -8,10 +8,10 @@ from postlytics.functions.times import utc_hour
 from postlytics.models.sequence import SequenceModel
 from postlytics.operators.evaluation import predict_labels
 from postlytics.operators.frames import spread
-from postlytics.operators.posts import usable_rows
+from postlytics.operators.posts import fetch_order, usable_rows
 from postlytics.streaming.live_table import LiveTable
 
-_VERSIONED = ("collected_at", "full_text", "repost_count", "favorite_count")
+_VERSIONED = ("collected_at", "full_text", "repost_count", "favorite_count", "fetch_order")
 
 
 class NewestPosts(LiveTable):
@@ -23,16 +23,19 @@ class NewestPosts(LiveTable):
     )
 
     def transform(self, posts: DataFrame) -> DataFrame:
-        return posts.select(
+        return posts.withColumn("fetch_order", fetch_order(posts)).select(
             "id_str", F.col("collected_at").alias("first_collected_at"), *_VERSIONED
         )
 
     def merge(self, changes: DataFrame) -> DataFrame:
         return changes.groupBy("id_str").agg(
             F.min("first_collected_at").alias("first_collected_at"),
-            *(F.max_by(name, "collected_at").alias(name) for name in _VERSIONED),
+            *(F.max_by(name, "fetch_order").alias(name) for name in _VERSIONED),
         )
 
+    def read(self) -> DataFrame:
+        return super().read().drop("fetch_order")
+
 
 class HourlySentiment(LiveTable):
     """Rows and mean confidence per hour of writing and predicted class.

@@ -45,6 +45,7 @@ def fetch(id_str, text=LONG, hashtags=(), urls=(), written=0, delay=1, **fields)
         "lang": "en",
         "entities": entities(hashtags, urls),
         "repost_of": None,
+        "reply_to": {"2": "1", "3": "2", "5": "5"}.get(id_str, "not stored"),
         "repost_count": 1,
         "favorite_count": 2,
     }

@@ -15,6 +15,8 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Asia/Kolkata",
         "spark.driver.memory": "4g",
+        # On tables this small, the optimizing compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = get_spark("postlytics tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from postlytics.jobs import live
 from postlytics.plans import streams, streams_sql
+from postlytics.session import session_settings
 from postlytics.sources.tables import read_table
 from postlytics.streaming.entities import EntityCounts, HashtagWindows
-from postlytics.streaming.feeds import replay, watch_lines, watch_parquet
+from postlytics.streaming.feeds import BATCH_BYTES_SETTING, replay, watch_lines, watch_parquet
 from postlytics.streaming.labels import LabeledVersions, ReplyMatches
 from postlytics.streaming.posts import NewestPosts
 from postlytics.streaming.trials import BestCheckpoints
@@ -66,7 +67,7 @@ def test_totals_take_each_file_once_however_old_it_is(spark, tmp_path):
     assert rows_of(run().rows) == [("a", 6, 2, 8), ("b", 0, 1, 1)]
 
 
-def test_hourly_counts_survive_future_dates_and_free_their_state(spark, tmp_path):
+def test_hourly_counts_survive_future_dates_and_a_crash(spark, tmp_path):
     def post(id_str, written, delay):
         return fetch(id_str, hashtags=["Tag"], urls=["u"], written=written, delay=delay)
 
@@ -83,13 +84,27 @@ def test_hourly_counts_survive_future_dates_and_free_their_state(spark, tmp_path
         feed = watch_parquet(spark, f"{tmp_path}/in")
         if number == 1:
             crash_after_storing(windows, feed)
-        queries = windows.start(feed)
-        for query in queries:
-            query.awaitTermination()
+        windows.run(feed)
     counted = [(hour.timestamp(), n) for hour, _, n in rows_of(windows.read())]
     assert counted == [(at(start).timestamp(), n) for start, n in ((0, 3), (9000, 1), (19980, 1))]
-    assert rows_of(spark.read.parquet(f"{tmp_path}/out/late"), "id_str") == [("late",)]
-    assert queries[0].lastProgress.stateOperators[0].numRowsTotal == 1
+    assert rows_of(windows.side_output("late").read(), "id_str") == [("late",)]
+
+
+@pytest.mark.parametrize(
+    ("job", "sources", "sql"),
+    [
+        (live.follow_hashtag_hours, ["posts"], streams_sql.STREAM_HASHTAG_WINDOWS),
+        (live.follow_replies, CALL_LOG, streams_sql.STREAM_MATCH_LABEL_REPLIES),
+    ],
+    ids=["hashtags", "replies"],
+)
+def test_unordered_files_at_one_per_batch_lose_no_row(spark, tiny_dir, tmp_path, job, sources, sql):
+    for name in sources:
+        read_table(spark, tiny_dir, name).repartition(4).write.parquet(f"{tmp_path}/{name}")
+    with session_settings(spark, {BATCH_BYTES_SETTING: "1"}):
+        result = job(spark, *(f"{tmp_path}/{name}" for name in sources), f"{tmp_path}/out")
+    assert result.report["table_version"] == 4
+    assert_same_table(result.rows.toArrow(), open_tables(tiny_dir).sql(sql).to_arrow_table())
 
 
 @pytest.mark.parametrize(
@@ -168,3 +183,15 @@ def test_each_version_of_a_text_is_paid_for_once(spark, tmp_path):
     assert sorted(calls_in(tmp_path / "calls")) == [[original], [edited]]
     errors = LabeledVersions(spark, f"{tmp_path}/out", service).side_output("errors").read()
     assert rows_of(errors) == [("1", failing, "Error: Response Parsing Failed")]
+
+
+def test_a_batch_reads_only_the_saved_keys_near_its_ids(spark, tmp_path, capsys):
+    labeled = LabeledVersions(spark, f"{tmp_path}/out", recording_service(tmp_path / "calls"))
+    folder = write_lines(tmp_path / "in" / "a.json", *map(dump_line, "123"))
+    labeled.run(watch_lines(spark, folder))
+    keys = labeled.saved_keys(spark.createDataFrame([("2",)], "id_str string"))
+    keys.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "GreaterThanOrEqual(id_str,2)" in plan
+    assert "cleaned_text" not in plan
+    assert rows_of(keys, "id_str") == [("2",)]
