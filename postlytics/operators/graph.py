@@ -3,7 +3,7 @@
 A link is a row ``(a, b, weight)`` with ``a < b``.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlytics.operators.skew import ROWS_PER_TASK, salted_join
@@ -13,7 +13,7 @@ DAMPING = 0.85
 RANK_ITERATIONS = 20
 
 _TILE = 64
-_ITERATIONS_PER_LINEAGE = 10
+_ITERATIONS_PER_LINEAGE = 5
 
 
 def joint_use(sets: DataFrame, column: str, tile: int = _TILE) -> DataFrame:
@@ -23,35 +23,7 @@ def joint_use(sets: DataFrame, column: str, tile: int = _TILE) -> DataFrame:
     within a row, never by a join, so a frequent item makes no hot partition. A set of more than
     ``tile`` items is cut into tiles of at most ``tile`` squared pairs, which go to different tasks.
     """
-    items = F.col("items")
-    distinct_sets = (
-        sets.where(F.size(column) > 1)
-        .groupBy(F.sort_array(column).alias("items"))
-        .agg(F.count("*").alias("weight"))
-    )
-    is_wide = F.size(items) > tile
-    narrow = distinct_sets.where(~is_wide).select(
-        items.alias("firsts"), items.alias("seconds"), "weight"
-    )
-    wide = (
-        distinct_sets.where(is_wide)
-        .withColumn("row", F.explode(F.sequence(F.lit(1), F.size(items), F.lit(tile))))
-        .withColumn("column", F.explode(F.sequence("row", F.size(items), F.lit(tile))))
-        .select(
-            F.slice(items, "row", tile).alias("firsts"),
-            F.slice(items, "column", tile).alias("seconds"),
-            "weight",
-        )
-        .repartition(sets.sparkSession.sparkContext.defaultParallelism)
-    )
-    return (
-        narrow.unionByName(wide)
-        .withColumn("a", F.explode("firsts"))
-        .withColumn("b", F.explode("seconds"))
-        .where(F.col("a") < F.col("b"))
-        .groupBy("a", "b")
-        .agg(F.sum("weight").alias("weight"))
-    )
+    return _pair_up(_distinct_sets(sets, column), tile)
 
 
 def frequent_joint_use(
@@ -76,6 +48,26 @@ def frequent_joint_use(
     return joint_use(sets, column, tile).where(F.col("weight") >= min_weight)
 
 
+def spanning_joint_use(sets: DataFrame, column: str, min_weight: int) -> DataFrame:
+    """Few links ``(a, b)`` that connect exactly what ``frequent_joint_use`` does. This runs jobs.
+
+    A set on ``min_weight`` rows is a clique, for which a star stands. In the other sets, rare items
+    drop out, and items that always occur together are chained to one that is paired for them all.
+    """
+    distinct_sets = materialize(_distinct_sets(sets, column), "sets")
+    is_clique = F.col("weight") >= min_weight
+    stars = distinct_sets.where(is_clique).select(F.get("items", 0).alias("a"), "items")
+    members = _memberships(distinct_sets.where(~is_clique))
+    twins = _twins(members).where(F.col("uses") >= min_weight)
+    pairs = _pair_up(_sets_without_twins(members, twins, F.col("node")), _TILE)
+    links = (
+        stars.select("a", F.explode("items").alias("b"))
+        .union(twins.select("least", "node"))
+        .union(pairs.where(F.col("weight") >= min_weight).select("a", "b"))
+    )
+    return links.where(F.col("a") < F.col("b")).distinct()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, root)`` for every linked node but the least of its component, which is ``root``.
 
@@ -91,53 +83,120 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def page_rank(
-    links: DataFrame,
+    sets: DataFrame,
+    column: str,
     iterations: int = RANK_ITERATIONS,
     damping: float = DAMPING,
     rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
-    """``(node, n_neighbors, score)`` by weighted PageRank over undirected links. This runs jobs.
+    """``(node, n_neighbors, score)`` by PageRank over the links of ``joint_use``. This runs jobs.
 
-    The edges of a hub are stored in several slices, and its score is sent to each of them. Without
-    hubs, scores stay where they were summed and an iteration takes one shuffle.
+    The links are never made. Each set sums what its members send and hands every member the rest,
+    so an iteration is linear in the memberships. Those of a hub are stored in several slices, and
+    its score is sent to each of them.
     """
-    links = materialize(links, "links")
-    directed = links.selectExpr("stack(2, a, b, b, a) AS (node, target)", "weight")
-    nodes = directed.groupBy("node").agg(
-        F.count("*").alias("n_neighbors"), F.sum("weight").alias("strength")
+    members = _memberships(_distinct_sets(sets, column))
+    nodes = members.groupBy("node").agg(
+        F.ceil(F.count("*") / rows_per_task).alias("n_slices"),
+        F.sum(F.col("weight") * (F.col("size") - 1)).alias("strength"),
     )
-    n_nodes, most_neighbors = nodes.agg(F.count("*"), F.max("n_neighbors")).first()
-    has_hubs = (most_neighbors or 0) > rows_per_task
-
-    # An edge carries all that is known of its target, so no iteration looks a node up again.
-    targets = nodes.select("node", F.struct("n_neighbors", "strength")).toDF("target", "to")
-    edges = salted_join(directed, targets, "target", rows_per_task=rows_per_task)
-    n_slices = F.ceil(F.col("n_neighbors") / rows_per_task)
+    nodes = materialize(nodes, "nodes")
+    n_nodes, most_slices = nodes.agg(F.count("*"), F.max("n_slices")).first()
+    has_hubs = (most_slices or 0) > 1
+    slots = members.select("set", "node", "weight")
     if has_hubs:
-        edges = salted_join(edges, nodes, "node", rows_per_task=rows_per_task).select(
-            *edges.columns, F.pmod(F.xxhash64("target"), n_slices).alias("slice")
-        )
-    edges = materialize(edges, "edges")
+        sliced = salted_join(slots, nodes, "node", rows_per_task=rows_per_task)
+        own_slice = F.pmod(F.xxhash64("set"), "n_slices").alias("slice")
+        slots = materialize(sliced.select(*slots.columns, own_slice), "slices")
 
     even_share = 1 / max(n_nodes, 1)
     scores = nodes.withColumn("score", F.lit(even_share))
-    received = F.sum(F.col("per_weight") * F.col("weight"))
+    from_others = F.sum("sent").over(Window.partitionBy("set")) - F.col("sent")
     for iteration in range(iterations):
         if iteration and iteration % _ITERATIONS_PER_LINEAGE == 0:
             scores = materialize(scores, "scores")
-        sent = scores.withColumn("per_weight", F.col("score") / F.col("strength"))
+        sent = scores.withColumn("sent", F.col("score") / F.col("strength"))
         if has_hubs:
-            sent = sent.withColumn("slice", F.explode(F.sequence(F.lit(0), n_slices - 1)))
+            sent = sent.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)))
         scores = (
-            edges.join(sent, ["node", "slice"] if has_hubs else "node")
-            .groupBy(F.col("target").alias("node"))
+            slots.join(sent.hint("merge"), ["node", "slice"] if has_hubs else "node")
+            .withColumn("received", F.col("weight") * from_others)
+            .groupBy("node")
             .agg(
-                F.max("to.n_neighbors").alias("n_neighbors"),
-                F.max("to.strength").alias("strength"),
-                ((1 - damping) * even_share + damping * received).alias("score"),
+                *(F.max(name).alias(name) for name in ("n_slices", "strength")),
+                ((1 - damping) * even_share + damping * F.sum("received")).alias("score"),
             )
         )
-    return scores.drop("strength")
+    return _count_neighbors(members).join(scores.select("node", "score"), "node")
+
+
+def _distinct_sets(sets: DataFrame, column: str) -> DataFrame:
+    linking = sets.where(F.size(column) > 1)
+    return linking.groupBy(F.sort_array(column).alias("items")).agg(F.count("*").alias("weight"))
+
+
+def _memberships(distinct_sets: DataFrame) -> DataFrame:
+    numbered = distinct_sets.withColumns(
+        {"set": F.monotonically_increasing_id(), "size": F.size("items")}
+    )
+    members = numbered.select("set", "weight", "size", F.explode("items").alias("node"))
+    return materialize(members, "memberships")
+
+
+def _twins(members: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``uses``, and the ``least`` of the ``n_twins`` in the very same sets.
+
+    Twins are recognized by two independent 64-bit digests of their sets.
+    """
+    digests = (F.bit_xor(F.xxhash64(F.lit(seed), "set")) for seed in range(2))
+    nodes = members.groupBy("node").agg(
+        F.array(*digests).alias("sets"), F.sum("weight").alias("uses")
+    )
+    kinds = nodes.groupBy("sets").agg(F.min("node").alias("least"), F.count("*").alias("n_twins"))
+    return materialize(salted_join(nodes, kinds, "sets").drop("sets"), "twins")
+
+
+def _sets_without_twins(members: DataFrame, twins: DataFrame, item: Column) -> DataFrame:
+    leaders = salted_join(members, twins.where(F.col("node") == F.col("least")), "node")
+    return leaders.groupBy("set", "weight").agg(F.sort_array(F.collect_list(item)).alias("items"))
+
+
+def _count_neighbors(members: DataFrame) -> DataFrame:
+    """Twins have the same neighbours, so one of them is paired in place of all."""
+    twins = _twins(members)
+    pairs = _pair_up(_sets_without_twins(members, twins, F.struct("node", "n_twins")), _TILE)
+    ends = pairs.selectExpr("stack(2, a.node, b.n_twins, b.node, a.n_twins) AS (least, n)")
+    others = ends.groupBy("least").agg(F.sum("n").alias("n_others"))
+    n_neighbors = F.coalesce("n_others", F.lit(0)) + F.col("n_twins") - 1
+    counted = salted_join(twins, others, "least", "left")
+    return counted.select("node", n_neighbors.alias("n_neighbors"))
+
+
+def _pair_up(distinct_sets: DataFrame, tile: int) -> DataFrame:
+    items = F.col("items")
+    is_wide = F.size(items) > tile
+    narrow = distinct_sets.where(~is_wide).select(
+        items.alias("firsts"), items.alias("seconds"), "weight"
+    )
+    wide = (
+        distinct_sets.where(is_wide)
+        .withColumn("row", F.explode(F.sequence(F.lit(1), F.size(items), F.lit(tile))))
+        .withColumn("column", F.explode(F.sequence("row", F.size(items), F.lit(tile))))
+        .select(
+            F.slice(items, "row", tile).alias("firsts"),
+            F.slice(items, "column", tile).alias("seconds"),
+            "weight",
+        )
+        .repartition(distinct_sets.sparkSession.sparkContext.defaultParallelism)
+    )
+    return (
+        narrow.unionByName(wide)
+        .withColumn("a", F.explode("firsts"))
+        .withColumn("b", F.explode("seconds"))
+        .where(F.col("a") < F.col("b"))
+        .groupBy("a", "b")
+        .agg(F.sum("weight").alias("weight"))
+    )
 
 
 def _least_neighbors(edges: DataFrame) -> DataFrame:

@@ -10,8 +10,8 @@ from postlytics.operators.frames import with_column_once
 from postlytics.operators.graph import (
     connected_components,
     frequent_joint_use,
-    joint_use,
     page_rank,
+    spanning_joint_use,
 )
 from postlytics.operators.ordering import top_k
 from postlytics.operators.posts import latest_hashtags, latest_versions
@@ -56,7 +56,7 @@ def hashtag_pairs(posts: DataFrame, min_posts: int = MIN_SHARED_POSTS) -> DataFr
 def hashtag_clusters(posts: DataFrame, min_posts: int = MIN_SHARED_POSTS) -> DataFrame:
     """Every hashtag with the name and size of its cluster of joint use. This runs jobs."""
     tagged = _stored_hashtag_sets(posts)
-    members = connected_components(frequent_joint_use(tagged, "hashtags", min_posts))
+    members = connected_components(spanning_joint_use(tagged, "hashtags", min_posts))
     hashtags = tagged.select(F.explode("hashtags").alias("node")).distinct()
     assigned = hashtags.join(members, "node", "left").select(
         F.col("node").alias("hashtag"), F.coalesce("root", "node").alias("cluster_tag")
@@ -68,8 +68,7 @@ def hashtag_clusters(posts: DataFrame, min_posts: int = MIN_SHARED_POSTS) -> Dat
 
 def hashtag_rank(posts: DataFrame) -> DataFrame:
     """Every linked hashtag's PageRank in the network of joint use. This runs jobs."""
-    ranks = page_rank(joint_use(latest_hashtags(posts), "hashtags"))
-    return ranks.withColumnRenamed("node", "hashtag")
+    return page_rank(latest_hashtags(posts), "hashtags").withColumnRenamed("node", "hashtag")
 
 
 def extraction_agreement(posts: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, permutations
 
 import numpy as np
 import pytest
@@ -12,13 +12,17 @@ from postlytics.operators.graph import (
     frequent_joint_use,
     joint_use,
     page_rank,
+    spanning_joint_use,
 )
 from tests.support import rows_of
 
 
-def link_table(spark, pairs, weight=lambda a, b: 1):
-    rows = [(min(pair), max(pair), weight(*sorted(pair))) for pair in pairs]
-    return spark.createDataFrame(rows, "a long, b long, weight long")
+def link_table(spark, pairs):
+    return spark.createDataFrame([sorted(pair) for pair in pairs], "a long, b long")
+
+
+def set_table(spark, sets):
+    return spark.createDataFrame([(list(items),) for items in sets], "s array<long>")
 
 
 def test_tiled_sets_give_every_pair_once(spark):
@@ -52,15 +56,32 @@ def test_components_of_a_long_shuffled_chain_a_hub_and_a_ring(spark):
 @pytest.mark.parametrize("rows_per_task", [4, 1000], ids=["sliced hub", "no hub"])
 def test_rank_equals_matrix_iteration(spark, rows_per_task):
     pairs = [*((0, spoke) for spoke in range(1, 20)), *pairwise(range(15, 25)), (25, 26)]
-    weights = np.zeros((27, 27))
-    for a, b in pairs:
-        weights[a, b] = weights[b, a] = 1 + (a + b) % 3
-    scores = np.full(27, 1 / 27)
+    sets = [pair for pair in pairs for _ in range(1 + sum(pair) % 3)]
+    sets += [(0, 3, 27, 28, 29), (3, 4, 27, 28)]
+    weights = np.zeros((30, 30))
+    for a, b in (pair for items in sets for pair in permutations(items, 2)):
+        weights[a, b] += 1
+    scores = np.full(30, 1 / 30)
     for _ in range(20):
-        scores = 0.15 / 27 + 0.85 * (scores / weights.sum(axis=1)) @ weights
+        scores = 0.15 / 30 + 0.85 * (scores / weights.sum(axis=1)) @ weights
 
-    links = link_table(spark, pairs, lambda a, b: 1 + (a + b) % 3)
-    rows = rows_of(page_rank(links, rows_per_task=rows_per_task))
+    rows = rows_of(page_rank(set_table(spark, sets), "s", rows_per_task=rows_per_task))
     nodes, neighbors, ranked = zip(*rows, strict=True)
-    assert (nodes, neighbors) == (tuple(range(27)), tuple((weights > 0).sum(axis=1)))
+    assert (nodes, neighbors) == (tuple(range(30)), tuple((weights > 0).sum(axis=1)))
     assert ranked == pytest.approx(scores, rel=1e-12)
+
+
+def test_spanning_links_connect_what_all_frequent_links_do(spark):
+    rng = random.Random(9)
+    sets = [rng.sample(range(60), rng.randint(1, 6)) for _ in range(35)]
+    table = set_table(spark, [*sets, *sets[:3], (70, 71, 72, 73), (70, 71, 72, 74)])
+    spanned = connected_components(spanning_joint_use(table, "s", 2))
+    assert rows_of(spanned) == rows_of(connected_components(frequent_joint_use(table, "s", 2)))
+
+
+def test_a_reposted_set_of_twenty_thousand_is_never_paired(spark):
+    table = set_table(spark, [range(20_000), range(20_000), range(20_001)])
+    assert spanning_joint_use(table, "s", 2).count() == 19_999
+    ranks = page_rank(table, "s", iterations=2)
+    totals = ranks.groupBy("n_neighbors").sum("score")
+    assert rows_of(totals) == [(20_000, pytest.approx(1))]
