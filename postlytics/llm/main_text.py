@@ -128,7 +128,8 @@ def _before_comments(blocks: list[Block], labels: list[Label]) -> list[Label]:
     """Once the article has begun, a heading that announces comments ends it."""
     has_begun = False
     for at, (block, label) in enumerate(zip(blocks, labels, strict=True)):
-        if has_begun and block.heading and not block.is_furniture and _COMMENTS.fullmatch(block.text):
+        is_heading = block.heading and not block.is_furniture
+        if has_begun and is_heading and _COMMENTS.fullmatch(block.text):
             return labels[:at] + [Label.BAD] * (len(labels) - at)
         has_begun |= label is Label.GOOD and not block.heading
     return labels

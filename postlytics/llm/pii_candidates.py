@@ -52,7 +52,7 @@ def _digits(value: str) -> str:
 
 def _is_address(value: str) -> bool:
     parts = [part.lstrip("0") for part in value.split(".")]
-    return len(parts) == 4 and all(len(part) < 3 or len(part) == 3 and part <= "255" for part in parts)
+    return len(parts) == 4 and all((len(part), part) <= (3, "255") for part in parts)
 
 
 def _is_card(value: str) -> bool:
@@ -87,7 +87,8 @@ _DOT = r"(?:\.| ?[\[(]dot[\])] ?| dot )"
 _GENERATORS = {
     kind: regex.compile(pattern)
     for kind, pattern in {
-        "email": rf"(?<![\w.%+-])[\w.%+-]{{1,64}}+{_AT}[\w-]{{1,63}}+(?:{_DOT}[\w-]{{1,63}}+){{1,8}}",
+        "email": rf"(?<![\w.%+-])[\w.%+-]{{1,64}}+{_AT}"
+        rf"[\w-]{{1,63}}+(?:{_DOT}[\w-]{{1,63}}+){{1,8}}",
         "ip": r"(?<![0-9])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9])"
         r"|(?<![\w:])[0-9A-Fa-f]{4}(?:::?[0-9A-Fa-f]{1,4}){1,7}",
         "card": r"(?<![0-9])[0-9]{4}(?:[0-9]{9,15}|(?:[ .-][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{5})"

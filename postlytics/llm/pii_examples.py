@@ -20,7 +20,8 @@ N_EXAMPLES = 8_000
 # In a format, # is any digit, N one from 2 to 9, O a number up to 255, H four hexadecimal digits,
 # W a word, D a day or month and Y a year.
 EVIDENT_FORMATS = {
-    "email": "W@W.com|W.##@W#.W.org|Wé.W@W.fr|W [at] W [dot] com|W(at)W.net|W at W dot org|W @ W.de",
+    "email": "W@W.com|W.##@W#.W.org|Wé.W@W.fr|W [at] W [dot] com"
+    "|W(at)W.net|W at W dot org|W @ W.de",
     "ip": "O.O.O.O|2001:H:H:H:H:H:H:H|2a02:H::H|fe80::H:H",
     "card": "N###############|N###############|4### #### #### ####|N###-####-####-####"
     "|3### ###### #####|################",
@@ -63,7 +64,8 @@ def made_up_examples(spark: SparkSession, n: int = N_EXAMPLES, seed: int = 0) ->
 
 
 def _example(rng: Random) -> tuple[str, list[Span]]:
-    formats = rng.choices([EVIDENT_FORMATS, ANNOUNCED_FORMATS, {"": LOOKALIKE_FORMATS}], [5, 2, 3])[0]
+    families = EVIDENT_FORMATS, ANNOUNCED_FORMATS, {"": LOOKALIKE_FORMATS}
+    formats = rng.choices(families, [5, 2, 3])[0]
     kind = rng.choice(list(formats))
     value = "".join(_fill(mark, rng) for mark in rng.choice(formats[kind].split("|")))
     cues = rng.choices(["", CUES.get(kind, ""), HARMLESS_CUES], [2, 2, 1])[0]

@@ -17,6 +17,7 @@ from postlytics.llm.secret_rules import BASE_RULES
 from postlytics.llm.secret_scan import BlobLedger, scan_history
 from postlytics.llm.tokenizer_files import tokenizer_path
 from postlytics.llm.tokenizing import LibraryTokenizer
+from postlytics.operators.frames import spread
 from postlytics.sources.scratch import scratch_path
 from postlytics.sources.tables import read_table
 
@@ -31,7 +32,8 @@ N_SHARDS = 24
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many tokens each document has under a unigram model, to budget a training mix."""
     model = token_counts.load_unigram_model(spark, tokenizer_path(PIECE_VOCABULARY))
-    return token_counts.count_tokens(_documents(spark, data_dir), model, ("doc_id", "lang", "source"))
+    docs = spread(_documents(spark, data_dir))
+    return token_counts.count_tokens(docs, model, ("doc_id", "lang", "source"))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +48,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, and digests of its ids and of the text that they decode to."""
     tokenizer = BpeTokenizer(spark, tokenizer_path(WORD_VOCABULARY))
-    coded = _documents(spark, data_dir).select("doc_id", tokenizer.round_trip("text").alias("coded"))
+    docs = spread(_documents(spark, data_dir))
+    coded = docs.select("doc_id", tokenizer.round_trip("text").alias("coded"))
     ids = F.col("coded.token_ids")
     return coded.select(
         "doc_id",
@@ -62,9 +65,10 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the packed sequences, with a checksum of its ids."""
+    """Where each piece of a document lies in the packed sequences, with a checksum of its ids."""
     tokenizer = LibraryTokenizer(spark, tokenizer_path(BYTE_VOCABULARY))
-    sequences = packing.pack_documents(_documents(spark, data_dir), tokenizer, END_OF_DOCUMENT_ID)
+    docs = spread(_documents(spark, data_dir))
+    sequences = packing.pack_documents(docs, tokenizer, END_OF_DOCUMENT_ID)
     checksum = F.crc32("tokens").alias("ids_crc32")
     return packing.sequence_pieces(sequences).select(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
@@ -115,7 +119,7 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _span_report(found: DataFrame, base: Column, kinds: Sequence[str]) -> DataFrame:
-    """Counts and a digest of the ``base`` spans, and all spans as ``kind:start:end`` with commas."""
+    """Counts and a digest of the ``base`` spans, and all spans written as ``kind:start:end``."""
 
     def written(spans: str) -> Column:
         each = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))

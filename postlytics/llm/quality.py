@@ -9,6 +9,7 @@ ratios and fails the base rule. Repeated rows count as often as they occur and g
 verdict, a ratio exactly on a fence passes, and an empty table gives an empty result.
 """
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -27,7 +28,7 @@ MIN_GROUP_DOCS = 50
 
 
 class Rule(NamedTuple):
-    """A ratio of two text statistics that must not be unusually high, or also unusually low.
+    """A ratio of two text statistics that must not be unusually ``high``, ``low``, or either.
 
     ``least_spread`` stands in for a smaller interquartile range, so that a source in which nearly
     all documents have the same value still tolerates some difference.
@@ -37,15 +38,17 @@ class Rule(NamedTuple):
     numerator: str
     denominator: str
     least_spread: float
-    two_sided: bool = False
+    sides: tuple[str, ...] = ("high",)
 
 
 RULES = (
-    Rule("word_length", "word_chars", "n_words", 0.75, two_sided=True),
+    Rule("word_length", "word_chars", "n_words", 0.75, ("low", "high")),
     Rule("symbols", "n_symbols", "n_words", 0.03),
     Rule("capitals", "n_upper_words", "n_words", 0.08),
     Rule("repeated_lines", "n_dup_lines", "n_lines", 0.2),
     Rule("repeated_words", "n_repeat_words", "n_words", 0.12),
+    Rule("letters", "n_lettered_words", "n_words", 0.1, ("low",)),
+    Rule("stop_words", "n_stop_words", "n_words", 0.08, ("low",)),
 )
 
 
@@ -56,8 +59,8 @@ def measure_documents(docs: DataFrame) -> DataFrame:
 
 def sketch_ratios(measured: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """A quantile sketch per ``lang, source, rule``. Those of several corpora may be united."""
-    ratios = F.array(*(F.struct(F.lit(r.name).alias("rule"), _ratio(r).alias("ratio")) for r in rules))
-    values = measured.select("lang", "source", F.inline(ratios))
+    ratios = [_ratio(rule).alias(rule.name) for rule in rules]
+    values = measured.unpivot(["lang", "source"], ratios, "rule", "ratio")
     return sketch_values(values, ["lang", "source", "rule"], "ratio")
 
 
@@ -129,8 +132,9 @@ def _ratio(rule: Rule) -> Column:
 def _fence(rule: Rule) -> Column:
     lower, upper = F.col("lower"), F.col("upper")
     reach = FENCE_WIDTH * F.greatest(upper - lower, F.lit(rule.least_spread))
-    low = lower - reach if rule.two_sided else F.lit(0.0)
-    return F.struct(low.alias("low"), (upper + reach).alias("high"))
+    low = lower - reach if "low" in rule.sides else F.lit(-math.inf)
+    high = upper + reach if "high" in rule.sides else F.lit(math.inf)
+    return F.struct(low.alias("low"), high.alias("high"))
 
 
 def _with_verdicts(measured: DataFrame, thresholds: DataFrame, rules: Sequence[Rule]) -> DataFrame:

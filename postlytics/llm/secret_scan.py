@@ -88,7 +88,7 @@ def scan_history(
 
 
 def _unseen_pairs(paths: DataFrame, entries: DataFrame, current: Column) -> DataFrame:
-    """Each blob that some current rule has not seen, with the versions of those rules as ``due``."""
+    """Each blob that some current rule has not seen, with those rules as ``due``."""
     seen = entries.where(F.array_contains(current, F.col("rule")))
     seen = seen.groupBy("blob_id").agg(F.collect_set("rule").alias("seen"))
     due = F.array_except(current, F.coalesce("seen", F.array())).alias("due")
@@ -103,7 +103,8 @@ def _scan(blobs: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
         "blob_id", "rule", F.posexplode_outer("matches").alias("number", "match")
     )
     so_far = Window.partitionBy("blob_id", "rule").orderBy("number")
-    placed = matches.withColumn("end", F.sum(F.col("match.gap") + F.col("match.length")).over(so_far))
+    advance = F.col("match.gap") + F.col("match.length")
+    placed = matches.withColumn("end", F.sum(advance).over(so_far))
     is_secret = F.col("match.is_secret")
     return placed.where(is_secret | (F.coalesce("number", F.lit(0)) == 0)).select(
         "blob_id",
@@ -131,4 +132,5 @@ def _search(rule: SecretRule) -> Column:
     )
     has_marker = reduce(or_, map(text.contains, rule.markers))
     has_match = F.array_contains("due", rule.version()) & has_marker & text.rlike(rule.pattern)
-    return F.struct(F.lit(rule.version()).alias("rule"), F.when(has_match, matches).alias("matches"))
+    found = F.when(has_match, matches).alias("matches")
+    return F.struct(F.lit(rule.version()).alias("rule"), found)

@@ -7,7 +7,7 @@ from pyspark.sql import Column
 
 from postlytics.functions.columns import ColumnOrName
 from postlytics.llm.batches import map_texts, raw_bytes, struct_of
-from postlytics.llm.words import Parts, split_lines, split_words
+from postlytics.llm.words import STOP_WORDS, Parts, split_lines, split_words
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 3
@@ -20,6 +20,8 @@ STATISTICS = {
     "n_repeat_words": "words in windows of REPEAT_WINDOW words that occur twice or more",
     "n_lines": "lines with a word",
     "n_upper_words": "words with letters, all of them capitals",
+    "n_lettered_words": "words with a letter",
+    "n_stop_words": "words that are function words of a common language",
 }
 
 
@@ -40,6 +42,8 @@ def _measure(texts: pa.Array) -> pa.Array:
         n_repeat_words=_count_repeat_words(words),
         n_lines=lines.counts(),
         n_upper_words=words.total(pc.utf8_is_upper(words.distinct)),
+        n_lettered_words=words.total(pc.match_substring_regex(words.distinct, r"\pL")),
+        n_stop_words=words.total(pc.is_in(pc.utf8_lower(words.distinct), pa.array(STOP_WORDS))),
     )
 
 

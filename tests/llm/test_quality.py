@@ -16,7 +16,7 @@ def plain_statistics(text: str) -> tuple:
     words, lines = words_of(text), [line for line in text.split("\n") if words_of(line)]
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
-    repeats = {at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(3)}
+    repeats = {at + n for at, window in enumerate(windows) if seen[window] > 1 for n in range(3)}
     counts = sum(map(len, words)), sum(map(text.count, "#*$%&|<>")), len(lines) - len(set(lines))
     return len(words), *counts, len(repeats), len(words) < 50 or 2 * len(repeats) > len(words)
 

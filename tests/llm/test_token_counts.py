@@ -52,7 +52,7 @@ def unigram_file(scores: dict[str, float]) -> bytes:
 def test_counts_equal_those_of_a_whole_text_search(spark, request, model, folder):
     data_dir = request.getfixturevalue(folder)
     counts = plans.document_token_counts(spark, data_dir).select("doc_id", "n_tokens")
-    expected = [(doc_id, plain_count(text, model.scores)) for doc_id, text in stored_texts(data_dir)]
+    expected = [(n, plain_count(text, model.scores)) for n, text in stored_texts(data_dir)]
     assert in_order(counts.collect()) == in_order(expected)
 
 
