@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 ColumnOrName = Column | str
 
@@ -42,3 +43,17 @@ def is_number(value: ColumnOrName) -> Column:
 def is_finite(value: ColumnOrName) -> Column:
     """True unless the value is null, NaN or infinite."""
     return is_number(value) & (F.abs(value) != float("inf"))
+
+
+def count_leaves(value: Column, data_type: DataType) -> Column:
+    """How many non-null plain values a nested value of ``data_type`` holds, at any depth."""
+    zero = F.lit(0).cast("bigint")
+    match data_type:
+        case StructType():
+            return sum((count_leaves(value[f.name], f.dataType) for f in data_type), zero)
+        case MapType(valueType=item_type):
+            return count_leaves(F.map_values(value), ArrayType(item_type))
+        case ArrayType(elementType=item_type):
+            total = F.aggregate(value, zero, lambda n, item: n + count_leaves(item, item_type))
+            return F.coalesce(total, zero)
+    return value.isNotNull().cast("bigint")

@@ -19,12 +19,18 @@ from postlytics.operators.skew import keep_keys
 from postlytics.sources.counts import (
     HASHTAGS_HEADING,
     URLS_HEADING,
+    double_backslashes,
     one_line,
     parse_count_lines,
     write_counts_tsv,
     write_entity_list,
 )
-from postlytics.sources.dumps import post_fields, scan_json_inferred, scan_json_tolerant
+from postlytics.sources.dumps import (
+    good_records,
+    post_fields,
+    scan_json_inferred,
+    scan_json_tolerant,
+)
 from postlytics.sources.lines import scan_text
 from postlytics.sources.scratch import materialize
 from postlytics.sources.storage import require_absent
@@ -71,7 +77,8 @@ def list_entities(spark: SparkSession, input_path: str, output_path: str) -> Job
     percentages = missing_percentages(records)
     dense = drop_sparse_columns(records, keep=["entities"], percentages=percentages)
 
-    lists = filter_both_entities(with_entity_lists(dense.select("entities")))
+    entities = good_records(scan_json_tolerant(spark, input_path, post_fields("entities")))
+    lists = filter_both_entities(with_entity_lists(entities))
     write_entity_list(materialize(lists, "entity-lists"), f"{output_path}/entity_list")
 
     is_heading = F.col("token").isin(HASHTAGS_HEADING, URLS_HEADING)
@@ -88,14 +95,16 @@ def list_entities(spark: SparkSession, input_path: str, output_path: str) -> Job
 def split_entities_by_kind(spark: SparkSession, posts_path: str, output_path: str) -> JobResult:
     """Write stored posts' hashtags and links to separate text outputs, and count each kind.
 
-    Writes ``entities/kind=<kind>`` and ``counts/kind=<kind>`` under a new output folder.
+    Writes ``entities/kind=<kind>`` and ``counts/kind=<kind>`` under a new output folder. There,
+    backslashes, tabs and line breaks are escaped, so that different values stay different.
     """
     require_absent(spark, output_path)
     posts = read_parquet(spark, posts_path, ["entities"])
-    occurrences = explode_entities(posts).select("kind", one_line("token").alias("line"))
+    token = double_backslashes("token")
+    occurrences = explode_entities(posts).select("kind", one_line(token).alias("line"))
     occurrences.write.partitionBy("kind").text(f"{output_path}/entities")
     counts = materialize(entity_counts_by_kind(posts), "kind-counts")
-    write_counts_tsv(counts, f"{output_path}/counts", per=["kind"])
+    write_counts_tsv(counts.withColumn("token", token), f"{output_path}/counts", per=["kind"])
     return JobResult(counts)
 
 

@@ -3,16 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlytics.errors import InputError
 from postlytics.functions.entities import extract_hashtags, extract_urls
 from postlytics.jobs.result import JobResult
 from postlytics.labeling.call_log import retry_outcomes
 from postlytics.operators.labels import standing_labels
-from postlytics.operators.posts import is_post, latest_versions, typed_post
+from postlytics.operators.posts import LINE_PLACE, is_post, latest_versions, typed_post
 from postlytics.operators.profiling import MAX_MISSING_PCT, drop_sparse_columns
-from postlytics.sources.dumps import parse_lines, post_fields, rejection_reason
+from postlytics.sources.dumps import (
+    inferred_schema,
+    parse_lines,
+    post_fields,
+    rejection_reason,
+    scan_json_tolerant,
+    with_distinct_names,
+)
 from postlytics.sources.lines import READING_ORDER, scan_text
 from postlytics.sources.merge_table import MergeTable
 from postlytics.sources.scratch import materialize
+from postlytics.sources.storage import require_absent
 from postlytics.sources.tables import read_parquet, read_posts, require_rows, save_table
 
 _FIRST_LOAD = 0
@@ -24,7 +33,8 @@ def ingest_posts(
     """Load a dump into a typed table of posts, and quarantine every other line.
 
     The other jobs and the plans take this table as ``posts``, fetched when their file was written.
-    The dump is parsed once. Both outputs are replaced, so running again leaves the same tables.
+    Of two versions in one file, the later line is the newer. The dump is parsed once. Both outputs
+    are replaced, so running again leaves the same tables.
     """
     record = F.col("record")
     reason = F.coalesce(rejection_reason(), F.lit("no_id")).alias("reason")
@@ -33,6 +43,7 @@ def ingest_posts(
         record["entities"].alias("entities"),
         record["reposted_status"]["id_str"].alias("repost_of"),
         F.col("modified").alias("collected_at"),
+        F.struct(*READING_ORDER).alias(LINE_PLACE),
     )
     judged = parse_lines(scan_text(spark, input_path, with_place=True)).select(
         F.when(is_post(record), fetch).alias("post"),
@@ -45,6 +56,30 @@ def ingest_posts(
     return JobResult(stored, {"posts_stored": stored.count(), "lines_set_aside": set_aside.count()})
 
 
+def dump_to_table(spark: SparkSession, input_path: str, output_path: str) -> JobResult:
+    """Convert a dump of unknown schema into a typed, nested table with all its fields.
+
+    Every JSON object becomes a row. Other lines are reported, and kept in ``_skipped`` inside the
+    output folder, which must be new.
+    """
+    require_absent(spark, output_path)
+    schema = inferred_schema(spark, input_path)
+    if not schema:
+        raise InputError(f"no JSON object in {input_path} has a field")
+    skipped = F.struct("file_name", rejection_reason().alias("reason"), "line")
+    judged = scan_json_tolerant(spark, input_path, schema).select(
+        F.col("record").cast(with_distinct_names(schema)),
+        F.when(F.isnull("record"), skipped).alias("skipped"),
+    )
+    judged = materialize(judged, "judged-lines")
+    rows, others = (judged.where(F.isnotnull(part)).select(f"{part}.*") for part in judged.columns)
+    stored = save_table(rows, output_path)
+    report = {"rows_stored": stored.count(), "lines_skipped": others.count()}
+    if report["lines_skipped"]:
+        others.write.json(f"{output_path}/_skipped")
+    return JobResult(stored, report)
+
+
 def sort_out_lines(lines: DataFrame, output_path: str) -> DataFrame:
     """Write dump lines to ``verdict=good`` or ``verdict=bad`` in one pass; return the bad ones."""
     judged = (

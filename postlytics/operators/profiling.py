@@ -1,27 +1,26 @@
 """What a table or dump holds: missing values, nested fields, and rows lost along the way."""
 
-import json
-from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Mapping
+from itertools import chain
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField
 
-from postlytics.functions.columns import is_number, ratio_or_zero, top_level
+from postlytics.functions.columns import bind, is_number, ratio_or_zero, top_level
+from postlytics.functions.strict_json import json_value
+from postlytics.functions.text import trim_white_space
+from postlytics.operators.frames import with_column_once
 
 MAX_MISSING_PCT = 50
 
-_JSON_TYPES = {
-    str: "string",
-    int: "number",
-    float: "number",
-    bool: "boolean",
-    list: "array",
-    dict: "object",
-    type(None): "null",
-}
+# How the names of the variant types begin. All others are numbers.
+_TYPE_BY_OPENING = {"OB": "object", "AR": "array", "ST": "string", "BO": "boolean", "VO": "null"}
+
+_WALK = (
+    "struct<pending: array<struct<path: string, type: string, value: variant>>, "
+    "found: array<string>>"
+)
 
 
 def null_profile(df: DataFrame) -> DataFrame:
@@ -47,7 +46,8 @@ def null_profile(df: DataFrame) -> DataFrame:
 
 def missing_percentages(df: DataFrame) -> dict[str, float]:
     """Each column's ``null_pct``. This runs a job."""
-    return {row.column_name: row.null_pct for row in null_profile(df).collect()}
+    rows = null_profile(df).collect() if df.columns else []
+    return {row.column_name: row.null_pct for row in rows}
 
 
 def drop_sparse_columns(
@@ -84,18 +84,25 @@ def row_funnel(df: DataFrame, stages: Mapping[str, Column]) -> DataFrame:
     )
 
 
-def json_path_profile(objects: DataFrame) -> DataFrame:
-    """``(path, json_type, n_values, n_lines)`` over a ``line`` column of valid JSON objects.
+def json_path_profile(lines: DataFrame) -> DataFrame:
+    """``(path, json_type, n_values, n_lines)`` over the values of ``line`` that are JSON objects.
 
-    Column expressions cannot recurse to an unknown depth, so the walk is in Python. It hands on
-    one row per path and Arrow batch, not one per value.
+    Each line is parsed once and walked in the JVM. It cannot be nested deeper than it has opening
+    brackets, so that number of steps reaches every value.
     """
-    schema = "path string, json_type string, n_values bigint, n_lines bigint"
+    trimmed = with_column_once(lines, "line", trim_white_space("line"))
+    objects = trimmed.where(F.col("line").startswith("{"))
+    objects = with_column_once(objects, "record", json_value("line")).where(F.isnotnull("record"))
+    n_brackets = F.regexp_count("line", F.lit(r"[\[{]"))
+    walked = with_column_once(objects, "found", _nested_paths(F.col("record"), n_brackets))
+    mentions = walked.select(
+        F.size("found").alias("n_found"), F.posexplode(F.concat("found", F.array_distinct("found")))
+    )
+    is_value, parts = F.col("pos") < F.col("n_found"), F.split("col", ":", 2)
     return (
-        objects.select("line")
-        .mapInArrow(_tally_paths, schema)
-        .groupBy("path", "json_type")
-        .agg(F.sum("n_values").alias("n_values"), F.sum("n_lines").alias("n_lines"))
+        mentions.groupBy("col")
+        .agg(F.count_if(is_value).alias("n_values"), F.count_if(~is_value).alias("n_lines"))
+        .select(parts[1].alias("path"), parts[0].alias("json_type"), "n_values", "n_lines")
     )
 
 
@@ -105,29 +112,44 @@ def _is_present(field: StructField) -> Column:
     return is_number(column) if is_float else column.isNotNull()
 
 
-def _tally_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        n_values, n_lines = Counter(), Counter()
-        for line in batch["line"].to_pylist():
-            found = _typed_paths(json.loads(line.strip()))
-            n_values.update(found)
-            n_lines.update(set(found))
-        rows = [
-            {"path": path, "json_type": kind, "n_values": n, "n_lines": n_lines[path, kind]}
-            for (path, kind), n in n_values.items()
-        ]
-        if rows:
-            yield pa.RecordBatch.from_pylist(rows)
-
-
-def _typed_paths(record: dict) -> list[tuple[str, str]]:
-    pending, found = list(record.items()), []
-    while pending:
-        path, value = pending.pop()
-        kind = _JSON_TYPES[type(value)]
-        found.append((path, kind))
-        if kind == "object":
-            pending += [(f"{path}.{key}", item) for key, item in value.items()]
-        elif kind == "array":
-            pending += [(f"{path}[]", item) for item in value]
-    return found
+def _nested_paths(record: Column, n_levels: Column) -> Column:
+    """``type:path`` for every value below a variant, gathered one level at a time."""
+
+    def descend(state: Column, _: Column) -> Column:
+        deeper = bind(
+            F.flatten(F.transform(state["pending"], _children)),
+            lambda children: F.struct(
+                F.filter(children, lambda child: child["type"].isin("object", "array")),
+                F.concat(state["found"], F.transform(children, _typed_path)),
+            ).cast(_WALK),
+        )
+        return F.when(F.size(state["pending"]) > 0, deeper).otherwise(state)
+
+    root = F.struct(F.lit(None), F.lit("object"), record)
+    start = F.struct(F.array(root), F.array()).cast(_WALK)
+    return F.aggregate(F.array_repeat(F.lit(0), n_levels), start, descend)["found"]
+
+
+def _children(node: Column) -> Column:
+    def child(path: Column, value: Column) -> Column:
+        return F.struct(path.alias("path"), _json_type(value).alias("type"), value.alias("value"))
+
+    path, value = node["path"], node["value"]
+    fields = F.transform(
+        F.map_entries(value.cast("map<string, variant>")),
+        lambda entry: child(F.concat_ws(".", path, entry["key"]), entry["value"]),
+    )
+    items = F.transform(
+        value.cast("array<variant>"), lambda item: child(F.concat(path, F.lit("[]")), item)
+    )
+    return F.when(node["type"] == "object", fields).otherwise(items)
+
+
+def _json_type(value: Column) -> Column:
+    types = F.create_map(*map(F.lit, chain(*_TYPE_BY_OPENING.items())))
+    opening = F.coalesce(F.left(F.schema_of_variant(value), F.lit(2)), F.lit("VO"))
+    return F.coalesce(F.try_element_at(types, opening), F.lit("number"))
+
+
+def _typed_path(node: Column) -> Column:
+    return F.concat_ws(":", node["type"], node["path"])

@@ -1,19 +1,28 @@
 """Loading the dump, keeping the post store, and profiling both."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlytics.functions.columns import count_leaves
 from postlytics.functions.labels import is_class
 from postlytics.functions.text import clean_text, is_long_enough
 from postlytics.jobs import store
 from postlytics.operators import profiling
 from postlytics.operators.frames import spread, union_all, with_column_once
-from postlytics.plans.inputs import restored
+from postlytics.plans.inputs import exported, restored
 from postlytics.sources.dumps import parse_lines, post_fields
 from postlytics.sources.lines import export_lines
 from postlytics.sources.scratch import scratch_path
 from postlytics.sources.tables import read_table, table_path
 
+_SHOWN_FIELDS = {
+    "id_str": "string",
+    "user": "struct<id: bigint>",
+    "reposted_status": "struct<id_str: string, full_text: string>",
+    "entities": "struct<user_mentions: array<struct<screen_name: string>>, "
+    "urls: array<struct<url: string>>>",
+}
+
 
 def post_store_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the dump into a typed table of posts, quarantining the lines that are not posts."""
@@ -22,6 +31,32 @@ def post_store_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return posts.select("id_str", "created_at", "user_id", "full_text", "lang", "hashtags", "urls")
 
 
+def dump_to_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Convert the dump to a nested table; show some fields of each row, and how many it holds."""
+    dump, output = exported(spark, data_dir, "post_lines"), scratch_path(spark, "dump-table")
+    table = store.dump_to_table(spark, dump, output).rows
+
+    def shown(name: str) -> Column:
+        if name not in table.columns:
+            return F.lit(None).cast(_SHOWN_FIELDS[name])
+        return F.try_variant_get(F.to_variant_object(F.array(name)), "$[0]", _SHOWN_FIELDS[name])
+
+    def present(values: Column) -> Column:
+        return F.coalesce(F.filter(values, lambda value: value != ""), F.array())
+
+    n_values = count_leaves(F.col("row"), table.schema).alias("n_values")
+    rows = table.withColumn("row", F.struct("*"))
+    return rows.select(*(shown(name).alias(name) for name in _SHOWN_FIELDS), n_values).select(
+        "id_str",
+        F.col("user.id").alias("user_id"),
+        F.col("reposted_status.id_str").alias("original_id"),
+        F.col("reposted_status.full_text").alias("original_text"),
+        present(F.col("entities.user_mentions.screen_name")).alias("mentions"),
+        present(F.col("entities.urls.url")).alias("short_urls"),
+        "n_values",
+    )
+
+
 def post_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the dump into the stored posts, so that each appears once in its newest version."""
     in_arrival_order = read_table(spark, data_dir, "post_lines").orderBy("line_id")
@@ -35,8 +70,7 @@ def post_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def dump_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field path in the dump, with its JSON types and how often each occurs."""
     lines = spread(read_table(spark, data_dir, "post_lines").select("line"))
-    parsed = parse_lines(lines, post_fields("id_str"))
-    return profiling.json_path_profile(parsed.where(F.col("record").isNotNull()))
+    return profiling.json_path_profile(lines)
 
 
 def dump_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,12 +48,17 @@ def one_line(value: ColumnOrName) -> Column:
     return value
 
 
+def double_backslashes(value: ColumnOrName) -> Column:
+    """Applied before ``one_line``, this makes its escapes reversible."""
+    return F.replace(as_column(value), F.lit("\\"), F.lit("\\\\"))
+
+
 def write_counts_tsv(
     counts: DataFrame, path: str, largest_first: bool = False, per: Sequence[str] = ()
 ) -> None:
     """Write ``token<TAB>count`` lines in byte order of the token, or by falling count.
 
-    The order runs through the part files in name order, within one subfolder ``per`` group.
+    The order runs through the part files by their number, within one subfolder ``per`` group.
     An existing folder is refused.
     """
     order = [F.desc("n"), "token"] if largest_first else ["token"]

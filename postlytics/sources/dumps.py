@@ -9,7 +9,7 @@ from collections import Counter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructType
 
 from postlytics.functions.strict_json import json_object, json_value
 from postlytics.functions.text import trim_white_space
@@ -81,30 +81,47 @@ def scan_json_projected(spark: SparkSession, path: str, schema: StructType) -> D
 
 
 def scan_json_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Every field of a dump's objects. Inferring the schema costs an extra pass.
-
-    ``entities`` keeps its declared type, which inference misses when all its lists are empty. Of
-    keys that differ only in case, all but the first get a numbered column name.
+    """Every field of a dump's objects at every depth, and no other. This costs an extra pass."""
+    schema = inferred_schema(spark, path)
+    if not schema:
+        return good_records(scan_json_tolerant(spark, path, post_fields("id_str"))).select()
+    record = F.col("record").cast(with_distinct_names(schema))
+    return good_records(scan_json_tolerant(spark, path, schema).select(record))
+
+
+def with_distinct_names(data_type: DataType) -> DataType:
+    """The type with a number after each key that differs from an earlier one only in case."""
+    if isinstance(data_type, ArrayType):
+        return ArrayType(with_distinct_names(data_type.elementType))
+    if not isinstance(data_type, StructType):
+        return data_type
+    seen, renamed = Counter(), StructType()
+    for field in data_type:
+        seen[field.name.lower()] += 1
+        number = seen[field.name.lower()]
+        name = field.name if number == 1 else f"{field.name}#{number}"
+        renamed.add(name, with_distinct_names(field.dataType))
+    return renamed
+
+
+def inferred_schema(spark: SparkSession, path: str) -> StructType:
+    """The fields that any object of the dump has. This runs a job.
+
+    A field that is always null or of mixed types is text, and an always empty object is a map.
     """
-    others = [field for field in _inferred_schema(spark, path) if field.name != "entities"]
-    schema = StructType([POST_SCHEMA["entities"], *others])
-
-    seen, names = Counter(), []
-    for name in schema.names:
-        seen[name.lower()] += 1
-        names.append(name if seen[name.lower()] == 1 else f"{name}#{seen[name.lower()]}")
-    return good_records(scan_json_tolerant(spark, path, schema)).toDF(*names)
-
-
-def _inferred_schema(spark: SparkSession, path: str) -> StructType:
     lines = with_column_once(scan_text(spark, path), "trimmed", trim_white_space("line"))
     objects = lines.where(F.col("trimmed").startswith("{"))
     (inferred,) = objects.agg(F.schema_of_variant_agg(json_value("trimmed"))).first()
-    if not inferred.startswith("OBJECT"):
+    if not inferred.startswith("OBJECT") or inferred == "OBJECT<>":
         return StructType()
-    # Backticks hold field names. Fields that are always null or of mixed types are read as text.
-    column_types = {"OBJECT": "STRUCT", "VOID": "STRING", "VARIANT": "STRING"}
-    words = r"`[^`]*`|\w+:?"
+    column_types = {
+        "OBJECT<>": "MAP<STRING, STRING>",
+        "OBJECT": "STRUCT",
+        "VOID": "STRING",
+        "VARIANT": "STRING",
+    }
+    # Field names stand in backticks or before a colon, and must be left as they are.
+    words = r"`[^`]*`|OBJECT<>|\w+:?"
     return StructType.fromDDL(
         re.sub(words, lambda word: column_types.get(word[0], word[0]), inferred)
     )

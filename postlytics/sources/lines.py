@@ -18,9 +18,9 @@ _BYTE_ORDER_MARK = "\ufeff"
 def scan_text(spark: SparkSession, path: str, with_place: bool = False) -> DataFrame:
     """``(file_name, line)`` for every line of the files at ``path``, blank lines included.
 
-    ``with_place`` adds the ``READING_ORDER`` columns: the ``part`` file's path, the byte ``offset``
-    of the split, and a ``serial`` that counts up by one within the split. It also adds the time
-    when the file was ``modified``.
+    ``with_place`` adds the ``READING_ORDER`` columns: ``part``, which sorts files by path and part
+    files by number, the byte ``offset`` of the split, and a ``serial`` that counts up by one within
+    the split. It also adds the time when the file was ``modified``.
     """
     text = spark.read.text(require_path(spark, path))
     if "file_name" in text.columns:
@@ -31,7 +31,7 @@ def scan_text(spark: SparkSession, path: str, with_place: bool = False) -> DataF
     columns = [file_name.alias("file_name"), F.col("value").alias("line")]
     if with_place:
         columns += [
-            F.col("_metadata.file_path").alias("part"),
+            _sortable_path().alias("part"),
             F.col("_metadata.file_block_start").alias("offset"),
             F.monotonically_increasing_id().alias("serial"),
             F.col("_metadata.file_modification_time").alias("modified"),
@@ -52,6 +52,16 @@ def export_lines(archive: DataFrame, folder: str, mode: str = "errorifexists") -
     return folder
 
 
+def _sortable_path() -> Column:
+    # Spark pads part numbers to five digits only, so as text part-100000 precedes part-99999.
+    path = F.col("_metadata.file_path")
+    name = F.substring_index(path, "/", -1)
+    number = F.lpad(F.regexp_extract(name, "^part-([0-9]+)", 1), 10, "0")
+    folder = F.left(path, F.length(path) - F.length(name))
+    padded = F.concat(folder, F.lit("part-"), number, name)
+    return F.when(name.startswith("part-"), padded).otherwise(path)
+
+
 def _line_to_write() -> Column:
     # Readers drop a byte order mark at the start of a part, so one in the data is doubled there.
     line, starts_part = F.col("line"), F.monotonically_increasing_id() % 2**33 == 0

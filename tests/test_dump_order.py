@@ -1,0 +1,87 @@
+"""Jobs that depend on the order of lines, or on keeping every field. All posts are made up."""
+
+import json
+from collections import Counter
+from decimal import Decimal
+
+from postlytics.jobs import counting, store
+from postlytics.operators.posts import latest_versions
+from postlytics.plans import store as plans
+from postlytics.sources.dumps import post_fields
+from tests.awkward_tables import dump_line
+from tests.support import lines_in, rows_of, stored_rows, write_lines
+
+
+def count_values(value) -> int:
+    if isinstance(value, dict | list):
+        return sum(map(count_values, value.values() if isinstance(value, dict) else value))
+    return int(value is not None)
+
+
+def test_part_100000_follows_part_99999(spark, tmp_path):
+    write_lines(tmp_path / "dump" / "part-99999-a.txt", dump_line("1", "older"))
+    dump = write_lines(tmp_path / "dump" / "part-100000-a.txt", dump_line("1", "newer"))
+    posts = store.upsert_posts(spark, dump, f"{tmp_path}/store").rows
+    assert rows_of(posts, "full_text") == [("newer",)]
+
+    write_lines(tmp_path / "counts" / "file_name=c" / "part-99999-a.txt", "a\t1", "b\t1")
+    write_lines(tmp_path / "counts" / "file_name=c" / "part-100000-a.txt", "oops")
+    verdicts = counting.merge_valid_count_files(spark, f"{tmp_path}/counts", f"{tmp_path}/out").rows
+    assert rows_of(verdicts, "first_bad_line") == [(3,)]
+
+
+def test_the_later_of_two_versions_in_one_file_wins(spark, tmp_path):
+    lines = [dump_line(str(n % 20), f"version {n // 20}", lang=str(n // 20)) for n in range(100)]
+    dump = write_lines(tmp_path / "dump" / "a.json", *lines)
+    posts = store.ingest_posts(spark, dump, f"{tmp_path}/posts", f"{tmp_path}/rest").rows
+    for shuffled in (posts.repartition(7), posts.orderBy(posts.full_text.desc()).limit(100)):
+        latest = latest_versions(shuffled, "full_text", "lang")
+        assert rows_of(latest, "full_text", "lang") == [("version 4", "4")] * 20
+
+
+def test_a_dump_of_unknown_schema_keeps_every_field_and_type(spark, tmp_path):
+    lines = [
+        '{"n": 1, "mixed": 1, "deep": [{"x": [true], "X": 0.5}], "none": {}}',
+        '{"mixed": {"a":1}, "rare": ""}',
+        "{}",
+        "[1]",
+    ]
+    result = store.dump_to_table(spark, write_lines(tmp_path / "in" / "a", *lines), f"{tmp_path}/t")
+    assert result.report == {"rows_stored": 3, "lines_skipped": 1}
+    table = spark.read.parquet(f"{tmp_path}/t")
+    assert table.columns == ["deep", "mixed", "n", "none", "rare"]
+    assert list(map(tuple, table.orderBy("mixed").collect())) == [
+        (None, None, None, None, None),
+        ([(Decimal("0.5"), [True])], "1", 1, {}, None),
+        (None, '{"a":1}', None, None, ""),
+    ]
+
+
+def test_the_converted_dump_holds_what_its_lines_do(spark, small_dir):
+    expected = Counter()
+    for row in stored_rows(small_dir, "post_lines"):
+        try:
+            record = json.loads(row["line"].strip())
+        except ValueError:
+            continue
+        if isinstance(record, dict):
+            user, original, entities = (
+                record.get(name) or {} for name in ("user", "reposted_status", "entities")
+            )
+            lists = (
+                tuple(item[key] for item in entities.get(name) or () if item and item.get(key))
+                for name, key in (("user_mentions", "screen_name"), ("urls", "url"))
+            )
+            ids = record.get("id_str"), user.get("id"), original.get("id_str")
+            expected[*ids, original.get("full_text"), *lists, count_values(record)] += 1
+    rows = plans.dump_to_table_job(spark, small_dir).collect()
+    assert Counter((*row[:4], *map(tuple, row[4:6]), row[6]) for row in rows) == expected
+
+
+def test_a_backslash_and_a_tab_stay_different_in_entity_files(spark, tmp_path):
+    hashtags = [("a\tb",), ("a\\tb",)]
+    schema = post_fields("entities")
+    spark.createDataFrame([((hashtags, []),)], schema).write.parquet(f"{tmp_path}/posts")
+    counting.split_entities_by_kind(spark, f"{tmp_path}/posts", f"{tmp_path}/out")
+    assert lines_in(tmp_path / "out" / "entities" / "kind=hashtag") == [r"a\tb", r"a\\tb"]
+    assert lines_in(tmp_path / "out" / "counts" / "kind=hashtag") == ["a\\tb\t1", "a\\\\tb\t1"]

@@ -1,5 +1,7 @@
 """Readers, writers and the merge table."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 from pyspark.errors import PySparkException
@@ -8,7 +10,17 @@ from pyspark.sql import functions as F
 from postlytics.errors import InputError
 from postlytics.operators.counting import merge_counts
 from postlytics.operators.profiling import missing_percentages
-from postlytics.sources import counts, dumps, lines, reports, scratch, storage, tables, weights
+from postlytics.sources import (
+    counts,
+    dumps,
+    lines,
+    merge_table,
+    reports,
+    scratch,
+    storage,
+    tables,
+    weights,
+)
 from postlytics.sources.merge_table import MergeTable
 from tests.support import lines_in, rows_of, write_lines
 
@@ -83,14 +95,21 @@ def test_inference_ignores_bad_lines_and_reads_unsettled_fields_as_text(spark, t
     good = ['{"VOID": null, "OBJECT<`": 1, "e": {}}', '{"OBJECT<`": {"x": 2}, "e": null}']
     folder = write_lines(tmp_path / "dump", *good, '{"glued": 1}{}', '[{"listed": 1}]')
     missing = missing_percentages(dumps.scan_json_inferred(spark, folder))
-    assert missing == {"entities": 100, "VOID": 100, "OBJECT<`": 0, "e": 50}
+    assert missing == {"VOID": 100, "OBJECT<`": 0, "e": 50}
 
 
 def test_inference_copes_with_odd_keys_and_empty_entity_lists(spark, tmp_path):
     line = '{"lang": "en", "Lang": "fr", "a.b c": {"x": 1, "X": 2}, "entities": {"urls": []}}'
     records = dumps.scan_json_inferred(spark, write_lines(tmp_path / "dump", line, "{bad"))
-    assert records.columns == ["entities", "Lang", "a.b c", "lang#2"]
-    assert rows_of(records, "entities.urls.expanded_url", "Lang", "lang#2") == [([], "fr", "en")]
+    assert records.columns == ["Lang", "a.b c", "entities", "lang#2"]
+    assert rows_of(records, "entities.urls", "Lang", "lang#2") == [([], "fr", "en")]
+
+
+def test_inference_keeps_every_nested_field_of_entities(spark, tmp_path):
+    line = '{"entities": {"user_mentions": [{"screen_name": "a"}], "urls": [{"url": "u"}]}}'
+    records = dumps.scan_json_inferred(spark, write_lines(tmp_path / "dump", line))
+    leaves = "entities.user_mentions.screen_name", "entities.urls.url"
+    assert rows_of(records, *leaves) == [(["a"], ["u"])]
 
 
 def test_a_dump_without_records_is_refused(spark, tmp_path):
@@ -147,11 +166,25 @@ def test_merge_table_applies_each_version_once_and_folds_old_ones(spark, tmp_pat
     assert applied == [True, False, True, True, False, True, True]
     assert (table.version, rows_of(table.read())) == (11, [("a", 5)])
     assert rows_of(table.read_unmerged()) == [("a", 1), ("a", 4)]
-    assert len(table.superseded_paths()) == 2 * 6
+    assert len(table.superseded_paths()) == 6
     table.compact()
     assert rows_of(table.read_unmerged()) == [("a", 5)]
 
 
+def test_opening_a_table_does_not_list_its_history(spark, tmp_path, monkeypatch):
+    table = MergeTable(spark, str(tmp_path), merge_counts)
+    table.upsert(count_table(spark, ("a", 1)))
+    manifest = (tmp_path / "manifests" / "0.json").read_text()
+    for number in range(1, 5000):
+        (tmp_path / "manifests" / f"{number}.json").write_text(manifest)
+    table.upsert(count_table(spark, ("a", 2)))
+    probe = Mock(wraps=merge_table.exists)
+    monkeypatch.setattr(merge_table, "exists", probe)
+    monkeypatch.delattr(merge_table, "list_names")
+    assert rows_of(table.read()) == [("a", 3)]
+    assert probe.call_count < 30
+
+
 def test_a_failed_upsert_leaves_the_table_readable(spark, tmp_path):
     table = MergeTable(spark, str(tmp_path), merge_counts)
     changes = count_table(spark, ("a", 1), ("b", 2))
