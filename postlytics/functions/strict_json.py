@@ -34,6 +34,13 @@ def json_value(text: ColumnOrName) -> Column:
     )
 
 
+def is_json(text: ColumnOrName) -> Column:
+    """Whether the text is one JSON value. Unlike a variant, its objects may repeat a key."""
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
+    return F.get(F.from_json(sealed, "array<string>", _STRICT_OPTIONS), 1).eqNullSafe(seal)
+
+
 def json_kind(value: Column) -> Column:
     """``OBJECT``, ``ARRAY``, ``STRING``, ``BOOLEAN``, ``VOID`` or the numeric type of a variant."""
     return F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)
@@ -54,17 +61,15 @@ def json_object(text: ColumnOrName, schema: StructType, padded: bool = True) ->
 
 
 def _well_typed_object(text: Column, schema: StructType) -> Column:
-    seal = F.xxhash64(text)
-    seal_object = F.concat(F.lit(f'{{"{_SEAL}":'), seal.cast("string"), F.lit("}"))
-    sealed = F.concat(
-        F.lit('{"items":['), seal_object, F.lit(","), text, F.lit(","), seal_object, F.lit("]}")
-    )
+    seal = F.concat(F.lit(f'{{"{_SEAL}":'), F.xxhash64(text).cast("string"), F.lit("}"))
+    opening, comma, closing = map(F.lit, ('{"items":[', ",", "]}"))
+    sealed = bind(seal, lambda once: F.concat(opening, once, comma, text, comma, once, closing))
     item = StructType([*schema.fields, StructField(_SEAL, LongType())])
     envelope = StructType().add("items", ArrayType(item)).add("corrupt", StringType())
 
     def unwrap(parsed: Column) -> Column:
         before, record, after = (F.get(parsed["items"], index) for index in range(3))
-        intact = parsed["corrupt"].isNull() & (before[_SEAL] == seal) & (after[_SEAL] == seal)
+        intact = parsed["corrupt"].isNull() & (after[_SEAL] == before[_SEAL])
         return F.when(intact, record.dropFields(_SEAL))
 
     return bind(F.from_json(sealed, envelope, _STRICT_OPTIONS), unwrap)

@@ -11,7 +11,7 @@ from postlytics.jobs.store import label_store
 from postlytics.labeling.calls import label_in_waves
 from postlytics.labeling.services import LabelService
 from postlytics.operators.labels import split_label_errors, with_known_class
-from postlytics.operators.posts import limit_rows, usable_posts, usable_rows
+from postlytics.operators.posts import usable_posts, usable_rows
 from postlytics.operators.vocabulary import Vocabulary, build_vocab
 from postlytics.sources.dumps import post_fields, scan_json_projected
 from postlytics.sources.scratch import materialize, scratch_path
@@ -30,16 +30,13 @@ def clean_and_label(
     labeled_path: str,
     vocabulary_path: str | None,
     service: LabelService,
-    limit: int | None = None,
 ) -> JobResult:
     """Turn a dump into a vocabulary and a table of cleaned, labelled posts.
 
     Rows that got an error are reported and left out; if all did, the labelled table is not touched.
-    ``limit`` is a budget of rows to label.
     """
     records = scan_json_projected(spark, input_path, post_fields("id_str", "full_text"))
-    cleaned = usable_rows(records)
-    cleaned = materialize(cleaned if limit is None else limit_rows(cleaned, limit), "cleaned")
+    cleaned = materialize(usable_rows(records), "cleaned")
     require_rows(cleaned, f"no text in {input_path} is long enough once cleaned")
     report = {}
     if vocabulary_path:

@@ -6,19 +6,21 @@ repeated, per ``batch_id`` and ``attempt``.
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, VariantType
+from pyspark.sql.types import ArrayType, StringType, StructType, VariantType
 
 from postlytics.functions.labels import ERROR_PREFIX, NEUTRAL, normalize_labels
-from postlytics.functions.strict_json import json_kind, json_object, json_value
+from postlytics.functions.strict_json import is_json, json_kind, json_object
 from postlytics.functions.text import trim_white_space
 from postlytics.functions.times import MICROS_PER_SECOND, utc_day
 from postlytics.labeling import protocol
 from postlytics.operators.frames import with_column_once
 from postlytics.operators.ordering import grouped_median
 from postlytics.operators.skew import salted_join
+from postlytics.sources.scratch import materialize
 
 _FENCES = rf"\A{protocol.FENCE_OPEN}|{protocol.FENCE_CLOSE}\z"
 _REPLY_SCHEMA = StructType().add(protocol.REPLY_KEY, VariantType())
+_LIST_SCHEMA = StructType().add(protocol.REPLY_KEY, ArrayType(StringType()))
 
 
 def parse_label_responses(requests: DataFrame, replies: DataFrame) -> DataFrame:
@@ -68,11 +70,12 @@ def service_health(requests: DataFrame, replies: DataFrame) -> DataFrame:
             F.min("received_at").alias("answered_at"),
         )
     )
-    batches = (
-        requests.join(answers, "batch_id", "left")
-        .withColumn("day", utc_day("sent_at"))
-        .withColumn("wait", F.unix_micros("answered_at") - F.unix_micros("sent_at"))
+    batches = requests.join(answers, "batch_id", "left").select(
+        utc_day("sent_at").alias("day"),
+        (F.unix_micros("answered_at") - F.unix_micros("sent_at")).alias("wait"),
+        *("n_calls", "n_failures", "last_attempt"),
     )
+    batches = materialize(batches, "batches")
     days = batches.groupBy("day").agg(
         F.count("*").alias("n_batches"),
         F.count_if(F.col("wait").isNull()).alias("n_unanswered"),
@@ -101,13 +104,16 @@ def _with_verdict(calls: DataFrame) -> DataFrame:
         .when(failure == protocol.BLOCKED, NEUTRAL)
         .when(failure.isNotNull(), F.concat(F.lit(f"{ERROR_PREFIX} "), failure))
         .when(F.size("items") == F.size("ids"), None)
-        .when(reply.isNull() & json_value(body).isNull(), protocol.PARSING_FAILED)
+        .when(reply.isNull() & ~is_json(body), protocol.PARSING_FAILED)
+        .when(reply.isNull() & body.rlike(r"\A\s*\{"), protocol.LENGTH_MISMATCH)
         .when(ratings.isNull(), protocol.FORMAT_INVALID)
         .when(json_kind(ratings).isin("ARRAY", "STRING", "OBJECT"), protocol.LENGTH_MISMATCH)
         .otherwise(protocol.PARSING_FAILED)
     )
-    calls = calls.withColumn("items", F.try_variant_get(ratings, "$", "array<string>"))
-    return with_column_once(calls, "batch_label", batch_label)
+    # A variant cannot hold an object that repeats a key, so such ratings leave the reply null.
+    as_strings = json_object(body, _LIST_SCHEMA, padded=False)[protocol.REPLY_KEY]
+    items = F.when(reply.isNull(), as_strings).otherwise(ratings.try_cast("array<string>"))
+    return with_column_once(calls.withColumn("items", items), "batch_label", batch_label)
 
 
 def _label_each_post(calls: DataFrame, *kept: str) -> DataFrame:

@@ -14,6 +14,7 @@ import pytest
 from postlytics.errors import InputError
 from postlytics.jobs import labeling as jobs
 from postlytics.labeling import protocol, services
+from postlytics.labeling.call_log import parse_label_responses
 from postlytics.labeling.calls import call_with_retries, label_texts
 from postlytics.labeling.protocol import MissingKeyError, ServiceError
 from postlytics.labeling.services import LabelService, keyword_service
@@ -154,7 +155,6 @@ def test_clean_and_label_pays_once_and_leaves_errors_out(spark, tmp_path):
 
     jobs.clean_and_label(spark, dump, *paths, failing_service(MissingKeyError))
     assert spark.read.parquet(paths[0]).count() == 2
-    assert jobs.clean_and_label(spark, dump, *paths, keyword_service(), limit=1).rows.count() == 1
 
 
 def test_clean_and_label_refuses_a_dump_without_usable_text(spark, tmp_path):
@@ -183,3 +183,23 @@ def test_a_restart_sends_only_what_is_not_saved(spark, tiny_dir, tmp_path):
     assert sent() == Counter(row.cleaned_text for row in rows if row.label_source == "new")
     expected = open_tables(tiny_dir).sql(labeling_sql.LABEL_JOB_RESUME).fetchall()
     assert sorted((r.id_str, r.sentiment_label, r.label_source) for r in rows) == sorted(expected)
+
+
+def test_replies_may_repeat_a_key(spark):
+    twice = '{"a":1,"a":2}'
+    cases = {
+        f'{{"sentiments":[{twice},"Positive"]}}': ["Neutral", "Positive"],
+        f'{{"sentiments":[{twice}]}}': [protocol.LENGTH_MISMATCH] * 2,
+        f'{{"sentiments":{twice}}}': [protocol.LENGTH_MISMATCH] * 2,
+        '{"sentiments":1,"sentiments":["Negative","Positive"]}': ["Negative", "Positive"],
+        f"[{twice}]": [protocol.FORMAT_INVALID] * 2,
+        twice: [protocol.FORMAT_INVALID] * 2,
+        twice * 2: [protocol.PARSING_FAILED] * 2,
+    }
+    requests = spark.createDataFrame([(1, ["x", "y"])], "batch_id long, ids array<string>")
+    replies = spark.createDataFrame(
+        [(1, attempt, None, response) for attempt, response in enumerate(cases)],
+        "batch_id long, attempt int, failure string, response string",
+    )
+    parsed = rows_of(parse_label_responses(requests, replies), "attempt", "pos", "sentiment_label")
+    assert [label for *_, label in parsed] == sum(cases.values(), [])
