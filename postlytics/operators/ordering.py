@@ -1,6 +1,5 @@
 """Exact ranks, medians and gaps that never sort a whole group in one task."""
 
-import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 
 from postlytics.functions.columns import ColumnOrName, floor_div
 
-_ROWS_IN_LAST_MERGE = 20_000_000
+_MERGERS = 64
 _RADIX_BITS = 16
 _BANDS_PER_LOG_UNIT = 1024
 
@@ -17,10 +16,13 @@ _BANDS_PER_LOG_UNIT = 1024
 def first_rows(df: DataFrame, k: int, order: Sequence[ColumnOrName]) -> DataFrame:
     """The first ``k`` rows in ``order``, exactly.
 
-    Each task sends on its own first ``k``. Over very many partitions, tasks take several each, so
-    that the last merge does not grow with the input.
+    Each task sends its own first ``k`` to one of a fixed number of mergers, and these send on
+    their first ``k``, so the last merge does not grow with the input.
     """
-    return df.coalesce(math.ceil(_ROWS_IN_LAST_MERGE / max(k, 1))).orderBy(*order).limit(k)
+    place_in_task = F.monotonically_increasing_id() % 2**33
+    heads = df.sortWithinPartitions(*order).where(place_in_task < k)
+    merger = F.spark_partition_id() % _MERGERS
+    return heads.withColumn("_to", merger).repartition("_to").orderBy(*order).limit(k).drop("_to")
 
 
 def top_k(

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from postlytics.plans import dataset, entities, evaluation, files, models, text, trends
+from postlytics.plans import dataset, entities, evaluation, files, models, store, text, trends
 from postlytics.session import session_settings
 
 
@@ -67,8 +67,21 @@ def test_labels_join_posts_on_the_partitioning_that_both_already_have(physical_p
 def test_ranking_does_not_move_scores_between_summing_and_sending_them(spark, physical_plan):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = physical_plan(trends.hashtag_rank)
-    # Per iteration: the sum, and the edges, whose one shuffle is reused. Then the first scores.
-    assert shuffles(plan) == 2 * plan.count("SortMergeJoin") + 1
+    iterations = plan.count("Window [sum(sent")
+    last_sum = plan.index("partial_sum(received")
+    # Per iteration: the scores, the sets, and the memberships, whose one shuffle is reused.
+    assert shuffles(plan[last_sum:]) == 3 * iterations
+
+
+def test_schema_profiling_stays_in_the_jvm(physical_plan):
+    plan = physical_plan(store.dump_schema_profile)
+    assert not re.search("Python|Arrow", plan)
+    assert plan.count("parseJson") == 1
+
+
+def test_the_first_rows_of_all_tasks_meet_in_two_levels(physical_plan):
+    plan = physical_plan(text.limit_posts)
+    assert re.search("TakeOrderedAndProject.*hashpartitioning", plan, re.DOTALL)
 
 
 def test_gaps_between_posts_share_one_shuffle_per_slot(physical_plan):
