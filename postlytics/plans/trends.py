@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postlytics.operators import activity, hashtags, sentiment
+from postlytics.operators import activity, hashtags, sentiment, threads
 from postlytics.sources.tables import read_table
 
 
@@ -18,6 +18,12 @@ def sentiment_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentiment.sentiment_by_day(read_table(spark, data_dir, "posts"), labels)
 
 
+def reply_thread_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each discussion thread's size, depth and sentiment, beside that of its opening post."""
+    labels = read_table(spark, data_dir, "post_labels")
+    return threads.thread_sentiment(read_table(spark, data_dir, "posts"), labels)
+
+
 def link_host_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links rolled up to web hosts, with the posts and accounts that share each."""
     return activity.link_host_counts(read_table(spark, data_dir, "posts"))

@@ -31,6 +31,23 @@ FROM days
 WINDOW last_week AS (PARTITION BY lang ORDER BY day RANGE INTERVAL 6 DAYS PRECEDING)
 """
 
+REPLY_THREAD_SENTIMENT = f"""
+WITH RECURSIVE {LATEST}, {KNOWN_CLASSES},
+thread AS (
+    SELECT id_str AS root_id, id_str, user_id, 0 AS depth
+    FROM latest WHERE reply_to IS NULL OR reply_to NOT IN (SELECT id_str FROM latest)
+    UNION ALL
+    SELECT root_id, reply.id_str, reply.user_id, depth + 1
+    FROM thread JOIN latest reply ON reply.reply_to = thread.id_str),
+labeled AS (
+    SELECT root_id, user_id, depth, if(depth = 0, known.sentiment_label, NULL) AS root_label,
+        if(depth > 0, known.sentiment_label, NULL) AS sentiment_label
+    FROM thread LEFT JOIN known USING (id_str))
+SELECT root_id, max(root_label) AS root_label, count(*) - 1 AS n_replies,
+    count(DISTINCT user_id) AS n_accounts, max(depth) AS depth, {CLASS_COUNTS}
+FROM labeled GROUP BY root_id HAVING count(*) > 1
+"""
+
 LINK_HOST_COUNTS = rf"""
 WITH {LATEST},
 links AS (

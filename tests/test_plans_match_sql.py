@@ -21,6 +21,10 @@ def plans_with_sql():
                 yield pytest.param(plan, sql, id=f"{name}.{plan_name}")
 
 
+def test_no_statement_has_lost_its_plan():
+    assert len(list(plans_with_sql())) == 99
+
+
 @pytest.mark.parametrize(("plan", "sql"), list(plans_with_sql()))
 @pytest.mark.parametrize("folder", ["awkward_dir", "small_dir"])
 def test_plan_matches_sql(spark, request, folder, plan, sql):
