@@ -27,6 +27,7 @@ JOBS: tuple[Callable[..., JobResult], ...] = (
     counting.merge_valid_count_files,
     store.triage_dump,
     store.ingest_posts,
+    store.dump_to_table,
     store.narrow_table,
     store.create_post_store,
     store.upsert_posts,
@@ -41,6 +42,7 @@ JOBS: tuple[Callable[..., JobResult], ...] = (
     training.train_linear,
     training.train_and_evaluate,
     training.train_sequence,
+    training.train_and_evaluate_sequence,
     training.train_softmax_baseline,
     training.train_embeddings,
     training.dump_to_model,

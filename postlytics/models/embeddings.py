@@ -1,18 +1,29 @@
-"""Token vectors learned from the company that tokens keep."""
+"""Token vectors learned from the company that tokens keep.
 
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
+They factorize the table of positive pointwise mutual information, as skip-gram does implicitly
+(Levy and Goldberg, "Neural Word Embedding as Implicit Matrix Factorization", 2014). The texts are
+read once, to count, and all later steps are sums, so the vectors do not depend on the cluster.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlytics.errors import InputError
+from postlytics.models.aggregation import sum_partitions
 from postlytics.models.sequence_training import EMBEDDING_WIDTH
-from postlytics.operators.frames import task_count
+from postlytics.operators.frames import spread, task_count
 from postlytics.operators.posts import SEED
-from postlytics.operators.vocabulary import PAD, Vocabulary, encode_tokens
+from postlytics.operators.vocabulary import PAD, Vocabulary, model_tokens
 from postlytics.sources.scratch import materialize
+from postlytics.sources.weights import as_lists, require_holdable
+
+WINDOW = 5
 
-_TOKENS_PER_TASK = (50_000, 50_000_000)
+_PAIRS_PER_TASK = (100_000, 20_000_000)
 
 
 def learn_embeddings(
@@ -22,40 +33,61 @@ def learn_embeddings(
     passes: int = 3,
     seed: int = SEED,
 ) -> DataFrame:
-    """``(token, token_id, embedding)`` for the whole vocabulary, by skip-gram on ``cleaned_text``.
+    """``(token, token_id, embedding)`` for the whole vocabulary, from ``cleaned_text``.
 
-    Words outside the vocabulary train the unknown token. Padding gets zeros, and a token that
-    never occurs gets a small seeded vector, so later training can tell such tokens apart.
+    Seeded random directions are turned towards the table's main ones in ``passes`` products. Each
+    learned vector has length 1. Words outside the vocabulary train the unknown token. Padding gets
+    zeros, and a token with no telling company gets a small seeded vector, so that later training
+    can tell such tokens apart.
     """
-    ids_as_words = F.col("token_ids").cast("array<string>").alias("words")
-    sentences = materialize(
-        encode_tokens(texts, vocabulary).select(ids_as_words, "length"), "sentences"
-    )
-    n_tokens, longest = sentences.agg(F.sum("length"), F.max("length")).first()
-    if not n_tokens:
-        raise InputError("there are no tokens to learn embeddings from")
-    skip_gram = Word2Vec(
-        inputCol="words",
-        vectorSize=width,
-        minCount=1,
-        maxIter=passes,
-        maxSentenceLength=longest,
-        numPartitions=task_count(texts.sparkSession, n_tokens, *_TOKENS_PER_TASK),
-        seed=seed,
-    )
-    learned = (
-        skip_gram.fit(sentences)
-        .getVectors()
-        .select(
-            F.col("word").cast("bigint").alias("token_id"),
-            vector_to_array("vector").alias("learned"),
-        )
-    )
-    scale = F.when(F.col("token") == PAD, 0.0).otherwise(2.0**-64 / width)
-    untrained = F.transform(
-        F.sequence(F.lit(1), F.lit(width)),
-        lambda index: F.xxhash64(F.lit(seed), "token", index) * scale + 0.0,
-    )
-    embedding = F.coalesce("learned", untrained).cast("array<float>").alias("embedding")
-    entries = vocabulary.table.select("token", "token_id")
-    return entries.join(learned, "token_id", "left").select("token", "token_id", embedding)
+    vocabulary = vocabulary.without_embeddings()
+    require_holdable(vocabulary.size * width)
+    pairs = materialize(_count_neighbours(texts, vocabulary), "neighbours")
+    sums = pairs.groupBy("token").agg(F.sum("n").alias("n"), F.count("*").alias("pairs")).toArrow()
+    if not sums.num_rows:
+        raise InputError("there are no neighbouring tokens to learn embeddings from")
+    totals = np.bincount(sums["token"], sums["n"], vocabulary.size)
+    n_tasks = task_count(texts.sparkSession, sums["pairs"].to_numpy().sum(), *_PAIRS_PER_TASK)
+
+    vectors = noise = np.random.default_rng(seed).uniform(-0.5, 0.5, (vocabulary.size, width))
+    for _ in range(passes):
+        vectors = _times_information(pairs, n_tasks, totals, np.linalg.qr(vectors).Q)
+    vectors = np.pad(vectors, [(0, 0), (0, width - vectors.shape[1])])
+    norms = np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors = np.divide(vectors, norms, out=noise / width, where=norms > 0)
+
+    entries = vocabulary.entries.select(["token", "token_id"])
+    vectors[entries["token"].index(PAD).as_py()] = 0
+    table = entries.append_column("embedding", as_lists(vectors.astype(np.float32)))
+    return texts.sparkSession.createDataFrame(table)
+
+
+def _count_neighbours(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``(token, neighbour, n)`` by row of the vocabulary, within ``WINDOW`` places either way."""
+    rows = spread(texts.select("cleaned_text")).select(vocabulary.positions(model_tokens()))
+    places = rows.toDF("text").select("text", F.posexplode("text").alias("place", "first"))
+    following = F.explode(F.slice("text", F.col("place") + 2, WINDOW)).alias("second")
+    both_ways = "stack(2, first, second, second, first) AS (token, neighbour)"
+    pairs = places.select("first", following).selectExpr(both_ways)
+    return pairs.groupBy("token", "neighbour").agg(F.count("*").alias("n"))
+
+
+def _times_information(
+    pairs: DataFrame, n_tasks: int, totals: np.ndarray, basis: np.ndarray
+) -> np.ndarray:
+    shared = pairs.sparkSession.sparkContext.broadcast((totals, basis))
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        uses, directions = shared.value
+        product, all_uses = np.zeros(directions.shape), uses.sum()
+        for batch in batches:
+            token, neighbour, n = (column.to_numpy() for column in batch.sort_by("token").columns)
+            information = np.log(np.maximum(n * all_uses / uses[token] / uses[neighbour], 1))
+            present, starts = np.unique(token, return_index=True)
+            terms = information[:, None] * directions[neighbour]
+            product[present] += np.add.reduceat(terms, starts)
+        return product.ravel()
+
+    product = sum_partitions(pairs.coalesce(n_tasks), n_tasks, multiply, basis.size)
+    shared.destroy()
+    return product.reshape(basis.shape)

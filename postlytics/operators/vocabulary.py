@@ -79,6 +79,12 @@ class Vocabulary:
         """Write ``table`` in place of an earlier vocabulary, and return it as reloaded."""
         return cls.of(save_table(table, path, replace=True))
 
+    def without_embeddings(self) -> "Vocabulary":
+        """Only the tokens and ids, so that embeddings are neither measured nor collected."""
+        if "embedding" not in self.table.columns:
+            return self
+        return Vocabulary.of(self.table.select("token", "token_id"))
+
     @cached_property
     def entries(self) -> pa.Table:
         """All rows in id order. Only a vocabulary that fits a broadcast is ever collected."""

@@ -6,6 +6,7 @@ from postlytics.functions.labels import CLASSES
 from postlytics.functions.scores import softmax
 from postlytics.jobs import scoring, training
 from postlytics.labeling.services import keyword_service
+from postlytics.models import audits
 from postlytics.models.attention import pool_embeddings
 from postlytics.models.runs import EPOCHS
 from postlytics.operators.evaluation import predict_labels
@@ -35,6 +36,18 @@ def attention_pool(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def attention_by_word(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which words draw the stored model's attention in the posts of each predicted class."""
+    posts = read_table(spark, data_dir, "posts")
+    return audits.attention_by_word(posts, stored_model(spark, data_dir))
+
+
+def model_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, how often the stored model predicts the class that the service gave a post."""
+    posts, labels = (read_table(spark, data_dir, name) for name in ("posts", "post_labels"))
+    return audits.label_agreement(posts, labels, stored_model(spark, data_dir))
+
+
 def score_posts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored model's prediction for every usable post, saved as a table."""
     posts, output = table_path(data_dir, "posts"), scratch_path(spark, "predictions")
@@ -94,6 +107,11 @@ def train_sequence_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.select("epoch", *_EPOCH_METRICS, "kept")
 
 
+def evaluate_trained_sequence_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the full-size attention LSTM and predict the test rows with its best checkpoint."""
+    return training.train_and_evaluate_sequence(spark, *_training_paths(spark, data_dir)).rows
+
+
 def _training_paths(spark: SparkSession, data_dir: str) -> tuple[str, str, str]:
     inputs = table_path(data_dir, "labeled_posts"), table_path(data_dir, "model_vocab")
     return *inputs, scratch_path(spark, "training")

@@ -29,13 +29,17 @@ class PlainNetwork:
         projection, query = self.tensors["attention_W.weight"], self.tensors["attention_v.weight"]
         return softmax(np.array([query[0] @ np.tanh(projection @ state) for state in states]))
 
-    def probabilities(self, text: str) -> np.ndarray:
+    def states(self, text: str) -> list[np.ndarray]:
         states = self.vectors(text)
-        if not states:
-            return softmax(self.tensors["fc.bias"])
         for layer in ("l0", "l1"):
             backwards = self._run(f"{layer}_reverse", states[::-1])[::-1]
             states = list(np.hstack([self._run(layer, states), backwards]))
+        return states
+
+    def probabilities(self, text: str) -> np.ndarray:
+        if not self.vectors(text):
+            return softmax(self.tensors["fc.bias"])
+        states = self.states(text)
         context = self.attention(states) @ np.array(states)
         return softmax(self.tensors["fc.weight"] @ context + self.tensors["fc.bias"])
 

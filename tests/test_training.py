@@ -26,6 +26,7 @@ from postlytics.operators.history import select_checkpoints
 from postlytics.operators.vocabulary import Vocabulary, build_vocab
 from postlytics.plans import dataset, dataset_sql, models
 from postlytics.plans.inputs import exported, stored_vocabulary
+from postlytics.session import session_settings
 from tests.fake_services import calls_in, recording_service
 from tests.support import lines_in, open_tables, rows_of
 
@@ -194,7 +195,7 @@ def word_order_task(spark, tmp_path):
 
 
 def test_the_sequence_model_learns_word_order_across_workers(spark, word_order_task, tmp_path):
-    options = "--width 8 --units 12 --dropout 0.1 --learning-rate 0.01 --batch-size 16 --workers 3"
+    options = "--width 8 --units 12 --dropout 0.1 --learning-rate 0.01 --batch-size 16 --shards 3"
     arguments = ["train-sequence", *word_order_task, f"{tmp_path}/out", *options.split()]
     assert cli.main([*arguments, "--steps-per-average", "13", "--epochs", "4"]) == 0
     assert len(list((tmp_path / "out" / "run" / "checkpoints").glob("epoch-*"))) == 2
@@ -207,7 +208,7 @@ def test_the_sequence_model_learns_word_order_across_workers(spark, word_order_t
 def test_sequence_training_resumes_exactly(spark, awkward_dir, tmp_path):
     split = dataset.split_dataset(spark, awkward_dir)
     vocabulary = stored_vocabulary(spark, awkward_dir)
-    options = SequenceSettings(width=4, units=3, batch_size=2, workers=2)
+    options = SequenceSettings(width=4, units=3, batch_size=2, shards=2)
     unbroken, _ = train_sequence_model(split, vocabulary, f"{tmp_path}/a", options, 3)
     train_sequence_model(split, vocabulary, f"{tmp_path}/b", options, 3, stop_after=0)
     resumed, history = train_sequence_model(split, vocabulary, f"{tmp_path}/b", options, 3)
@@ -245,3 +246,43 @@ def test_learned_embeddings_cover_the_vocabulary_and_start_the_sequence_model(sp
     start = SequenceTrainer(split, learned, SequenceSettings()).initial_state()
     assert start["embedding.weight"].tolist() == learned.entries["embedding"].to_pylist()
     assert start["lstm.weight_ih_l1_reverse"].shape == (1024, 512)
+
+
+def test_one_optimizer_runs_through_all_averages_under_any_partitioning(spark, tiny_dir):
+    split, vocabulary = dataset.split_dataset(spark, tiny_dir), stored_vocabulary(spark, tiny_dir)
+    options = SequenceSettings(width=4, units=3, batch_size=4, shards=2, steps_per_average=8)
+    states = []
+    for n_partitions in (1, 7):
+        settings = {"spark.sql.shuffle.partitions": str(n_partitions)}
+        with session_settings(spark, settings):
+            trainer = SequenceTrainer(split.repartition(n_partitions), vocabulary, options)
+            first, _ = trainer.run_epoch(trainer.initial_state(), 0)
+            states.append(trainer.run_epoch(first, 1)[0])
+    steps_per_epoch = trainer.settings["n_train"] / (options.shards * options.batch_size)
+    assert states[0]["adam.step"][0] >= 2 * steps_per_epoch - 1
+    assert states[0]["adam.moments"][1].any()
+    for name, tensor in states[0].items():
+        np.testing.assert_allclose(tensor, states[1][name], rtol=1e-5)
+
+
+def test_embeddings_do_not_depend_on_the_partitioning(spark, tiny_dir):
+    texts, vocabulary = dataset.trainable_posts(spark, tiny_dir), stored_vocabulary(spark, tiny_dir)
+    one, other = (
+        rows_of(learn_embeddings(texts.repartition(n), vocabulary, width=4), "token", "embedding")
+        for n in (1, 7)
+    )
+    np.testing.assert_allclose([v for _, v in one], [v for _, v in other], atol=1e-5)
+
+
+def test_the_trained_sequence_model_beats_the_commonest_class(spark, large_dir, tmp_path):
+    inputs = f"{large_dir}/labeled_posts.parquet", f"{large_dir}/model_vocab.parquet"
+    narrow = SequenceSettings(width=24, units=16, dropout=0.2, learning_rate=0.01, shards=4)
+    result = training.train_and_evaluate_sequence(spark, *inputs, str(tmp_path), narrow, epochs=5)
+    tested = result.rows.where("split = 'test'").collect()
+    commonest = Counter(row.true_label for row in tested).most_common(1)[0][1]
+    hits = sum(row.true_label == row.predicted_label for row in tested)
+    assert (hits - commonest) / len(tested) > 0.10
+    best = TrainingRun(spark, f"{tmp_path}/run").best_reports()[0]
+    assert all(row.tested_epoch == best["epoch"] and row.confidence > 1 / 3 for row in tested)
+    untested = result.rows.where("split != 'test'")
+    assert set(rows_of(untested, "predicted_label", "confidence", "tested_epoch")) == {(None,) * 3}
