@@ -46,9 +46,9 @@ RULES = (
     Rule("symbols", "n_symbols", "n_words", 0.03),
     Rule("capitals", "n_upper_words", "n_words", 0.08),
     Rule("repeated_lines", "n_dup_lines", "n_lines", 0.2),
-    Rule("repeated_words", "n_repeat_words", "n_words", 0.12),
+    Rule("repeated_words", "n_repeat_words", "n_words", 0.15),
     Rule("letters", "n_lettered_words", "n_words", 0.1, ("low",)),
-    Rule("stop_words", "n_stop_words", "n_words", 0.08, ("low",)),
+    Rule("stop_words", "n_stop_words", "n_words", 0.06, ("low",)),
 )
 
 

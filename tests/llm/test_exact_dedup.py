@@ -7,12 +7,13 @@ import pytest
 from hypothesis import given, settings, strategies
 from pyspark.sql import functions as F
 
-from postlytics.llm import plans
+from postlytics.llm import plans, plans_sql
 from postlytics.llm.exact_dedup import drop_exact_copies, exact_copy_groups
 from postlytics.llm.fingerprints import flag_suspects
 from postlytics.llm.golomb import decode_sorted, encode_sorted
 from postlytics.session import session_settings
 from tests.llm.corpus import documents, in_order, numbered, prose, sha256, stored_texts, words_of
+from tests.support import assert_same_table, open_tables
 
 
 def plain_groups(rows: list[tuple]) -> list[tuple]:
@@ -37,9 +38,11 @@ def test_a_fingerprint_costs_about_twelve_bits():
     assert 8 * len(encode_sorted(values)) < 12 * len(values)
 
 
-def test_groups_equal_brute_force(spark, data_dir):
-    groups = plans.exact_duplicates(spark, data_dir).collect()
-    assert in_order(groups) == plain_groups(stored_texts(data_dir))
+def test_groups_equal_brute_force_and_sql(spark, data_dir):
+    groups = plans.exact_duplicates(spark, data_dir)
+    assert in_order(groups.collect()) == plain_groups(stored_texts(data_dir))
+    stated = open_tables(data_dir).sql(plans_sql.EXACT_DUPLICATES).to_arrow_table()
+    assert_same_table(groups.toArrow(), stated)
 
 
 @pytest.mark.parametrize("false_alarm_rate", [0.001, 500], ids=["usual", "all colliding"])

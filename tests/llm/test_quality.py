@@ -56,6 +56,22 @@ def test_one_text_is_judged_by_the_habits_of_its_source(spark):
     assert in_order(quality.keep_good_documents(docs, thresholds).collect()) == in_order(rows[1:-3])
 
 
+def test_each_kind_of_junk_breaks_its_own_rule(spark):
+    def sentence(seed: int, n_words: int = 120) -> str:
+        return prose(seed, n_words).replace(" ", " the ", n_words // 2)
+
+    junk = {
+        "capitals": sentence(0).upper(),
+        "stop_words": prose(0),
+        "letters": " ".join([sentence(0), *map(str, range(1000, 1150))]),
+        "repeated_lines": "\n".join(f"{sentence(n, 10)}\nmenu\nmenu" for n in range(20)),
+        "word_length": f"{sentence(0)} {'x' * 2000}",
+    }
+    docs = documents(spark, numbered([*junk.values(), *map(sentence, range(60))]))
+    rejected = rows_of(quality.judge_documents(docs).where("not kept"), "doc_id", "broken_rules")
+    assert rejected == [(doc_id, [rule]) for doc_id, rule in enumerate(junk)]
+
+
 def test_merged_sketches_equal_one_sketch_and_keep_their_error_bound(spark):
     rng = random.Random(3)
     numbers = [0.0] * 300 + [rng.lognormvariate(0, 2) for _ in range(1700)]
