@@ -113,7 +113,8 @@ class ReplyMatches(LiveTable):
             is_over = F.col("sent") + REPLY_DEADLINE_MICROS <= F.unix_micros(complete_until)
             timed_out = F.when(~timed_out | is_over, timed_out)
         first_at = F.timestamp_micros("first_reply").alias("first_reply_at")
-        return super().read().select("batch_id", "n_replies", first_at, timed_out.alias("timed_out"))
+        outcomes = super().read()
+        return outcomes.select("batch_id", "n_replies", first_at, timed_out.alias("timed_out"))
 
 
 def _digest() -> Column:
