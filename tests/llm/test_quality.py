@@ -22,7 +22,7 @@ def plain_statistics(text: str) -> tuple:
 
 
 def with_symbols(seed: int) -> str:
-    return prose(seed).replace(" ", " | ", 60)
+    return prose(seed).replace(" ", "| ", 60)
 
 
 def test_statistics_and_base_rule_equal_brute_force(spark, data_dir):
