@@ -5,9 +5,8 @@ after Li and König, "b-Bit Minwise Hashing" (2010).
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate, pairwise
+from itertools import accumulate, compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -63,9 +62,9 @@ class Resemblance:
         return sum(chance < self.miss_rate for chance in at_most)
 
     def sketch(self, text: ColumnOrName) -> Column:
-        """A struct of the set's size ``n_shingles``, its digest ``set_key`` and its ``signature``."""
+        """A struct of the set's size ``n_shingles``, digest ``set_key`` and ``signature``."""
         n_hashes = math.prod(self.banding())
-        draws = np.random.default_rng(self.seed).integers(2**64, size=(2, n_hashes), dtype=np.uint64)
+        draws = np.random.default_rng(self.seed).integers(0, 2**64, (2, n_hashes), np.uint64)
 
         def sketch_texts(texts: pa.Array) -> pa.Array:
             sets = shingle_sets(texts, self.shingle_words)
@@ -115,13 +114,31 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
     return [_distinct(signed[at : at + n]) for at, n in zip(firsts[:-1], n_windows, strict=True)]
 
 
-def spanning_links(
-    tile: pa.Table, resemblance: Resemblance, least_agreement: int
-) -> Iterator[tuple[int, int]]:
-    """Enough confirmed links between rows of a tile to connect all its near copies.
+def rare_shingles(tile: pa.Table, resemblance: Resemblance) -> list[np.ndarray]:
+    """For each ``text``, a few shingles of which any near copy lists at least one too.
+
+    This is prefix filtering (Chaudhuri, Ganti and Kaushik, 2006). A linked pair has ``percent`` of
+    either set in common, so under any one order of shingles, their first common one is among the
+    first few of both. The order here puts last what the ``is_hub`` rows use most; every block of a
+    neighbourhood has the same hubs. A poor choice of hubs costs time, and never a link.
+    """
+    sets = shingle_sets(tile["text"].combine_chunks(), resemblance.shingle_words)
+    of_hubs = compress(sets, tile["is_hub"].to_pylist())
+    usual = np.sort(np.concatenate([np.empty(0, np.int64), *of_hubs]))
+
+    def rarest(shingles: np.ndarray) -> np.ndarray:
+        uses = np.searchsorted(usual, shingles, "right") - np.searchsorted(usual, shingles)
+        n_unshared = len(shingles) * (100 - resemblance.percent) // 100
+        return shingles[np.argsort(uses, kind="stable")[: n_unshared + 1]]
+
+    return list(map(rarest, sets))
+
+
+def join_near_copies(tile: pa.Table, resemblance: Resemblance, least_agreement: int) -> np.ndarray:
+    """For each row of a tile, the least ``component`` that confirmed links connect it to.
 
     Each ``is_left`` row meets the later ``is_right`` rows that it is not yet known, by their
-    ``component``, to be connected to: first by ``signature``, then on the full sets of the ``text``.
+    ``component``, to be connected to: first by ``signature``, then on the full sets.
     """
     signatures = raw_bytes(tile["signature"].combine_chunks())[0].reshape(len(tile), -1)
     components = tile["component"].to_numpy().copy()
@@ -139,8 +156,9 @@ def spanning_links(
         common = np.add.reduceat(is_common, np.cumsum(sizes) - sizes)
         for other in others[100 * common >= resemblance.percent * (len(mine) + sizes - common)]:
             if components[other] != components[row]:
-                components[components == components[other]] = components[row]
-                yield row, other
+                least, most = sorted(components[[row, other]])
+                components[components == most] = least
+    return components
 
 
 def _signatures(sets: list[np.ndarray], factors: np.ndarray, summands: np.ndarray) -> np.ndarray:

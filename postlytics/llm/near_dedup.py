@@ -3,32 +3,35 @@
 1. Documents with equal shingle sets become one node.
 2. Nodes that share a band's bucket are gathered in a neighbourhood, so a text is shuffled about
    once however many bands agree. No table of candidate pairs is ever made.
-3. A task verifies a neighbourhood's signatures, confirms on full sets, and emits a spanning forest.
-4. Alternating large-star and small-star steps turn the links into components.
+3. A task verifies a neighbourhood's signatures, confirms on full sets, and reports what it joined.
+4. Alternating large-star and small-star steps turn these reports into components.
 
 No bucket is capped, and none has to fit in a task. A crowded neighbourhood is regrouped by its
-members' rarest shingles, which parts texts that merely share a passage. What is still crowded is
-cut into blocks. A few hubs sent to every block join a mass of near copies in linear time, and only
-the nodes left outside that mass meet the other blocks as well. None of these steps loses a link.
+members' rarest shingles, which parts texts that merely share a passage. What stays crowded is cut
+into blocks. A few hubs sent to every block join a mass of near copies in linear time, and only the
+nodes left outside that mass meet the other blocks as well. None of these steps loses a link.
 
 A text without words, null included, is linked with nothing, and so is a row with a null id. Rows
 that repeat an id are each judged by their own text. An empty table gives an empty result.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postlytics.llm.batches import readable_text
+from postlytics.llm.components import star_forest
 from postlytics.llm.joins import broadcast_if_small
-from postlytics.llm.minhash import Resemblance, spanning_links
-from postlytics.operators.graph import connected_components
-from postlytics.operators.skew import salted_join
+from postlytics.llm.minhash import Resemblance, join_near_copies, rare_shingles
+from postlytics.llm.neighbourhoods import block_tiles, gather, straggler_tiles
+from postlytics.operators.frames import union_all
 from postlytics.sources.scratch import materialize
 
 BLOCK_DOCS = 256
 BLOCK_SHINGLES = 2**20
-HUBS_PER_NEIGHBOURHOOD = 16
 
 
 def near_copy_groups(
@@ -71,153 +74,88 @@ def _label_rows(docs: DataFrame, resemblance: Resemblance, block_docs: int) -> D
         .groupBy("set_key", "n_shingles")
         .agg(F.min("row_key").alias("row_key"), F.first("signature").alias("signature"))
     )
-    nodes = materialize(nodes.withColumn("node", doc_id.cast("long")), "nodes")
-
-    components = _link_nodes(docs, nodes, resemblance, block_docs)
-    labels = _with_component(nodes, components).select("set_key", "component")
-    linkable = sketches.where(is_linkable).join(labels, "set_key")
-    labelled = linkable.unionByName(sketches.where(~is_linkable).withColumn("component", doc_id))
-    return labelled.select(
-        doc_id.alias("doc_id"),
-        "n_shingles",
-        F.col("component").alias("component_id"),
-        doc_id.eqNullSafe(F.col("component")).alias("kept"),
-        "row_key",
+    share = F.least(F.col("n_shingles") / BLOCK_SHINGLES, F.lit(1))
+    nodes = nodes.withColumn("load", F.greatest(share, F.lit(1 / block_docs)))
+    nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
+
+    placed = _with_component(nodes, _link_nodes(docs, nodes, resemblance))
+    names = placed.groupBy("component").agg(F.min(doc_id).alias("component_id"))
+    labels = placed.join(materialize(names, "names"), "component").select("set_key", "component_id")
+    labelled = union_all(
+        sketches.where(is_linkable).join(labels, "set_key"),
+        sketches.where(~is_linkable).withColumn("component_id", doc_id),
     )
+    kept = doc_id.eqNullSafe(F.col("component_id")).alias("kept")
+    return labelled.select(doc_id.alias("doc_id"), "n_shingles", "component_id", kept, "row_key")
 
 
-def _link_nodes(
-    docs: DataFrame, nodes: DataFrame, resemblance: Resemblance, block_docs: int
-) -> DataFrame:
+def _link_nodes(docs: DataFrame, nodes: DataFrame, resemblance: Resemblance) -> DataFrame:
     """``(node, root)`` for every node that is connected to a smaller one."""
     bands = nodes.select("node", F.explode(resemblance.band_keys("signature")).alias("bucket"))
-    members = materialize(_neighbourhoods(bands), "members")
-    candidates = materialize(_with_texts(nodes, members, docs, block_docs), "candidates")
-    members = _weigh(members, candidates)
-
-    is_crowded = F.col("n_blocks") > 1
-    if not members.where(is_crowded).isEmpty():
-        crowd = candidates.join(members.where(is_crowded), "node", "left_semi")
-        regrouped = _neighbourhoods(_rare_shingles(crowd, resemblance))
-        roomy = members.where(~is_crowded).select("hood", "node")
-        members = _weigh(materialize(roomy.union(regrouped).distinct(), "members"), candidates)
-
-    components = connected_components(_confirm(_block_tiles(members), candidates, resemblance))
-    if members.where(is_crowded).isEmpty():
-        return components
-    crowd = materialize(_with_component(members.where(is_crowded), components), "crowd")
-    links = materialize(_confirm(_straggler_tiles(crowd), candidates, resemblance), "links")
-    if links.isEmpty():
-        return components
-    return connected_components(links.union(components.select("root", "node")))
-
-
-def _neighbourhoods(entries: DataFrame) -> DataFrame:
-    """``(hood, node)`` such that any two nodes in one ``bucket`` share a neighbourhood.
-
-    A bucket's leader is its smallest node. The whole bucket goes to the smallest leader that its
-    own leader has anywhere, which brings together the buckets of one group of near copies.
-    """
-    ends = entries.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
-    shared = materialize(ends.where(F.col("leader") < F.col("last")).drop("last"), "buckets")
-    followers = entries.join(shared, "bucket").select("leader", "node").distinct()
-    followers = materialize(followers, "followers")
-    hoods = followers.groupBy("node").agg(F.min("leader")).toDF("leader", "hood")
-    return salted_join(followers, hoods, "leader").select("hood", "node").distinct()
-
-
-def _with_texts(nodes: DataFrame, members: DataFrame, docs: DataFrame, block_docs: int) -> DataFrame:
-    """The nodes that are in a neighbourhood, with a text and the ``load`` they put on a block."""
-    wanted = materialize(nodes.join(members, "node", "left_semi"), "wanted")
-    texts = docs.select(_row_key(), "text")
-    texts = texts.join(broadcast_if_small(wanted.select("row_key")), "row_key", "left_semi")
-    load = F.greatest(F.lit(1 / block_docs), F.least(F.col("n_shingles") / BLOCK_SHINGLES, F.lit(1)))
-    found = wanted.join(texts.dropDuplicates(["row_key"]), "row_key")
-    return found.select("node", "row_key", "n_shingles", "signature", "text", load.alias("load"))
+    members = gather(bands, nodes)
+    candidates = materialize(_with_texts(nodes.join(members, "node", "left_semi"), docs), "texts")
+    members = _thin_crowds(members, candidates, resemblance)
 
+    forest = star_forest(_confirm(block_tiles(members), candidates, resemblance))
+    if (crowd := members.where(F.col("n_blocks") > 1)).isEmpty():
+        return forest
+    tiles = straggler_tiles(_with_component(crowd, forest))
+    links = materialize(_confirm(tiles, candidates, resemblance), "links")
+    return forest if links.isEmpty() else star_forest(forest.union(links))
 
-def _weigh(members: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Members with their ``load``, and the ``n_members`` and ``n_blocks`` of their neighbourhood."""
-    loads = candidates.groupBy("node").agg(F.sum("load").alias("load"))
-    loaded = members.join(loads, "node")
-    sizes = loaded.groupBy("hood").agg(
-        F.count("*").alias("n_members"), F.ceil(F.sum("load")).alias("n_blocks")
-    )
-    return materialize(salted_join(loaded, sizes, "hood"), "members")
 
-
-def _rare_shingles(crowd: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """``(node, bucket)`` by prefix filtering (Chaudhuri, Ganti and Kaushik, 2006).
-
-    A linked pair has at least ``percent`` of either set in common. Its rarest common shingle thus
-    lies at least that far down both sets, when they are ordered from frequent to rare.
-    """
-    shingles = F.explode(resemblance.shingles("text")).alias("bucket")
-    entries = crowd.select("node", "row_key.text_hash", "n_shingles", shingles)
-    shared = materialize(entries.groupBy("bucket").count().where(F.col("count") > 1), "shingles")
-    frequent_first = Window.partitionBy("node", "text_hash").orderBy(F.desc("count"), "bucket")
-    return (
-        entries.join(shared, "bucket")
-        .withColumn("depth", F.row_number().over(frequent_first).cast("long"))
-        .where(100 * F.col("depth") >= resemblance.percent * F.col("n_shingles"))
-        .select("node", "bucket")
-    )
+def _with_texts(nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    wanted = materialize(nodes, "wanted")
+    texts = docs.select(_row_key(), readable_text("text").alias("text"))
+    texts = texts.join(broadcast_if_small(wanted.select("row_key")), "row_key", "left_semi")
+    return wanted.join(texts.dropDuplicates(["row_key"]), "row_key")
 
 
-def _block_tiles(members: DataFrame) -> DataFrame:
-    """Every block on its own, together with the hubs of its neighbourhood."""
-    is_hub = F.pmod(F.xxhash64("hood", "node"), "n_members") < HUBS_PER_NEIGHBOURHOOD
-    own = F.array(_block_of(F.col("n_blocks")))
-    blocks = F.when(is_hub, F.sequence(F.lit(0), F.col("n_blocks") - 1)).otherwise(own)
-    placed = members.select("hood", "node", F.explode(blocks).alias("block"))
-    return placed.withColumns({"other_block": F.col("block"), "component": F.col("node")})
+def _thin_crowds(members: DataFrame, candidates: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """Regroup each crowded neighbourhood by rare shingles, for as long as that halves it."""
 
+    def list_rare(tile: pa.Table) -> pa.Table:
+        rare = pa.array(rare_shingles(tile, resemblance), pa.list_(pa.int64()))
+        return tile.select(["hood", "n_members", "node"]).append_column("rare", rare)
 
-def _straggler_tiles(crowd: DataFrame) -> DataFrame:
-    """The blocks of nodes outside a neighbourhood's main component, against all of its blocks."""
-    parts = crowd.groupBy("hood", "component").agg(F.sum("load").alias("load"))
-    layouts = parts.groupBy("hood").agg(
-        F.max_by("component", F.struct("load", "component")).alias("main"),
-        F.ceil(F.max("load")).alias("n_inside"),
-        F.ceil(F.sum("load") - F.max("load")).alias("n_outside"),
-    )
-    n_inside, n_outside = F.col("n_inside"), F.col("n_outside")
-    is_inside = F.col("component") == F.col("main")
-    block = F.when(is_inside, n_outside + _block_of(n_inside)).otherwise(_block_of(n_outside))
-    n_met = F.when(is_inside, n_outside).otherwise(n_outside + n_inside)
-    return crowd.join(materialize(layouts.where(n_outside > 0), "layouts"), "hood").select(
-        "hood",
-        "node",
-        block.alias("block"),
-        F.explode(F.sequence(F.lit(0), n_met - 1)).alias("other_block"),
-        "component",
-    )
+    schema, settled = "hood array<long>, n_members long, node long, rare array<long>", []
+    while not (crowd := members.where("may_shrink")).isEmpty():
+        settled.append(members.where(~F.col("may_shrink")))
+        listed = materialize(_per_tile(block_tiles(crowd), candidates, list_rare, schema), "rare")
+        entries = listed.withColumn("shingle", F.explode("rare"))
+        members = gather(entries.withColumn("bucket", F.xxhash64("hood", "shingle")), candidates)
+    return union_all(members, *settled)
 
 
 def _confirm(tiles: DataFrame, candidates: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """The links ``(a, b)`` that tasks find between the two blocks of each tile."""
+    """``(node, root)`` for the components that tasks find to be one within a tile."""
     least_agreement = resemblance.least_agreement()
 
     def link(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by([("is_right", "ascending"), ("node", "ascending")])
-        rows = np.array(list(spanning_links(tile, resemblance, least_agreement)), int)
-        ends = np.sort(tile["node"].to_numpy()[rows.reshape(-1, 2)])
-        return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
+        tile = tile.sort_by("is_right")
+        before = tile["component"].to_numpy()
+        after = join_near_copies(tile, resemblance, least_agreement)
+        node, root = np.unique(np.stack([before, after])[:, before != after], axis=1)
+        return pa.table({"node": node, "root": root})
 
-    left, right = F.least("block", "other_block"), F.greatest("block", "other_block")
-    filled = tiles.join(candidates, "node").select(
-        F.struct("hood", left, right).alias("tile"),
-        (F.col("block") == left).alias("is_left"),
-        (F.col("block") == right).alias("is_right"),
-        *("node", "component", "signature", "text"),
-    )
-    return filled.groupBy("tile").applyInArrow(link, "a long, b long")
+    return _per_tile(tiles, candidates, link, "node long, root long")
 
 
-def _block_of(n_blocks: Column) -> Column:
-    return F.pmod(F.xxhash64("node"), n_blocks)
+def _per_tile(
+    tiles: DataFrame, candidates: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Apply ``work`` to the nodes of each tile, with their signatures and texts."""
+    left, right = F.least("block", "other_block"), F.greatest("block", "other_block")
+    filled = tiles.join(candidates.select("node", "signature", "text"), "node").withColumns(
+        {
+            "tile": F.struct("hood", left, right),
+            "is_left": F.col("block") == left,
+            "is_right": F.col("block") == right,
+        }
+    )
+    return filled.groupBy("tile").applyInArrow(work, schema)
 
 
-def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
-    joined = nodes.join(components, "node", "left")
+def _with_component(nodes: DataFrame, forest: DataFrame) -> DataFrame:
+    joined = nodes.join(forest, "node", "left")
     return joined.withColumn("component", F.coalesce("root", "node")).drop("root")

@@ -1,16 +1,18 @@
 """MinHash components, against comparing all pairs."""
 
 import math
+import random
 from collections import defaultdict
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import pytest
 
 from postlytics.llm import joins, plans
+from postlytics.llm.components import star_forest
 from postlytics.llm.minhash import Resemblance
 from postlytics.llm.near_dedup import drop_near_copies, near_copy_groups
 from tests.llm.corpus import documents, edited, in_order, numbered, prose, stored_texts, words_of
-from tests.support import evaluate
+from tests.support import evaluate, rows_of
 
 
 def shingles_of(text: str | None) -> set[tuple]:
@@ -38,7 +40,8 @@ def borderline_texts() -> list[str]:
     """Sets of 100 shingles with subsets at and just below 80 and 85, a chain, and short texts."""
     pairs = [(prose(n, 104), " ".join(prose(n, 104).split()[: n + 4])) for n in (79, 80, 84, 85)]
     chain = accumulate(range(25), lambda text, step: edited(text, step, 1), initial=prose(7))
-    short = ["One Two", "one\ttwo", "one two three", "É", "é", None, "", "x " * 9, "x " * 5, "x " * 4]
+    short = ["One Two", "one\ttwo", "one two three", "É", "é", None, ""]
+    short += ["x " * n for n in (9, 5, 4)]
     return [*(text for pair in pairs for text in pair), *sorted(chain, key=hash_of), *short]
 
 
@@ -68,6 +71,15 @@ def test_one_row_of_each_group_stays_even_without_broadcasts(spark, monkeypatch)
     assert in_order(remaining) == in_order(row for row in rows if row[0] in kept)
 
 
+def test_a_chain_a_hub_and_a_ring_each_become_one_star(spark):
+    chain = random.Random(5).sample(range(100), 100)
+    hub = [(299, spoke) for spoke in range(200, 299)]
+    links = [sorted(pair) for pair in (*pairwise(chain), *hub, *pairwise([300, 302, 301, 300]))]
+    forest = star_forest(spark.createDataFrame(links * 2, "root long, node long"))
+    nodes = [*range(1, 100), *range(201, 300), 301, 302]
+    assert rows_of(forest) == [(node, node // 100 * 100) for node in nodes]
+
+
 @pytest.mark.parametrize("percent", [50, 80, 85, 100])
 def test_bands_and_agreement_meet_the_miss_rate(percent):
     resemblance = Resemblance(percent)
