@@ -49,7 +49,7 @@ class BpeTokenizer:
             bool(config["model"].get("end_of_word_suffix")),
         )
         tables = tuple(_merge_tables(config["model"]))
-        self._encoding = spark.sparkContext.broadcast((tables, words, {}))
+        self._encoding = spark.sparkContext.broadcast((tables, words, []))
         self._decoding = spark.sparkContext.broadcast(_offset_table(config))
 
     def encode(self, text: ColumnOrName) -> Column:
@@ -99,7 +99,9 @@ class BpeTokenizer:
                     ids += encode_word(_mark_end(word) if marks_ends else word)
             return array("i", ids).tobytes()
 
-        return chunk_encoder(lambda chunks: map(encode_chunk, chunks), remembered)
+        return chunk_encoder(
+            lambda chunks: pa.array(map(encode_chunk, chunks), pa.large_binary()), remembered
+        )
 
     def _decode(self, lists: pa.ListArray) -> pa.Array:
         data, offsets, separator = self._decoding.value

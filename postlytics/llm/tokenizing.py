@@ -1,10 +1,11 @@
 """Tokenizing slices of texts inside a task, each distinct word once."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tokenizers
 from pyspark.sql import SparkSession
 
@@ -15,10 +16,11 @@ from postlytics.llm.words import split_chunks
 
 ID_BYTES = 4
 
-# These bound a worker's memory of chunks to about 150 MB. They change no result.
-MAX_REMEMBERED_CHUNKS = 690_000
-MAX_REMEMBERED_LENGTH = 32
+# Bounds what a worker keeps of the chunks that it has encoded. It changes no result.
+MAX_REMEMBERED_BYTES = 48 * 2**20
 
+_CHUNKS_PER_CALL = 8192
+_REMEMBERED = pa.schema({"chunk": pa.large_string(), "ids": pa.large_binary()})
 _PROBE = "Odd  cuts:\n\n it's 12 o'clock.\nYes \t no"
 
 
@@ -34,16 +36,16 @@ class LibraryTokenizer:
 
     def __init__(self, spark: SparkSession, path: str):
         library = chunkable_tokenizer(read_tokenizer_file(spark, path))
-        self._shared = spark.sparkContext.broadcast((library, {}))
+        self._shared = spark.sparkContext.broadcast((library, []))
 
     def encoder(self) -> Converter:
         """See ``TextTokenizer``."""
         library, remembered = self._shared.value
 
-        def encode_chunks(chunks: list[str]) -> list[bytes]:
+        def encode_chunks(chunks: list[str]) -> pa.Array:
             encoding = library.encode(chunks, is_pretokenized=True, add_special_tokens=False)
             bounds = np.searchsorted(encoding.word_ids, np.arange(len(chunks) + 1))
-            return as_list(cut_bytes(np.array(encoding.ids, np.int32), ID_BYTES * bounds))
+            return cut_bytes(np.array(encoding.ids, np.int32), ID_BYTES * bounds)
 
         return chunk_encoder(encode_chunks, remembered)
 
@@ -62,25 +64,31 @@ def chunkable_tokenizer(content: bytes) -> tokenizers.Tokenizer:
 
 
 def chunk_encoder(
-    encode_chunks: Callable[[list[str]], Iterable[bytes]], remembered: dict[str, bytes]
+    encode_chunks: Callable[[list[str]], pa.Array], remembered: list[pa.RecordBatch]
 ) -> Converter:
     """An encoder of whole texts, from one that gives the packed 32-bit ids of each chunk.
 
     Chunks in ``remembered`` are not encoded again. A Python worker unpacks a broadcast only once,
-    so a dictionary that was broadcast empty serves all of that worker's tasks.
+    so a list that was broadcast empty serves all of that worker's tasks.
     """
 
     def encode(texts: pa.Array) -> pa.ListArray:
-        chunks = split_chunks(texts)
-        distinct = as_list(chunks.distinct)
-        encoded = list(map(remembered.get, distinct))
-        places = [place for place, ids in enumerate(encoded) if ids is None]
-        unseen = [distinct[place] for place in places]
-        for place, chunk, ids in zip(places, unseen, encode_chunks(unseen), strict=True):
-            encoded[place] = ids
-            if len(chunk) <= MAX_REMEMBERED_LENGTH and len(remembered) < MAX_REMEMBERED_CHUNKS:
-                remembered[chunk] = ids
-        data, offsets = raw_bytes(pa.array(encoded, pa.large_binary()).take(chunks.codes))
+        chunks, known = split_chunks(texts), pa.Table.from_batches(remembered, _REMEMBERED)
+        places = pc.index_in(known["chunk"], chunks.distinct)
+        seen = places.drop_null().to_numpy()
+        unseen = np.delete(np.arange(len(chunks.distinct)), seen)
+        parts = known["ids"].filter(places.is_valid()).chunks
+        room = MAX_REMEMBERED_BYTES - known.nbytes
+        for start in range(0, len(unseen), _CHUNKS_PER_CALL):
+            some = chunks.distinct.take(unseen[start : start + _CHUNKS_PER_CALL])
+            parts.append(encode_chunks(as_list(some)))
+            room -= some.nbytes + parts[-1].nbytes
+            if room > 0:
+                remembered.append(pa.record_batch([some, parts[-1]], _REMEMBERED))
+
+        encoded = pa.chunked_array(parts, pa.large_binary()).combine_chunks()
+        rows = np.argsort(np.concatenate([seen, unseen]))
+        data, offsets = raw_bytes(encoded.take(rows[chunks.codes]))
         bounds = pa.array(offsets[chunks.bounds] // ID_BYTES, pa.int32())
         return pa.ListArray.from_arrays(bounds, data.view(np.int32))
 
