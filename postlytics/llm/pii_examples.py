@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from postlytics.llm.pii_candidates import CUES, HARMLESS_CUES, Span, iban_remainder, passes_luhn
 from postlytics.llm.words import STOP_WORDS
+from postlytics.sources.scratch import materialize
 
 N_EXAMPLES = 8_000
 
@@ -53,14 +54,17 @@ _LABELLED = pa.schema(
 
 
 def made_up_examples(spark: SparkSession, n: int = N_EXAMPLES, seed: int = 0) -> DataFrame:
-    """``n`` rows of ``text`` and its true ``spans``, the same under any partitioning."""
+    """``n`` rows of ``text`` and its true ``spans``, the same under any partitioning.
+
+    They are stored, so that a task that reads them needs one Python worker and not two.
+    """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for numbers in batches:
             rows = [_example(Random(f"{seed}:{number}")) for number in numbers["id"].to_pylist()]
             yield pa.record_batch(list(map(list, zip(*rows, strict=True))), schema=_LABELLED)
 
-    return spark.range(n).mapInArrow(write, from_arrow_schema(_LABELLED))
+    return materialize(spark.range(n).mapInArrow(write, from_arrow_schema(_LABELLED)), "examples")
 
 
 def _example(rng: Random) -> tuple[str, list[Span]]:
