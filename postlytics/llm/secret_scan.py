@@ -21,6 +21,9 @@ from postlytics.operators.skew import salted_join
 from postlytics.sources.scratch import materialize
 from postlytics.sources.storage import list_names, publish_bytes
 
+# Up to this share of unseen blobs, picking them out first spares the others a shuffle.
+INCREMENT_SHARE = 0.25
+
 
 class BlobLedger:
     """An append-only table of ``(blob_id, rule, start, end)`` under ``path``.
@@ -65,9 +68,10 @@ def scan_history(
     current = F.lit([rule.version() for rule in rules])
 
     unseen = materialize(_unseen_pairs(paths, ledger.entries(), current), "unseen")
-    if not unseen.isEmpty():
+    if n_unseen := unseen.count():
         blobs = versions.select(blob_id, readable_text("text").alias("text"))
-        if fits_broadcast(unseen.select("blob_id")):
+        is_increment = n_unseen <= INCREMENT_SHARE * paths.count()
+        if is_increment and fits_broadcast(unseen.select("blob_id")):
             blobs = blobs.join(F.broadcast(unseen.select("blob_id")), "blob_id", "left_semi")
         ledger.append(_scan(blobs.dropDuplicates(["blob_id"]).join(unseen, "blob_id"), rules))
 
