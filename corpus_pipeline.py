@@ -3,8 +3,12 @@
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
 the last return the columns of ``docs``. Each treats nulls, empty and long texts, ties, repeated
 rows, extra columns and an empty table as the operator that it calls describes.
+
+As a script: ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_PATH``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from postlytics.llm.exact_dedup import drop_exact_copies
@@ -16,7 +20,9 @@ from postlytics.llm.plans import BYTE_VOCABULARY, END_OF_DOCUMENT_ID
 from postlytics.llm.quality import keep_good_documents
 from postlytics.llm.tokenizer_files import tokenizer_path
 from postlytics.llm.tokenizing import LibraryTokenizer
-from postlytics.sources.scratch import materialize
+from postlytics.session import get_spark
+from postlytics.sources.scratch import materialize, temporary_scratch
+from postlytics.sources.storage import require_absent
 from postlytics.sources.tables import read_table
 
 
@@ -61,3 +67,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Run the pipeline, save its result in a new folder, and remove its own scratch tables."""
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output_path", help="a new folder for the packed pieces")
+    arguments = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or get_spark("corpus pipeline")
+    require_absent(spark, arguments.output_path)
+    with temporary_scratch(spark):
+        run(spark, arguments.data_dir).write.parquet(arguments.output_path)
+
+
+if __name__ == "__main__":
+    main()
