@@ -18,7 +18,8 @@ def test_each_stage_takes_effect_and_clean_documents_come_through(spark, tmp_pat
     rows = numbered([*clean, personal, *junk, *copies])
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
     library = Tokenizer.from_file(tokenizer_path(plans.BYTE_VOCABULARY))
-    pieces = corpus_pipeline.run(spark, str(tmp_path)).orderBy("doc_id").collect()
+    corpus_pipeline.main([str(tmp_path), f"{tmp_path}/out"])
+    pieces = spark.read.parquet(f"{tmp_path}/out").orderBy("doc_id").collect()
     texts = [library.decode(np.frombuffer(piece.tokens, "<u4")[:-1]) for piece in pieces]
     assert texts == [*clean, personal.replace("jo@mail.example.com", "[EMAIL]")]
 
