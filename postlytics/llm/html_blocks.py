@@ -51,6 +51,7 @@ _ENDED_BY = {
     **dict.fromkeys(("dd", "dt"), {"dd", "dt"}),
     **dict.fromkeys(("td", "th"), {"td", "th", "tr"}),
 }
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _DESCRIBES_STATE = re.compile(r"(?:has|no|with|without|tag|category)[-_]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -93,8 +94,8 @@ class Block:
 def page_blocks(html: str) -> list[Block]:
     """The visible blocks of a page in order. Unclosed, stray and cut-off tags are tolerated."""
     reader = _BlockReader()
-    # A marked section is a comment in HTML, but one of unknown kind would stop the parser.
-    reader.feed(html.replace("<![", "<! ["))
+    # The parser would stop at a marked section of unknown kind, or a reference of 5,000 digits.
+    reader.feed(_LONG_REFERENCE.sub(r"&#\1", html.replace("<![", "<! [")))
     reader.close()
     _mark_regions(reader.blocks, reader.regions)
     return reader.blocks

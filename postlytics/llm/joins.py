@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from postlytics.operators.skew import ROW_OVERHEAD_BYTES
 
-BROADCAST_LIMIT_BYTES = 64 * 2**20
+BROADCAST_LIMIT_BYTES = 32 * 2**20
 
 
 def fits_broadcast(stored: DataFrame) -> bool:

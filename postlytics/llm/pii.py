@@ -149,12 +149,15 @@ def train_detector(
 
 
 def redact_documents(docs: DataFrame, detector: PiiDetector) -> DataFrame:
-    """All rows and columns of ``docs``, with ``text`` redacted and any ``n_chars`` to match it."""
-    redacted = docs.withColumn("text", detector.redact("text"))
-    if "n_chars" not in docs.columns:
-        return redacted
-    n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
-    return redacted.withColumn("n_chars", F.coalesce(n_chars, "n_chars"))
+    """All rows and columns of ``docs``, with ``text`` redacted. Clean rows are left as they are.
+
+    Where a text changes, so does its ``n_chars``, if there is such a column.
+    """
+    changes = {"text": detector.redact("text")}
+    if "n_chars" in docs.columns:
+        length = F.length(changes["text"]).cast(docs.schema["n_chars"].dataType)
+        changes["n_chars"] = F.coalesce(F.when(changes["text"] != F.col("text"), length), "n_chars")
+    return docs.withColumns(changes)
 
 
 def _as_matrix(features: pa.Array) -> np.ndarray:

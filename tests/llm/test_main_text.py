@@ -61,6 +61,11 @@ def test_odd_markup(page, text):
     assert article_text(page, BlockRules()) == text
 
 
+def test_a_reference_may_have_any_number_of_digits():
+    page = f"<article>&#{'0' * 5000}65; &#{'9' * 5000};"
+    assert article_text(page, BlockRules()) == "A \ufffd"
+
+
 def test_undecided_blocks_follow_their_nearest_decided_neighbours():
     labels = {"+": Label.GOOD, "-": Label.BAD, "L": Label.LIKELY, "s": Label.SHORT}
     stays = inherit_labels([labels[mark] for mark in "s+ss+s-L-sLs+L"])

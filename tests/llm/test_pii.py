@@ -112,6 +112,7 @@ def test_redaction_changes_only_documents_with_personal_data(spark, detector):
     rows = numbered([*ODD_TEXTS, prose(0), "at a@b.example"])
     redacted = redact_documents(documents(spark, rows), detector)
     assert rows_of(redacted) == numbered([*ODD_TEXTS, prose(0), "at [EMAIL]"])
+    assert redacted._jdf.queryExecution().sparkPlan().toString().count("convert_texts(") == 1
 
 
 def test_training_needs_both_kinds_of_candidate(spark):
