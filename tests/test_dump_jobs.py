@@ -3,6 +3,7 @@
 import json
 from collections import Counter
 from decimal import Decimal
+from unittest.mock import Mock
 
 from postlytics.jobs import counting, store
 from postlytics.operators.posts import latest_versions
@@ -85,3 +86,13 @@ def test_a_backslash_and_a_tab_stay_different_in_entity_files(spark, tmp_path):
     counting.split_entities_by_kind(spark, f"{tmp_path}/posts", f"{tmp_path}/out")
     assert lines_in(tmp_path / "out" / "entities" / "kind=hashtag") == [r"a\tb", r"a\\tb"]
     assert lines_in(tmp_path / "out" / "counts" / "kind=hashtag") == ["a\\tb\t1", "a\\\\tb\t1"]
+
+
+def test_the_entity_list_comes_from_a_pass_that_parses_only_entities(spark, tmp_path, monkeypatch):
+    storing = Mock(wraps=counting.materialize)
+    monkeypatch.setattr(counting, "materialize", storing)
+    dump = write_lines(tmp_path / "dump" / "a.json", dump_line(hashtags=["a"], urls=["u"]))
+    counting.list_entities(spark, dump, f"{tmp_path}/out")
+    plan = storing.call_args.args[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert "expanded_url" in plan
+    assert "full_text" not in plan

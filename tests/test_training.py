@@ -286,3 +286,29 @@ def test_the_trained_sequence_model_beats_the_commonest_class(spark, large_dir,
     assert all(row.tested_epoch == best["epoch"] and row.confidence > 1 / 3 for row in tested)
     untested = result.rows.where("split != 'test'")
     assert set(rows_of(untested, "predicted_label", "confidence", "tested_epoch")) == {(None,) * 3}
+
+
+def test_the_sequence_plans_ask_for_the_full_model(spark, awkward_dir, monkeypatch):
+    def train_briefly(split, vocabulary, run_path, options, epochs):
+        assert (options, epochs) == (None, 50)
+        narrow = SequenceSettings(width=4, units=3, shards=2)
+        return train_sequence_model(split, vocabulary, run_path, narrow, 1)
+
+    monkeypatch.setattr(training, "train_sequence_model", train_briefly)
+    assert rows_of(models.train_sequence_model(spark, awkward_dir), "epoch", "kept") == [(0, True)]
+    assert models.evaluate_trained_sequence_model(spark, awkward_dir).dtypes[2:] == [
+        *((name, "string") for name in ("true_label", "split", "predicted_label")),
+        ("confidence", "double"),
+        ("tested_epoch", "int"),
+    ]
+
+
+def test_restarts_list_their_stale_checkpoints_and_need_no_embeddings(spark, awkward_dir, tmp_path):
+    too_wide = Vocabulary.of(stored_vocabulary(spark, awkward_dir).table, broadcast_limit=10)
+    split = dataset.split_dataset(spark, awkward_dir)
+    for stop_after in (1, 3, None):
+        train_classifier(split, too_wide, str(tmp_path), 6, stop_after)
+    run = TrainingRun(spark, str(tmp_path))
+    needed = {report["checkpoint_dir_name"] for report in [*run.best_reports(), run.reports[-1]]}
+    files = (tmp_path / "checkpoints").glob("epoch-*")
+    assert run.stale_checkpoints() == sorted(str(file) for file in files if file.name not in needed)
