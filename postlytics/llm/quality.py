@@ -121,8 +121,8 @@ def keep_good_documents(
 
 def _measured(docs: DataFrame, carried: Column) -> DataFrame:
     group = [F.col(name).cast("string").alias(name) for name in ("lang", "source")]
-    measured = docs.select(carried, *group, text_statistics("text").alias("statistics"))
-    return measured.select("*", "statistics.*").drop("statistics")
+    # Filters are not pushed through a generator, so no rule measures the text a second time.
+    return docs.select(carried, *group, F.inline(F.array(text_statistics("text"))))
 
 
 def _ratio(rule: Rule) -> Column:

@@ -53,7 +53,9 @@ def test_one_text_is_judged_by_the_habits_of_its_source(spark):
     assert rows_of(rejected, "doc_id", "broken_rules") == [
         (doc_id, ["symbols"]) for doc_id in (0, 3000, 3001, 3002)
     ]
-    assert in_order(quality.keep_good_documents(docs, thresholds).collect()) == in_order(rows[1:-3])
+    kept = quality.keep_good_documents(docs, thresholds)
+    assert kept._jdf.queryExecution().sparkPlan().toString().count("convert_texts(") == 1
+    assert in_order(kept.collect()) == in_order(rows[1:-3])
 
 
 def test_each_kind_of_junk_breaks_its_own_rule(spark):
