@@ -5,23 +5,20 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import tokenizers
 from pyspark.sql import SparkSession
 
 from postlytics.errors import InputError
 from postlytics.llm.batches import Converter, as_list, cut_bytes, raw_bytes
 from postlytics.llm.tokenizer_files import read_tokenizer_file
+from postlytics.llm.word_memory import recall_or_compute
 from postlytics.llm.words import split_chunks
 
 ID_BYTES = 4
 
-# Bounds what a worker keeps of the chunks that it has encoded. It changes no result.
-MAX_REMEMBERED_BYTES = 48 * 2**20
-
-_CHUNKS_PER_CALL = 8192
-_REMEMBERED = pa.schema({"chunk": pa.large_string(), "ids": pa.large_binary()})
-_PROBE = "Odd  cuts:\n\n it's 12 o'clock.\nYes \t no"
+# Cutting these off spares a word from being encoded again with each of them.
+_CLOSING_MARKS = b".,"
+_PROBE = "Odd  cuts:\n\n it's 12 o'clock.\nYes, etc. \t no"
 
 
 class TextTokenizer(Protocol):
@@ -55,40 +52,23 @@ def chunkable_tokenizer(content: bytes) -> tokenizers.Tokenizer:
     library = tokenizers.Tokenizer.from_buffer(content)
     library.no_padding()
     library.no_truncation()
-    probe = split_chunks(pa.array([_PROBE]))
+    probe = split_chunks(pa.array([_PROBE]), _CLOSING_MARKS)
     chunks = as_list(probe.distinct.take(probe.codes))
     in_chunks = library.encode(chunks, is_pretokenized=True, add_special_tokens=False)
     if in_chunks.ids != library.encode(_PROBE, add_special_tokens=False).ids:
-        raise InputError("the tokenizer must end its words before white space, and add no prefix")
+        raise InputError("the tokenizer must end words at spaces and punctuation and add no prefix")
     return library
 
 
 def chunk_encoder(
     encode_chunks: Callable[[list[str]], pa.Array], remembered: list[pa.RecordBatch]
 ) -> Converter:
-    """An encoder of whole texts, from one that gives the packed 32-bit ids of each chunk.
-
-    Chunks in ``remembered`` are not encoded again. A Python worker unpacks a broadcast only once,
-    so a list that was broadcast empty serves all of that worker's tasks.
-    """
+    """An encoder of whole texts, from one that gives the packed 32-bit ids of each chunk."""
 
     def encode(texts: pa.Array) -> pa.ListArray:
-        chunks, known = split_chunks(texts), pa.Table.from_batches(remembered, _REMEMBERED)
-        places = pc.index_in(known["chunk"], chunks.distinct)
-        seen = places.drop_null().to_numpy()
-        unseen = np.delete(np.arange(len(chunks.distinct)), seen)
-        parts = known["ids"].filter(places.is_valid()).chunks
-        room = MAX_REMEMBERED_BYTES - known.nbytes
-        for start in range(0, len(unseen), _CHUNKS_PER_CALL):
-            some = chunks.distinct.take(unseen[start : start + _CHUNKS_PER_CALL])
-            parts.append(encode_chunks(as_list(some)))
-            room -= some.nbytes + parts[-1].nbytes
-            if room > 0:
-                remembered.append(pa.record_batch([some, parts[-1]], _REMEMBERED))
-
-        encoded = pa.chunked_array(parts, pa.large_binary()).combine_chunks()
-        rows = np.argsort(np.concatenate([seen, unseen]))
-        data, offsets = raw_bytes(encoded.take(rows[chunks.codes]))
+        chunks = split_chunks(texts, _CLOSING_MARKS)
+        encoded = recall_or_compute(chunks.distinct, encode_chunks, pa.large_binary(), remembered)
+        data, offsets = raw_bytes(encoded.take(chunks.codes))
         bounds = pa.array(offsets[chunks.bounds] // ID_BYTES, pa.int32())
         return pa.ListArray.from_arrays(bounds, data.view(np.int32))
 

@@ -61,18 +61,22 @@ def split_lines(texts: pa.Array) -> Parts:
     return _non_empty(lines, pc.ascii_trim_whitespace(lines.values))
 
 
-def split_chunks(texts: pa.Array) -> Parts:
+def split_chunks(texts: pa.Array, closing_marks: bytes = b"") -> Parts:
     """Words with the white space before them, which together give back the whole text.
 
     A chunk starts at each space or line feed that follows something other than white space. The
-    tokenizers used here form no token across such a place.
+    tokenizers used here form no token across such a place. One of the ``closing_marks`` between a
+    small ASCII letter and such a place is a chunk of its own.
     """
     data, offsets = raw_bytes(texts)
     gaps = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
     last = data.take(gaps - 1, mode="clip")
-    last_two = data.take(gaps - 2, mode="clip").astype(np.uint16) << 8 | last
+    second_last = data.take(gaps - 2, mode="clip")
+    last_two = second_last.astype(np.uint16) << 8 | last
+    after_letter = (second_last >= ord("a")) & (second_last <= ord("z"))
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[gaps] = (last > ord(" ")) & ~np.isin(last_two, _WIDE_SPACE_ENDS)
+    is_cut[gaps[after_letter & np.isin(last, np.frombuffer(closing_marks, np.uint8))] - 1] = True
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     coded = cut_bytes(data, cuts).dictionary_encode()

@@ -31,6 +31,7 @@ def scrambled_texts() -> list[str]:
     """Deliberately garbled text, made up to put every kind of character beside every other."""
     rng = random.Random(2)
     parts = [*" \n\t\r\x0b\x1c\x85\xa0 　'.!1éΣİ́日😀à", "  ", "'s", "the", "<|endoftext|>"]
+    parts += ["end.", "and,"]
     anything = [chr(point) for point in range(0x20000) if not 0xD800 <= point < 0xE000]
     return ["".join(rng.choices(pool, k=25)) for pool in [parts] * 400 + [anything] * 100]
 
