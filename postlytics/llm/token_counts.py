@@ -2,14 +2,14 @@
 
 The best segmentation of a prefix does not depend on what follows it (Kudo, "Subword
 Regularization", 2018). Each task therefore inserts its distinct pre-tokens in a trie, and computes
-a node's forward score and token count once, for all pre-tokens that pass through it.
+a node's forward score and token count once, for all pre-tokens that pass through it. Terminal
+counts are stored beyond the task, so a pre-token that comes again is not even walked.
 """
 
 import math
 from array import array
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from sentencepiece import SentencePieceProcessor
 
 from postlytics.llm.batches import Converter, as_list, map_texts, struct_of
 from postlytics.llm.tokenizer_files import read_tokenizer_file
+from postlytics.llm.word_memory import recall_or_compute
 from postlytics.llm.words import split_chunks
 
 MAX_TRIE_NODES = 1_300_000
@@ -70,19 +71,22 @@ def count_tokens(
     one per byte if the model falls back on bytes. A trie that outgrows ``max_nodes`` is started
     afresh, which costs time and changes no count.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model.proto, _by_ending(model.scores)))
+    shared = docs.sparkSession.sparkContext.broadcast((model.proto, _by_ending(model.scores), []))
     unknown_score = min(model.scores.values()) - _UNKNOWN_PENALTY
     byte_fallback = model.byte_fallback
 
     def prepare() -> Converter:
-        proto, endings = shared.value
+        proto, endings, terminals = shared.value
         normalize = SentencePieceProcessor(model_proto=proto).normalize
         trie = PrefixTrie(endings, unknown_score, byte_fallback, max_nodes)
 
+        def insert(unseen: list[str]) -> pa.Array:
+            return pa.array(map(trie.insert, unseen), pa.int64())
+
         def count(texts: pa.Array) -> pa.Array:
             normalized = [normalize(text).replace(_SPACE_MARK, " ") for text in as_list(texts)]
             pretokens = split_chunks(pa.array(normalized, pa.large_string()))
-            counts = np.fromiter(map(trie.insert, as_list(pretokens.distinct)), np.int64)
+            counts = recall_or_compute(pretokens.distinct, insert, pa.int64(), terminals)
             return struct_of(n_pretokens=pretokens.counts(), n_tokens=pretokens.total(counts))
 
         return count
