@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlytics.llm import exact_dedup, near_dedup, packing, quality, sharding, token_counts
-from postlytics.llm.batches import text_or_empty
 from postlytics.llm.bpe import BpeTokenizer
 from postlytics.llm.main_text import extract_pages
 from postlytics.llm.minhash import Resemblance
@@ -77,10 +76,10 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot, when the corpus is cut by id into equal numbers of bytes."""
-    return sharding.assign_shards(_documents(spark, data_dir), N_SHARDS).select(
+    return sharding.shard_manifest(_documents(spark, data_dir), N_SHARDS).select(
         "doc_id",
         "size",
-        F.crc32(text_or_empty("text")).alias("text_crc32"),
+        "text_crc32",
         F.lit("bytes").alias("law"),
         "shard",
         "slot",

@@ -12,6 +12,9 @@ from postlytics.sources.tables import save_table
 # What a record takes besides its text: one 64-bit id.
 RECORD_OVERHEAD_BYTES = 8
 
+# The input partition comes last in the key, so that even copies of one row can be spread.
+_ORDER = ("key", "text_hash", "origin")
+
 
 def assign_shards(docs: DataFrame, n_shards: int, order_by: Column | str = "doc_id") -> DataFrame:
     """``docs`` with each row's ``size``, ``shard`` and ``slot`` in that shard. This runs jobs.
@@ -24,9 +27,33 @@ def assign_shards(docs: DataFrame, n_shards: int, order_by: Column | str = "doc_
     A null text has no bytes. Null keys come first, equal keys are ordered by a hash of the text,
     and repeated rows get a slot each. Columns that have one of the three new names are replaced.
     """
+    return _place(_records(docs, order_by, F.struct("*")), n_shards)
+
+
+def shard_manifest(docs: DataFrame, n_shards: int, order_by: Column | str = "doc_id") -> DataFrame:
+    """Where ``assign_shards`` puts each row: ``doc_id, text_crc32, size, shard, slot``.
+
+    Texts are read once, and neither shuffled nor stored. This runs jobs.
+    """
+    entry = F.struct("doc_id", F.crc32(text_or_empty("text")).alias("text_crc32"))
+    return _place(materialize(_records(docs, order_by, entry), "records"), n_shards)
+
+
+def write_shards(sharded: DataFrame, path: str) -> DataFrame:
+    """Write the result of ``assign_shards`` as new Parquet folders ``shard=N``, with no shuffle."""
+    return save_table(sharded.sortWithinPartitions("shard", "slot"), path, partition_by=["shard"])
+
+
+def _records(docs: DataFrame, order_by: Column | str, row: Column) -> DataFrame:
+    size = F.octet_length(text_or_empty("text")).cast("long") + RECORD_OVERHEAD_BYTES
+    records = docs.select(order_by, F.xxhash64("text"), F.spark_partition_id(), size, row)
+    return records.toDF(*_ORDER, "size", "row")
+
+
+def _place(records: DataFrame, n_shards: int) -> DataFrame:
     if n_shards < 1:
         raise InputError("there must be at least one shard")
-    ranges = materialize(_sorted_ranges(docs, order_by), "ranges")
+    ranges = materialize(_sorted_ranges(records), "ranges")
     runs = materialize(_shard_runs(ranges.select("part", "position", "size"), n_shards), "runs")
     in_run = F.col("position").between(F.col("first"), F.col("last"))
     placed = ranges.join(broadcast_if_small(runs), "part").where(in_run)
@@ -37,28 +64,10 @@ def assign_shards(docs: DataFrame, n_shards: int, order_by: Column | str = "doc_
     )
 
 
-def write_shards(sharded: DataFrame, path: str) -> DataFrame:
-    """Write the result of ``assign_shards`` as new Parquet folders ``shard=N``, with no shuffle."""
-    return save_table(sharded.sortWithinPartitions("shard", "slot"), path, partition_by=["shard"])
-
-
-def _sorted_ranges(docs: DataFrame, order_by: Column | str) -> DataFrame:
-    # The input partition comes last in the key, so that even copies of one row can be spread.
-    keyed = docs.select(
-        order_by, F.xxhash64("text"), F.spark_partition_id(), F.struct("*")
-    ).toDF("key", "text_hash", "origin", "row")
-    order = ["key", "text_hash", "origin"]
-    size = F.octet_length(text_or_empty("row.text")).cast("long") + RECORD_OVERHEAD_BYTES
-    return (
-        keyed.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .select(
-            "row",
-            size.alias("size"),
-            F.spark_partition_id().alias("part"),
-            F.monotonically_increasing_id().alias("position"),
-        )
-    )
+def _sorted_ranges(records: DataFrame) -> DataFrame:
+    ordered = records.repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER)
+    part, position = F.spark_partition_id(), F.monotonically_increasing_id()
+    return ordered.select("row", "size", part.alias("part"), position.alias("position"))
 
 
 def _shard_runs(sizes: DataFrame, n_shards: int) -> DataFrame:

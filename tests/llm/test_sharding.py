@@ -6,8 +6,9 @@ from collections import Counter, defaultdict
 import pytest
 
 from postlytics.llm import plans
-from postlytics.llm.sharding import assign_shards, write_shards
+from postlytics.llm.sharding import assign_shards, shard_manifest, write_shards
 from postlytics.session import session_settings
+from postlytics.sources import scratch
 from tests.llm.corpus import documents, numbered, prose, stored_texts
 
 
@@ -42,3 +43,15 @@ def test_shards_span_ranges_and_are_written_whole(spark, tmp_path, n_shards):
     assert Counter(row[:5] for row in written) == Counter(rows)
     assert_cut_by_one_running_sum(written, n_shards)
     assert len(list((tmp_path / "out").glob("shard=*"))) == n_shards
+
+
+def test_the_manifest_names_the_same_places_and_stores_no_text(spark, tmp_path, monkeypatch):
+    rows = numbered([prose(seed, 5000 + 100 * seed) for seed in range(40)])
+    docs = documents(spark, rows)
+    monkeypatch.setattr(scratch, "scratch_path", lambda _, purpose: f"{tmp_path}/{purpose}")
+    manifest = shard_manifest(docs, 7).drop("text_crc32")
+    monkeypatch.undo()
+    expected = assign_shards(docs, 7).select(manifest.columns)
+    assert sorted(manifest.collect()) == sorted(expected.collect())
+    stored_bytes = sum(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
+    assert 0 < stored_bytes < sum(n_chars for *_, n_chars in rows) / 50
