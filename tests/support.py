@@ -1,7 +1,8 @@
 """Helpers that several test modules share."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -62,6 +63,18 @@ def write_lines(path: Path, *lines: str) -> str:
     return str(path.parent)
 
 
+@contextmanager
+def reported_cores(spark: SparkSession, n_cores: int) -> Iterator[None]:
+    """Make Spark split and size its work as on a cluster of ``n_cores``."""
+    live_settings = spark.sparkContext._jsc.sc().conf()
+    live_settings.set("spark.default.parallelism", str(n_cores))
+    try:
+        assert spark.sparkContext.defaultParallelism == n_cores
+        yield
+    finally:
+        live_settings.remove("spark.default.parallelism")
+
+
 def _type_name(data_type: pa.DataType) -> str:
     if pa.types.is_list(data_type):
         return f"list of {_type_name(data_type.value_type)}"

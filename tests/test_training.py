@@ -28,10 +28,13 @@ from postlytics.plans import dataset, dataset_sql, models
 from postlytics.plans.inputs import exported, stored_vocabulary
 from postlytics.session import session_settings
 from tests.fake_services import calls_in, recording_service
-from tests.support import lines_in, open_tables, rows_of
+from tests.support import lines_in, open_tables, reported_cores, rows_of
 
 LABELED = "id_str string, cleaned_text string, sentiment_label string"
 
+# Partitions and cores.
+CLUSTERS = [(1, 1), (7, 18)]
+
 
 def quality(pairs) -> tuple[float, float, float]:
     """Accuracy, the commonest true class's share, and macro F1 of (true, predicted) pairs."""
@@ -248,13 +251,13 @@ def test_learned_embeddings_cover_the_vocabulary_and_start_the_sequence_model(sp
     assert start["lstm.weight_ih_l1_reverse"].shape == (1024, 512)
 
 
-def test_one_optimizer_runs_through_all_averages_under_any_partitioning(spark, tiny_dir):
+def test_one_optimizer_runs_through_all_averages_on_any_cluster(spark, tiny_dir):
     split, vocabulary = dataset.split_dataset(spark, tiny_dir), stored_vocabulary(spark, tiny_dir)
     options = SequenceSettings(width=4, units=3, batch_size=4, shards=2, steps_per_average=8)
     states = []
-    for n_partitions in (1, 7):
+    for n_partitions, n_cores in CLUSTERS:
         settings = {"spark.sql.shuffle.partitions": str(n_partitions)}
-        with session_settings(spark, settings):
+        with session_settings(spark, settings), reported_cores(spark, n_cores):
             trainer = SequenceTrainer(split.repartition(n_partitions), vocabulary, options)
             first, _ = trainer.run_epoch(trainer.initial_state(), 0)
             states.append(trainer.run_epoch(first, 1)[0])
@@ -265,13 +268,14 @@ def test_one_optimizer_runs_through_all_averages_under_any_partitioning(spark, t
         np.testing.assert_allclose(tensor, states[1][name], rtol=1e-5)
 
 
-def test_embeddings_do_not_depend_on_the_partitioning(spark, tiny_dir):
+def test_embeddings_do_not_depend_on_the_cluster(spark, tiny_dir):
     texts, vocabulary = dataset.trainable_posts(spark, tiny_dir), stored_vocabulary(spark, tiny_dir)
-    one, other = (
-        rows_of(learn_embeddings(texts.repartition(n), vocabulary, width=4), "token", "embedding")
-        for n in (1, 7)
-    )
-    np.testing.assert_allclose([v for _, v in one], [v for _, v in other], atol=1e-5)
+    vectors = []
+    for n_partitions, n_cores in CLUSTERS:
+        with reported_cores(spark, n_cores):
+            learned = learn_embeddings(texts.repartition(n_partitions), vocabulary, width=4)
+        vectors.append([vector for _, vector in rows_of(learned, "token", "embedding")])
+    np.testing.assert_allclose(*vectors, atol=1e-5)
 
 
 def test_the_trained_sequence_model_beats_the_commonest_class(spark, large_dir, tmp_path):
