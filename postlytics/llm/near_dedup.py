@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from postlytics.llm.batches import readable_text
 from postlytics.llm.components import star_forest
-from postlytics.llm.joins import broadcast_if_small
+from postlytics.llm.joins import rows_among, rows_not_among
 from postlytics.llm.minhash import Resemblance, join_near_copies, rare_shingles
 from postlytics.llm.neighbourhoods import block_tiles, gather, straggler_tiles
 from postlytics.operators.frames import union_all
@@ -53,10 +53,9 @@ def drop_near_copies(
     surplus = verdicts.where(~F.col("kept") | (F.col("count") > 1)).drop("count")
     surplus = materialize(surplus, "surplus")
     rows = docs.select(_row_key(), F.struct("*").alias("row"))
-    kept = rows.join(broadcast_if_small(surplus), "row_key", "left_anti")
+    kept = rows_not_among(rows, surplus, "row_key")
     if not (repeated := surplus.where("kept")).isEmpty():
-        repeats = rows.join(broadcast_if_small(repeated), "row_key", "left_semi")
-        kept = kept.union(repeats.dropDuplicates(["row_key"]))
+        kept = kept.union(rows_among(rows, repeated, "row_key").dropDuplicates(["row_key"]))
     return kept.select("row.*")
 
 
@@ -107,8 +106,7 @@ def _link_nodes(docs: DataFrame, nodes: DataFrame, resemblance: Resemblance) ->
 def _with_texts(nodes: DataFrame, docs: DataFrame) -> DataFrame:
     wanted = materialize(nodes, "wanted")
     texts = docs.select(_row_key(), readable_text("text").alias("text"))
-    texts = texts.join(broadcast_if_small(wanted.select("row_key")), "row_key", "left_semi")
-    return wanted.join(texts.dropDuplicates(["row_key"]), "row_key")
+    return wanted.join(rows_among(texts, wanted, "row_key").dropDuplicates(["row_key"]), "row_key")
 
 
 def _thin_crowds(members: DataFrame, candidates: DataFrame, resemblance: Resemblance) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlytics.llm.batches import readable_text
-from postlytics.llm.joins import fits_broadcast
+from postlytics.llm.joins import rows_among
 from postlytics.llm.secret_rules import RULES, SecretRule
 from postlytics.operators.skew import salted_join
 from postlytics.sources.scratch import materialize
@@ -70,9 +70,8 @@ def scan_history(
     unseen = materialize(_unseen_pairs(paths, ledger.entries(), current), "unseen")
     if n_unseen := unseen.count():
         blobs = versions.select(blob_id, readable_text("text").alias("text"))
-        is_increment = n_unseen <= INCREMENT_SHARE * paths.count()
-        if is_increment and fits_broadcast(unseen.select("blob_id")):
-            blobs = blobs.join(F.broadcast(unseen.select("blob_id")), "blob_id", "left_semi")
+        if n_unseen <= INCREMENT_SHARE * paths.count():
+            blobs = rows_among(blobs, unseen, "blob_id")
         ledger.append(_scan(blobs.dropDuplicates(["blob_id"]).join(unseen, "blob_id"), rules))
 
     place = F.array_position(current, F.col("rule")).cast("int")
