@@ -42,14 +42,24 @@ def near_copy_groups(
     ``component_id`` is the smallest id that links lead to, and ``kept`` says that it is the row's
     own. ``block_docs`` bounds what a task holds at once, and changes no result.
     """
-    return _label_rows(docs, resemblance, block_docs).drop("row_key")
+    doc_id, component_id = F.col("row_key.doc_id"), F.col("least_key.doc_id")
+    return _label_rows(docs, resemblance, block_docs).select(
+        doc_id.alias("doc_id"),
+        "n_shingles",
+        component_id.alias("component_id"),
+        doc_id.eqNullSafe(component_id).alias("kept"),
+    )
 
 
 def drop_near_copies(
     docs: DataFrame, resemblance: Resemblance = Resemblance(), block_docs: int = BLOCK_DOCS
 ) -> DataFrame:
-    """The kept document of each group, once even if its row is repeated. This runs jobs."""
-    verdicts = _label_rows(docs, resemblance, block_docs).groupBy("row_key", "kept").count()
+    """Exactly one row of each group: the one with the smallest id. This runs jobs.
+
+    If several rows of the group have that id, a hash of the text decides between them.
+    """
+    is_least = (F.col("row_key") == F.col("least_key")).alias("kept")
+    verdicts = _label_rows(docs, resemblance, block_docs).groupBy("row_key", is_least).count()
     surplus = verdicts.where(~F.col("kept") | (F.col("count") > 1)).drop("count")
     surplus = materialize(surplus, "surplus")
     rows = docs.select(_row_key(), F.struct("*").alias("row"))
@@ -64,10 +74,10 @@ def _row_key() -> Column:
 
 
 def _label_rows(docs: DataFrame, resemblance: Resemblance, block_docs: int) -> DataFrame:
+    """For every row: its ``row_key``, ``n_shingles``, and the ``least_key`` of its group."""
     sketched = docs.select(_row_key(), resemblance.sketch("text").alias("sketch"))
     sketches = materialize(sketched.select("row_key", "sketch.*"), "sketches")
-    doc_id = F.col("row_key.doc_id")
-    is_linkable = doc_id.isNotNull() & (F.col("n_shingles") > 0)
+    is_linkable = F.col("row_key.doc_id").isNotNull() & (F.col("n_shingles") > 0)
     nodes = (
         sketches.where(is_linkable)
         .groupBy("set_key", "n_shingles")
@@ -78,14 +88,13 @@ def _label_rows(docs: DataFrame, resemblance: Resemblance, block_docs: int) -> D
     nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
 
     placed = _with_component(nodes, _link_nodes(docs, nodes, resemblance))
-    names = placed.groupBy("component").agg(F.min(doc_id).alias("component_id"))
-    labels = placed.join(materialize(names, "names"), "component").select("set_key", "component_id")
+    names = placed.groupBy("component").agg(F.min("row_key").alias("least_key"))
+    labels = placed.join(materialize(names, "names"), "component").select("set_key", "least_key")
     labelled = union_all(
         sketches.where(is_linkable).join(labels, "set_key"),
-        sketches.where(~is_linkable).withColumn("component_id", doc_id),
+        sketches.where(~is_linkable).withColumn("least_key", F.col("row_key")),
     )
-    kept = doc_id.eqNullSafe(F.col("component_id")).alias("kept")
-    return labelled.select(doc_id.alias("doc_id"), "n_shingles", "component_id", kept, "row_key")
+    return labelled.select("row_key", "n_shingles", "least_key")
 
 
 def _link_nodes(docs: DataFrame, nodes: DataFrame, resemblance: Resemblance) -> DataFrame:

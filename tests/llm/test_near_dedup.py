@@ -97,3 +97,11 @@ def test_signatures_agree_as_often_as_their_sets_overlap(spark):
         a, b = shingles_of(original), shingles_of(text)
         agreement = sum(x == y for x, y in zip(first, signature, strict=True)) / len(first)
         assert agreement == pytest.approx(len(a & b) / len(a | b), abs=0.08)
+
+
+def test_one_row_of_a_group_stays_even_if_several_have_its_smallest_id(spark):
+    text, other = prose(1, 300), prose(2, 300)
+    texts = [(1, text), (1, text.upper()), (1, edited(text, 0, 1)), (1, other), (2, text)]
+    docs = documents(spark, [(doc_id, own, "en", "web", len(own)) for doc_id, own in texts])
+    kept = drop_near_copies(docs).collect()
+    assert sorted((row.doc_id, row.text == other) for row in kept) == [(1, False), (1, True)]
