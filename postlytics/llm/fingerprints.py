@@ -8,7 +8,8 @@ Efficient Algorithms for Fundamental Big Data Problems" (2013):
 2. Every owner answers each message with one bit per fingerprint: whether it saw that one twice.
 3. Every partition picks up its answers and flags its rows, which have stayed where they were.
 
-Messages and answers are tables in the shared scratch folder, so any task can be run again.
+Messages and answers are tables in the shared scratch folder, so any task can be run again. Where
+only Spark can open that folder, the answers reach the partitions as one filter of bounded size.
 """
 
 import math
@@ -18,13 +19,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame
+from pyarrow.fs import FileSystem, FileType
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlytics.llm.golomb import decode_sorted, encode_sorted
+from postlytics.llm.joins import probe_rows
 from postlytics.operators.frames import task_count
-from postlytics.sources.scratch import scratch_path
+from postlytics.sources.scratch import materialize, scratch_path
 from postlytics.sources.storage import hadoop_path
 from postlytics.sources.tables import save_table
 
@@ -50,10 +52,46 @@ def flag_suspects(
     sent = _messages(rows.select(fingerprint), span).withColumn("sender", F.spark_partition_id())
     sent = save_table(sent, f"{folder}/sent", partition_by=["sender"])
     answers = sent.groupBy("owner").applyInArrow(_answer, "owner long, bitmap binary, sender int")
-    save_table(answers.repartition("sender"), f"{folder}/answers", partition_by=["sender"])
 
     file_system, location = hadoop_path(spark, folder)
     uri = file_system.makeQualified(location).toUri().toASCIIString()
+    if not _tasks_can_open(spark, uri):
+        return _flag_by_filter(rows, fingerprint, sent.join(answers, ["sender", "owner"]), span)
+    answers.repartition("sender").write.parquet(f"{folder}/answers", partitionBy="sender")
+    return _flag_by_mail(rows, fingerprint, uri, span)
+
+
+def _tasks_can_open(spark: SparkSession, uri: str) -> bool:
+    """Asks an executor, whose libraries and credentials may differ from those of this process."""
+
+    @F.arrow_udf("boolean")
+    def is_folder(uris: pa.Array) -> pa.Array:
+        try:
+            file_system, folder = FileSystem.from_uri(uris[0].as_py())
+            return pa.array([file_system.get_file_info(folder).type == FileType.Directory])
+        except (OSError, pa.ArrowException):
+            return pa.array([False])
+
+    return spark.range(1, numPartitions=1).select(is_folder(F.lit(uri))).collect()[0][0]
+
+
+def _flag_by_filter(rows: DataFrame, fingerprint: Column, mail: DataFrame, span: int) -> DataFrame:
+    """Flag rows by a Bloom filter of the repeated fingerprints, which adds some false alarms."""
+
+    def list_repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            answers = (_read_answer(**message, span=span) for message in batch.to_pylist())
+            found = [fingerprints[repeats] for fingerprints, repeats in answers]
+            yield pa.record_batch({"_fingerprint": np.concatenate(found)})
+
+    repeated = mail.select("owner", "code", "bitmap").mapInArrow(list_repeated, "_fingerprint long")
+    repeated = materialize(repeated.distinct(), "repeated")
+    keyed = rows.withColumn("_fingerprint", fingerprint)
+    return probe_rows(keyed, repeated, "_fingerprint", "is_suspect").drop("_fingerprint")
+
+
+def _flag_by_mail(rows: DataFrame, fingerprint: Column, uri: str, span: int) -> DataFrame:
+    """Flag rows by the answers that each partition fetches for itself."""
 
     @F.arrow_udf("boolean")
     def is_suspect(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -105,9 +143,12 @@ def _cleared_fingerprints(uri: str, sender: int, span: int) -> np.ndarray:
     except (OSError, pa.ArrowInvalid) as error:
         warnings.warn(f"no answers for partition {sender}, all rows are verified: {error}")
         return np.empty(0, np.int64)
-    cleared = []
-    for owner, code in codes.items():
-        offsets = decode_sorted(code)
-        repeats = np.unpackbits(np.frombuffer(bitmaps[owner], np.uint8), count=len(offsets))
-        cleared.append(owner * span + offsets[repeats == 0])
-    return np.concatenate(cleared)
+    answers = (_read_answer(owner, code, bitmaps[owner], span) for owner, code in codes.items())
+    return np.concatenate([fingerprints[~repeats] for fingerprints, repeats in answers])
+
+
+def _read_answer(owner: int, code: bytes, bitmap: bytes, span: int) -> tuple[np.ndarray, ...]:
+    """The fingerprints of one message, and for each whether its owner saw it twice."""
+    offsets = decode_sorted(code)
+    repeats = np.unpackbits(np.frombuffer(bitmap, np.uint8), count=len(offsets))
+    return owner * span + offsets, repeats.astype(bool)

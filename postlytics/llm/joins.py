@@ -58,14 +58,20 @@ def rows_not_among(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
 
 
 def screen_rows(rows: DataFrame, stored: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """The ``rows`` whose ``key`` may be in a stored table, and those whose key is certainly not.
+    """The ``rows`` that ``probe_rows`` passes, and those that it clears. This runs a job."""
+    probed, passes = probe_rows(rows, stored, key, "_passes"), F.col("_passes")
+    return probed.where(passes).drop("_passes"), probed.where(~passes).drop("_passes")
+
+
+def probe_rows(rows: DataFrame, stored: DataFrame, key: str, flag: str) -> DataFrame:
+    """``rows`` with a column ``flag``, false only if their ``key`` is not in a stored table.
 
     All bits of a key lie in one word of the filter, so a row takes one lookup (Putze, Sanders and
     Singler, "Cache-, Hash- and Space-Efficient Bloom Filters", 2007). This runs a job.
     """
     n_keys = stored.count()
     if n_keys > MAX_KEYS_PER_WORD * MAX_FILTER_WORDS:
-        return rows, rows.where(F.lit(False))
+        return rows.withColumn(flag, F.lit(True))
     n_words = min(n_keys // KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
     *places, rest = (
         F.shiftrightunsigned(F.xxhash64(key), _PLACE_WIDTH * n) for n in range(_BITS_PER_KEY + 1)
@@ -74,7 +80,7 @@ def screen_rows(rows: DataFrame, stored: DataFrame, key: str) -> tuple[DataFrame
     words = stored.groupBy(word).agg(F.bit_or(own_bits).alias("_bits"))
     probed = rows.select("*", word).join(F.broadcast(words), "_word", "left")
     passes = F.col("_bits").bitwiseAND(own_bits).eqNullSafe(own_bits)
-    return probed.where(passes).drop(*words.columns), probed.where(~passes).drop(*words.columns)
+    return probed.withColumn(flag, passes).drop(*words.columns)
 
 
 def _with_bit(bits: Column, place: Column) -> Column:

@@ -1,5 +1,6 @@
 """Golomb coding, the fingerprint exchange, and exact groups against brute force."""
 
+import uuid
 from collections import defaultdict
 
 import numpy as np
@@ -7,7 +8,7 @@ import pytest
 from hypothesis import given, settings, strategies
 from pyspark.sql import functions as F
 
-from postlytics.llm import plans, plans_sql
+from postlytics.llm import fingerprints, plans, plans_sql
 from postlytics.llm.exact_dedup import drop_exact_copies, exact_copy_groups
 from postlytics.llm.fingerprints import flag_suspects
 from postlytics.llm.golomb import decode_sorted, encode_sorted
@@ -70,3 +71,26 @@ def test_no_repeat_is_missed_if_partitions_change_between_the_passes(spark, tmp_
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
         suspects = {row.id for row in flagged.where("is_suspect").collect()}
     assert suspects >= {*range(10), *range(990, 1000)}
+
+
+@pytest.fixture
+def mailbox_that_only_spark_opens(spark, tmp_path, monkeypatch):
+    mount = f"mount{uuid.uuid4().hex}"
+    link = f"fs.viewfs.mounttable.{mount}.link./shared"
+    spark._jsc.hadoopConfiguration().set(link, tmp_path.as_uri())
+    monkeypatch.setattr(fingerprints, "scratch_path", lambda *_: f"viewfs://{mount}/shared/mail")
+
+
+@pytest.mark.usefixtures("mailbox_that_only_spark_opens")
+def test_rows_are_cleared_where_tasks_cannot_open_the_scratch_folder(spark):
+    flagged = flag_suspects(spark.range(40_000, numPartitions=5), F.col("id") % 39_900)
+    suspects = {row.id for row in flagged.where("is_suspect").collect()}
+    assert (flagged.columns, flagged.count()) == (["id", "is_suspect"], 40_000)
+    assert suspects >= {*range(100), *range(39_900, 40_000)}
+    assert len(suspects) < 0.02 * 40_000
+
+
+@pytest.mark.usefixtures("mailbox_that_only_spark_opens")
+def test_groups_are_the_same_where_tasks_cannot_open_the_scratch_folder(spark, data_dir):
+    groups = plans.exact_duplicates(spark, data_dir)
+    assert in_order(groups.collect()) == plain_groups(stored_texts(data_dir))
