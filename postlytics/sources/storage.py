@@ -57,7 +57,8 @@ def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     file_system, location = hadoop_path(spark, path)
     if file_system.exists(location):
         raise FileExistsError(f"file already exists: {path}")
-    _, draft = hadoop_path(spark, f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
+    folder = file_system.makeQualified(location).getParent()
+    _, draft = hadoop_path(spark, f"{folder}/.draft-{uuid.uuid4().hex}")
     stream = file_system.create(draft, False)
     try:
         stream.write(content)
