@@ -18,7 +18,9 @@ from postlytics.labeling.services import LabelService, configured_service, keywo
 from postlytics.session import get_spark
 from postlytics.sources.scratch import temporary_scratch
 
-JOBS: tuple[Callable[..., JobResult], ...] = (
+Job = Callable[..., JobResult]
+
+JOBS: tuple[Job, ...] = (
     counting.count_entities,
     counting.count_words,
     counting.list_entities,
@@ -61,11 +63,11 @@ JOBS: tuple[Callable[..., JobResult], ...] = (
 )
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with a command for each of ``JOBS``."""
-    parser = argparse.ArgumentParser(prog="postlytics")
+def build_parser(jobs: Sequence[Job] = JOBS, name: str = "postlytics") -> argparse.ArgumentParser:
+    """A parser for the program ``name``, with a command for each of the ``jobs``."""
+    parser = argparse.ArgumentParser(prog=name)
     commands = parser.add_subparsers(required=True, metavar="command")
-    for job in JOBS:
+    for job in jobs:
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
             _dashed(job.__name__), help=description.splitlines()[0], description=description
@@ -75,9 +77,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job and print its report as JSON. Returns the exit status."""
-    arguments = build_parser().parse_args(argv)
+def main(
+    argv: Sequence[str] | None = None, jobs: Sequence[Job] = JOBS, name: str = "postlytics"
+) -> int:
+    """Run one of the ``jobs`` and print its report as JSON. Returns the exit status."""
+    arguments = build_parser(jobs, name).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or get_spark(_dashed(arguments.job.__name__))
