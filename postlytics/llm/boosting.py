@@ -5,7 +5,7 @@ takes a few array operations. Friedman, "Greedy Function Approximation" (2001);
 "Probabilistic Outputs for Support Vector Machines" (1999).
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 
@@ -30,6 +30,16 @@ class BoostedTrees:
     slope: float = 1.0
     intercept: float = 0.0
 
+    def as_lists(self) -> dict[str, list | float]:
+        """The fields as plain numbers and lists of them, fit for JSON."""
+        return {name: np.asarray(value).tolist() for name, value in asdict(self).items()}
+
+    @classmethod
+    def from_lists(cls, fields: dict[str, list | float]) -> "BoostedTrees":
+        """The inverse of ``as_lists``."""
+        arrays = {name: np.array(fields[name]) for name in ("columns", "cuts", "leaves")}
+        return cls(**fields | arrays)
+
     def margins(self, features: np.ndarray) -> np.ndarray:
         """The sum of all trees for each row."""
         place_values = 1 << np.arange(self.cuts.shape[1])[::-1]

@@ -8,20 +8,29 @@ Null counts as empty and has no spans. Every row gets its own result, repeated o
 else in it is null, and an empty table gives an empty result.
 """
 
+import json
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlytics.errors import InputError
 from postlytics.functions.columns import ColumnOrName, as_column
 from postlytics.llm.batches import map_texts, raw_bytes, readable_text
 from postlytics.llm.boosting import BoostedTrees, fit_trees
-from postlytics.llm.pii_candidates import KINDS, TRIGGER, Span, find_spans, span_features
+from postlytics.llm.pii_candidates import (
+    FEATURE_VERSION,
+    KINDS,
+    TRIGGER,
+    Span,
+    find_spans,
+    span_features,
+)
+from postlytics.sources.storage import publish_bytes, read_bytes
 
 MAX_TRAINING_CANDIDATES = 50_000
 HELD_OUT_EVERY = 4
@@ -43,6 +52,23 @@ class PiiDetector:
     trees: BoostedTrees
     thresholds: dict[str, float]
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the detector as a new JSON file, so that later runs redact exactly alike."""
+        saved = {
+            "feature_version": FEATURE_VERSION,
+            "thresholds": self.thresholds,
+            "trees": self.trees.as_lists(),
+        }
+        publish_bytes(spark, path, json.dumps(saved).encode())
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "PiiDetector":
+        """Read a saved detector. One that was trained on other features is refused."""
+        saved = json.loads(read_bytes(spark, path))
+        if saved.get("feature_version") != FEATURE_VERSION:
+            raise InputError(f"not a detector for the present features; train it again: {path}")
+        return cls(BoostedTrees.from_lists(saved["trees"]), saved["thresholds"])
+
     def spans(self, text: ColumnOrName) -> Column:
         """An array of ``(kind, start, end, is_certain)``, in the order of ``KINDS`` and by start.
 

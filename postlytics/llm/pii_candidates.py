@@ -11,6 +11,9 @@ from postlytics.llm.boosting import N_LEVELS
 KINDS = ("email", "ip", "card", "phone", "national_id", "iban", "birth_date")
 CONTEXT_CHARS = 32
 
+# Saved trees refer to features by position, so any change to span_features needs a new version.
+FEATURE_VERSION = 1
+
 # Words that announce each kind, and words that announce a harmless number.
 CUES = {
     "email": "email mail contact write courriel correo",
