@@ -4,10 +4,12 @@ Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage befo
 the last return the columns of ``docs``. Each treats nulls, empty and long texts, ties, repeated
 rows, extra columns and an empty table as the operator that it calls describes.
 
-As a script: ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_PATH``.
+As a script: ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_PATH [--work-dir FOLDER]``.
 """
 
 import argparse
+import json
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,10 +20,11 @@ from postlytics.llm.pii import redact_documents, train_detector
 from postlytics.llm.pii_examples import made_up_examples
 from postlytics.llm.plans import BYTE_VOCABULARY, END_OF_DOCUMENT_ID
 from postlytics.llm.quality import keep_good_documents
+from postlytics.llm.stage_tables import StageTables, write_stage
 from postlytics.llm.tokenizer_files import tokenizer_path
 from postlytics.llm.tokenizing import LibraryTokenizer
 from postlytics.session import get_spark
-from postlytics.sources.scratch import materialize, temporary_scratch
+from postlytics.sources.scratch import scratch_path, temporary_scratch
 from postlytics.sources.storage import require_absent
 from postlytics.sources.tables import read_table
 
@@ -65,20 +68,40 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table of the data folder ``sf_dir``."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = write_stage(spark, partial(stage, spark, docs, sf_dir), scratch_path(spark, name))
     return docs
 
 
+def run_resumably(
+    spark: SparkSession, data_dir: str, output_path: str, work_dir: str
+) -> dict[str, int]:
+    """Write what ``run`` returns to a new folder, and report the number of rows after each stage.
+
+    The tables between the stages stay in ``work_dir``, so a run that was stopped goes on from the
+    last one that it finished.
+    """
+    require_absent(spark, output_path)
+    docs = read_table(spark, data_dir, "documents")
+    tables, n_rows = StageTables(work_dir, docs), {"documents": docs.count()}
+    *cleaning, (last_name, last_stage) = STAGES
+    for name, stage in cleaning:
+        docs = tables.read_or_compute(name, partial(stage, spark, docs, data_dir))
+        n_rows[name] = docs.count()
+    result = write_stage(spark, partial(last_stage, spark, docs, data_dir), output_path)
+    return n_rows | {last_name: result.count()}
+
+
 def main(argv: list[str] | None = None) -> None:
-    """Run the pipeline, save its result in a new folder, and remove its own scratch tables."""
+    """Run the pipeline, print its row counts as JSON, and remove its own scratch tables."""
     parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
     parser.add_argument("data_dir", help="the folder that holds documents.parquet")
     parser.add_argument("output_path", help="a new folder for the packed pieces")
+    parser.add_argument("--work-dir", help="a folder that keeps finished stages for a restart")
     arguments = parser.parse_args(argv)
     spark = SparkSession.getActiveSession() or get_spark("corpus pipeline")
-    require_absent(spark, arguments.output_path)
     with temporary_scratch(spark):
-        run(spark, arguments.data_dir).write.parquet(arguments.output_path)
+        work_dir = arguments.work_dir or scratch_path(spark, "stages")
+        print(json.dumps(run_resumably(spark, arguments.data_dir, arguments.output_path, work_dir)))
 
 
 if __name__ == "__main__":
