@@ -1,11 +1,17 @@
 """The five stages together, on planted cases. The personal data is made up for the test."""
 
+import json
+
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from postlytics.errors import InputError
 from postlytics.llm import plans
 from postlytics.llm.tokenizer_files import tokenizer_path
+from postlytics.sources.scratch import materialize
+from postlytics.sources.storage import exists
 from postlytics.sources.tables import read_table, save_table
 from tests.llm.corpus import documents, edited, numbered, prose
 
@@ -37,3 +43,40 @@ def test_every_stage_takes_odd_rows_and_keeps_extra_columns(spark, odd_dir, tmp_
 
 def test_an_empty_table_passes_through(spark, empty_dir):
     assert corpus_pipeline.run(spark, empty_dir).count() == 0
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch, capsys):
+    calls, scratch_files = [], []
+
+    def halve(spark, docs, sf_dir):
+        calls.append("halve")
+        stored = materialize(docs, "halve")
+        scratch_files.extend(stored.inputFiles())
+        return stored.where("doc_id < 4")
+
+    def fail_once(spark, docs, sf_dir):
+        calls.append("fail_once")
+        is_first_attempt = calls.count("fail_once") == 1
+        return docs.where("assert_true(doc_id < 3) IS NULL" if is_first_attempt else "doc_id < 3")
+
+    stages = [("halve", halve), ("fail_once", fail_once), ("last", lambda _, docs, __: docs)]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    documents(spark, numbered(list("abcdefgh"))).write.parquet(f"{tmp_path}/documents.parquet")
+    arguments = [str(tmp_path), f"{tmp_path}/out", "--work-dir", f"{tmp_path}/work"]
+    with pytest.raises(Exception, match="is not true"):
+        corpus_pipeline.main(arguments)
+    corpus_pipeline.main(arguments)
+    report = json.loads(capsys.readouterr().out.splitlines()[-1])
+    assert report == {"documents": 8, "halve": 4, "fail_once": 3, "last": 3}
+    assert calls == ["halve", "fail_once", "fail_once"]
+    assert scratch_files and not any(exists(spark, path) for path in scratch_files)
+
+
+def test_the_stages_of_other_input_files_are_refused(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(n, lambda _, docs, __: docs) for n in "ab"])
+    delivery, work_dir = documents(spark, numbered(["a", "b"])), f"{tmp_path}/work"
+    delivery.write.parquet(f"{tmp_path}/documents.parquet")
+    corpus_pipeline.run_resumably(spark, str(tmp_path), f"{tmp_path}/first", work_dir)
+    delivery.write.parquet(f"{tmp_path}/documents.parquet", mode="append")
+    with pytest.raises(InputError, match="other input files"):
+        corpus_pipeline.run_resumably(spark, str(tmp_path), f"{tmp_path}/second", work_dir)
