@@ -5,13 +5,17 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from postlytics.functions.columns import ColumnOrName, as_column
 
 SLICE_BYTES = 4 * 2**20
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Spark ends a batch only after passing its limit. This much room keeps most batches to one slice.
+BATCH_BYTES = SLICE_BYTES * 7 // 8
+
 Converter = Callable[[pa.Array], pa.Array]
 
 
@@ -25,11 +29,23 @@ def readable_text(text: ColumnOrName) -> Column:
     return F.make_valid_utf8(text_or_empty(text))
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark send texts to Python a slice at a time, unless the session sets its own size.
+
+    A batch is held outside the heap, by both the JVM and the worker. The setting stays in the
+    session, because it is read only when a plan runs. It changes no result.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def map_texts(text: ColumnOrName, prepare: Callable[[], Converter], returns: str) -> Column:
     """One value of type ``returns`` per text, null counting as empty.
 
     ``prepare`` runs once in each task, and gives the function that converts a slice of texts.
+    The active session is made to ``prefer_small_batches``.
     """
+    prefer_small_batches(SparkSession.active())
 
     @F.arrow_udf(returns)
     def convert_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -42,16 +58,30 @@ def map_texts(text: ColumnOrName, prepare: Callable[[], Converter], returns: str
 
 
 def bounded_slices(sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[slice]:
-    """Runs of rows whose sizes sum to ``limit`` at most. A larger row is a run of its own."""
+    """Runs of rows whose sizes sum to ``limit`` at most. A larger row is a run of its own.
+
+    What the work on one run has freed is released before the next begins.
+    """
     ends = np.cumsum(sizes, dtype=np.int64)
     start = 0
     while start < len(sizes):
         fitting = np.searchsorted(ends, ends[start] - sizes[start] + limit, side="right")
         stop = max(start + 1, int(fitting))
         yield slice(start, stop)
+        release_memory()
         start = stop
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    Arrow and NumPy each keep what they free in a pool that the other cannot use, and a Python
+    worker outlives its tasks, so it would hold the sum of their peaks for the rest of the job.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def as_list(values: pa.Array) -> list:
     """Strings or binary values as Python objects, several times faster than ``to_pylist``."""
     return values.to_numpy(zero_copy_only=False).tolist()

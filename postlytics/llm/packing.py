@@ -18,10 +18,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from postlytics.errors import InputError
 from postlytics.functions.columns import floor_div
-from postlytics.llm.batches import SLICE_BYTES, bounded_slices, readable_text
+from postlytics.llm.batches import bounded_slices, prefer_small_batches, readable_text
 from postlytics.llm.tokenizing import ID_BYTES, TextTokenizer
 from postlytics.operators.frames import union_all
-from postlytics.session import session_settings
 from postlytics.sources.scratch import materialize
 
 SEQUENCE_LENGTH = 1024
@@ -30,7 +29,6 @@ MERGE_FAN_IN = 8
 
 _MAX_LEVELS = 64
 _WINDOWS_PER_BATCH = 512
-_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES * 7 // 8)}
 _PIECE_FIELDS = ("doc_id", "start", "length", "doc_tokens", "offset")
 _WINDOWS = pa.schema(
     {
@@ -110,10 +108,10 @@ def pack_documents(
         yield from _as_batches(packer.place(pieces), is_open=False)
         yield from _as_batches(packer.windows, is_open=True)
 
+    prefer_small_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), readable_text("text"))
     packed = texts.mapInArrow(pack_partition, from_arrow_schema(_WINDOWS))
-    with session_settings(docs.sparkSession, _SMALL_BATCHES):
-        levels = [_stored(packed.withColumn("origin", F.spark_partition_id()), level=0)]
+    levels = [_stored(packed.withColumn("origin", F.spark_partition_id()), level=0)]
     while (last := levels[-1].where("is_open").agg(F.max("origin")).first()[0]) is not None:
         stay_open = open_windows if last >= fan_in else 0
         merged = _merge_leftovers(levels[-1].where("is_open"), length, fan_in, stay_open)
