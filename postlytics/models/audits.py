Run the model once per post in attention_by_word

Symptom: attention_by_word took 1,775 CPU seconds per GB on 500,000 fetched posts.
Evidence: Spark put an emptiness filter before the list of token and weight pairs and copied the list's expression into it, so the plan ran the LSTM twice and the tokenizer five times per post.
Fix: Build the pairs inside the generator, and let SequenceModel.explain return the tokens that it has already cut.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1252 -> 696 s, shuffle 0.60 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 97 -> 52 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 7459 -> 3309 s, shuffle 3.60 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 2.28 -> 2.28 GB, longest task 126 -> 60 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 1405 -> 590 s, shuffle 0.60 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 105 -> 41 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -9,7 +9,7 @@ from postlytics.operators.evaluation import predict_labels
 from postlytics.operators.frames import spread
 from postlytics.operators.labels import with_known_class
 from postlytics.operators.posts import latest_versions, usable_rows
-from postlytics.operators.vocabulary import UNK, model_tokens
+from postlytics.operators.vocabulary import UNK
 
 
 def attention_by_word(posts: DataFrame, model: SequenceModel) -> DataFrame:
@@ -18,12 +18,10 @@ def attention_by_word(posts: DataFrame, model: SequenceModel) -> DataFrame:
     Each usable post counts once, in its latest fetch. Words that the model lacks count as one.
     """
     texts = usable_rows(spread(latest_versions(posts, "full_text")))
-    explained = predict_labels(model.explain(texts)).select(
-        "predicted_label",
-        F.size("attention").alias("n_tokens"),
-        F.arrays_zip(model_tokens().alias("token"), "attention").alias("places"),
-    )
-    places = explained.select("predicted_label", "n_tokens", F.inline("places"))
+    explained = predict_labels(model.explain(texts)).withColumn("n_tokens", F.size("attention"))
+    # Were the pairs a column, Spark would first test it for emptiness and run the model twice.
+    pairs = F.arrays_zip(F.col("tokens").alias("token"), "attention")
+    places = explained.select("predicted_label", "n_tokens", F.inline(pairs))
     token = F.when(F.col("known"), F.col("token")).otherwise(UNK).alias("token")
     return (
         model.vocabulary.lookup(places)

@@ -24,14 +24,16 @@ def usable_posts(data_dir: str) -> list[tuple]:
     return open_tables(data_dir).sql(sql).fetchall()
 
 
-def test_attention_by_word_equals_the_plain_network(spark, tiny_dir):
-    network, sums = PlainNetwork(tiny_dir), defaultdict(lambda: np.zeros(3))
-    for text, *_ in usable_posts(tiny_dir):
+@pytest.mark.parametrize("folder", ["awkward_dir", "tiny_dir"])
+def test_attention_by_word_equals_the_plain_network(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    network, sums = PlainNetwork(data_dir), defaultdict(lambda: np.zeros(3))
+    for text, *_ in usable_posts(data_dir):
         label, tokens = CLASSES[network.probabilities(text).argmax()], text.split()
         for token, weight in zip(tokens, network.attention(network.states(text)), strict=True):
             word = token if token in network.embeddings else "<UNK>"
             sums[label, word] += 1, weight, 1 / len(tokens)
-    result = {row[:2]: row[2:] for row in models.attention_by_word(spark, tiny_dir).collect()}
+    result = {row[:2]: row[2:] for row in models.attention_by_word(spark, data_dir).collect()}
     assert result == {
         key: pytest.approx((n, own, own / even)) for key, (n, own, even) in sums.items()
     }

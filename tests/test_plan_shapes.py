@@ -60,6 +60,11 @@ def test_scoring_crosses_into_python_once(physical_plan):
     assert (plan.count("ArrowEvalPython"), plan.count("score("), shuffles(plan)) == (1, 1, 1)
 
 
+def test_attention_by_word_tokenizes_and_scores_each_post_once(physical_plan):
+    plan = physical_plan(models.attention_by_word)
+    assert (plan.count("ArrowEvalPython"), plan.count("regexp_extract_all(")) == (1, 1)
+
+
 def test_labels_join_posts_on_the_partitioning_that_both_already_have(physical_plan):
     assert shuffles(physical_plan(trends.sentiment_by_hashtag)) == 3
 
