Count tokens in vocab_coverage without gathering them per post

Symptom: vocab_coverage spilled 1,416 MB on a 5-million-row copy of posts in 12 partitions (Spark's event log); 500,000 rows are too few to spill.
Evidence: Collecting each post's unknown words into a list made Spark sort every token row of a task, which held 136 MB at 500,000 rows and 453 MB at 5 million.
Fix: Use plain counters, with one group per unknown term, and a group per post only where the post holds none of the vocabulary's commonest words.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 509 -> 341 s, shuffle 0.74 -> 0.74 GB, spill 1.33 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 33 -> 18 s, peak JVM execution memory of a task 193 -> 193 MB; at 6 GB of input CPU 1866 -> 1383 s, shuffle 4.44 -> 4.43 GB, spill 7.75 -> 0.00 GB, read 2.29 -> 2.29 GB, longest task 34 -> 20 s, peak JVM execution memory of a task 202 -> 202 MB; with hot keys, at 1 GB of input CPU 439 -> 333 s, shuffle 0.74 -> 0.74 GB, spill 1.33 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 28 -> 19 s, peak JVM execution memory of a task 193 -> 193 MB.

@@ -12,6 +12,9 @@ from postlytics.operators.labels import with_known_class
 from postlytics.operators.posts import latest_hashtags, latest_versions, usable_posts
 from postlytics.operators.vocabulary import Vocabulary
 
+# Word use is so uneven that most posts hold one of a few hundred words. No result depends on this.
+_COMMON_WORDS = 256
+
 
 def sentiment_by_hashtag(posts: DataFrame, labels: DataFrame) -> DataFrame:
     """Per hashtag: its posts by class, and positive minus negative over its labelled posts."""
@@ -56,36 +59,41 @@ def label_backlog(posts: DataFrame, labels: DataFrame, batch_size: int) -> DataF
 
 
 def vocab_coverage(posts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Per language, how much of the usable text the vocabulary maps to the unknown token."""
-    tokens = usable_posts(posts, lang=language()).select(
-        "id_str", "lang", F.explode(cleaned_words("cleaned_text")).alias("token")
+    """Per language, how much of the usable text the vocabulary maps to the unknown token.
+
+    Tokens are counted as they pass, in one group per unknown term. A post with a common word is
+    plainly readable; only the others get a group, when a known word clears them. This runs a job.
+    """
+    common_words = F.lit(vocabulary.first_tokens(_COMMON_WORDS))
+    # Every usable text has a word, and an outer explode spares Spark a second split to check that.
+    tokens = (
+        usable_posts(posts, lang=language())
+        .withColumn("words", cleaned_words("cleaned_text"))
+        .withColumn("plain", F.arrays_overlap("words", common_words))
+        .select("id_str", "lang", "plain", F.posexplode_outer("words").alias("pos", "token"))
     )
-    # Posts are still partitioned by id here, so with a broadcast vocabulary this needs no shuffle.
-    per_post = (
+    known, plain, once_per_post = F.col("known"), F.col("plain"), F.col("pos") == 0
+    cleared = known & ~plain
+    term_or_post = F.when(~known, F.col("token")).when(cleared, F.col("id_str"))
+    groups = (
         vocabulary.lookup(tokens)
-        .groupBy("id_str", "lang")
+        .groupBy("lang", cleared.alias("cleared"), term_or_post.alias("term_or_post"))
         .agg(
             F.count("*").alias("n_tokens"),
-            F.collect_list(F.when(~F.col("known"), F.col("token"))).alias("unknown"),
-        )
-    )
-    unreadable = (F.size("unknown") == F.col("n_tokens")).alias("unreadable")
-    once_per_post = F.coalesce("pos", F.lit(0)) == 0
-    n_tokens = F.sum(F.when(once_per_post, F.col("n_tokens")))
-    return (
-        per_post.select(
-            "lang", "n_tokens", unreadable, F.posexplode_outer("unknown").alias("pos", "token")
-        )
-        .groupBy("lang")
-        .agg(
             F.count_if(once_per_post).alias("n_posts"),
-            n_tokens.alias("n_tokens"),
-            F.count("token").alias("n_unknown"),
-            F.count_distinct("token").alias("n_unknown_terms"),
-            (F.count("token") / n_tokens).alias("unknown_share"),
-            F.count_if(once_per_post & F.col("unreadable")).alias("n_unreadable"),
+            F.count_if(once_per_post & plain).alias("n_plain"),
         )
     )
+    is_term = F.isnotnull("term_or_post") & ~F.col("cleared")
+    n_unknown = F.sum(F.when(is_term, F.col("n_tokens")).otherwise(0))
+    return groups.groupBy("lang").agg(
+        F.sum("n_posts").alias("n_posts"),
+        F.sum("n_tokens").alias("n_tokens"),
+        n_unknown.alias("n_unknown"),
+        F.count_if(is_term).alias("n_unknown_terms"),
+        (n_unknown / F.sum("n_tokens")).alias("unknown_share"),
+        (F.sum("n_posts") - F.sum("n_plain") - F.count_if("cleared")).alias("n_unreadable"),
+    )
 
 
 def _net_sentiment(count: Callable[[str], Column]) -> Column:

@@ -92,6 +92,11 @@ class Vocabulary:
             raise InputError(f"a vocabulary of {self.size} tokens is too large to hold in a task")
         return self.table.toArrow().sort_by("token_id").combine_chunks()
 
+    def first_tokens(self, n: int) -> list[str]:
+        """The ``n`` tokens with the lowest ids, which ``build_vocab`` gives to the commonest."""
+        tokens = self.table.dropna(subset="token").orderBy("token_id").select("token")
+        return [row.token for row in tokens.take(n)]
+
     def lookup(self, occurrences: DataFrame, *columns: str) -> DataFrame:
         """Add ``known`` and the ``columns`` of each row's ``token``, or of the unknown token."""
         entries = self.table.select("token", F.lit(True).alias("known"), *columns)

@@ -51,6 +51,12 @@ def test_vocabulary_lookups_add_no_shuffle(physical_plan):
     assert shuffles(physical_plan(models.attention_pool)) == 1
 
 
+def test_coverage_counts_tokens_without_gathering_or_sorting_them(physical_plan):
+    plan = physical_plan(dataset.vocab_coverage)
+    assert not re.search("ObjectHashAggregate|Sort", plan[: plan.index("BroadcastHashJoin")])
+    assert (shuffles(plan), plan.count("split(")) == (3, 1)
+
+
 def test_padding_reuses_the_shuffle_of_batching(physical_plan):
     assert shuffles(physical_plan(dataset.padded_scoring_batches)) == 1
 

@@ -3,9 +3,11 @@
 from datetime import timedelta
 
 import pyarrow as pa
+import pytest
 
 from postlytics.operators import history, sentiment, threads
 from postlytics.operators.profiling import json_path_profile
+from postlytics.operators.vocabulary import PAD, UNK, Vocabulary
 from tests.awkward_tables import LONG, at, fetch
 from tests.support import rows_of
 
@@ -78,3 +80,30 @@ def test_the_schema_profile_reaches_any_depth(spark):
         ("a.b", "number", 2, 1),
         *(("d" + "[]" * depth, "array", 1, 1) for depth in range(60)),
     ]
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, 10**6])
+def test_vocab_coverage_of_common_rare_and_unknown_words(spark, broadcast_limit):
+    tokens = [PAD, UNK, None, "the", *(f"filler{number}" for number in range(2000)), "rare"]
+    table = spark.createDataFrame(list(enumerate(tokens)), "token_id long, token string")
+    vocabulary, odd = Vocabulary.of(table, broadcast_limit), "x" * 21
+    posts = post_table(
+        spark,
+        *[fetch("1", f"{odd} the rare")] * 2,
+        fetch("2", f"rare 2 {odd} rare"),
+        fetch(None, f"{odd} rare"),
+        fetch("3", f"the {odd}"),
+        fetch("3", f"{odd} {odd}", delay=2),
+        fetch("4", "the " * 6, lang=None),
+        fetch("5", "rare " * 5, lang="und"),
+        fetch("6", odd, lang="fr"),
+        fetch("7", odd, lang="de"),
+        fetch("7", None, lang="de", delay=2),
+        fetch("8", " " * 30, lang="de"),
+    )
+    assert rows_of(sentiment.vocab_coverage(posts, vocabulary)) == [
+        ("en", 4, 11, 6, 2, 6 / 11, 1),
+        ("fr", 1, 1, 1, 1, 1.0, 1),
+        ("und", 2, 11, 0, 0, 0.0, 0),
+    ]
+    assert rows_of(sentiment.vocab_coverage(posts.limit(0), vocabulary)) == []
