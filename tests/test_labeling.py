@@ -16,6 +16,7 @@ from postlytics.jobs import labeling as jobs
 from postlytics.labeling import protocol, services
 from postlytics.labeling.call_log import parse_label_responses
 from postlytics.labeling.calls import call_with_retries, label_texts
+from postlytics.labeling.prompts import prompts_of_requests
 from postlytics.labeling.protocol import MissingKeyError, ServiceError
 from postlytics.labeling.services import LabelService, keyword_service
 from postlytics.operators.vocabulary import Vocabulary
@@ -40,6 +41,24 @@ def test_prompts_are_rendered_alike_in_tasks_and_in_columns(spark, tiny_dir):
         assert all(word in row.prompt for word in ("Negative", "Neutral", "Positive", "sentiments"))
 
 
+def test_prompts_keep_order_and_repeats_and_skip_what_has_no_text(spark):
+    texts = [("a", "one"), ("b", "two"), ("c", None), (None, "lost")]
+    batches = [(1, ["b", None, "a", "x", "b", "c"]), (2, []), (3, None), (4, [None, None])]
+    batches += [(5, ["b"]), (5, ["a"]), (None, ["a"])]
+    prompts = prompts_of_requests(
+        spark.createDataFrame(batches, "batch_id long, ids array<string>"),
+        spark.createDataFrame(texts, "id_str string, cleaned_text string"),
+    )
+    assert rows_of(prompts, "batch_id", "ids", "n_items", "n_skipped", "texts_json") == [
+        (None, ["a"], 1, 0, '["one"]'),
+        (1, ["b", "a", "b"], 3, 3, '["two", "one", "two"]'),
+        (2, [], 0, 0, "[]"),
+        (3, [], 0, 0, "[]"),
+        (4, [], 0, 2, "[]"),
+        (5, ["a", "b"], 2, 0, '["one", "two"]'),
+    ]
+
+
 @pytest.mark.parametrize(
     ("script", "labels", "pauses"),
     [

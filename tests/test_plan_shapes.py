@@ -4,7 +4,17 @@ import re
 
 import pytest
 
-from postlytics.plans import dataset, entities, evaluation, files, models, store, text, trends
+from postlytics.plans import (
+    dataset,
+    entities,
+    evaluation,
+    files,
+    labeling,
+    models,
+    store,
+    text,
+    trends,
+)
 from postlytics.session import session_settings
 
 
@@ -75,6 +85,11 @@ def test_labels_join_posts_on_the_partitioning_that_both_already_have(physical_p
     assert shuffles(physical_plan(trends.sentiment_by_hashtag)) == 3
 
 
+def test_prompts_gather_their_texts_after_the_last_shuffle(physical_plan):
+    plan = physical_plan(labeling.build_label_prompts)
+    assert plan.rindex("collect_list") < plan.index("Exchange")
+
+
 def test_ranking_does_not_move_scores_between_summing_and_sending_them(spark, physical_plan):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = physical_plan(trends.hashtag_rank)
