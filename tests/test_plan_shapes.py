@@ -90,6 +90,17 @@ def test_prompts_gather_their_texts_after_the_last_shuffle(physical_plan):
     assert plan.rindex("collect_list") < plan.index("Exchange")
 
 
+def test_prompts_join_posts_without_shuffling_them_again(physical_plan):
+    def finished(spark, data_dir):
+        prompts = labeling.build_label_prompts(spark, data_dir)
+        prompts.collect()
+        return prompts
+
+    plan = physical_plan(finished).partition("== Initial Plan ==")[0]
+    # The posts and the requested ids by id, and the texts by batch.
+    assert shuffles(plan) == 3
+
+
 def test_ranking_does_not_move_scores_between_summing_and_sending_them(spark, physical_plan):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = physical_plan(trends.hashtag_rank)

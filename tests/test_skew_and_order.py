@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postlytics.operators.ordering import consecutive_gaps, cut_points, grouped_median, top_k
-from postlytics.operators.skew import keep_keys, number_copies, salted_join
+from postlytics.operators.skew import join_partitioned, keep_keys, number_copies, salted_join
 from postlytics.session import session_settings
 from tests.support import rows_of
 
@@ -42,6 +42,23 @@ def test_salted_join_equals_a_plain_join_and_spreads_the_hot_key(spark, shufflin
     assert largest_task_share(joined) < 0.35
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize(("hash_limit", "hashed"), [(100, False), (1000, True)])
+def test_partitioned_join_equals_a_plain_join_and_hashes_only_what_fits(
+    spark, shuffling, capsys, how, hash_limit, hashed
+):
+    key = F.when(F.col("id") < 1500, 0).when(F.col("id") < 1900, F.col("id") % 50)
+    facts = spark.range(2000).withColumn("key", key)
+    rows = [(0, "a"), (0, "b"), (7, "c"), (7, "d"), (8, None), (99, "e"), (None, "f")]
+    lookup = spark.createDataFrame(rows, "key long, v string").repartition("key")
+    joined = join_partitioned(facts, lookup, "key", how, rows_per_task=50, hash_limit=hash_limit)
+    joined.explain()
+    assert ("ShuffledHashJoin" in capsys.readouterr().out) == hashed
+    assert rows_of(joined) == rows_of(facts.join(lookup, "key", how))
+    assert largest_task_share(joined) < 0.35
+    assert rows_of(join_partitioned(facts.limit(0), lookup, "key", how)) == []
+
+
 @pytest.mark.parametrize("limit", [0, 10**6])
 def test_keeping_keys_is_the_same_with_and_without_a_broadcast(spark, limit):
     facts = spark.createDataFrame([("a", 1), ("a", 1), ("b", 2), (None, 3)], "key string, v int")
